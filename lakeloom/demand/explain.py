@@ -1,0 +1,144 @@
+"""Two readable models of demand, as counterparts to the trees: each is a handful of multipliers."""
+
+from __future__ import annotations
+
+import logging
+from typing import NamedTuple
+
+import numpy as np
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from lakeloom.demand.features import with_calendar_features, with_demand_features
+from lakeloom.demand.sales import DAY_KEY, LABEL, SERIES_KEY, is_labelled
+from lakeloom.plans.sizing import broadcast_if_small
+from lakeloom.plans.staging import cached, staged
+from lakeloom.sources.schema import DOUBLE, INT, STRING, literal_rows, schema_of
+from lakeloom.sources.tables import Lakehouse, TableSpec
+
+log = logging.getLogger(__name__)
+
+TWEEDIE_COEFFICIENTS = TableSpec("models.tweedie_coefficients", schema_of(term=STRING, coefficient=DOUBLE))
+DEMAND_FACTORS = TableSpec(
+    "models.demand_factors", schema_of(factor=STRING, level=INT, product_id=STRING, store_id=STRING, value=DOUBLE)
+)
+
+_TWEEDIE_TERMS = ("log_level", "is_weekend", "is_promo", "is_q4", "is_summer")
+
+# The levels of the three calendar factors. A combination of them is a cell, numbered in this order.
+_CALENDAR_LEVELS = {"month": range(1, 13), "weekend": range(2), "promotion": range(2)}
+_CELLS = tuple(len(levels) for levels in _CALENDAR_LEVELS.values())
+
+
+class Fit(NamedTuple):
+    """The fitted rows of an iterative model, and how its iteration ended."""
+
+    rows: DataFrame
+    converged: bool
+    iterations: int
+
+
+def _with_flags(sales: DataFrame) -> DataFrame:
+    return with_calendar_features(sales).withColumn("is_promo", F.col("is_promo").eqNullSafe(1).cast("int"))
+
+
+def _report(model: str, fit: Fit) -> Fit:
+    outcome = "converged" if fit.converged else "did not converge"
+    log.log(logging.INFO if fit.converged else logging.WARNING, "%s %s in %d steps.", model, outcome, fit.iterations)
+    return fit
+
+
+def fit_tweedie(
+    lake: Lakehouse, sales: DataFrame, power: float = 1.5, tolerance: float = 1e-9, max_iterations: int = 100
+) -> Fit:
+    """Fit ``fitted_units``, log-linear in the series' earlier level and four flags, and store the coefficients."""
+    featured = _with_flags(with_demand_features(sales, include_current=False))
+    featured = featured.where(is_labelled() & (F.col("avg_units_28d") >= 0))
+    rows = staged(featured.withColumn("log_level", F.log1p("avg_units_28d")).select(*DAY_KEY, LABEL, *_TWEEDIE_TERMS))
+
+    # A term that never varies cannot be told from the intercept, and would make the equations singular.
+    varies = rows.agg(F.avg(LABEL), *(F.min(term) < F.max(term) for term in _TWEEDIE_TERMS)).first()
+    mean_units, terms = varies[0], [term for term, does in zip(_TWEEDIE_TERMS, varies[1:]) if does]
+    if mean_units and terms:
+        regression = GeneralizedLinearRegression(
+            labelCol=LABEL, family="tweedie", variancePower=power, linkPower=0.0, tol=tolerance, maxIter=max_iterations
+        )
+        examples = VectorAssembler(inputCols=terms, outputCol="features").transform(rows)
+        model = regression.fit(examples)
+        intercept, slopes, steps = model.intercept, model.coefficients.toArray().tolist(), model.summary.numIterations
+    else:
+        intercept, slopes, steps = float(np.log(mean_units)) if mean_units else -np.inf, [], 0
+
+    coefficients = [("intercept", intercept), *zip(terms, slopes)]
+    lake.table(TWEEDIE_COEFFICIENTS).replace(literal_rows(lake.spark, coefficients, TWEEDIE_COEFFICIENTS.schema))
+    fitted = F.exp(sum((F.col(term) * slope for term, slope in zip(terms, slopes)), F.lit(intercept)))
+    fit = Fit(rows.select(*DAY_KEY, LABEL, fitted.alias("fitted_units")), steps < max_iterations, steps)
+    return _report("The Tweedie regression", fit)
+
+
+def _by_cell(values: np.ndarray) -> Column:
+    return F.lit(values.ravel())[F.col("cell")]
+
+
+def _ratio(observed: np.ndarray, expected: np.ndarray) -> np.ndarray:
+    return np.divide(observed, expected, out=np.zeros_like(expected), where=expected > 0)
+
+
+def _cell_factors(factors: list[np.ndarray]) -> np.ndarray:
+    return np.einsum("i,j,k->ijk", *factors)
+
+
+def _margins(cells: np.ndarray) -> list[np.ndarray]:
+    return [cells.sum(axis=(1, 2)), cells.sum(axis=(0, 2)), cells.sum(axis=(0, 1))]
+
+
+def _balance(factors: list[np.ndarray], exposure: np.ndarray, units: np.ndarray, sweeps: int = 50) -> None:
+    """Rescale each calendar factor in turn, so that its levels expect as many units as they sold."""
+    for _ in range(sweeps):
+        for axis, sold in enumerate(_margins(units)):
+            factors[axis] *= _ratio(sold, _margins(exposure * _cell_factors(factors))[axis])
+
+
+def fit_factors(lake: Lakehouse, sales: DataFrame, tolerance: float = 1e-10, max_iterations: int = 500) -> Fit:
+    """Fit ``expected_units`` as series x month x weekend x promotion by Poisson likelihood, and store the factors.
+
+    The method is iterative proportional fitting. The days are first reduced to at most 48 calendar cells per
+    series, kept together and sorted; each step then rescales the series where they lie and collects 48 sums.
+    """
+    cell = F.expr("((month - 1) * 2 + is_weekend) * 2 + is_promo").alias("cell")
+    rows = staged(_with_flags(sales.where(is_labelled())).select(*DAY_KEY, LABEL, cell))
+    totals = rows.groupBy(*SERIES_KEY, "cell").agg(F.count("*").alias("days"), F.sum(LABEL).alias("units"))
+    series = Window.partitionBy(*SERIES_KEY)
+    factors = [np.ones(size) for size in _CELLS]
+
+    with cached(totals.withColumn("series_units", F.sum("units").over(series))) as totals:
+
+        def with_series_factor() -> DataFrame:
+            weight = F.sum(F.col("days") * _by_cell(_cell_factors(factors))).over(series)
+            return totals.withColumn("value", F.coalesce(F.try_divide("series_units", weight), F.lit(0.0)))
+
+        converged, steps = False, 0
+        while not converged and steps < max_iterations:
+            steps += 1
+            exposure, units = np.zeros(_CELLS), np.zeros(_CELLS)
+            for index, *sums in with_series_factor().groupBy("cell").agg(F.expr("sum(days * value)"), F.sum("units")).collect():
+                exposure.flat[index], units.flat[index] = sums
+            expected = _margins(exposure * _cell_factors(factors))
+            converged = all(np.allclose(*pair, rtol=tolerance, atol=0) for pair in zip(expected, _margins(units)))
+            _balance(factors, exposure, units)
+
+        calendar = [
+            (name, level, None, None, value)
+            for (name, levels), values in zip(_CALENDAR_LEVELS.items(), factors)
+            for level, value in zip(levels, values.tolist())
+        ]
+        per_series = with_series_factor().groupBy(*SERIES_KEY).agg(F.max("value").alias("value"))
+        per_series = per_series.withColumns({"factor": F.lit("series"), "level": F.lit(None).cast(INT)})
+        stored = lake.save(DEMAND_FACTORS, per_series.unionByName(literal_rows(lake.spark, calendar, DEMAND_FACTORS.schema)))
+
+    levels = broadcast_if_small(stored.where("factor = 'series'").select(*SERIES_KEY, "value"))
+    expected_units = (F.col("value") * _by_cell(_cell_factors(factors))).alias("expected_units")
+    fitted = rows.join(levels, list(SERIES_KEY)).select(*DAY_KEY, LABEL, expected_units)
+    return _report("The factor model", Fit(fitted, converged, steps))
