@@ -22,13 +22,17 @@ def broadcast_if_small(df: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES)
     return F.broadcast(df) if estimated_bytes(df) <= limit_bytes else df
 
 
+def fills_cluster(df: DataFrame) -> bool:
+    """Whether ``df`` is large enough to give every core a row group."""
+    return estimated_bytes(df) >= df.sparkSession.sparkContext.defaultParallelism * ROW_GROUP_BYTES
+
+
 def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Deal a small input out to all cores ahead of costly per-row work.
+    """Deal a small input out to all cores ahead of costly per-row work; a large one is parallel as it is.
 
-    An input with a row group for every core is parallel already and is not shuffled.
+    Name unique ``keys`` if a later step groups by them, so that it needs no shuffle of its own.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores, *keys) if estimated_bytes(df) < cores * ROW_GROUP_BYTES else df
+    return df if fills_cluster(df) else df.repartition(df.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
 def shuffle_width(df: DataFrame) -> int:
