@@ -81,3 +81,13 @@ FROM (SELECT DISTINCT ON (customer_id) *, min(snapshot_date) OVER (PARTITION BY
       FROM customer_snapshots WHERE customer_id <> -1 ORDER BY snapshot_date DESC)
 UNION ALL VALUES (-1, -1, 'Unknown', 'Unknown', 'Unknown', 'Unknown', NULL::DATE)
 """
+
+COLUMN_RULE_COUNTS = " UNION ALL ".join(
+    f"""SELECT '{column}' AS column_name, '{rule}' AS rule, count(*) AS rows_checked,
+    count(*) FILTER ({broken}) AS violations FROM customer_change_log"""
+    for column, rule, broken in [
+        *((column, "not_null", f"{column} IS NULL") for column in ("customer_id", "first_name", "last_name")),
+        *((column, "max_length_100", f"length({column}) > 100") for column in ("first_name", "last_name", "city")),
+        ("email", "max_length_255", "length(email) > 255"),
+    ]
+)

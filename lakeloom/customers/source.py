@@ -41,10 +41,24 @@ def clean_up_customers(lake: Lakehouse, now: datetime | None = None) -> Cleanup:
     return cleanup
 
 
-def commit_changes(lake: Lakehouse, old: DataFrame, new: DataFrame, now: datetime | None = None) -> int:
-    """Append the differences between two states of the table to the log as one commit; return its number."""
+def commit_changes(
+    lake: Lakehouse, old: DataFrame, new: DataFrame, now: datetime | None = None, commit_seq: int | None = None
+) -> None:
+    """Append the differences between two states of the table to the log as one commit, by default the next."""
     changes = lake.table(CHANGE_LOG)
-    commit_seq = changes.position(_COMMIT) + 1
+    commit_seq = commit_seq or changes.position(_COMMIT) + 1
     commit = {"commit_seq": F.lit(commit_seq), "commit_ts": wall_clock(now or utc_now())}
     changes.append(capture_changes(old, new, CUSTOMER_KEY).withColumns(commit), mark=Mark(_COMMIT, commit_seq))
-    return commit_seq
+
+
+def publish_changes(lake: Lakehouse, now: datetime | None = None) -> None:
+    """Log the net effect of all writes to the stored table since the last call, if there were any.
+
+    A commit is numbered after the table's version. Only the partitions written in between are compared.
+    """
+    customers = lake.table(CUSTOMERS)
+    logged, latest = lake.table(CHANGE_LOG).position(_COMMIT), customers.version
+    if latest > logged:
+        new = customers.read(version=latest, not_in=logged)
+        old = customers.read(version=logged, not_in=latest) if logged else new.limit(0)
+        commit_changes(lake, old, new, now, latest)

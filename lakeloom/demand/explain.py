@@ -79,7 +79,7 @@ def fit_tweedie(
 
 
 def _by_cell(values: np.ndarray) -> Column:
-    return F.lit(values.ravel())[F.col("cell")]
+    return F.expr(f"array({', '.join(f'{value!r}D' for value in values.ravel().tolist())})[cell]")
 
 
 def _ratio(observed: np.ndarray, expected: np.ndarray) -> np.ndarray:
@@ -123,7 +123,8 @@ def fit_factors(lake: Lakehouse, sales: DataFrame, tolerance: float = 1e-10, max
         while not converged and steps < max_iterations:
             steps += 1
             exposure, units = np.zeros(_CELLS), np.zeros(_CELLS)
-            for index, *sums in with_series_factor().groupBy("cell").agg(F.expr("sum(days * value)"), F.sum("units")).collect():
+            per_cell = with_series_factor().groupBy("cell").agg(F.expr("sum(days * value)"), F.sum("units"))
+            for index, *sums in per_cell.collect():
                 exposure.flat[index], units.flat[index] = sums
             expected = _margins(exposure * _cell_factors(factors))
             converged = all(np.allclose(*pair, rtol=tolerance, atol=0) for pair in zip(expected, _margins(units)))
@@ -136,7 +137,8 @@ def fit_factors(lake: Lakehouse, sales: DataFrame, tolerance: float = 1e-10, max
         ]
         per_series = with_series_factor().groupBy(*SERIES_KEY).agg(F.max("value").alias("value"))
         per_series = per_series.withColumns({"factor": F.lit("series"), "level": F.lit(None).cast(INT)})
-        stored = lake.save(DEMAND_FACTORS, per_series.unionByName(literal_rows(lake.spark, calendar, DEMAND_FACTORS.schema)))
+        per_level = literal_rows(lake.spark, calendar, DEMAND_FACTORS.schema)
+        stored = lake.save(DEMAND_FACTORS, per_series.unionByName(per_level))
 
     levels = broadcast_if_small(stored.where("factor = 'series'").select(*SERIES_KEY, "value"))
     expected_units = (F.col("value") * _by_cell(_cell_factors(factors))).alias("expected_units")

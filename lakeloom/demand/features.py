@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lakeloom.demand.feature_store import Entity, FeatureStore, FeatureView
 from lakeloom.demand.sales import DAY_KEY, DAY_KEY_SCHEMA, LABEL, SERIES_KEY
-from lakeloom.functions.times import is_weekend, month_key_sql
+from lakeloom.functions.times import month_key_sql
 from lakeloom.operators.joins import asof_join, join_null_safe
 from lakeloom.operators.mutations import upsert, upsert_first
 from lakeloom.operators.ordering import first_per_key
@@ -47,7 +47,7 @@ DEMAND_VIEW = FeatureView(
     time_column="sale_date",
     refresh_freq="1 day",
     description="Level, spread, peaks and lags of recent sales.",
-    features={name: _ROLLING_DESCRIPTIONS[function].format(rows) for name, (function, rows) in ROLLING_FEATURES.items()},
+    features={name: _ROLLING_DESCRIPTIONS[kind].format(rows) for name, (kind, rows) in ROLLING_FEATURES.items()},
 )
 CALENDAR_VIEW = FeatureView(
     name="CALENDAR_FEATURES",
@@ -84,18 +84,18 @@ def with_demand_features(sales: DataFrame, *, include_current: bool = True) -> D
     return with_rolling(sales, SERIES_KEY, "sale_date", LABEL, ROLLING_FEATURES, include_current=include_current)
 
 
-def with_calendar_features(sales: DataFrame) -> DataFrame:
-    """Add the features that follow from ``sale_date``."""
-    month = F.month("sale_date")
-    return sales.withColumns({
-        "day_of_week": F.weekday("sale_date"),
-        "month": month,
-        "quarter": F.quarter("sale_date"),
-        "day_of_year": F.dayofyear("sale_date"),
-        "is_weekend": is_weekend("sale_date").cast("int"),
-        "is_q4": (month >= 10).cast("int"),
-        "is_summer": month.between(6, 8).cast("int"),
-    })
+def with_calendar_features(sales: DataFrame, day: str = "sale_date") -> DataFrame:
+    """Add the features that follow from the date."""
+    features = {
+        "day_of_week": f"weekday({day})",
+        "month": f"month({day})",
+        "quarter": f"quarter({day})",
+        "day_of_year": f"dayofyear({day})",
+        "is_weekend": f"int(weekday({day}) >= 5)",
+        "is_q4": f"int(month({day}) >= 10)",
+        "is_summer": f"int(month({day}) BETWEEN 6 AND 8)",
+    }
+    return sales.withColumns({name: F.expr(sql) for name, sql in features.items()})
 
 
 def publish_views(lake: Lakehouse, sales: DataFrame, version: str = VERSION) -> None:
@@ -116,10 +116,13 @@ def build_training_set(lake: Lakehouse, sales: DataFrame, version: str = VERSION
         return lake.save(TRAINING_SET, asof_join(spine, views, SERIES_KEY, "sale_date", "sale_date", unique_spine=True))
 
 
-def scoring_set(lake: Lakehouse, first: date, last: date | None = None, version: str = VERSION) -> DataFrame:
+def scoring_set(
+    lake: Lakehouse, first: date, last: date | None = None, version: str = VERSION, *, own_calendar: bool = False
+) -> DataFrame:
     """Every known series on every ``forecast_date`` from ``first`` to ``last``, with its features as of that date.
 
     They are those of the series' latest day of sales, ``feature_date``, however old; null if it has none yet.
+    With ``own_calendar`` the weekday and season are those of the forecast date instead, as a forecast ahead needs.
     """
     last = last or first
 
@@ -132,7 +135,8 @@ def scoring_set(lake: Lakehouse, first: date, last: date | None = None, version:
     dates = F.explode(F.sequence(F.lit(first), F.lit(last)))
     spine = calendar.select(*SERIES_KEY).distinct().withColumn("forecast_date", dates)
     views = [in_force(demand).withColumnRenamed("sale_date", "feature_date"), in_force(calendar).drop("sale_date")]
-    return asof_join(spine, views, SERIES_KEY, "forecast_date", "since", unique_spine=True)
+    rows = asof_join(spine, views, SERIES_KEY, "forecast_date", "since", unique_spine=True)
+    return with_calendar_features(rows, "forecast_date") if own_calendar else rows
 
 
 def maintain_demand_view(
@@ -149,7 +153,7 @@ def maintain_demand_view(
     """
     store, units = FeatureStore(lake), lake.table(_REPORTED_UNITS)
     units.create()
-    view = store.table_for(DEMAND_VIEW, version, with_demand_features(units.read()))
+    view = store.table_for(DEMAND_VIEW, version, with_demand_features(units.read()), by_month=True)
     if not view.exists():
         store.register([DEMAND_VIEW], version)
         view.create()

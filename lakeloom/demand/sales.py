@@ -22,18 +22,19 @@ DAILY_SALES = "demand.daily_sales"
 
 
 def daily_sales(reports: DataFrame) -> DataFrame:
-    """Each day's latest report, nulls included, and the number of ``versions`` in which it was reported.
+    """Each day's latest report, nulls included.
 
-    Reports with the same load time are copies, so the columns can be aggregated one by one. That keeps this a hash
-    aggregation from which Spark prunes whatever a reader does not use.
+    Reports with the same load time are copies, so the columns can be aggregated one by one. Spark then prunes those
+    that a reader does not use, and without the texts this is a plain hash aggregation.
     """
-    latest = (F.max_by(name, "loaded_at").alias(name) for name in _REPORTED.names)
-    return reports.groupBy(*DAY_KEY).agg(*latest, F.count_distinct("loaded_at").alias("versions"))
+    return reports.groupBy(*DAY_KEY).agg(*(F.max_by(name, "loaded_at").alias(name) for name in _REPORTED.names))
 
 
 def load_daily_sales(lake: Lakehouse, reports: DataFrame, table: str = DAILY_SALES) -> DataFrame:
-    """Create or replace the sales table from raw reports, and return it."""
-    return lake.save(table, daily_sales(reports))
+    """Create or replace the sales table: each day's latest report, and in how many ``versions`` it came."""
+    latest = F.max_by(F.struct(*_REPORTED.names), "loaded_at").alias("latest")
+    days = reports.distinct().groupBy(*DAY_KEY).agg(latest, F.count("*").alias("versions"))
+    return lake.save(table, days.select(*DAY_KEY, "latest.*", "versions"))
 
 
 def is_labelled() -> Column:

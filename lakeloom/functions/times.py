@@ -26,14 +26,9 @@ def from_epoch_micros(micros: Column) -> Column:
     return wall_clock(datetime(1970, 1, 1)) + micros * F.expr("interval 1 microsecond")
 
 
-def date_key(time: Column | str) -> Column:
-    """The date as the number YYYYMMDD."""
-    return F.year(time) * 10_000 + F.month(time) * 100 + F.dayofmonth(time)
-
-
-def time_key(time: Column | str) -> Column:
+def time_key(time: str) -> Column:
     """The time of day as the number HHMM."""
-    return F.hour(time) * 100 + F.minute(time)
+    return F.expr(f"hour({time}) * 100 + minute({time})")
 
 
 def month_key_sql(column: str) -> str:
@@ -41,21 +36,15 @@ def month_key_sql(column: str) -> str:
     return f"year({column}) * 100 + month({column})"
 
 
-def is_weekend(time: Column | str) -> Column:
-    return F.weekday(time) >= 5
-
-
 def start_of_hour(time: Column) -> Column:
     return time.cast("date").cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(time))
 
 
-def minutes_between(start: Column, end: Column) -> Column:
+def minutes_between(start: str, end: str) -> Column:
     """The number of minute boundaries crossed: 10:00:59 to 10:01:01 is 1, and 10:00:01 to 10:00:59 is 0."""
-
-    def whole_minutes(time: Column) -> Column:
-        return (time - wall_clock(datetime.min)).cast("interval minute").cast("bigint")
-
-    return whole_minutes(end) - whole_minutes(start)
+    # unix_timestamp is a bare division for these times, but before 1970 it goes up to the next full second.
+    minute = "floor((unix_timestamp({0}) - int({0} < timestamp_ntz '1970-01-01' AND date_part('s', {0}) % 1 > 0)) / 60)"
+    return F.expr(f"{minute.format(end)} - {minute.format(start)}")
 
 
 def leading_date(text: Column) -> Column:

@@ -12,13 +12,20 @@ WORD = WORD_CHARACTER + "+"
 
 
 def words(text: Column | str) -> Column:
-    """The words of ``text`` as they are spelled.
-
-    Lower-case them afterwards, not the text before: that can add combining marks, which would split a word.
-    """
+    """The words of ``text`` as they are spelled."""
     return F.regexp_extract_all(text, F.lit(WORD), 0)
 
 
+def lower_case(text: Column | str) -> Column:
+    """Lower case that keeps words whole. ``lower`` alone turns the dotted capital I into an i and a combining dot."""
+    return F.lower(F.replace(text, F.lit("İ"), F.lit("I")))
+
+
+def terms(text: Column | str) -> Column:
+    """The words of ``text`` in lower case."""
+    return words(lower_case(text))
+
+
 def has_words(text: Column) -> Column:
     """Whether ``text`` holds a letter or digit; false for null."""
     return F.coalesce(text.rlike(WORD_CHARACTER), F.lit(False))

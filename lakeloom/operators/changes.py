@@ -139,7 +139,9 @@ def version_history(snapshot: DataFrame, log: DataFrame, keys: Sequence[str]) ->
     # Within a commit the delete comes before the insert.
     events = events.withColumn("event", F.struct("commit_seq", (~F.col("is_deleted")).alias("opens"), "commit_ts"))
 
-    slices = events.groupBy(*keys, "slice").agg(F.count_if("event.opens").alias("opened"), F.min("event").alias("first"))
+    slices = events.groupBy(*keys, "slice").agg(
+        F.count_if("event.opens").alias("opened"), F.min("event").alias("first")
+    )
     across = Window.partitionBy(*keys).orderBy("slice")
     context = slices.select(
         *keys,

@@ -23,7 +23,10 @@ from lakeloom.sources.tables import Mark, Table
 
 
 def insert_into(table: Table, rows: DataFrame, now: datetime | None = None) -> None:
-    """Append rows. Omitted columns take their declared default or null; a broken rule fails the whole insert."""
+    """Append rows. Omitted columns take their declared default or null.
+
+    A null in a required column fails the whole insert. Texts are stored whole, whatever their declared length.
+    """
     schema = table.schema
     unknown = sorted(set(rows.columns) - set(schema.names))
     if unknown:
@@ -33,11 +36,17 @@ def insert_into(table: Table, rows: DataFrame, now: datetime | None = None) -> N
             default = field.metadata.get("default")
             value = wall_clock(now or utc_now()) if default == RUN_CLOCK else F.lit(default)
             rows = rows.withColumn(field.name, value.cast(field.dataType))
-    table.append(enforce(rows, schema_rules(schema)))
+    table.append(enforce(rows, [rule for rule in schema_rules(schema) if rule.name == "not_null"]))
 
 
 def insert_missing(
-    table: Table, rows: DataFrame, keys: Sequence[str], *, null_safe: bool = False, mark: Mark | None = None
+    table: Table,
+    rows: DataFrame,
+    keys: Sequence[str],
+    *,
+    null_safe: bool = False,
+    mark: Mark | None = None,
+    clustered: bool = False,
 ) -> None:
     """Append the rows whose key the table does not hold. Repeats within ``rows`` all go in.
 
@@ -49,11 +58,17 @@ def insert_missing(
     if candidates:
         stored = table.read(candidates).select(*keys)
         rows = without_keys(rows, (stored if null_safe else stored.dropna()).distinct(), keys)
-    table.append(rows, mark=mark)
+    table.append(rows, mark=mark, clustered=clustered and not candidates)
 
 
 def replace_keys(
-    table: Table, changed: DataFrame, keys: Sequence[str], rows: DataFrame, mark: Mark | None = None
+    table: Table,
+    changed: DataFrame,
+    keys: Sequence[str],
+    rows: DataFrame,
+    mark: Mark | None = None,
+    *,
+    clustered: bool = False,
 ) -> None:
     """Delete the stored rows of every key in ``changed``, which holds each key once, and add ``rows``."""
     if table.reached(mark):
@@ -62,7 +77,7 @@ def replace_keys(
     if stale:
         stale = table.partitions_of(with_keys(table.read(stale), changed, keys))
         rows = without_keys(table.read(stale), changed, keys).unionByName(rows.select(*table.schema.names))
-    table.append(rows, replacing=stale, mark=mark)
+    table.append(rows, replacing=stale, mark=mark, clustered=clustered and not stale)
 
 
 def upsert(table: Table, rows: DataFrame, keys: Sequence[str], mark: Mark | None = None) -> None:

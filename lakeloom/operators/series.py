@@ -5,12 +5,17 @@ A series holds one row per date, so no window partition is longer than the calen
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakeloom.plans.sizing import spread
+
+_SUMMARIES = ("count", "sum", "var_pop", "max")
+
 
 class Rolling(NamedTuple):
     """An aggregate over up to ``rows`` rows, or for ``lag`` the value that many rows earlier."""
@@ -31,15 +36,42 @@ def with_rolling(
     """Add rolling features of ``value``; all of them share one shuffle and one sort.
 
     Frames count rows, not days, and skip nulls. Without ``include_current`` they end at the row before.
+
+    Spark aggregates a sliding frame afresh for every row. So only one short frame slides, the longest that divides
+    all others, and a longer one is put together from the short frames that it consists of.
     """
-    in_order = Window.partitionBy(*keys).orderBy(date)
-    end = 0 if include_current else -1
-    return series.withColumns({
-        name: F.lag(value, rows).over(in_order)
-        if function == "lag"
-        else F.call_function(function, value).over(in_order.rowsBetween(end - rows + 1, end))
-        for name, (function, rows) in features.items()
-    })
+    in_order = f"PARTITION BY {', '.join(keys)} ORDER BY {date}"
+    frames = [feature.rows for feature in features.values() if feature.function != "lag"] or [1]
+    step, skipped = math.gcd(*frames), 0 if include_current else 1
+    short_frame = f"OVER ({in_order} ROWS BETWEEN {step + skipped - 1} PRECEDING AND {skipped} PRECEDING)"
+    latest = [f"{summary}({value}) {short_frame} AS __{summary}_0" for summary in _SUMMARIES]
+    earlier = [
+        f"lag(__{summary}_0, {offset}) OVER ({in_order}) AS __{summary}_{offset}"
+        for summary in _SUMMARIES
+        for offset in range(step, max(frames), step)
+    ]
+    results = [
+        f"lag({value}, {rows}) OVER ({in_order})" if function == "lag" else _combined(function, range(0, rows, step))
+        for function, rows in features.values()
+    ]
+    summarised = spread(series, *keys).selectExpr("*", *latest).selectExpr("*", *earlier)
+    return summarised.selectExpr(*series.columns, *(f"{sql} AS {name}" for sql, name in zip(results, features)))
+
+
+def _combined(function: str, offsets: Sequence[int]) -> str:
+    """SQL for an aggregate over the short frames that end so many rows earlier (Chan, Golub and LeVeque 1979)."""
+
+    def total(term: str) -> str:
+        return "(" + " + ".join(f"coalesce({term.format(offset)}, 0)" for offset in offsets) + ")"
+
+    count = total("__count_{0}")
+    mean = f"try_divide({total('__sum_{0}')}, {count})"
+    if function == "avg":
+        return mean
+    if function == "max":
+        return f"greatest(NULL, {', '.join(f'__max_{offset}' for offset in offsets)})"
+    squares = total(f"__count_{{0}} * (__var_pop_{{0}} + pow(try_divide(__sum_{{0}}, __count_{{0}}) - {mean}, 2))")
+    return f"if({count} > 1, sqrt({squares} / ({count} - 1)), NULL)"
 
 
 def fill_missing_days(series: DataFrame, keys: Sequence[str], date: str, flag: str) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 # Estimates of file scans are compressed bytes, so this stays far below what an executor can hold.
 BROADCAST_LIMIT_BYTES = 16 * 2**20
@@ -17,9 +16,10 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def broadcast_if_small(df: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+def broadcast_if_small(df: DataFrame) -> DataFrame:
     """Mark a join side for broadcast if it is known to be small; otherwise leave it to a shuffle join."""
-    return F.broadcast(df) if estimated_bytes(df) <= limit_bytes else df
+    limit = int(df.sparkSession.conf.get("spark.lakeloom.broadcastLimitBytes", str(BROADCAST_LIMIT_BYTES)))
+    return df.hint("broadcast") if estimated_bytes(df) <= limit else df
 
 
 def fills_cluster(df: DataFrame) -> bool:

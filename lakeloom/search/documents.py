@@ -16,6 +16,9 @@ from lakeloom.sources.schema import STRING, schema_of
 
 TEXT_SUFFIXES = (".md", ".txt")
 
+# Fields of a document, each as the pattern that starts its line.
+TITLE_AND_AUTHOR = {"title": "# ", "author": "(?i:author:)"}
+
 # Functions from a file's bytes to Markdown, by file suffix.
 Extractors = Mapping[str, Callable[[bytes], str]]
 
@@ -43,7 +46,7 @@ def decode_text(files: DataFrame) -> DataFrame:
     """The raw text of UTF-8 files, without a leading byte order mark and with LF for CRLF; removals give no row."""
     content = F.col("file_bytes").cast("string")
     is_utf8 = F.is_valid_utf8(content)
-    text = F.replace(F.regexp_replace(content, r"\A﻿", ""), F.lit("\r\n"), F.lit("\n"))
+    text = F.replace(F.regexp_replace(content, r"\A\uFEFF", ""), F.lit("\r\n"), F.lit("\n"))
     status = F.when(is_utf8, "ok").otherwise("undecodable")
     return _raw_text(files.where("file_bytes IS NOT NULL"), status, F.when(is_utf8, text))
 
@@ -76,7 +79,9 @@ def convert_layout(files: DataFrame, extractors: Extractors) -> DataFrame:
 def extract_text(files: DataFrame, extractors: Extractors | None = None) -> DataFrame:
     """The raw text of ``files``, one row per path: text files are decoded, those with an extractor converted."""
     decoded = decode_text(files.where(has_suffix(TEXT_SUFFIXES)))
-    return decoded.unionByName(convert_layout(files.where(has_suffix(extractors)), extractors)) if extractors else decoded
+    if not extractors:
+        return decoded
+    return decoded.unionByName(convert_layout(files.where(has_suffix(extractors)), extractors))
 
 
 def current_text(uploads: DataFrame, extractors: Extractors | None = None) -> DataFrame:
@@ -84,11 +89,8 @@ def current_text(uploads: DataFrame, extractors: Extractors | None = None) -> Da
     return extract_text(latest_uploads(uploads, [*TEXT_SUFFIXES, *(extractors or ())]), extractors)
 
 
-# Fields of a document, each as the pattern that starts its line.
-TITLE_AND_AUTHOR = {"title": "# ", "author": "(?i:author:)"}
-
-
 def document_fields(raw_text: DataFrame, fields: Mapping[str, str] = TITLE_AND_AUTHOR) -> DataFrame:
     """For each file and field, the trimmed rest of the first line that starts as given; null if that is empty."""
     rests = {name: F.regexp_extract("extracted_layout", rf"(?md)^{start}(.*)", 1) for name, start in fields.items()}
-    return raw_text.select("relative_path", *(F.nullif(F.trim(rest), F.lit("")).alias(name) for name, rest in rests.items()))
+    values = (F.nullif(F.trim(rest), F.lit("")).alias(name) for name, rest in rests.items())
+    return raw_text.select("relative_path", *values)

@@ -64,7 +64,8 @@ WITH postings AS MATERIALIZED ({POSTINGS}),
 lengths AS (SELECT DISTINCT relative_path, chunk_no, chunk_length FROM postings),
 scores AS (
     SELECT query_id, relative_path, chunk_no,
-        sum(ln(1 + ((SELECT count(*) FROM lengths) - chunk_frequency + 0.5) / (chunk_frequency + 0.5)) * 2.2 * term_count
+        sum(ln(1 + ((SELECT count(*) FROM lengths) - chunk_frequency + 0.5) / (chunk_frequency + 0.5))
+            * 2.2 * term_count
             / (term_count + 1.2 * (0.25 + 0.75 * chunk_length / (SELECT avg(chunk_length) FROM lengths)))) AS score
     FROM (SELECT DISTINCT query_id, language_filter, lower(unnest(regexp_extract_all(query_text, '[\pL\pN]+'))) AS term
           FROM search_queries)

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lakeloom.functions.words import words
-from lakeloom.operators.joins import join_null_safe, lookup
+from lakeloom.functions.words import terms
+from lakeloom.operators.joins import join_null_safe, lookup, with_keys
 from lakeloom.operators.mutations import replace_keys
 from lakeloom.plans.concurrency import run_together
 from lakeloom.plans.sizing import spread
@@ -56,17 +56,18 @@ INDEXED_VERSIONS = TableSpec(
 
 def postings_of(chunks: DataFrame) -> DataFrame:
     """One row per distinct word of each chunk. Equal words are runs in its sorted list, so nothing is shuffled."""
-    terms = chunks.withColumn("terms", F.sort_array(F.transform(words("chunk"), lambda word: F.lower(word))))
+    kept = ("relative_path", "chunk_no", "language", "file_url")
     run_ends = "array_compact(transform(terms, (term, i) -> if(term <=> get(terms, i + 1), NULL, i + 1)))"
     runs = "transform(ends, (end, i) -> struct(terms[end - 1] AS term, end - nvl(get(ends, i - 1), 0) AS term_count))"
-    return terms.withColumn("ends", F.expr(run_ends)).selectExpr(
-        "relative_path", "chunk_no", "language", "file_url", "size(terms) AS chunk_length", "terms", "ends"
-    ).selectExpr("relative_path", "chunk_no", "language", "file_url", "chunk_length", f"inline({runs})")
+    listed = chunks.select(*kept, F.sort_array(terms("chunk")).alias("terms"))
+    measured = listed.selectExpr("*", "size(terms) AS chunk_length", f"{run_ends} AS ends")
+    return measured.selectExpr(*kept, "chunk_length", f"inline({runs})")
 
 
 def with_chunk_frequency(postings: DataFrame) -> DataFrame:
     """Add the number of chunks that hold each posting's word."""
-    return join_null_safe(postings, postings.groupBy("term").agg(F.count("*").alias("chunk_frequency")), ["term"], "left")
+    frequencies = postings.groupBy("term").agg(F.count("*").alias("chunk_frequency"))
+    return join_null_safe(postings, frequencies, ["term"], "left")
 
 
 def term_statistics(postings: DataFrame) -> DataFrame:
@@ -85,7 +86,11 @@ def _store_index_size(lake: Lakehouse) -> None:
 
 
 def build_search_index(
-    spark: SparkSession, input_dir: str, output_dir: str, extractors: Extractors | None = None, base_url: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    extractors: Extractors | None = None,
+    base_url: str | None = None,
 ) -> None:
     """The document job: replace the raw text, the chunks and the index, and quarantine unreadable files.
 
@@ -98,7 +103,8 @@ def build_search_index(
     raw_text = lake.save(RAW_TEXT, current_text(uploads, extractors))
 
     def index() -> None:
-        chunks = lake.save(CHUNKS, with_context(split_markdown(spread(raw_text, "relative_path")), base_url or input_dir))
+        pieces = split_markdown(spread(raw_text, "relative_path"))
+        chunks = lake.save(CHUNKS, with_context(pieces, base_url or input_dir))
         lake.table(POSTINGS).replace(postings_of(chunks), clustered=True)
         _store_index_size(lake)
 
@@ -129,11 +135,10 @@ def maintain_search_index(
             latest = lookup(latest, "relative_path", known, "relative_path", indexed="last_modified")
             latest = latest.where("indexed IS NULL OR last_modified > indexed")
         with cached(spread(latest, *key)) as changed:
-            with cached(with_context(split_markdown(extract_text(changed, extractors)), base_url)) as new_chunks:
-                run_together(lake.spark, [
-                    partial(replace_keys, chunks, changed, key, new_chunks, mark),
-                    partial(replace_keys, postings, changed, key, postings_of(new_chunks), mark),
-                ])
+            new_chunks = with_context(split_markdown(extract_text(changed, extractors)), base_url)
+            replace_keys(chunks, changed, key, new_chunks, mark)
+            stored_chunks = with_keys(chunks.read(chunks.partitions_of(changed)), changed, key)
+            replace_keys(postings, changed, key, postings_of(chunks.cluster(stored_chunks)), mark, clustered=True)
             _store_index_size(lake)
             # Last, because these versions decide what a replay of the batch takes for changed.
             replace_keys(versions, changed, key, changed, mark)

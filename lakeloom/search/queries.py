@@ -19,6 +19,11 @@ def _raw_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.current_text(DOCUMENT_FILES.read(spark, data_dir))
 
 
+def _converted_text(spark: SparkSession, data_dir: str, extractors: documents.Extractors) -> DataFrame:
+    files = documents.latest_uploads(DOCUMENT_FILES.read(spark, data_dir), extractors)
+    return documents.convert_layout(files, extractors)
+
+
 def _lake_with_index(spark: SparkSession, data_dir: str, extractors: documents.Extractors | None = None) -> Lakehouse:
     lake = Lakehouse.scratch(spark)
     index.build_search_index(spark, data_dir, lake.root, extractors)
@@ -34,8 +39,7 @@ def document_layout_parse(
     spark: SparkSession, data_dir: str, extractors: documents.Extractors = BASIC_EXTRACTORS
 ) -> DataFrame:
     """The stored Markdown of the folder's current PDF and HTML files."""
-    files = documents.latest_uploads(DOCUMENT_FILES.read(spark, data_dir), extractors)
-    return Lakehouse.scratch(spark).save(index.RAW_TEXT, documents.convert_layout(files, extractors))
+    return Lakehouse.scratch(spark).save(index.RAW_TEXT, _converted_text(spark, data_dir, extractors))
 
 
 def document_title_author(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +47,13 @@ def document_title_author(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.document_fields(_raw_text(spark, data_dir))
 
 
+def document_layout_title_author(
+    spark: SparkSession, data_dir: str, extractors: documents.Extractors = BASIC_EXTRACTORS
+) -> DataFrame:
+    """The title and the author of each current PDF and HTML file."""
+    return documents.document_fields(_converted_text(spark, data_dir, extractors))
+
+
 def document_markdown_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current documents in overlapping pieces, each with the headers above it."""
     return split_markdown(_raw_text(spark, data_dir))
@@ -56,7 +67,9 @@ def document_search_build(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_index_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored index: each word of each chunk, with the counts that ranking needs."""
     postings = index.with_chunk_frequency(_lake_with_index(spark, data_dir).read(index.POSTINGS))
-    return postings.select("term", "relative_path", "chunk_no", "term_count", "chunk_length", "chunk_frequency", "language")
+    return postings.select(
+        "term", "relative_path", "chunk_no", "term_count", "chunk_length", "chunk_frequency", "language"
+    )
 
 
 def search_index_stream_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,6 +84,12 @@ def search_top_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.keyword_search(_lake_with_index(spark, data_dir), SEARCH_QUERIES.read(spark, data_dir))
 
 
+def search_passages_all_formats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best passages for each saved search, with text and link, from an index that also has PDF and HTML."""
+    lake = _lake_with_index(spark, data_dir, BASIC_EXTRACTORS)
+    return ranking.with_passages(lake, ranking.keyword_search(lake, SEARCH_QUERIES.read(spark, data_dir)))
+
+
 def search_hybrid_ranking(spark: SparkSession, data_dir: str, model: EmbeddingModel = SPELLING_EMBEDDINGS) -> DataFrame:
     """The ten best chunks for each saved search, by keyword and embedding together."""
     return ranking.hybrid_search(_lake_with_index(spark, data_dir), SEARCH_QUERIES.read(spark, data_dir), model)

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeloom.functions.words import has_words, words
+from lakeloom.functions.words import has_words, terms
 from lakeloom.operators.joins import with_keys
 from lakeloom.operators.ordering import top_per_key
 from lakeloom.plans.sizing import broadcast_if_small
@@ -25,8 +25,8 @@ def keyword_search(lake: Lakehouse, searches: DataFrame, k: int = 10, k1: float
     """The ``k`` best chunks per search by BM25 (Robertson and Zaragoza 2009): query_id, hit_rank, chunk key, score."""
     chunk_count, mean_length = lake.read(INDEX_SIZE).first()
     postings = lake.read(POSTINGS)
-    terms = F.explode(F.array_distinct(F.transform(words("query_text"), lambda word: F.lower(word))))
-    wanted = searches.select("query_id", "language_filter", terms.alias("term"))
+    term = F.explode(F.array_distinct(terms("query_text"))).alias("term")
+    wanted = searches.select("query_id", "language_filter", term)
 
     holding = F.count("*")
     rarity = F.log(1 + (chunk_count - holding + 0.5) / (holding + 0.5)).alias("rarity")
@@ -48,7 +48,9 @@ def semantic_search(lake: Lakehouse, searches: DataFrame, model: EmbeddingModel,
         F.struct(*_CHUNK_KEY).alias("item"), F.col("language").alias("tag"), embed("chunk", model).alias("vector")
     )
     queries = searches.where(has_words(F.col("query_text"))).select(
-        F.col("query_id").alias("query"), F.col("language_filter").alias("tag"), embed("query_text", model).alias("vector")
+        F.col("query_id").alias("query"),
+        F.col("language_filter").alias("tag"),
+        embed("query_text", model).alias("vector"),
     )
     return nearest(queries, items, k).selectExpr("query AS query_id", "hit_rank", "item.*", "cosine")
 

@@ -132,7 +132,8 @@ def _train_centres(items: DataFrame, item_count: int) -> np.ndarray:
     training = items.where(F.exists("vector", lambda value: value != 0))
     training = training.sample(min(1.0, cells * _TRAINING_ROWS_PER_CELL / item_count), seed=0)
     clustering = KMeans(k=cells, distanceMeasure="cosine", initMode="random", maxIter=5, seed=0)
-    return _unit_rows(np.stack(clustering.fit(training.select(array_to_vector("vector").alias("features"))).clusterCenters()))
+    model = clustering.fit(training.select(array_to_vector("vector").alias("features")))
+    return _unit_rows(np.stack(model.clusterCenters()))
 
 
 def _cell_order(directions: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -164,7 +165,8 @@ def _visits_needed(sample: pa.Table, true_cells: pa.Table, centres: np.ndarray,
     place_of_cell = np.argsort(_cell_order(_directions(sample), centres), axis=1)
     row_of_query = {str(query): row for row, query in enumerate(sample["query"].to_pylist())}
     rows = [row_of_query[str(query)] for query in true_cells["query"].to_pylist()]
-    return int(np.quantile(place_of_cell[rows, true_cells["item"].to_numpy()], recall, method="higher")) + 1 if rows else 1
+    places = place_of_cell[rows, true_cells["item"].to_pylist()]
+    return int(np.quantile(places, recall, method="higher")) + 1 if rows else 1
 
 
 def _compare_within_cells(visitors: DataFrame, placed: DataFrame, k: int, schema: StructType) -> DataFrame:
@@ -195,6 +197,6 @@ def _compare_within_cells(visitors: DataFrame, placed: DataFrame, k: int, schema
 
 def nearest_others(vectors: DataFrame, key: str, vector: str, k: int, recall: float = 0.92) -> DataFrame:
     """For each usable vector about its ``k`` nearest others: ``key``, hit_rank, neighbour_id and cosine."""
-    rows = vectors.select(F.col(key).alias("id"), F.lit(None).cast("string").alias("tag"), F.col(vector).alias("vector"))
+    rows = vectors.selectExpr(f"{key} AS id", "string(NULL) AS tag", f"{vector} AS vector")
     hits = nearest_approx(rows.withColumnRenamed("id", "query"), rows.withColumnRenamed("id", "item"), k + 1, recall)
     return _ranked(hits.where("query != item").drop("hit_rank"), k).toDF(key, "hit_rank", "neighbour_id", "cosine")

@@ -138,20 +138,24 @@ class Table:
             return self.partitions
         return self.partitions & set(self.count_by_partition(rows))
 
+    def cluster(self, rows: DataFrame) -> DataFrame:
+        """Bring the rows of each partition together, ahead of a step that multiplies them."""
+        return _rebalanced(rows, self._existing()).drop(_PARTITION)
+
     def read(
-        self, partitions: Collection[int] | None = None, *, version: int | None = None, written_after: int = 0
+        self, partitions: Collection[int] | None = None, *, version: int | None = None, not_in: int = 0
     ) -> DataFrame:
         """The rows as they are now or were at ``version``; later writes do not change the result.
 
-        ``partitions`` and ``written_after`` (a version) narrow the scan to some of the folders.
+        ``partitions`` narrows the scan, and ``not_in`` leaves out the folders that another version has too.
         """
         state = self._existing(version)
-        earlier = self._load(written_after).folders
+        shared = self._load(not_in).folders
         schema = StructType.fromJson(state.schema)
         paths = [
             f"{escape_glob(self.path)}/{folder}"
             for folder, partition in state.folders.items()
-            if folder not in earlier and (partitions is None or partition in partitions)
+            if folder not in shared and (partitions is None or partition in partitions)
         ]
         return self.spark.read.schema(schema).parquet(*paths) if paths else literal_rows(self.spark, [], schema)
 
@@ -197,9 +201,7 @@ class Table:
             rows.write.parquet(f"{self.path}/{folder}")
             written = {folder: _NO_PARTITION}
         else:
-            rows = rows.withColumn(_PARTITION, _partition_of(base))
-            # Unlike repartition, rebalance splits a hot partition over many tasks.
-            rows = rows if clustered else rows.hint("rebalance", _PARTITION)
+            rows = rows.withColumn(_PARTITION, _partition_of(base)) if clustered else _rebalanced(rows, base)
             rows.write.partitionBy(_PARTITION).parquet(f"{self.path}/{folder}")
             names = [name for name in self._folder.names(folder) if name.startswith(_PARTITION)]
             written = {f"{folder}/{name}": int(name.partition("=")[2]) for name in names}
@@ -220,6 +222,13 @@ class Table:
         if self.exists():
             self._publish(_Version())
 
+    def retired_folders(self, keep_versions: int = 1) -> list[str]:
+        """The data folders that only versions before the last ``keep_versions`` use, for a retention job to remove."""
+        numbers = range(self.version, 0, -1)
+        needed = {folder for number in numbers[:keep_versions] for folder in self._load(number).folders}
+        older = {folder for number in numbers[keep_versions:] for folder in self._load(number).folders}
+        return [f"{self.path}/{folder}" for folder in sorted(older - needed)]
+
 
 def _version_file(number: int) -> str:
     return f"versions/{number:012d}.json"
@@ -229,6 +238,11 @@ def _partition_of(version: _Version) -> Column:
     return F.expr(f"coalesce(cast({version.partition_by or 'null'} as bigint), {_NO_PARTITION})")
 
 
+def _rebalanced(rows: DataFrame, version: _Version) -> DataFrame:
+    """Unlike ``repartition``, this splits a hot partition over many tasks and merges small ones."""
+    return rows.withColumn(_PARTITION, _partition_of(version)).hint("rebalance", _PARTITION)
+
+
 class Lakehouse:
     """Named tables under one root folder: ``silver.trip_data`` lives in ``<root>/silver/trip_data``."""
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeloom.functions.times import wall_clock
@@ -56,7 +56,7 @@ def load_trip_files(lake: Lakehouse, landing_dir: str, pattern: str = r".*\.parq
     bronze = lake.table(BRONZE_TRIPS)
     if full and bronze.exists():
         bronze.truncate()
-    name = F.regexp_replace("relative_path", r"(?<=\.parquet)/part-[^/]*$", "").alias("file_name")
+    name = F.regexp_replace("relative_path", r"/part-\d+-[^/]*$", "").alias("file_name")
     files = scan_folder(lake.spark, landing_dir).select("file_url", name)
     files = files.where(F.col("file_name").rlike(rf"\A(?:{pattern})\z"))
 
@@ -76,13 +76,18 @@ def load_trip_rows(lake: Lakehouse, delivered: DataFrame) -> bool:
     return load_once(lake, BRONZE_TRIPS, delivered.withColumnRenamed("adm_filename", "file_name"), read)
 
 
+def is_picked_up_before(year: int) -> Column:
+    """A comparison with the start of the year, which unlike ``year(...)`` reaches the Parquet scan."""
+    return F.col("tpep_pickup_datetime") < wall_clock(datetime(year, 1, 1))
+
+
 def purge_early_trips(lake: Lakehouse, first_year: int = FIRST_YEAR) -> int:
     """Delete the trips picked up before ``first_year``, after listing them in quarantine; return their number.
 
     Such dates come from meters with a wrong clock. Trips without a pickup time stay.
     """
     bronze = lake.table(BRONZE_TRIPS)
-    too_early = F.col("tpep_pickup_datetime") < wall_clock(datetime(first_year, 1, 1))
+    too_early = is_picked_up_before(first_year)
     lake.table(PURGED_TRIPS).append(bronze.read().where(too_early), mark=Mark(f"before_{first_year}", bronze.version))
     deleted = delete_where(bronze, too_early)
     log.info("Purged %d trips picked up before %d.", deleted, first_year)

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from lakeloom.functions.times import date_key, is_weekend
 from lakeloom.functions.values import label_codes, label_ranges
 from lakeloom.operators.dimensions import UNKNOWN_KEY, unknown_member
 from lakeloom.plans.staging import staged
@@ -134,23 +133,22 @@ DIMENSIONS = (DIM_DATE, DIM_TIME, DIM_LOCATION, *CODE_DIMENSIONS)
 
 def date_dimension(spark: SparkSession, year: int = CALENDAR_YEAR) -> DataFrame:
     """The days of ``year``, with ISO weeks and weekdays (Monday is 1). No holiday calendar is kept."""
-    day = F.date_add(F.lit(date(year, 1, 1)), F.col("id").cast("int")).alias("full_date")
-    days = spark.range(365 + calendar.isleap(year), numPartitions=1).select(day)
-    return DIM_DATE.complete(
-        days.withColumns({
-            "date_sk": date_key("full_date"),
-            "year": F.year("full_date"),
-            "quarter": F.quarter("full_date"),
-            "month": F.month("full_date"),
-            "month_name": F.monthname("full_date"),
-            "week": F.weekofyear("full_date"),
-            "day_of_month": F.dayofmonth("full_date"),
-            "day_of_week": F.weekday("full_date") + 1,
-            "day_name": F.dayname("full_date"),
-            "is_weekend": is_weekend("full_date"),
-            "is_holiday": F.lit(False),
-        })
+    offsets = spark.range(365 + calendar.isleap(year), numPartitions=1)
+    days = offsets.selectExpr(f"date_add(make_date({year}, 1, 1), int(id)) AS full_date").selectExpr(
+        "year(full_date) * 10000 + month(full_date) * 100 + day(full_date) AS date_sk",
+        "full_date",
+        "year(full_date) AS year",
+        "quarter(full_date) AS quarter",
+        "month(full_date) AS month",
+        "monthname(full_date) AS month_name",
+        "weekofyear(full_date) AS week",
+        "day(full_date) AS day_of_month",
+        "weekday(full_date) + 1 AS day_of_week",
+        "dayname(full_date) AS day_name",
+        "weekday(full_date) >= 5 AS is_weekend",
+        "false AS is_holiday",
     )
+    return DIM_DATE.complete(days)
 
 
 def time_dimension(spark: SparkSession) -> DataFrame:

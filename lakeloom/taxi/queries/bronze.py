@@ -51,6 +51,11 @@ def bronze_trip_purge(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.read(bronze.BRONZE_TRIPS)
 
 
+def trip_early_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bronze trips that the purge would delete."""
+    return TAXI_TRIPS.read(spark, data_dir).where(bronze.is_picked_up_before(bronze.FIRST_YEAR))
+
+
 def bronze_trip_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger of delivered files after the trips are streamed into bronze."""
     lake = Lakehouse.scratch(spark)

@@ -121,6 +121,8 @@ FROM {_PERIODS} WHERE date_measure IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY date_measure ORDER BY adm_loaded_at DESC, adm_filename DESC, period_no DESC) = 1
 """
 
+EARLY_TRIPS = "SELECT * FROM taxi_trips WHERE year(tpep_pickup_datetime) <= 2024"
+
 TRIPS_AFTER_PURGE = "SELECT * FROM taxi_trips WHERE coalesce(tpep_pickup_datetime >= '2025-01-01', true)"
 
 FILE_LEDGER = f"""
@@ -167,7 +169,8 @@ LEFT JOIN taxi_zones destination(dolocationid, dropoff_borough, dropoff_zone) US
 ORPHAN_COUNTS = """
 SELECT count(*) AS trips, count(*) FILTER (lost_start OR lost_end) AS orphan_trips,
     count(*) FILTER (lost_start) AS pickup_orphans, count(*) FILTER (lost_end) AS dropoff_orphans,
-    count(pulocationid) FILTER (lost_start) AS pickup_unlisted, count(dolocationid) FILTER (lost_end) AS dropoff_unlisted
+    count(pulocationid) FILTER (lost_start) AS pickup_unlisted,
+    count(dolocationid) FILTER (lost_end) AS dropoff_unlisted
 FROM (SELECT *, NOT EXISTS (FROM taxi_zones WHERE locationid = pulocationid) AS lost_start,
           NOT EXISTS (FROM taxi_zones WHERE locationid = dolocationid) AS lost_end FROM taxi_trips)
 """
@@ -304,7 +307,8 @@ FROM (
         ('rate_code', (SELECT count(*) FROM {_trips_by_code("rate_code_id")})),
         ('payment_type', (SELECT count(*) FROM {_trips_by_code("payment_type")}))) sizes(name, rows_checked)
     UNION ALL
-    SELECT 'fact_trip', unnest(['pickup_date_sk', 'pickup_location_sk', 'vendor_sk', 'rate_code_sk', 'payment_type_sk']),
+    SELECT 'fact_trip',
+        unnest(['pickup_date_sk', 'pickup_location_sk', 'vendor_sk', 'rate_code_sk', 'payment_type_sk']),
         ['not_null', 'relationships'], count(*) FROM {_VALID_TRIPS})
 """
 

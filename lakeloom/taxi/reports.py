@@ -102,9 +102,8 @@ def trips_with_weather(fact: DataFrame, dates: DataFrame, weather: DataFrame) ->
 def top_routes(trips: DataFrame, zones: DataFrame, per_borough: int = 10) -> DataFrame:
     """The busiest routes between listed zones that start in each borough. Copies of a trip count once."""
     routes = trips.select(*TRIP_KEY).distinct().groupBy("pu_location_id", "do_location_id").count()
-    routes = lookup(
-        routes, "pu_location_id", zones, "location_id", origin="location_id", pickup_borough="borough", pickup_zone="zone"
-    )
+    start = {"origin": "location_id", "pickup_borough": "borough", "pickup_zone": "zone"}
+    routes = lookup(routes, "pu_location_id", zones, "location_id", **start)
     routes = lookup(routes, "do_location_id", zones, "location_id", destination="location_id", dropoff_zone="zone")
     listed = routes.dropna(subset=["origin", "destination"]).withColumnRenamed("count", "trips")
     busiest_first = [F.desc("trips"), "pu_location_id", "do_location_id"]

@@ -23,7 +23,9 @@ from lakeloom.taxi.trips import TRIP_KEY, TRIP_SCHEMA, is_valid, survivor_order,
 CLEAN_TRIPS = TableSpec("silver.clean_trips", TRIP_SCHEMA, month_key_sql("pickup_datetime"))
 FILE_LEDGER = TableSpec(
     "bronze.trip_file_ledger",
-    schema_of(adm_filename=STRING, rows_loaded=BIGINT, valid_rows=BIGINT, first_pickup=TIMESTAMP, last_pickup=TIMESTAMP),
+    schema_of(
+        adm_filename=STRING, rows_loaded=BIGINT, valid_rows=BIGINT, first_pickup=TIMESTAMP, last_pickup=TIMESTAMP
+    ),
 )
 HOURLY_DEMAND = TableSpec(
     "gold.zone_hourly_demand",

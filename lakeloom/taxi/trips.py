@@ -87,4 +87,4 @@ def duplicate_keys(trips: DataFrame) -> DataFrame:
 
 def duration_minutes() -> Column:
     """A silver trip's duration, as the number of minute boundaries that it crosses."""
-    return minutes_between(F.col("pickup_datetime"), F.col("dropoff_datetime")).cast("double")
+    return minutes_between("pickup_datetime", "dropoff_datetime").cast("double")

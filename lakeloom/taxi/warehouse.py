@@ -7,7 +7,7 @@ from collections.abc import Callable
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from lakeloom.functions.times import utc_now
 from lakeloom.plans.concurrency import run_together
@@ -72,7 +72,7 @@ def _merge_new_rows(lake: Lakehouse, source: TableSpec, target: TableSpec, merge
     """Merge only what ``source`` has received since the version of it that ``target`` saw last."""
     table = lake.table(source)
     seen = lake.table(target).position(source.name)
-    merge(table.read(written_after=seen), mark=Mark(source.name, table.version))
+    merge(table.read(not_in=seen), mark=Mark(source.name, table.version))
 
 
 def report_counts(lake: Lakehouse) -> None:

@@ -10,7 +10,7 @@ from pyspark.ml.feature import HashingTF, NGram
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeloom.functions.words import has_words, words
+from lakeloom.functions.words import has_words, terms
 from lakeloom.plans.sizing import spread
 from lakeloom.plans.staging import cached
 
@@ -61,10 +61,10 @@ def _without_summary(model: LogisticRegressionModel) -> LogisticRegressionModel:
 
 def _with_features(rows: DataFrame, text: str, buckets: int) -> DataFrame:
     # Going through upper case also folds letters like the German sharp s, which has no single capital.
-    folded = F.lower(F.upper(F.coalesce(text, F.lit(""))))
-    tokens = NGram(n=2, inputCol="__words", outputCol="__pairs").transform(rows.withColumn("__words", words(folded)))
-    terms = tokens.withColumn("__terms", F.concat("__words", "__pairs"))
-    return HashingTF(numFeatures=buckets, binary=True, inputCol="__terms", outputCol="__features").transform(terms)
+    folded = terms(F.upper(F.coalesce(text, F.lit(""))))
+    tokens = NGram(n=2, inputCol="__words", outputCol="__pairs").transform(rows.withColumn("__words", folded))
+    tokens = tokens.withColumn("__terms", F.concat("__words", "__pairs"))
+    return HashingTF(numFeatures=buckets, binary=True, inputCol="__terms", outputCol="__features").transform(tokens)
 
 
 def learn_and_label(

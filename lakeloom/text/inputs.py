@@ -6,13 +6,24 @@ from lakeloom.sources.schema import BIGINT, BOOLEAN, DATE, INT, STRING, TIMESTAM
 PRODUCT_CATALOG = Input(
     "product_catalog",
     schema_of(
-        product_id=STRING, product_name=STRING, category=STRING, description=STRING, described_on=DATE, outdoor_label=BOOLEAN
+        product_id=STRING,
+        product_name=STRING,
+        category=STRING,
+        description=STRING,
+        described_on=DATE,
+        outdoor_label=BOOLEAN,
     ),
 )
 PRODUCT_REVIEWS = Input(
     "product_reviews",
     schema_of(
-        review_id=BIGINT, product_id=STRING, store_id=STRING, customer_id=BIGINT, created_at=TIMESTAMP, stars=INT, review=STRING
+        review_id=BIGINT,
+        product_id=STRING,
+        store_id=STRING,
+        customer_id=BIGINT,
+        created_at=TIMESTAMP,
+        stars=INT,
+        review=STRING,
     ),
 )
 SUPPORT_MESSAGES = Input(

@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeloom.functions.words import words
+from lakeloom.functions.words import lower_case, terms, words
 from lakeloom.operators.joins import lookup
 
 
@@ -24,7 +24,7 @@ def with_weights(rows: DataFrame, word: str, word_lists: DataFrame, lists: Mappi
     """Add a word's weight in each list, null where it is not listed. ``lists`` maps new columns to list names."""
     listed = word_lists.where(F.col("list_name").isin(*lists.values()))
     weights = (F.max(F.when(F.col("list_name") == name, F.col("weight"))).alias(new) for new, name in lists.items())
-    return lookup(rows, F.lower(word), listed.groupBy("term").agg(*weights), "term", **{new: new for new in lists})
+    return lookup(rows, lower_case(word), listed.groupBy("term").agg(*weights), "term", **{new: new for new in lists})
 
 
 def score_sentiment(
@@ -66,8 +66,8 @@ def categorize(rows: DataFrame, text: str, word_lists: DataFrame, categories: Se
     """
     kept = other_columns(rows, text)
     lists = {f"__list_{index}": category for index, category in enumerate(sorted(categories))}
-    terms = F.array_distinct(F.transform(words(text), lambda word: F.lower(word)))
-    tokens = with_weights(rows.select(*kept, F.explode_outer(terms).alias("__word")), "__word", word_lists, lists)
+    tokens = rows.select(*kept, F.explode_outer(F.array_distinct(terms(text))).alias("__word"))
+    tokens = with_weights(tokens, "__word", word_lists, lists)
     scores = tokens.groupBy(*kept).agg(*(F.sum(name).alias(name) for name in lists))
 
     best = F.greatest(F.lit(0), *lists)

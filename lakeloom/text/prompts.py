@@ -47,7 +47,9 @@ def prepare_requests(lake: Lakehouse, rows: DataFrame, key: str, template: str,
     prompts = rows.select(key, fill_template(template, *map(F.col, columns)).alias("prompt"))
     request_id = F.sha2("prompt", 256).alias("request_id")
     chat = F.array(F.struct(F.lit("user").alias("role"), F.col("prompt").alias("content")))
-    distinct = prompts.dropna(subset="prompt").groupBy("prompt").agg(F.count("*").alias("uses"), F.min(key).alias("first_key"))
+    distinct = prompts.dropna(subset="prompt").groupBy("prompt").agg(
+        F.count("*").alias("uses"), F.min(key).alias("first_key")
+    )
     run_together(lake.spark, [
         partial(lake.table(REQUESTS).replace, distinct.select(request_id, F.to_json(chat).alias("request_json"), "*")),
         partial(lake.table(REQUEST_LINKS).replace, prompts.select(key, request_id)),

@@ -86,6 +86,11 @@ def support_message_redaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return redact(_messages(spark, data_dir), "message", WORD_LISTS.read(spark, data_dir), ["NAME", "ADDRESS"])
 
 
+def support_message_contact_redaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each message without its e-mail addresses and phone numbers; names and addresses stay."""
+    return redact(spread(_messages(spark, data_dir)), "message", WORD_LISTS.read(spark, data_dir), ["EMAIL", "PHONE"])
+
+
 def support_message_field_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first name and the first city that each message mentions."""
     messages, fields = spread(_messages(spark, data_dir), "message_id"), {"name": "first_name", "city": "city"}

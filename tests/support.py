@@ -4,16 +4,23 @@ from __future__ import annotations
 
 import contextlib
 import io
+import uuid
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from lakeloom.sources.folders import Folder
+from lakeloom.sources.inputs import Input
 from lakeloom.sources.schema import literal_rows
 
 
@@ -51,6 +58,30 @@ def frame(spark: SparkSession, schema: str | StructType, *rows: Sequence) -> Dat
     return literal_rows(spark, rows, StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
 
+def deliver(folder: Path, table: Input, *rows: Sequence) -> str:
+    """Add one file of ``rows`` to a raw table in ``folder``, and return the folder."""
+    files = folder / f"{table.name}.parquet"
+    files.mkdir(parents=True, exist_ok=True)
+    records = [dict(zip(table.schema.names, row, strict=True)) for row in rows]
+    pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(table.schema)), files / f"{uuid.uuid4().hex}.parquet")
+    return str(folder)
+
+
+@contextlib.contextmanager
+def stopped_before_publishing(table_name: str) -> Iterator[None]:
+    """Require the block to stop just before that table publishes rows, which it has written by then."""
+    publish = Folder.publish_text
+
+    def publish_or_stop(folder: Folder, name: str, text: str) -> None:
+        if folder.path.endswith("/" + table_name.replace(".", "/")) and "data/" in text:
+            raise RuntimeError("stopped for the test")
+        publish(folder, name, text)
+
+    with mock.patch.object(Folder, "publish_text", publish_or_stop):
+        with pytest.raises(Exception, match="stopped for the test"):
+            yield
+
+
 def bag(rows: DataFrame, *columns: str) -> Counter:
     """The rows, or some of their columns, as a multiset of tuples."""
     return Counter(tuple(row) for row in (rows.select(*columns) if columns else rows).collect())
