@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lakeloom.customers import history, replica
 from lakeloom.customers.inputs import CUSTOMER_CHANGE_LOG, CUSTOMER_SNAPSHOTS, latest_export
 from lakeloom.demand import evaluation, features, forecasting
+from lakeloom.demand.refresh import maintain_demand_view
 from lakeloom.demand.sales import SALES_REPORTS, load_daily_sales
 from lakeloom.search import index, ranking
 from lakeloom.search.extractors import BASIC_EXTRACTORS
@@ -71,6 +72,11 @@ def build_features(lake: Lakehouse, args: Arguments) -> None:
     features.build_training_set(lake, load_daily_sales(lake, SALES_REPORTS.read(lake.spark, args.input)))
 
 
+def refresh_features(lake: Lakehouse, args: Arguments) -> StreamingQuery:
+    """Bring the demand view up to date with new store reports."""
+    return maintain_demand_view(lake, SALES_REPORTS.stream(lake.spark, args.input), once=not args.follow)
+
+
 def train_forecaster(lake: Lakehouse, args: Arguments) -> None:
     """Fit the forecaster on the stored training set and register it."""
     forecasting.train(lake, args.model_version)
@@ -109,6 +115,11 @@ def search(lake: Lakehouse, args: Arguments) -> DataFrame:
     return ranking.with_passages(lake, hits).orderBy("hit_rank").select("hit_rank", "score", "file_url", "chunk")
 
 
+def compact(lake: Lakehouse, args: Arguments) -> None:
+    """Merge the small files that appends have left in a table. Do not run it beside the table's own job."""
+    lake.table(args.table).compact()
+
+
 _OPTIONS = {
     "--input": {"required": True, "help": "the landing folder, or the folder of raw tables"},
     "--follow": {"action": "store_true", "help": "keep running and take new rows as they come"},
@@ -116,6 +127,7 @@ _OPTIONS = {
     "--date": {"type": date.fromisoformat},
     "--since": {"type": date.fromisoformat, "help": "also score the dates from this one on"},
     "text": {},
+    "table": {"help": "a dotted name, such as silver.trip_data"},
 }
 _COMMANDS: dict[Callable[[Lakehouse, Arguments], DataFrame | StreamingQuery | None], Sequence[str]] = {
     build_warehouse: ["--input"],
@@ -125,6 +137,7 @@ _COMMANDS: dict[Callable[[Lakehouse, Arguments], DataFrame | StreamingQuery | No
     replicate_customers: ["--input", "--follow"],
     customer_history: ["--input"],
     build_features: ["--input"],
+    refresh_features: ["--input", "--follow"],
     train_forecaster: ["--model-version"],
     compare_forecasters: ["--model-version"],
     forecast: ["--date", "--since", "--model-version"],
@@ -132,6 +145,7 @@ _COMMANDS: dict[Callable[[Lakehouse, Arguments], DataFrame | StreamingQuery | No
     build_index: ["--input"],
     refresh_index: ["--input", "--follow"],
     search: ["text"],
+    compact: ["table"],
 }
 
 

@@ -9,7 +9,7 @@ from lakeloom.customers.inputs import CUSTOMER_KEY, export_of
 from lakeloom.operators.changes import version_history
 from lakeloom.operators.dimensions import DimensionMerge, merge_dimensions, unknown_member
 from lakeloom.sources.schema import BIGINT, DATE, STRING, schema_of
-from lakeloom.sources.tables import Lakehouse, TableSpec
+from lakeloom.sources.tables import Lakehouse, Mark, TableSpec
 
 CUSTOMER_HISTORY = TableSpec("silver.customer_history")
 CURRENT_CUSTOMERS = TableSpec("silver.customer_current")
@@ -34,10 +34,15 @@ def write_history(lake: Lakehouse, snapshot: DataFrame, changes: DataFrame) -> N
 
 
 def merge_customer_dimension(lake: Lakehouse, snapshots: DataFrame) -> None:
-    """Merge each export into the dimension, oldest first. Running it again hands out the same keys."""
+    """Merge each export that the dimension has not seen, oldest first. A repeated run hands out the same keys."""
     dimension = lake.table(DIM_CUSTOMER)
     unknown = unknown_member(lake.spark, DIM_CUSTOMER.schema, ["customer_id", "customer_sk"], added_on=None)
     exports = snapshots.select("snapshot_date", "customer_id", "first_name", "last_name", "email", "city")
     for (day,) in sorted(exports.select("snapshot_date").distinct().collect()):
-        members = export_of(exports, F.lit(day)).withColumn("added_on", F.lit(day))
-        merge_dimensions([DimensionMerge(dimension, members, "customer_id", "customer_sk", unknown, ["added_on"])])
+        merged = Mark("export", day.toordinal())
+        if not dimension.reached(merged):
+            members = export_of(exports, F.lit(day)).withColumn("added_on", F.lit(day))
+            merge_dimensions([DimensionMerge(dimension, members, "customer_id", "customer_sk", unknown, ["added_on"])])
+            dimension.advance(merged)
+    if not dimension.exists():
+        dimension.replace(unknown)

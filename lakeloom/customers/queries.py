@@ -78,18 +78,6 @@ def customer_cdc_replication(spark: SparkSession, data_dir: str) -> DataFrame:
     return replica.replica_customers(lake)
 
 
-def customer_source_to_replica(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The replica after the source table is filled and cleaned up, each step reaching it through the change log."""
-    lake = Lakehouse.scratch(spark)
-    lake.table(source.CUSTOMERS).replace(latest_export(CUSTOMER_SNAPSHOTS.read(spark, data_dir)))
-    source.publish_changes(lake, RUN_TIME)
-    replica.replicate(lake, lake.table(source.CHANGE_LOG).stream(), once=True)
-    source.clean_up_customers(lake, RUN_TIME)
-    source.publish_changes(lake, RUN_TIME)
-    replica.replicate(lake, lake.table(source.CHANGE_LOG).stream(), once=True)
-    return replica.replica_customers(lake)
-
-
 def customer_column_rule_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many row images in the change log break each not-null and length rule of the customer table."""
     return count_violations(CUSTOMER_CHANGE_LOG.read(spark, data_dir), schema_rules(CUSTOMER_SCHEMA))

@@ -52,13 +52,12 @@ def commit_changes(
 
 
 def publish_changes(lake: Lakehouse, now: datetime | None = None) -> None:
-    """Log the net effect of all writes to the stored table since the last call, if there were any.
+    """Log each write to the stored table since the last call as a commit, numbered after the table's version.
 
-    A commit is numbered after the table's version. Only the partitions written in between are compared.
+    Only the partitions that it replaced are compared. A commit that is written again after a stop has the same rows.
     """
     customers = lake.table(CUSTOMERS)
-    logged, latest = lake.table(CHANGE_LOG).position(_COMMIT), customers.version
-    if latest > logged:
-        new = customers.read(version=latest, not_in=logged)
-        old = customers.read(version=logged, not_in=latest) if logged else new.limit(0)
-        commit_changes(lake, old, new, now, latest)
+    for version in range(lake.table(CHANGE_LOG).position(_COMMIT) + 1, customers.version + 1):
+        new = customers.read(version=version, not_in=version - 1)
+        old = customers.read(version=version - 1, not_in=version) if version > 1 else new.where("false")
+        commit_changes(lake, old, new, now, version)

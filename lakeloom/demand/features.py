@@ -2,23 +2,18 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from lakeloom.demand.feature_store import Entity, FeatureStore, FeatureView
-from lakeloom.demand.sales import DAY_KEY, DAY_KEY_SCHEMA, LABEL, SERIES_KEY
-from lakeloom.functions.times import month_key_sql
-from lakeloom.operators.joins import asof_join, join_null_safe
-from lakeloom.operators.mutations import upsert, upsert_first
+from lakeloom.demand.sales import DAY_KEY, LABEL, SERIES_KEY
+from lakeloom.operators.joins import asof_join
 from lakeloom.operators.ordering import first_per_key
 from lakeloom.operators.series import Rolling, with_rolling
 from lakeloom.plans.staging import cached
-from lakeloom.sources.schema import BIGINT, TIMESTAMP, schema_of
-from lakeloom.sources.tables import Lakehouse, Mark, TableSpec
-from lakeloom.streaming.maintenance import maintain
+from lakeloom.sources.tables import Lakehouse, TableSpec
 
 VERSION = "v1"
 
@@ -69,11 +64,6 @@ CALENDAR_VIEW = FeatureView(
 FEATURES = (*DEMAND_VIEW.features, *CALENDAR_VIEW.features)
 
 TRAINING_SET = TableSpec("features.training_set")
-_REPORTED_UNITS = TableSpec(
-    "features.reported_units",
-    schema_of(*DAY_KEY_SCHEMA, units_sold=BIGINT, loaded_at=TIMESTAMP),
-    month_key_sql("sale_date"),
-)
 
 
 def with_demand_features(sales: DataFrame, *, include_current: bool = True) -> DataFrame:
@@ -137,31 +127,3 @@ def scoring_set(
     views = [in_force(demand).withColumnRenamed("sale_date", "feature_date"), in_force(calendar).drop("sale_date")]
     rows = asof_join(spine, views, SERIES_KEY, "forecast_date", "since", unique_spine=True)
     return with_calendar_features(rows, "forecast_date") if own_calendar else rows
-
-
-def maintain_demand_view(
-    lake: Lakehouse,
-    reports: DataFrame,
-    freshness: timedelta = timedelta(days=1),
-    *,
-    version: str = VERSION,
-    once: bool = False,
-) -> StreamingQuery:
-    """Keep the demand view current from a stream of store reports, late ones and corrections included.
-
-    A batch recomputes only the series that it names, and rewrites their rows from its earliest date on.
-    """
-    store, units = FeatureStore(lake), lake.table(_REPORTED_UNITS)
-    units.create()
-    view = store.table_for(DEMAND_VIEW, version, with_demand_features(units.read()), by_month=True)
-    if not view.exists():
-        store.register([DEMAND_VIEW], version)
-        view.create()
-
-    def refresh(batch: DataFrame, mark: Mark) -> None:
-        upsert_first(units, batch.select(*_REPORTED_UNITS.schema.names), DAY_KEY, [F.desc("loaded_at")], mark)
-        changed = batch.groupBy(*SERIES_KEY).agg(F.min("sale_date").alias("since"))
-        history = join_null_safe(units.read(), changed, SERIES_KEY, "inner")
-        upsert(view, with_demand_features(history).where("sale_date >= since"), DAY_KEY, mark)
-
-    return maintain(view, f"store_reports_{version}", reports, refresh, every=freshness, once=once)

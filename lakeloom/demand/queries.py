@@ -11,6 +11,7 @@ from lakeloom.demand import evaluation, explain, features, forecasting
 from lakeloom.demand.feature_store import FeatureStore, FeatureView
 from lakeloom.demand.features import CALENDAR_VIEW, DEMAND_VIEW, VERSION
 from lakeloom.demand.models import BOOSTED_TREES
+from lakeloom.demand.refresh import maintain_demand_view
 from lakeloom.demand.registry import ModelRegistry
 from lakeloom.demand.sales import (
     DAY_KEY,
@@ -74,7 +75,7 @@ def demand_features_leak_free(spark: SparkSession, data_dir: str) -> DataFrame:
 def demand_features_stream_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The demand view after the store reports are read as a stream."""
     lake = Lakehouse.scratch(spark)
-    features.maintain_demand_view(lake, SALES_REPORTS.stream(spark, data_dir), once=True)
+    maintain_demand_view(lake, SALES_REPORTS.stream(spark, data_dir), once=True)
     return FeatureStore(lake).fetch(DEMAND_VIEW.name, VERSION)
 
 

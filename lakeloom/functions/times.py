@@ -31,11 +31,6 @@ def time_key(time: str) -> Column:
     return F.expr(f"hour({time}) * 100 + minute({time})")
 
 
-def month_key_sql(column: str) -> str:
-    """SQL for the month as the number YYYYMM, for partitioning a table."""
-    return f"year({column}) * 100 + month({column})"
-
-
 def start_of_hour(time: Column) -> Column:
     return time.cast("date").cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(time))
 

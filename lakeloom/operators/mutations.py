@@ -7,7 +7,7 @@ has reached does nothing, which makes replayed stream batches harmless.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -133,9 +133,12 @@ def update_where(table: Table, condition: Column, assignments: Mapping[str, Colu
     return sum(matches.values())
 
 
-def delete_where(table: Table, condition: Column) -> int:
-    """Delete the rows where ``condition`` is true, not those where it is null; return their number."""
-    matches = table.count_by_partition(table.read().where(condition))
+def delete_where(table: Table, condition: Column, partitions: Collection[int] | None = None) -> int:
+    """Delete the rows where ``condition`` is true, not those where it is null; return their number.
+
+    Name the ``partitions`` if such rows can only be in some.
+    """
+    matches = table.count_by_partition(table.read(partitions).where(condition))
     if matches:
         table.append(table.read(matches).where(~condition.eqNullSafe(True)), replacing=matches, clustered=True)
     return sum(matches.values())

@@ -14,8 +14,12 @@ from pyspark.sql.types import ArrayType, FloatType
 
 @dataclass(frozen=True)
 class EmbeddingModel:
-    """``load`` runs once per task and returns a function from texts to a matrix with one row for each."""
+    """``load`` runs once per task and returns a function from texts to a matrix with one row for each.
 
+    Embeddings are stored under the model's ``name``, so a changed model needs a new one.
+    """
+
+    name: str
     load: Callable[[], Callable[[list[str]], np.ndarray]]
 
 
@@ -31,7 +35,7 @@ def embed(text: Column | str, model: EmbeddingModel) -> Column:
     return embedding(text)
 
 
-def _hash_trigrams(texts: list[str], dimensions: int = 1021) -> np.ndarray:
+def _hash_trigrams(texts: list[str], dimensions: int = 509) -> np.ndarray:
     vectors = np.zeros((len(texts), dimensions), dtype=np.float32)
     for vector, text in zip(vectors, texts):
         codes = np.frombuffer(f" {text.lower()} ".encode(), dtype=np.uint8).astype(np.int64)
@@ -42,4 +46,4 @@ def _hash_trigrams(texts: list[str], dimensions: int = 1021) -> np.ndarray:
 
 
 # A model without weights. It sees spelling, not meaning: it finds inflected and misspelt words, but no synonyms.
-SPELLING_EMBEDDINGS = EmbeddingModel(lambda: _hash_trigrams)
+SPELLING_EMBEDDINGS = EmbeddingModel("spelling", lambda: _hash_trigrams)

@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lakeloom.functions.words import terms
-from lakeloom.operators.joins import join_null_safe, lookup, with_keys
+from lakeloom.operators.joins import join_null_safe, lookup, with_keys, without_keys
 from lakeloom.operators.mutations import replace_keys
 from lakeloom.plans.concurrency import run_together
 from lakeloom.plans.sizing import spread
 from lakeloom.plans.staging import cached
 from lakeloom.search.chunking import split_markdown, with_context
 from lakeloom.search.documents import TEXT_SUFFIXES, Extractors, current_text, extract_text, latest_uploads
+from lakeloom.search.embedding import EmbeddingModel, embed
 from lakeloom.search.inputs import DOCUMENT_FILES
 from lakeloom.sources.landing import scan_folder
 from lakeloom.sources.schema import BIGINT, DOUBLE, INT, STRING, TIMESTAMP, schema_of
@@ -79,6 +80,21 @@ def term_statistics(postings: DataFrame) -> DataFrame:
     )
 
 
+def chunk_vectors(lake: Lakehouse, model: EmbeddingModel) -> DataFrame:
+    """The stored embedding of each current chunk. The model sees only chunks that are new or have changed."""
+    chunks, vectors = lake.table(CHUNKS), lake.table(f"search.vectors.{model.name}")
+    current = Mark(CHUNKS.name, chunks.version)
+    if not vectors.reached(current):
+        key = ["relative_path", "chunk_no", "language", "digest"]
+        rows = chunks.read().withColumn("digest", F.xxhash64("chunk"))
+        new = without_keys(rows, vectors.read(), key) if vectors.exists() else rows
+        embedded = spread(new).select(*key, embed("chunk", model).alias("vector"))
+        if vectors.exists():
+            embedded = embedded.unionByName(with_keys(vectors.read(), rows, key))
+        vectors.replace(embedded, mark=current)
+    return vectors.read()
+
+
 def _store_index_size(lake: Lakehouse) -> None:
     total_words = lake.read(POSTINGS).select(F.sum("term_count")).scalar()
     size = lake.read(CHUNKS).agg(F.count("*").alias("chunk_count"))

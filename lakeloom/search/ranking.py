@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from lakeloom.functions.words import has_words, terms
 from lakeloom.operators.joins import with_keys
 from lakeloom.operators.ordering import top_per_key
+from lakeloom.plans.concurrency import run_together
 from lakeloom.plans.sizing import broadcast_if_small
 from lakeloom.plans.staging import staged
 from lakeloom.search.embedding import EmbeddingModel, embed
-from lakeloom.search.index import CHUNKS, INDEX_SIZE, POSTINGS
+from lakeloom.search.index import CHUNKS, INDEX_SIZE, POSTINGS, chunk_vectors
 from lakeloom.search.vectors import nearest
 from lakeloom.sources.tables import Lakehouse
 
@@ -44,9 +45,8 @@ def keyword_search(lake: Lakehouse, searches: DataFrame, k: int = 10, k1: float
 
 def semantic_search(lake: Lakehouse, searches: DataFrame, model: EmbeddingModel, k: int = 10) -> DataFrame:
     """The ``k`` chunks per search whose embeddings are most like its own: query_id, hit_rank, chunk key, cosine."""
-    items = lake.read(CHUNKS).select(
-        F.struct(*_CHUNK_KEY).alias("item"), F.col("language").alias("tag"), embed("chunk", model).alias("vector")
-    )
+    stored = chunk_vectors(lake, model)
+    items = stored.selectExpr("struct(relative_path, chunk_no) AS item", "language AS tag", "vector")
     queries = searches.where(has_words(F.col("query_text"))).select(
         F.col("query_id").alias("query"),
         F.col("language_filter").alias("tag"),
@@ -63,8 +63,10 @@ def hybrid_search(
     The top ``depth`` of the keyword ranking and of the semantic one each give a chunk ``1 / (damping + rank)``.
     """
     key = ["query_id", *_CHUNK_KEY]
-    by_keyword = keyword_search(lake, searches, depth).select(*key, F.col("hit_rank").alias("keyword_rank"))
-    by_meaning = semantic_search(lake, searches, model, depth).select(*key, F.col("hit_rank").alias("semantic_rank"))
+    by_keyword, by_meaning = run_together(lake.spark, [
+        lambda: keyword_search(lake, searches, depth).selectExpr(*key, "hit_rank AS keyword_rank"),
+        lambda: semantic_search(lake, searches, model, depth).selectExpr(*key, "hit_rank AS semantic_rank"),
+    ])
     votes = [F.coalesce(1 / (damping + F.col(rank)), F.lit(0.0)) for rank in ("keyword_rank", "semantic_rank")]
     fused = by_keyword.join(by_meaning, key, "full").withColumn("score", votes[0] + votes[1])
     best = top_per_key(fused, ["query_id"], [F.desc("score"), *_CHUNK_KEY], k, "hit_rank")

@@ -42,6 +42,11 @@ def scan_folder(spark: SparkSession, folder: str, name_glob: str = "*") -> DataF
     )
 
 
+def list_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """``scan_folder`` without the contents, in one task per core however large the files are."""
+    return scan_folder(spark, folder).drop("file_bytes").coalesce(spark.sparkContext.defaultParallelism)
+
+
 def parse_csv(files: DataFrame, schema: T.StructType) -> DataFrame:
     """The records of each ``file_text`` as line_no, line, is_malformed and the columns of ``schema``.
 

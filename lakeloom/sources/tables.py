@@ -11,6 +11,7 @@ from __future__ import annotations
 import dataclasses
 import json
 import uuid
+from collections import Counter
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -25,6 +26,7 @@ from lakeloom.sources.schema import literal_rows, with_descriptions
 
 _PARTITION = "lakeloom_partition"
 _NO_PARTITION = -1
+_PERIOD_SQL = {"month": "year({0}) * 100 + month({0})", "day": "year({0}) * 10000 + month({0}) * 100 + day({0})"}
 
 
 class TableNotFound(LookupError):
@@ -43,14 +45,19 @@ class TableSpec:
     """What a job declares about a table.
 
     ``name`` is dotted, such as ``silver.trip_data``. Without a ``schema`` the table takes that of its rows.
-    Changes rewrite only the partitions that they touch. ``partition_by`` is an integer SQL expression over the
-    columns. ``bucket_by`` instead hashes a column into ``spark.lakeloom.buckets`` partitions, by default one per
-    core; a table keeps the number that it was created with.
+    Changes rewrite only the partitions that they touch, and there are three ways to ask for partitions:
+
+    - ``partition_by``, an integer SQL expression over the columns;
+    - ``period_of``, a time column, cut into the months or days that ``spark.lakeloom.period`` asks for;
+    - ``bucket_by``, a column hashed into ``spark.lakeloom.buckets`` partitions, by default one per core.
+
+    A table keeps the partitioning that it was created with.
     """
 
     name: str
     schema: StructType | None = None
     partition_by: str | None = None
+    period_of: str | None = None
     bucket_by: str | None = None
 
     @property
@@ -58,10 +65,12 @@ class TableSpec:
         return self.name.rpartition(".")[2]
 
     def partition_sql(self, spark: SparkSession) -> str | None:
-        if self.bucket_by is None:
-            return self.partition_by
-        buckets = spark.conf.get("spark.lakeloom.buckets", None) or spark.sparkContext.defaultParallelism
-        return f"pmod(xxhash64({self.bucket_by}), {int(buckets)})"
+        if self.period_of:
+            return _PERIOD_SQL[spark.conf.get("spark.lakeloom.period", "month")].format(self.period_of)
+        if self.bucket_by:
+            buckets = spark.conf.get("spark.lakeloom.buckets", None) or spark.sparkContext.defaultParallelism
+            return f"pmod(xxhash64({self.bucket_by}), {int(buckets)})"
+        return self.partition_by
 
 
 @dataclass(frozen=True)
@@ -86,9 +95,14 @@ class Table:
         return _Version(**json.loads(self._folder.read_text(_version_file(number)))) if number else _Version()
 
     def _latest(self) -> tuple[int, _Version]:
-        if self._folder.exists(_version_file(self._seen[0] + 1)):
-            last = max(name for name in self._folder.names("versions") if name.endswith(".json"))
-            number = int(last.removesuffix(".json"))
+        # Versions have no gaps, so doubling and halving finds the last one without listing them all.
+        number, step = self._seen[0], 1
+        while step:
+            if self._folder.exists(_version_file(number + step)):
+                number, step = number + step, step * 2
+            else:
+                step //= 2
+        if number > self._seen[0]:
             self._seen = (number, self._load(number))
         return self._seen
 
@@ -208,6 +222,18 @@ class Table:
         marks = base.marks | ({mark.writer: mark.position} if mark else {})
         self._publish(dataclasses.replace(base, folders=base.folders | written, marks=marks))
 
+    def advance(self, mark: Mark) -> None:
+        """Publish a mark without rows, after a step that is harmless to repeat."""
+        state = self._existing()
+        self._publish(dataclasses.replace(state, marks=state.marks | {mark.writer: mark.position}))
+
+    def compact(self) -> None:
+        """Rewrite the partitions that appends have scattered over several folders."""
+        folders = Counter(self._existing().folders.values())
+        scattered = {partition for partition, count in folders.items() if count > 1}
+        if scattered:
+            self.append(self.read(scattered), replacing=scattered)
+
     def truncate(self) -> None:
         """Empty the table and forget what was loaded into it; the schema stays."""
         self._publish(dataclasses.replace(self._existing(), folders={}, marks={}))

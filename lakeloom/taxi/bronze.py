@@ -11,16 +11,13 @@ from pyspark.sql import functions as F
 from lakeloom.functions.times import wall_clock
 from lakeloom.operators.joins import with_keys
 from lakeloom.operators.mutations import delete_where
-from lakeloom.sources.landing import load_once, read_parquet_files, scan_folder
+from lakeloom.sources.landing import list_folder, load_once, read_parquet_files
+from lakeloom.sources.schema import with_descriptions
 from lakeloom.sources.tables import Lakehouse, Mark, TableSpec
 from lakeloom.taxi.inputs import METER_SCHEMA, TAXI_TRIPS
 
 log = logging.getLogger(__name__)
 
-# Partitioned by year, so that purging stray years rewrites none of the real data.
-BRONZE_TRIPS = TableSpec("bronze.trip_data", TAXI_TRIPS.schema, "year(tpep_pickup_datetime)")
-PURGED_TRIPS = TableSpec("quarantine.purged_trips", TAXI_TRIPS.schema)
-
 FIRST_YEAR = 2025
 
 TRIP_DESCRIPTIONS = {
@@ -46,6 +43,12 @@ TRIP_DESCRIPTIONS = {
     "cbd_congestion_fee": "Toll for entering the central business district; absent from older files.",
 }
 
+# Partitioned by year, so that purging stray years rewrites none of the real data.
+BRONZE_TRIPS = TableSpec(
+    "bronze.trip_data", with_descriptions(TAXI_TRIPS.schema, TRIP_DESCRIPTIONS), "year(tpep_pickup_datetime)"
+)
+PURGED_TRIPS = TableSpec("quarantine.purged_trips", TAXI_TRIPS.schema)
+
 
 def load_trip_files(lake: Lakehouse, landing_dir: str, pattern: str = r".*\.parquet", *, full: bool = False) -> bool:
     """Load the trip files of a landing folder that bronze has not taken yet; say whether there were any.
@@ -57,7 +60,7 @@ def load_trip_files(lake: Lakehouse, landing_dir: str, pattern: str = r".*\.parq
     if full and bronze.exists():
         bronze.truncate()
     name = F.regexp_replace("relative_path", r"/part-\d+-[^/]*$", "").alias("file_name")
-    files = scan_folder(lake.spark, landing_dir).select("file_url", name)
+    files = list_folder(lake.spark, landing_dir).select("file_url", name)
     files = files.where(F.col("file_name").rlike(rf"\A(?:{pattern})\z"))
 
     def read(new: DataFrame) -> DataFrame:
@@ -88,7 +91,9 @@ def purge_early_trips(lake: Lakehouse, first_year: int = FIRST_YEAR) -> int:
     """
     bronze = lake.table(BRONZE_TRIPS)
     too_early = is_picked_up_before(first_year)
-    lake.table(PURGED_TRIPS).append(bronze.read().where(too_early), mark=Mark(f"before_{first_year}", bronze.version))
-    deleted = delete_where(bronze, too_early)
+    years = [year for year in bronze.partitions if year < first_year]
+    listed = bronze.read(years).where(too_early)
+    lake.table(PURGED_TRIPS).append(listed, mark=Mark(f"before_{first_year}", bronze.version))
+    deleted = delete_where(bronze, too_early, years)
     log.info("Purged %d trips picked up before %d.", deleted, first_year)
     return deleted

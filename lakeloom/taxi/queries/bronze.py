@@ -19,12 +19,6 @@ from lakeloom.taxi.inputs import LANDING_FILES, TAXI_TRIPS
 from lakeloom.taxi.queries.raw import known_zones, weather_periods
 
 
-def _lake_with_bronze_trips(spark: SparkSession, data_dir: str) -> Lakehouse:
-    lake = Lakehouse.scratch(spark)
-    lake.table(bronze.BRONZE_TRIPS).replace(TAXI_TRIPS.read(spark, data_dir), clustered=True)
-    return lake
-
-
 def landing_file_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed text files with size, checksum and time, and the load that takes each."""
     return landing.list_files(LANDING_FILES.read(spark, data_dir))
@@ -46,7 +40,8 @@ def bronze_weather_json_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_trip_purge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored bronze trips after those picked up before 2025 are deleted."""
-    lake = _lake_with_bronze_trips(spark, data_dir)
+    lake = Lakehouse.scratch(spark)
+    lake.table(bronze.BRONZE_TRIPS).replace(TAXI_TRIPS.read(spark, data_dir), clustered=True)
     bronze.purge_early_trips(lake)
     return lake.read(bronze.BRONZE_TRIPS)
 
@@ -65,9 +60,10 @@ def bronze_trip_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe the columns of the stored bronze trips, and list them as a new reader sees them."""
-    lake = _lake_with_bronze_trips(spark, data_dir)
-    lake.table(bronze.BRONZE_TRIPS).describe(bronze.TRIP_DESCRIPTIONS)
-    dictionary = data_dictionary(spark, lake.table(bronze.BRONZE_TRIPS.name).schema)
+    lake, name = Lakehouse.scratch(spark), bronze.BRONZE_TRIPS.name
+    lake.table(name).replace(TAXI_TRIPS.read(spark, data_dir))
+    lake.table(name).describe(bronze.TRIP_DESCRIPTIONS)
+    dictionary = data_dictionary(spark, lake.table(name).schema)
     return dictionary.withColumn("is_described", F.isnotnull("description"))
 
 

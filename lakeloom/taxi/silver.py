@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from lakeloom.functions.times import month_key_sql, utc_now, wall_clock
+from lakeloom.functions.times import utc_now, wall_clock
 from lakeloom.operators.mutations import insert_missing
 from lakeloom.operators.quality import compare_counts, count_violations, schema_rules, violations
 from lakeloom.plans.concurrency import run_together
@@ -24,7 +24,7 @@ from lakeloom.taxi.zones import SILVER_ZONES, silver_names
 log = logging.getLogger(__name__)
 
 SILVER_TRIPS = TableSpec(
-    "silver.trip_data", schema_of(*TRIP_SCHEMA, adm_loaded_at=TIMESTAMP), month_key_sql("pickup_datetime")
+    "silver.trip_data", schema_of(*TRIP_SCHEMA, adm_loaded_at=TIMESTAMP), period_of="pickup_datetime"
 )
 REJECTED_TRIPS = TableSpec("quarantine.rejected_trips")
 

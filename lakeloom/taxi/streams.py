@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lakeloom.functions.times import month_key_sql, start_of_hour
+from lakeloom.functions.times import start_of_hour
 from lakeloom.operators.dimensions import UNKNOWN_KEY, UNKNOWN_TEXT
 from lakeloom.operators.joins import lookup
 from lakeloom.operators.mutations import accumulate, upsert_first
@@ -20,7 +20,7 @@ from lakeloom.streaming.maintenance import maintain
 from lakeloom.taxi.bronze import BRONZE_TRIPS
 from lakeloom.taxi.trips import TRIP_KEY, TRIP_SCHEMA, is_valid, survivor_order, valid_trips
 
-CLEAN_TRIPS = TableSpec("silver.clean_trips", TRIP_SCHEMA, month_key_sql("pickup_datetime"))
+CLEAN_TRIPS = TableSpec("silver.clean_trips", TRIP_SCHEMA, period_of="pickup_datetime")
 FILE_LEDGER = TableSpec(
     "bronze.trip_file_ledger",
     schema_of(
@@ -30,7 +30,7 @@ FILE_LEDGER = TableSpec(
 HOURLY_DEMAND = TableSpec(
     "gold.zone_hourly_demand",
     schema_of(pickup_hour=TIMESTAMP, location_id=BIGINT, borough=STRING, trips=BIGINT, total_amount=DOUBLE),
-    month_key_sql("pickup_hour"),
+    period_of="pickup_hour",
 )
 
 
@@ -62,19 +62,14 @@ def ingest_trips(lake: Lakehouse, landed: DataFrame, *, once: bool = False) -> S
 
 
 def maintain_clean_trips(
-    lake: Lakehouse,
-    bronze: DataFrame,
-    freshness: timedelta = timedelta(minutes=60),
-    *,
-    table: TableSpec = CLEAN_TRIPS,
-    once: bool = False,
+    lake: Lakehouse, bronze: DataFrame, freshness: timedelta = timedelta(minutes=60), *, once: bool = False
 ) -> StreamingQuery:
     """Keep the clean table equal to ``clean_trips`` of all that a stream of bronze trips has brought.
 
     The first batch fills the table at once. After that new trips are appended, and a partition is rewritten only
-    if a late copy displaces a stored trip. Pass a ``table`` partitioned by day where a month is too much for that.
+    if a late copy displaces a stored trip.
     """
-    clean = lake.table(table)
+    clean = lake.table(CLEAN_TRIPS)
     clean.create()
 
     def refresh(batch: DataFrame, mark: Mark) -> None:

@@ -27,6 +27,7 @@ def test_a_search_shows_passages(lake, small_data_dir, capsys):
         ("replicate-customers", "silver.customers"),
         ("customer-history", "gold.dim_customer"),
         ("build-features", "features.training_set"),
+        ("refresh-features", "features.views.TS_DEMAND_FEATURES.v1"),
         ("route-support", "support.routed_messages"),
         ("refresh-index", "search.postings"),
     ],

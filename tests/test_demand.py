@@ -9,6 +9,7 @@ import pytest
 from lakeloom.demand import evaluation, expected_sql, explain, features, forecasting, queries
 from lakeloom.demand.feature_store import ENTITIES, FeatureStore
 from lakeloom.demand.models import CHALLENGER
+from lakeloom.demand.refresh import maintain_demand_view
 from lakeloom.demand.registry import ModelRegistry
 from lakeloom.demand.sales import DAY_KEY, SALES_REPORTS, SERIES_KEY, daily_sales
 from lakeloom.functions.times import utc_now
@@ -31,7 +32,7 @@ def with_features(rows, data_dir):
 def test_late_days_and_corrections_refresh_the_rows_after_them(spark, lake, tmp_path):
     def run(rows):
         folder = deliver(tmp_path, SALES_REPORTS, *rows)
-        features.maintain_demand_view(lake, SALES_REPORTS.stream(spark, folder), once=True)
+        maintain_demand_view(lake, SALES_REPORTS.stream(spark, folder), once=True)
 
     run(SALES[::3])
     with stopped_before_publishing("TS_DEMAND_FEATURES.v1"):

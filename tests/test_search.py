@@ -95,12 +95,30 @@ def test_the_refreshed_index_equals_a_full_build(spark, lake, tmp_path, newest_f
     assert lake.read(index.INDEX_SIZE).first().chunk_count == lake.read(index.CHUNKS).count()
 
 
+def topic_model(must_not_see="\0"):
+    def encode(texts):
+        if any(must_not_see in text for text in texts):
+            raise RuntimeError("embedded again")
+        return [["sofa" in text or "couch" in text, "boat" in text] for text in texts]
+
+    return EmbeddingModel("topics", lambda: encode)
+
+
+def test_only_changed_chunks_are_embedded_again(spark, lake, tmp_path):
+    uploads = [upload("a.md", "sofa"), upload("b.md", "couch"), upload("c.md", "boat")]
+    index.build_search_index(spark, deliver(tmp_path, DOCUMENT_FILES, *uploads), lake.root)
+    index.chunk_vectors(lake, topic_model())
+    uploads = [upload("b.md", "boat", "2025-02-02"), upload("c.md", None, "2025-02-02")]
+    index.build_search_index(spark, deliver(tmp_path, DOCUMENT_FILES, *uploads), lake.root)
+    stored = index.chunk_vectors(lake, topic_model(must_not_see="sofa"))
+    assert dict(stored.select("relative_path", "vector").collect()) == {"a.md": [1, 0], "b.md": [0, 1]}
+
+
 def test_hybrid_search_finds_by_meaning_what_keywords_miss(spark, lake, tmp_path):
     uploads = [upload("a.md", "a sofa"), upload("b.md", "a couch or a boat"), upload("c.md", "a boat")]
     index.build_search_index(spark, deliver(tmp_path, DOCUMENT_FILES, *uploads), lake.root)
-    topics = EmbeddingModel(lambda: lambda texts: [["sofa" in t or "couch" in t, "boat" in t] for t in texts])
     searches = frame(spark, SEARCH_QUERIES.schema, (1, "sofa", "English"), (2, "sofa", "French"), (3, None, None))
-    hits = ranking.hybrid_search(lake, searches, topics, k=2)
+    hits = ranking.hybrid_search(lake, searches, topic_model(), k=2)
     assert_rows(hits, (1, 1, "a.md", 0, 2 / 61, 1, 1), (1, 2, "b.md", 0, 1 / 62, None, 2))
 
 

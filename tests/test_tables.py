@@ -9,7 +9,7 @@ from lakeloom.operators import mutations
 from lakeloom.sources.schema import BIGINT, BOOLEAN, RUN_CLOCK, STRING, TIMESTAMP, column, schema_of
 from lakeloom.sources.tables import Lakehouse, Mark, TableNotFound, TableSpec
 from tests.rows import at
-from tests.support import assert_rows, frame, stopped_before_publishing
+from tests.support import assert_rows, frame, settings, stopped_before_publishing
 
 SCHEMA = schema_of(id=BIGINT, value=STRING)
 BY_TENS = TableSpec("test.items", SCHEMA, "id div 10")
@@ -47,6 +47,27 @@ def test_a_replayed_mark_changes_nothing_until_the_table_is_truncated(spark, lak
     assert_rows(table.read(), (2, "c"))
 
 
+def test_a_new_handle_finds_the_last_of_many_versions(lake, table):
+    for position in range(1, 12):
+        table.advance(Mark("feed", position))
+        assert lake.table(table.spec).position("feed") == position
+
+
+def test_compacting_keeps_the_rows_in_fewer_folders(spark, table):
+    table.append(frame(spark, SCHEMA, (2, "c")))
+    table.compact()
+    assert_rows(table.read(), (1, "a"), (2, "c"), (11, "b"), (None, None))
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == len(table.partitions)
+
+
+def test_a_table_keeps_the_period_that_it_was_created_with(spark, lake):
+    spec = TableSpec("test.events", period_of="time")
+    with settings(spark, {"spark.lakeloom.period": "day"}):
+        lake.table(spec).append(frame(spark, "time timestamp_ntz", (at("2025-03-04 23:59"),), (None,)))
+    lake.table(spec).append(frame(spark, "time timestamp_ntz", (at("2025-03-05"),)))
+    assert lake.table(spec).partitions == {-1, 20250304, 20250305}
+
+
 def test_absent_and_dropped_tables_cannot_be_read(lake, table):
     table.drop()
     for name in ("test.items", "test.never_written"):
