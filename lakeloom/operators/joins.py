@@ -1,4 +1,4 @@
-"""Lookups, key filters and the point-in-time join."""
+"""Lookups, key filters, the salted join and the point-in-time join."""
 
 from __future__ import annotations
 
@@ -7,7 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeloom.plans.sizing import broadcast_if_small
+from lakeloom.plans.sizing import broadcast_if_small, can_broadcast, shuffle_width
+
+_MAX_HOT_KEYS = 1000
 
 
 def lookup(rows: DataFrame, value: Column | str, table: DataFrame, key: str, /, **columns: str) -> DataFrame:
@@ -22,16 +24,31 @@ def lookup(rows: DataFrame, value: Column | str, table: DataFrame, key: str, /,
 
 
 def join_null_safe(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Join on ``keys``, where null equals null, to a side that holds each key at most once.
-
-    Adaptive execution splits a hot key of ``rows`` only if both sides come straight from a shuffle, which an
-    aggregated side normally does not. A null-safe join shuffles on derived keys, so here they always do.
-    """
+    """Join on ``keys``, where null equals null. ``other`` is broadcast if it is small."""
     renamed = {key: f"__{key}" for key in keys}
     same = F.expr(" AND ".join(f"`{key}` <=> `{theirs}`" for key, theirs in renamed.items()))
     return rows.join(broadcast_if_small(other.withColumnsRenamed(renamed)), same, how).drop(*renamed.values())
 
 
+def join_skewed(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """An inner or left ``join_null_safe`` for ``rows`` of which one key may hold any share.
+
+    Where ``other`` is too large to broadcast, a first pass finds the frequent keys with a bounded sketch. Their rows
+    are salted with the partition that they come from, and their few partners in ``other`` are copied to every salt.
+    Adaptive execution cannot be left to do this: it goes by bytes, and copies of one row compress to nearly nothing.
+    """
+    if can_broadcast(other):
+        return join_null_safe(rows, other, keys, how)
+    width, key_hash = shuffle_width(rows), F.xxhash64(*keys)
+    frequent = rows.select(key_hash.alias("hash")).freqItems(["hash"], 1 / min(4 * width, _MAX_HOT_KEYS)).first()[0]
+    salts = F.when(key_hash.isin(frequent), width).otherwise(1)
+    # Unlike a random number, the partition of a row is the same when a lost task is run again.
+    rows = rows.withColumn("__salt", F.pmod(F.spark_partition_id(), salts))
+    other = other.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
+    other = other.withColumn("__salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return join_null_safe(rows, other, [*keys, "__salt"], how).drop("__salt")
+
+
 def with_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``other``."""
     return join_null_safe(rows, other.select(*keys), keys, "left_semi")
@@ -63,7 +80,7 @@ def asof_join(
     if not unique_spine:
         moments = spine.select(*keys, spine_time).dropna().distinct()
         answers = asof_join(moments, views, keys, spine_time, view_time, unique_spine=True)
-        return join_null_safe(spine, answers, [*keys, spine_time], "left")
+        return join_skewed(spine, answers, [*keys, spine_time], "left")
 
     timeline = spine.withColumns({"__time": F.col(spine_time), "__is_spine": F.lit(True)})
     payloads = [f"__view_{index}" for index in range(len(views))]

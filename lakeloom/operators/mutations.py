@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeloom.functions.times import utc_now, wall_clock
-from lakeloom.operators.joins import with_keys, without_keys
+from lakeloom.operators.joins import join_skewed, with_keys, without_keys
 from lakeloom.operators.ordering import first_per_key
 from lakeloom.operators.quality import enforce, schema_rules
 from lakeloom.plans.staging import cached
@@ -57,7 +57,7 @@ def insert_missing(
     candidates = table.partitions_of(rows)
     if candidates:
         stored = table.read(candidates).select(*keys)
-        rows = without_keys(rows, (stored if null_safe else stored.dropna()).distinct(), keys)
+        rows = join_skewed(rows, (stored if null_safe else stored.dropna()).distinct(), keys, "left_anti")
     table.append(rows, mark=mark, clustered=clustered and not candidates)
 
 

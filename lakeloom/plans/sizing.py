@@ -10,29 +10,37 @@ BROADCAST_LIMIT_BYTES = 16 * 2**20
 # Spark does not split a Parquet row group, which is commonly this large.
 ROW_GROUP_BYTES = 128 * 2**20
 
+# With less than this per core, Spark scans files in fewer tasks than half the cores, however they are laid out.
+TINY_BYTES = 2 * 2**20
+
 
 def estimated_bytes(df: DataFrame) -> int:
     """The optimizer's size estimate; it is enormous where the size is unknown."""
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def can_broadcast(df: DataFrame) -> bool:
+    limit = df.sparkSession.conf.get("spark.lakeloom.broadcastLimitBytes", str(BROADCAST_LIMIT_BYTES))
+    return estimated_bytes(df) <= int(limit)
+
+
 def broadcast_if_small(df: DataFrame) -> DataFrame:
     """Mark a join side for broadcast if it is known to be small; otherwise leave it to a shuffle join."""
-    limit = int(df.sparkSession.conf.get("spark.lakeloom.broadcastLimitBytes", str(BROADCAST_LIMIT_BYTES)))
-    return df.hint("broadcast") if estimated_bytes(df) <= limit else df
+    return df.hint("broadcast") if can_broadcast(df) else df
 
 
-def fills_cluster(df: DataFrame) -> bool:
-    """Whether ``df`` is large enough to give every core a row group."""
-    return estimated_bytes(df) >= df.sparkSession.sparkContext.defaultParallelism * ROW_GROUP_BYTES
+def fills_cluster(df: DataFrame, bytes_per_core: int = ROW_GROUP_BYTES) -> bool:
+    """Whether ``df`` is large enough to keep every core busy."""
+    return estimated_bytes(df) >= df.sparkSession.sparkContext.defaultParallelism * bytes_per_core
 
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
+def spread(df: DataFrame, *keys: str, bytes_per_core: int = ROW_GROUP_BYTES) -> DataFrame:
     """Deal a small input out to all cores ahead of costly per-row work; a large one is parallel as it is.
 
-    Name unique ``keys`` if a later step groups by them, so that it needs no shuffle of its own.
+    Name ``keys`` that cannot be hot if a later step groups by them, so that it needs no shuffle of its own.
     """
-    return df if fills_cluster(df) else df.repartition(df.sparkSession.sparkContext.defaultParallelism, *keys)
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df if fills_cluster(df, bytes_per_core) else df.repartition(cores, *keys)
 
 
 def shuffle_width(df: DataFrame) -> int:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lakeloom.functions.words import terms
-from lakeloom.operators.joins import join_null_safe, lookup, with_keys, without_keys
+from lakeloom.operators.joins import join_skewed, lookup, with_keys, without_keys
 from lakeloom.operators.mutations import replace_keys
 from lakeloom.plans.concurrency import run_together
 from lakeloom.plans.sizing import spread
@@ -68,7 +68,7 @@ def postings_of(chunks: DataFrame) -> DataFrame:
 def with_chunk_frequency(postings: DataFrame) -> DataFrame:
     """Add the number of chunks that hold each posting's word."""
     frequencies = postings.groupBy("term").agg(F.count("*").alias("chunk_frequency"))
-    return join_null_safe(postings, frequencies, ["term"], "left")
+    return join_skewed(postings, frequencies, ["term"], "left")
 
 
 def term_statistics(postings: DataFrame) -> DataFrame:

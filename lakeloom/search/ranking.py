@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeloom.functions.words import has_words, terms
-from lakeloom.operators.joins import with_keys
+from lakeloom.operators.joins import join_skewed, with_keys
 from lakeloom.operators.ordering import top_per_key
 from lakeloom.plans.concurrency import run_together
-from lakeloom.plans.sizing import broadcast_if_small
+from lakeloom.plans.sizing import broadcast_if_small, can_broadcast
 from lakeloom.plans.staging import staged
 from lakeloom.search.embedding import EmbeddingModel, embed
 from lakeloom.search.index import CHUNKS, INDEX_SIZE, POSTINGS, chunk_vectors
@@ -31,10 +31,12 @@ def keyword_search(lake: Lakehouse, searches: DataFrame, k: int = 10, k1: float
 
     holding = F.count("*")
     rarity = F.log(1 + (chunk_count - holding + 0.5) / (holding + 0.5)).alias("rarity")
+    # Without a broadcast, counting every word is cheaper than shuffling the postings to find the wanted ones.
+    counted = with_keys(postings, wanted, ["term"]) if can_broadcast(wanted) else postings
     # Staged, so that the size of this side is known and a modest batch of searches shuffles no postings.
-    weighted = staged(wanted.join(with_keys(postings, wanted, ["term"]).groupBy("term").agg(rarity), "term"))
+    weighted = staged(wanted.join(counted.groupBy("term").agg(rarity), "term"))
 
-    matches = postings.join(broadcast_if_small(weighted), "term").where("nvl(language_filter = language, true)")
+    matches = join_skewed(postings, weighted, ["term"], "inner").where("nvl(language_filter = language, true)")
     count, relative_length = F.col("term_count"), F.col("chunk_length") / F.lit(mean_length)
     gain = F.col("rarity") * (k1 + 1) * count / (count + k1 * (1 - b + b * relative_length))
     scores = matches.groupBy("query_id", *_CHUNK_KEY).agg(F.sum(gain).alias("score"))

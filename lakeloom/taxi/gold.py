@@ -16,6 +16,7 @@ from lakeloom.operators.dimensions import UNKNOWN_KEY, DimensionMerge, merge_dim
 from lakeloom.operators.joins import lookup
 from lakeloom.operators.quality import ColumnTests, run_data_tests
 from lakeloom.plans.concurrency import run_together
+from lakeloom.plans.sizing import TINY_BYTES, spread
 from lakeloom.sources.schema import DOUBLE, column, schema_of
 from lakeloom.sources.tables import Lakehouse, TableSpec
 from lakeloom.taxi.dimensions import (
@@ -104,7 +105,7 @@ def with_fact_keys(trips: DataFrame, dimensions: Mapping[Dimension, DataFrame])
 def load_fact(lake: Lakehouse, trips: DataFrame) -> None:
     """Replace the fact's contents with one row per silver trip, keyed by the stored dimensions."""
     stored = {dimension: lake.read(dimension.table) for dimension in DIMENSIONS}
-    lake.table(FACT_TRIP).replace(with_fact_keys(trips, stored))
+    lake.table(FACT_TRIP).replace(with_fact_keys(spread(trips, bytes_per_core=TINY_BYTES), stored))
 
 
 def _replace_dimensions(lake: Lakehouse, dimensions: Mapping[Dimension, DataFrame]) -> None:

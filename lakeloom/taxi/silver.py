@@ -14,7 +14,7 @@ from lakeloom.functions.times import utc_now, wall_clock
 from lakeloom.operators.mutations import insert_missing
 from lakeloom.operators.quality import compare_counts, count_violations, schema_rules, violations
 from lakeloom.plans.concurrency import run_together
-from lakeloom.plans.sizing import fills_cluster
+from lakeloom.plans.sizing import TINY_BYTES, fills_cluster
 from lakeloom.sources.schema import TIMESTAMP, schema_of
 from lakeloom.sources.tables import Lakehouse, Mark, TableSpec
 from lakeloom.taxi.trips import TRIP_KEY, TRIP_SCHEMA, is_valid, rejected_trips, valid_trips
@@ -55,8 +55,8 @@ def merge_trips(
     A trip with a null vendor or zone matches nothing and goes in again on every run, unless ``null_safe`` is set.
     """
     trips = valid_trips(bronze).withColumn("adm_loaded_at", wall_clock(now or utc_now()))
-    # Files are delivered by month, so a large load needs no shuffle; a small one gains writers from it.
-    clustered = fills_cluster(bronze)
+    # Files are delivered by month, so a load needs no shuffle; only a tiny one gains writers from it.
+    clustered = fills_cluster(bronze, TINY_BYTES)
     insert_missing(lake.table(SILVER_TRIPS), trips, TRIP_KEY, null_safe=null_safe, mark=mark, clustered=clustered)
 
 

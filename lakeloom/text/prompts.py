@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeloom.functions.words import fill_template
-from lakeloom.operators.joins import lookup, without_keys
+from lakeloom.operators.joins import join_skewed, without_keys
 from lakeloom.plans.concurrency import run_together
 from lakeloom.plans.sizing import spread
 from lakeloom.sources.schema import STRING, schema_of
@@ -90,10 +90,9 @@ def complete_requests(lake: Lakehouse, model: LanguageModel, requests_per_commit
 
 
 def _answers(lake: Lakehouse, model_name: str) -> DataFrame:
-    return lake.read(COMPLETIONS).where(F.col("model") == model_name)
+    return lake.read(COMPLETIONS).where(F.col("model") == model_name).drop("model")
 
 
 def completions_by_row(lake: Lakehouse, model_name: str) -> DataFrame:
     """Every prompted row with the model's ``completion``, null if it has no prompt or no answer yet."""
-    answers = _answers(lake, model_name)
-    return lookup(lake.read(REQUEST_LINKS), "request_id", answers, "request_id", completion="completion")
+    return join_skewed(lake.read(REQUEST_LINKS), _answers(lake, model_name), ["request_id"], "left")

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeloom.demand.queries import demand_features_leak_free
-from lakeloom.operators.joins import asof_join, lookup, without_keys
+from lakeloom.operators.joins import asof_join, join_skewed, lookup
 from lakeloom.operators.ordering import quantile_cuts, with_slice
 from lakeloom.plans.staging import checkpoint_folder, scratch_folder
 from lakeloom.search.index import postings_of, with_chunk_frequency
@@ -18,26 +18,24 @@ from lakeloom.taxi.queries.raw import known_zones, silver_trips
 from tests.rows import trip
 from tests.support import deliver, frame, plan_of, settings
 
-# Thresholds scaled down so far that a few megabytes are treated as a cluster treats terabytes.
+# As on a cluster with terabytes: nothing can be broadcast, and no shuffle fits into a few tasks.
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.lakeloom.broadcastLimitBytes": "0",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
-    "spark.sql.shuffle.partitions": "64",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "32",
 }
 
 
 @pytest.fixture
 def skewed(spark):
-    """Rows of which one key holds a third."""
-    return spark.range(300_000).selectExpr("if(id % 3 = 0, 0, id) AS key", "1 AS day", "xxhash64(id) AS payload")
+    """300,000 rows of which one key holds a third."""
+    rows = spark.range(300_000, numPartitions=16)
+    return rows.selectExpr("if(id % 3 = 0, 0, id) AS key", "1 AS day", "xxhash64(id) AS payload")
 
 
-def final_plan(rows):
-    rows.toArrow()
-    return plan_of(rows)
+def largest_task(rows):
+    return rows.withColumn("task", F.spark_partition_id()).toArrow().to_pandas().task.value_counts().max()
 
 
 def test_filters_and_columns_reach_the_scan(spark, data_dir):
@@ -72,21 +70,27 @@ def test_postings_need_no_shuffle(spark):
     assert "Exchange" not in plan_of(postings_of(frame(spark, columns, ("a", 0, "a", "text", "English"))))
 
 
-def test_a_hot_key_is_split_in_the_insert_only_merge(spark, skewed):
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_the_salted_join_splits_a_hot_key_and_equals_a_plain_join(spark, skewed, how):
+    rows = skewed.selectExpr("nullif(key, 1) AS key", "payload")
+    other = spark.range(50_000).selectExpr("int(nullif(id, 1)) AS key", "-id AS partner")
+    plain = rows.join(other.withColumnRenamed("key", "same"), F.expr("key <=> same"), how).drop("same")
+    fingerprint = ("count(*)", "bit_xor(xxhash64(*))")
     with settings(spark, AS_IF_LARGE):
-        stored = skewed.select("key").where("key > 9").distinct()
-        assert "skew=true" in final_plan(without_keys(skewed, stored, ["key"]))
+        salted = join_skewed(rows, other, ["key"], how)
+        assert largest_task(salted) < 50_000
+        assert salted.selectExpr(*fingerprint).first() == plain.selectExpr(*fingerprint).first()
 
 
 def test_a_hot_key_is_split_in_the_asof_join(spark, skewed):
     view = spark.range(1000).selectExpr("id AS key", "0 AS since", "id AS feature")
     with settings(spark, AS_IF_LARGE):
-        assert "skew=true" in final_plan(asof_join(skewed, [view], ["key"], "day", "since"))
+        assert largest_task(asof_join(skewed, [view], ["key"], "day", "since")) < 50_000
 
 
 def test_a_word_that_is_everywhere_is_split(spark, skewed):
     with settings(spark, AS_IF_LARGE):
-        assert "skew=true" in final_plan(with_chunk_frequency(skewed.withColumnRenamed("key", "term")))
+        assert largest_task(with_chunk_frequency(skewed.withColumnRenamed("key", "term"))) < 50_000
 
 
 def test_slices_split_a_key_however_its_commits_are_spaced(spark):
@@ -98,8 +102,7 @@ def test_slices_split_a_key_however_its_commits_are_spaced(spark):
 def test_equal_trips_are_numbered_by_many_tasks(spark, tmp_path):
     bronze = TAXI_TRIPS.read(spark, deliver(tmp_path, TAXI_TRIPS, *[trip()] * 30_000))
     with settings(spark, AS_IF_LARGE):
-        sizes = inspection.trips_newest_first(bronze).withColumn("task", F.spark_partition_id()).groupBy("task").count()
-        assert sizes.agg(F.max("count")).first()[0] < 10_000
+        assert largest_task(inspection.trips_newest_first(bronze)) < 3000
 
 
 def test_scratch_space_lies_in_the_shared_folder(spark):
