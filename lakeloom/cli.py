@@ -20,7 +20,7 @@ from lakeloom.search.extractors import BASIC_EXTRACTORS
 from lakeloom.search.inputs import DOCUMENT_FILES, SEARCH_QUERIES
 from lakeloom.session import build_session
 from lakeloom.sources.schema import literal_rows
-from lakeloom.sources.tables import Lakehouse
+from lakeloom.sources.tables import Lakehouse, TableNotFound
 from lakeloom.taxi import gold, streams, warehouse
 from lakeloom.taxi.inputs import TAXI_TRIPS
 from lakeloom.taxi.silver import SILVER_TRIPS
@@ -166,7 +166,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("lakeloom").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(f"lakeloom {args.job.__name__}")
-    result = args.job(Lakehouse(spark, args.lake), args)
+    try:
+        result = args.job(Lakehouse(spark, args.lake), args)
+    except TableNotFound as error:
+        raise SystemExit(str(error)) from error
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
     elif result is not None:

@@ -42,7 +42,7 @@ def merge_customer_dimension(lake: Lakehouse, snapshots: DataFrame) -> None:
         merged = Mark("export", day.toordinal())
         if not dimension.reached(merged):
             members = export_of(exports, F.lit(day)).withColumn("added_on", F.lit(day))
-            merge_dimensions([DimensionMerge(dimension, members, "customer_id", "customer_sk", unknown, ["added_on"])])
-            dimension.advance(merged)
+            merge = DimensionMerge(dimension, members, "customer_id", "customer_sk", unknown, set_once=["added_on"])
+            merge_dimensions([merge], merged)
     if not dimension.exists():
         dimension.replace(unknown)

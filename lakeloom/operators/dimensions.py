@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +20,6 @@ UNKNOWN_TEXT = "Unknown"
 
 # What the unknown member holds in a column of each type; numbers are 0.
 _PLACEHOLDERS = {STRING: UNKNOWN_TEXT, BOOLEAN: False}
-_SEQUENCE = "key_sequence"
 
 
 def unknown_member(spark: SparkSession, schema: StructType, keys: Sequence[str], **values: object) -> DataFrame:
@@ -47,24 +46,28 @@ class DimensionMerge:
         return self.members.where(F.col(self.natural_key) != UNKNOWN_KEY).drop(self.surrogate_key)
 
 
-def merge_dimensions(merges: Sequence[DimensionMerge]) -> None:
+def merge_dimensions(merges: Sequence[DimensionMerge], mark: Mark | None = None) -> None:
     """Merge dimensions that draw surrogate keys from one sequence. No key changes and no member is dropped.
 
-    New members take the next keys, without gaps and in order of their natural key. Each dimension publishes the
-    last key it drew together with its rows, so the sequence is never behind them, wherever a run stops.
+    New members take the next keys, without gaps and in order of their natural key. The position of the sequence is
+    the greatest key stored in any of the dimensions, so it is never out of step with them, wherever a run stops.
     """
     spark = merges[0].table.spark
-    arrivals = run_together(spark, (partial(_number_new_members, merge) for merge in merges))
-    last_key = max(merge.table.position(_SEQUENCE) for merge in merges)
+    numberings = (partial(_number_new_members, merge) for merge in merges)
+    last_key, *arrivals = run_together(spark, [partial(_last_key, merges), *numberings])
     writes = []
     for merge, new in zip(merges, arrivals):
         keyed = new.rows.withColumn(merge.surrogate_key, F.col(merge.surrogate_key) + last_key)
         last_key += new.total
-        rows = _refresh_known_members(merge).unionByName(keyed)
-        writes.append(partial(merge.table.replace, rows, mark=Mark(_SEQUENCE, last_key)))
+        writes.append(partial(merge.table.replace, _refresh_known_members(merge).unionByName(keyed), mark=mark))
     run_together(spark, writes)
 
 
+def _last_key(merges: Sequence[DimensionMerge]) -> int:
+    keys = [merge.table.read().select(merge.surrogate_key) for merge in merges if merge.table.exists()]
+    return reduce(DataFrame.union, keys).toDF("key").selectExpr("greatest(max(key), 0)").first()[0] if keys else 0
+
+
 def _number_new_members(merge: DimensionMerge) -> Numbered:
     new = merge.current()
     if merge.table.exists():

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import hashlib
 from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Iterable, Iterator
 from functools import reduce
+from typing import NamedTuple
 from urllib.parse import unquote
 
-import pyarrow as pa
+import pandas as pd
 import pyarrow.fs
 import pyarrow.parquet
 from pyspark.sql import DataFrame, SparkSession
@@ -16,12 +17,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeloom.functions.times import from_epoch_micros
-from lakeloom.operators.joins import lookup, without_keys
+from lakeloom.operators.joins import join_skewed, lookup
 from lakeloom.sources.folders import Folder, escape_glob
 from lakeloom.sources.schema import BIGINT, STRING, literal_rows, schema_of
 from lakeloom.sources.tables import Lakehouse, Mark, TableSpec
 
 _LOAD = "file_load"
+_LEDGER_SCHEMA = schema_of(file_name=STRING, load_no=BIGINT)
 
 
 def scan_folder(spark: SparkSession, folder: str, name_glob: str = "*") -> DataFrame:
@@ -91,56 +93,83 @@ def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
     return rows.select(*columns)
 
 
-def _add_layout(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add a fingerprint of each Parquet file's columns, read from its footer."""
-    for batch in batches:
-        layouts = []
-        for url in batch["file_url"].to_pylist():
-            filesystem, path = pyarrow.fs.FileSystem.from_uri(url.replace("s3a://", "s3://", 1))
-            columns = [(f.name, str(f.type)) for f in pyarrow.parquet.read_schema(path, filesystem=filesystem)]
-            layouts.append(hashlib.sha256(repr(columns).encode()).hexdigest())
-        yield batch.append_column("layout", pa.array(layouts, pa.string()))
+class ParquetFile(NamedTuple):
+    """A file with a fingerprint of its columns as ``layout``, or with the ``error`` that makes it no Parquet."""
 
+    file_url: str
+    file_name: str
+    layout: str | None
+    error: str | None
 
-def read_parquet_files(files: DataFrame, schema: T.StructType) -> DataFrame:
-    """Read Parquet files of any mix of layouts as ``schema`` plus ``file_name``.
 
-    ``files`` holds a ``file_url`` and a ``file_name`` per file. Executors read the footers, and there is one scan
-    per distinct layout. Only the list of files is collected, which Spark needs for planning any scan.
+PARQUET_FILE_SCHEMA = schema_of(**dict.fromkeys(ParquetFile._fields, STRING))
+
+
+def _layout_or_error(url: str) -> tuple[str | None, str | None]:
+    filesystem, path = pyarrow.fs.FileSystem.from_uri(url.replace("s3a://", "s3://", 1))
+    try:
+        columns = [(field.name, str(field.type)) for field in pyarrow.parquet.read_schema(path, filesystem=filesystem)]
+    except pyarrow.ArrowInvalid as error:
+        return None, str(error)
+    return hashlib.sha256(repr(columns).encode()).hexdigest(), None
+
+
+def inspect_parquet_files(files: DataFrame) -> list[ParquetFile]:
+    """Have the executors read the footer of each ``file_url``.
+
+    The result is one entry per file, which is what Spark itself holds to plan any scan of them.
     """
-    spark = files.sparkSession
-    listing = schema_of(file_url=STRING, file_name=STRING)
+
+    def inspect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            entries = [(url, name, *_layout_or_error(url)) for url, name in batch.itertuples(index=False)]
+            yield pd.DataFrame(entries, columns=PARQUET_FILE_SCHEMA.names)
+
+    inspected = files.select("file_url", "file_name").mapInPandas(inspect, PARQUET_FILE_SCHEMA)
+    return [ParquetFile(*row) for row in inspected.collect()]
+
+
+def read_parquet_files(spark: SparkSession, files: Iterable[ParquetFile], schema: T.StructType) -> DataFrame:
+    """Read files of any mix of layouts as ``schema`` plus ``file_name``, with one scan per layout."""
     by_layout = defaultdict(list)
-    with_layout = files.select(*listing.names).mapInArrow(_add_layout, schema_of(*listing, layout=STRING))
-    for url, name, layout in with_layout.collect():
-        by_layout[layout].append((url, name))
+    for file in files:
+        by_layout[file.layout].append(file)
 
     result = schema_of(*schema, file_name=STRING)
     scans = [literal_rows(spark, [], result)]
     for members in by_layout.values():
-        scan = spark.read.parquet(*(escape_glob(unquote(url)) for url, _ in members))
+        scan = spark.read.parquet(*(escape_glob(unquote(file.file_url)) for file in members))
         scan = scan.withColumn("file_url", F.col("_metadata.file_path"))
-        named = lookup(scan, "file_url", literal_rows(spark, members, listing), "file_url", file_name="file_name")
-        scans.append(conform(named, result))
+        names = literal_rows(spark, members, PARQUET_FILE_SCHEMA)
+        scans.append(conform(lookup(scan, "file_url", names, "file_url", file_name="file_name"), result))
     return reduce(DataFrame.unionByName, scans)
 
 
-def load_once(lake: Lakehouse, spec: TableSpec, offered: DataFrame, read: Callable[[DataFrame], DataFrame]) -> bool:
-    """Append the rows of those ``offered`` files that the table has not taken before; say whether there were any.
+class FileLoad:
+    """The next load of a table that takes each file, known by its ``file_name``, exactly once.
 
-    ``offered`` has a ``file_name`` column, and ``read`` turns such a frame into rows. A load is entered in a ledger
-    first, but counts only once the table has published its number. A stop in between thus loses and repeats
-    nothing, and truncating the table makes every file new again.
+    A load is entered in a ledger first, but counts only once the table has published its number. A stop in between
+    thus loses and repeats nothing, and truncating the table makes every file new again.
     """
-    table = lake.table(spec)
-    ledger = lake.table(TableSpec(f"{spec.name}_loads", schema_of(file_name=STRING, load_no=BIGINT), "load_no"))
-    table.create()
-    ledger.create()
-    load_no = table.position(_LOAD) + 1
-    finished = {number for number in ledger.partitions if number < load_no}
-    new = without_keys(offered.select("file_name").distinct(), ledger.read(finished), ["file_name"])
-    ledger.append(new.withColumn("load_no", F.lit(load_no)), replacing=ledger.partitions - finished, clustered=True)
-    if load_no not in ledger.partitions:
-        return False
-    table.append(read(ledger.read([load_no])), mark=Mark(_LOAD, load_no), clustered=True)
-    return True
+
+    def __init__(self, lake: Lakehouse, spec: TableSpec):
+        self._table = lake.table(spec)
+        self._ledger = lake.table(TableSpec(f"{spec.name}_loads", _LEDGER_SCHEMA, partition_by="load_no"))
+        self._table.create()
+        self._number = self._table.position(_LOAD) + 1
+        self._finished = {number for number in self._ledger.partitions if number < self._number}
+
+    def unseen(self, files: DataFrame) -> DataFrame:
+        """Those of the ``files``, or of their rows, that no finished load has taken."""
+        if not self._finished:
+            return files
+        return join_skewed(files, self._ledger.read(self._finished), ["file_name"], "left_anti")
+
+    def commit(self, files: DataFrame, rows: DataFrame) -> bool:
+        """Enter ``files`` in the ledger and append their ``rows`` to the table; false if there are no files."""
+        entries = files.select("file_name", F.lit(self._number).alias("load_no")).distinct()
+        self._ledger.append(entries, replacing=self._ledger.partitions - self._finished, clustered=True)
+        if self._number not in self._ledger.partitions:
+            return False
+        self._table.append(rows, mark=Mark(_LOAD, self._number), clustered=True)
+        return True

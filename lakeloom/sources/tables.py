@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import dataclasses
 import json
+import logging
 import uuid
 from collections import Counter
 from collections.abc import Collection, Mapping
@@ -24,6 +25,8 @@ from lakeloom.plans.staging import scratch_folder
 from lakeloom.sources.folders import Folder, escape_glob
 from lakeloom.sources.schema import literal_rows, with_descriptions
 
+log = logging.getLogger(__name__)
+
 _PARTITION = "lakeloom_partition"
 _NO_PARTITION = -1
 _PERIOD_SQL = {"month": "year({0}) * 100 + month({0})", "day": "year({0}) * 10000 + month({0}) * 100 + day({0})"}
@@ -116,6 +119,7 @@ class Table:
         number = self._seen[0] + 1
         self._folder.publish_text(_version_file(number), json.dumps(dataclasses.asdict(version)))
         self._seen = (number, version)
+        log.info("Published version %d of %s.", number, self.spec.name)
 
     def exists(self) -> bool:
         return self._latest()[1].schema is not None
@@ -222,11 +226,6 @@ class Table:
         marks = base.marks | ({mark.writer: mark.position} if mark else {})
         self._publish(dataclasses.replace(base, folders=base.folders | written, marks=marks))
 
-    def advance(self, mark: Mark) -> None:
-        """Publish a mark without rows, after a step that is harmless to repeat."""
-        state = self._existing()
-        self._publish(dataclasses.replace(state, marks=state.marks | {mark.writer: mark.position}))
-
     def compact(self) -> None:
         """Rewrite the partitions that appends have scattered over several folders."""
         folders = Counter(self._existing().folders.values())

@@ -9,10 +9,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeloom.functions.times import wall_clock
-from lakeloom.operators.joins import with_keys
 from lakeloom.operators.mutations import delete_where
-from lakeloom.sources.landing import list_folder, load_once, read_parquet_files
-from lakeloom.sources.schema import with_descriptions
+from lakeloom.sources.landing import (
+    PARQUET_FILE_SCHEMA,
+    FileLoad,
+    inspect_parquet_files,
+    list_folder,
+    read_parquet_files,
+)
+from lakeloom.sources.schema import STRING, literal_rows, schema_of, with_descriptions
 from lakeloom.sources.tables import Lakehouse, Mark, TableSpec
 from lakeloom.taxi.inputs import METER_SCHEMA, TAXI_TRIPS
 
@@ -47,6 +52,7 @@ TRIP_DESCRIPTIONS = {
 BRONZE_TRIPS = TableSpec(
     "bronze.trip_data", with_descriptions(TAXI_TRIPS.schema, TRIP_DESCRIPTIONS), "year(tpep_pickup_datetime)"
 )
+UNREADABLE_TRIP_FILES = TableSpec("quarantine.trip_files", schema_of(adm_filename=STRING, error=STRING))
 PURGED_TRIPS = TableSpec("quarantine.purged_trips", TAXI_TRIPS.schema)
 
 
@@ -55,28 +61,33 @@ def load_trip_files(lake: Lakehouse, landing_dir: str, pattern: str = r".*\.parq
 
     ``pattern`` must match a file's whole name relative to the folder. A folder of part files, as Spark writes it,
     counts as one delivered file. Layouts may differ from file to file. A ``full`` load empties bronze first.
+    A file that is not Parquet, perhaps because it is still arriving, is listed in quarantine and tried again next time.
     """
     bronze = lake.table(BRONZE_TRIPS)
     if full and bronze.exists():
         bronze.truncate()
     name = F.regexp_replace("relative_path", r"/part-\d+-[^/]*$", "").alias("file_name")
     files = list_folder(lake.spark, landing_dir).select("file_url", name)
-    files = files.where(F.col("file_name").rlike(rf"\A(?:{pattern})\z"))
-
-    def read(new: DataFrame) -> DataFrame:
-        rows = read_parquet_files(with_keys(files, new, ["file_name"]), METER_SCHEMA)
-        return rows.withColumnRenamed("file_name", "adm_filename")
+    load = FileLoad(lake, BRONZE_TRIPS)
+    new = inspect_parquet_files(load.unseen(files.where(F.col("file_name").rlike(rf"\A(?:{pattern})\z"))))
 
-    return load_once(lake, BRONZE_TRIPS, files, read)
+    broken, quarantine = {file.file_name: file.error for file in new if file.error}, lake.table(UNREADABLE_TRIP_FILES)
+    if broken:
+        log.warning("%d trip files are not Parquet; see %s.", len(broken), UNREADABLE_TRIP_FILES.name)
+    if broken or quarantine.exists():
+        quarantine.replace(literal_rows(lake.spark, broken.items(), UNREADABLE_TRIP_FILES.schema))
+    readable = [file for file in new if file.file_name not in broken]
+    if not readable:
+        return False
+    trips = read_parquet_files(lake.spark, readable, METER_SCHEMA).withColumnRenamed("file_name", "adm_filename")
+    return load.commit(literal_rows(lake.spark, readable, PARQUET_FILE_SCHEMA), trips)
 
 
 def load_trip_rows(lake: Lakehouse, delivered: DataFrame) -> bool:
     """Like ``load_trip_files``, for trips that were read already and carry their ``adm_filename``."""
-
-    def read(new: DataFrame) -> DataFrame:
-        return with_keys(delivered, new.withColumnRenamed("file_name", "adm_filename"), ["adm_filename"])
-
-    return load_once(lake, BRONZE_TRIPS, delivered.withColumnRenamed("adm_filename", "file_name"), read)
+    load = FileLoad(lake, BRONZE_TRIPS)
+    new = load.unseen(delivered.withColumn("file_name", F.col("adm_filename")))
+    return load.commit(new, new)
 
 
 def is_picked_up_before(year: int) -> Column:

@@ -1,6 +1,6 @@
 """The trip fact, and the two ways to keep the star: a rebuild with natural keys, or a refresh with sequence keys.
 
-Use one or the other on a lakehouse, since their keys differ.
+A refresh keeps whatever keys the dimensions have; a rebuild starts over.
 """
 
 from __future__ import annotations

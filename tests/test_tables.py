@@ -48,9 +48,9 @@ def test_a_replayed_mark_changes_nothing_until_the_table_is_truncated(spark, lak
 
 
 def test_a_new_handle_finds_the_last_of_many_versions(lake, table):
-    for position in range(1, 12):
-        table.advance(Mark("feed", position))
-        assert lake.table(table.spec).position("feed") == position
+    for number in range(11):
+        table.describe({"id": f"Wording {number}."})
+        assert lake.table(table.spec).schema["id"].metadata == {"comment": f"Wording {number}."}
 
 
 def test_compacting_keeps_the_rows_in_fewer_folders(spark, table):

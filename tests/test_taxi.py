@@ -51,6 +51,19 @@ def test_each_matching_file_is_loaded_once_also_after_a_stop(lake, tmp_path):
     assert bag(lake.read(bronze.BRONZE_TRIPS), "adm_filename") == expected
 
 
+def test_a_broken_file_waits_in_quarantine_until_it_is_delivered_whole(lake, tmp_path):
+    landing = tmp_path / "landing"
+    land_trips(landing, "a.parquet", trip())
+    # Made up for the test: a file whose upload was cut off.
+    land_text(landing, "b.parquet", "PAR1 and then nothing")
+    assert bronze.load_trip_files(lake, str(landing))
+    assert_rows(lake.read(bronze.UNREADABLE_TRIP_FILES).select("adm_filename"), ("b.parquet",))
+    land_trips(landing, "b.parquet", trip())
+    assert bronze.load_trip_files(lake, str(landing))
+    assert_rows(lake.read(bronze.BRONZE_TRIPS).select("adm_filename"), ("a.parquet",), ("b.parquet",))
+    assert lake.read(bronze.UNREADABLE_TRIP_FILES).isEmpty()
+
+
 def test_files_of_different_layouts_reach_one_schema(lake, tmp_path):
     moment = at("2025-03-09 02:30:00.000001")
     layouts = {
@@ -123,6 +136,13 @@ def test_the_refresh_loads_no_fact_before_every_dimension_is_merged(spark, lake)
     assert lake.read(gold.FACT_TRIP).count() == trips.count()
 
 
+def test_a_refresh_after_a_rebuild_draws_no_key_that_is_in_use(spark, lake):
+    places = zones.silver_names(frame(spark, TAXI_ZONES.schema, *ZONES))
+    gold.rebuild_gold(lake, valid_trips(frame(spark, TAXI_TRIPS.schema, trip())), places)
+    gold.merge_changing_dimensions(lake, valid_trips(frame(spark, TAXI_TRIPS.schema, trip(vendorid=2))), places)
+    assert_rows(lake.read(dimensions.DIM_VENDOR.table).drop("vendor_name"), (-1, -1), (1, 1), (5, 2))
+
+
 def test_surrogate_keys_are_distinct_rising_and_lasting(spark, data_dir):
     members = gold_dimension_key_merge(spark, data_dir).collect()
     assert [m.surrogate_key for m in members if m.natural_id == -1] == [-1] * 4
