@@ -27,7 +27,7 @@ def number_or_null(text: Column) -> Column:
 
 
 def json_or_null(text: Column) -> Column:
-    """``text`` as a variant if it is exactly one JSON document, else null.
+    """``text`` as a variant if it is exactly one JSON document without repeated keys, else null.
 
     Spark's parser ignores whatever follows the first document. Inside an array nothing can follow unnoticed, so
     the text is parsed as the first of two elements.

@@ -145,6 +145,9 @@ def delete_where(table: Table, condition: Column, partitions: Collection[int] |
 
 
 def restore_from(table: Table, copy: Table) -> None:
-    """Put a copy's rows in the place of the table's, and drop the copy's name."""
+    """Put a copy in the table's place: the table's old rows are dropped, and so is the copy's name.
+
+    The rows are written anew, so that no table ever depends on the files of another.
+    """
     table.replace(copy.read(), clustered=True)
     copy.drop()

@@ -76,11 +76,14 @@ def clean_trips(bronze: DataFrame) -> DataFrame:
 
 def duplicate_keys(trips: DataFrame) -> DataFrame:
     """The trip keys that several silver trips share, which is why the clean table is the smaller."""
-    per_key = trips.groupBy(*TRIP_KEY).agg(
-        F.count("*").alias("copies"),
-        F.count_distinct("adm_source_filename").alias("files"),
+    per_file = trips.groupBy(*TRIP_KEY, "adm_source_filename").agg(
+        F.count("*").alias("copies"), F.min("total_amount").alias("least"), F.max("total_amount").alias("most")
+    )
+    per_key = per_file.groupBy(*TRIP_KEY).agg(
+        F.sum("copies").alias("copies"),
+        F.count("*").alias("files"),
         F.min("adm_source_filename").alias("first_file"),
-        (F.min("total_amount") != F.max("total_amount")).alias("amounts_differ"),
+        (F.min("least") != F.max("most")).alias("amounts_differ"),
     )
     return per_key.where("copies > 1")
 

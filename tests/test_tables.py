@@ -68,6 +68,16 @@ def test_a_table_keeps_the_period_that_it_was_created_with(spark, lake):
     assert lake.table(spec).partitions == {-1, 20250304, 20250305}
 
 
+def test_a_copy_can_take_the_place_of_its_original(spark, lake, table):
+    copy = lake.table("backups.monday.items")
+    copy.replace(table.read())
+    mutations.delete_where(table, F.col("id") == 1)
+    mutations.restore_from(table, copy)
+    table.append(frame(spark, SCHEMA, (2, "c")))
+    assert_rows(lake.read("test.items"), (1, "a"), (2, "c"), (11, "b"), (None, None))
+    assert not copy.exists()
+
+
 def test_absent_and_dropped_tables_cannot_be_read(lake, table):
     table.drop()
     for name in ("test.items", "test.never_written"):
