@@ -43,13 +43,14 @@ def maintain_demand_view(
         view.create()
 
     def refresh(batch: DataFrame, mark: Mark) -> None:
-        upsert_first(units, batch.select(*REPORTED_UNITS.schema.names), DAY_KEY, [F.desc("loaded_at")], mark)
+        upsert_first(units, batch, DAY_KEY, [F.desc("loaded_at")], mark)
         if view.partitions:
             _recompute(view, units.read(), batch, mark)
         else:
             view.append(with_demand_features(units.read()), mark=mark)
 
-    return maintain(view, f"store_reports_{version}", reports, refresh, every=freshness, once=once)
+    needed = reports.select(*REPORTED_UNITS.schema.names)
+    return maintain(view, f"store_reports_{version}", needed, refresh, every=freshness, once=once)
 
 
 def _recompute(view: Table, units: DataFrame, batch: DataFrame, mark: Mark) -> None:

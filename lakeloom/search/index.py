@@ -1,7 +1,8 @@
 """The inverted index over chunks: built from a folder of documents, or kept current from a stream of uploads.
 
 Chunks and postings are bucketed by file, not by word. A word that is in every chunk thus makes no hot partition,
-and a changed file concerns a single bucket.
+and a changed file concerns a single bucket. Within its files a bucket is sorted by word, so a search for a few
+words reads only a few pages of each.
 """
 
 from __future__ import annotations
@@ -47,6 +48,7 @@ POSTINGS = TableSpec(
         file_url=STRING,
     ),
     bucket_by="relative_path",
+    sort_by="term",
 )
 INDEX_SIZE = TableSpec("search.index_size", schema_of(chunk_count=BIGINT, mean_length=DOUBLE))
 # Removed files stay listed, so that an older version that arrives late cannot bring them back.
@@ -140,12 +142,12 @@ def maintain_search_index(
     chunks, postings, versions = (lake.table(spec) for spec in (CHUNKS, POSTINGS, INDEXED_VERSIONS))
     for table in (chunks, postings, versions):
         table.create()
-    key = ["relative_path"]
+    key, suffixes = ["relative_path"], [*TEXT_SUFFIXES, *(extractors or ())]
 
     def refresh(batch: DataFrame, mark: Mark) -> None:
         if versions.reached(mark):
             return
-        latest = latest_uploads(batch, [*TEXT_SUFFIXES, *(extractors or ())])
+        latest = latest_uploads(batch, suffixes)
         if versions.partitions:
             known = versions.read(versions.partitions_of(batch))
             latest = lookup(latest, "relative_path", known, "relative_path", indexed="last_modified")

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeloom.functions.words import has_words, terms
-from lakeloom.operators.joins import join_skewed, with_keys
+from lakeloom.operators.joins import join_skewed
 from lakeloom.operators.ordering import top_per_key
 from lakeloom.plans.concurrency import run_together
-from lakeloom.plans.sizing import broadcast_if_small, can_broadcast
+from lakeloom.plans.sizing import broadcast_if_small
 from lakeloom.plans.staging import staged
 from lakeloom.search.embedding import EmbeddingModel, embed
 from lakeloom.search.index import CHUNKS, INDEX_SIZE, POSTINGS, chunk_vectors
@@ -20,21 +20,29 @@ from lakeloom.search.vectors import nearest
 from lakeloom.sources.tables import Lakehouse
 
 _CHUNK_KEY = ("relative_path", "chunk_no")
+_MAX_FILTER_TERMS = 10_000
+
+
+def _narrowed(postings: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The postings with a filter on the wanted words that reaches the scan, or all if the words are too many."""
+    few = wanted.select("term").take(_MAX_FILTER_TERMS + 1)
+    if len(few) > _MAX_FILTER_TERMS:
+        return postings
+    # Words are only letters and digits, so they need no escaping.
+    return postings.where("term IN ('{}')".format("', '".join(sorted({row.term for row in few}))))
 
 
 def keyword_search(lake: Lakehouse, searches: DataFrame, k: int = 10, k1: float = 1.2, b: float = 0.75) -> DataFrame:
     """The ``k`` best chunks per search by BM25 (Robertson and Zaragoza 2009): query_id, hit_rank, chunk key, score."""
     chunk_count, mean_length = lake.read(INDEX_SIZE).first()
-    postings = lake.read(POSTINGS)
     term = F.explode(F.array_distinct(terms("query_text"))).alias("term")
     wanted = searches.select("query_id", "language_filter", term)
+    postings = _narrowed(lake.read(POSTINGS), wanted)
 
     holding = F.count("*")
     rarity = F.log(1 + (chunk_count - holding + 0.5) / (holding + 0.5)).alias("rarity")
-    # Without a broadcast, counting every word is cheaper than shuffling the postings to find the wanted ones.
-    counted = with_keys(postings, wanted, ["term"]) if can_broadcast(wanted) else postings
     # Staged, so that the size of this side is known and a modest batch of searches shuffles no postings.
-    weighted = staged(wanted.join(counted.groupBy("term").agg(rarity), "term"))
+    weighted = staged(wanted.join(postings.groupBy("term").agg(rarity), "term"))
 
     matches = join_skewed(postings, weighted, ["term"], "inner").where("nvl(language_filter = language, true)")
     count, relative_length = F.col("term_count"), F.col("chunk_length") / F.lit(mean_length)

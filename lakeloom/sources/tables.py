@@ -54,7 +54,8 @@ class TableSpec:
     - ``period_of``, a time column, cut into the months or days that ``spark.lakeloom.period`` asks for;
     - ``bucket_by``, a column hashed into ``spark.lakeloom.buckets`` partitions, by default one per core.
 
-    A table keeps the partitioning that it was created with.
+    A table keeps the partitioning that it was created with. With ``sort_by`` each file is sorted by that column,
+    so that a filter on it skips most of the file.
     """
 
     name: str
@@ -62,6 +63,7 @@ class TableSpec:
     partition_by: str | None = None
     period_of: str | None = None
     bucket_by: str | None = None
+    sort_by: str | None = None
 
     @property
     def short_name(self) -> str:
@@ -215,12 +217,13 @@ class Table:
             raise ValueError(f"Rows for {self.spec.name} lack the columns {missing}.")
         rows = rows.to(schema.toNullable())
         folder = f"data/{uuid.uuid4().hex}"
+        order = [self.spec.sort_by] if self.spec.sort_by else []
         if base.partition_by is None:
-            rows.write.parquet(f"{self.path}/{folder}")
+            (rows.sortWithinPartitions(*order) if order else rows).write.parquet(f"{self.path}/{folder}")
             written = {folder: _NO_PARTITION}
         else:
             rows = rows.withColumn(_PARTITION, _partition_of(base)) if clustered else _rebalanced(rows, base)
-            rows.write.partitionBy(_PARTITION).parquet(f"{self.path}/{folder}")
+            rows.sortWithinPartitions(_PARTITION, *order).write.partitionBy(_PARTITION).parquet(f"{self.path}/{folder}")
             names = [name for name in self._folder.names(folder) if name.startswith(_PARTITION)]
             written = {f"{folder}/{name}": int(name.partition("=")[2]) for name in names}
         marks = base.marks | ({mark.writer: mark.position} if mark else {})

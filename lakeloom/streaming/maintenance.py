@@ -29,6 +29,8 @@ def maintain(
     With ``once`` it consumes what is available and returns when that is done; otherwise it looks for new rows
     ``every`` so often until it is stopped. Offsets are kept beside the table and advance only after a batch has
     succeeded. A stop in between replays the batch under the same mark, and tables that have reached it skip it.
+
+    Select and filter on ``stream``: what is done to a batch no longer reaches the scan.
     """
     writer = stream.writeStream.option("checkpointLocation", f"{table.path}/offsets/{name}").foreachBatch(
         lambda rows, batch_id: apply_batch(rows, Mark(name, batch_id + 1))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +12,6 @@ from lakeloom.functions.times import start_of_hour
 from lakeloom.operators.dimensions import UNKNOWN_KEY, UNKNOWN_TEXT
 from lakeloom.operators.joins import lookup
 from lakeloom.operators.mutations import accumulate, upsert_first
-from lakeloom.plans.concurrency import run_together
 from lakeloom.sources.schema import BIGINT, DOUBLE, STRING, TIMESTAMP, schema_of
 from lakeloom.sources.tables import Lakehouse, Mark, TableSpec
 from lakeloom.streaming.maintenance import maintain
@@ -47,16 +45,17 @@ def ingest_trips(lake: Lakehouse, landed: DataFrame, *, once: bool = False) -> S
     ]
 
     def append(batch: DataFrame, mark: Mark) -> None:
-        files = batch.groupBy("adm_filename").agg(
+        before = bronze.version
+        bronze.append(batch, mark=mark, clustered=True)
+        # Spark cannot prune the columns of a batch, so the ledger reads the new rows back, unless this is a replay.
+        new_rows = bronze.read(not_in=before) if bronze.version > before else batch
+        files = new_rows.groupBy("adm_filename").agg(
             F.count("*").alias("rows_loaded"),
             F.count_if(is_valid()).alias("valid_rows"),
             F.min("tpep_pickup_datetime").alias("first_pickup"),
             F.max("tpep_pickup_datetime").alias("last_pickup"),
         )
-        run_together(lake.spark, [
-            partial(bronze.append, batch, mark=mark, clustered=True),
-            partial(accumulate, ledger, files, ["adm_filename"], totals, mark),
-        ])
+        accumulate(ledger, files, ["adm_filename"], totals, mark)
 
     return maintain(bronze, "landed_trips", landed, append, once=once)
 
@@ -73,9 +72,9 @@ def maintain_clean_trips(
     clean.create()
 
     def refresh(batch: DataFrame, mark: Mark) -> None:
-        upsert_first(clean, valid_trips(batch), TRIP_KEY, survivor_order(), mark)
+        upsert_first(clean, batch, TRIP_KEY, survivor_order(), mark)
 
-    return maintain(clean, "bronze_trips", bronze, refresh, every=freshness, once=once)
+    return maintain(clean, "bronze_trips", valid_trips(bronze), refresh, every=freshness, once=once)
 
 
 def maintain_hourly_demand(
@@ -89,7 +88,7 @@ def maintain_hourly_demand(
     totals = [F.sum("trips").alias("trips"), F.sum("total_amount").alias("total_amount")]
 
     def add(batch: DataFrame, mark: Mark) -> None:
-        trips = lookup(valid_trips(batch), "pu_location_id", listed, "location_id", id="location_id", borough="borough")
+        trips = lookup(batch, "pu_location_id", listed, "location_id", id="location_id", borough="borough")
         trips = trips.withColumns({
             "pickup_hour": start_of_hour(F.col("pickup_datetime")),
             "location_id": F.coalesce("id", F.lit(UNKNOWN_KEY)),
@@ -98,4 +97,5 @@ def maintain_hourly_demand(
         })
         accumulate(demand, trips.groupBy(*keys).agg(*totals), keys, totals, mark)
 
-    return maintain(demand, "bronze_trips", bronze, add, once=once)
+    pickups = valid_trips(bronze).select("pickup_datetime", "pu_location_id", "total_amount")
+    return maintain(demand, "bronze_trips", pickups, add, once=once)

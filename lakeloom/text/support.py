@@ -35,7 +35,7 @@ def route_messages(
     routed.create()
 
     def route(batch: DataFrame, mark: Mark) -> None:
-        texts = spread(batch.select("message_id", "received_at", "message"))
-        routed.append(categorize(texts, "message", word_lists, categories, default), mark=mark)
+        routed.append(categorize(spread(batch), "message", word_lists, categories, default), mark=mark)
 
-    return maintain(routed, "support_messages", messages, route, once=once)
+    texts = messages.select("message_id", "received_at", "message")
+    return maintain(routed, "support_messages", texts, route, once=once)
