@@ -56,6 +56,8 @@ INDEXED_VERSIONS = TableSpec(
     "search.indexed_versions", schema_of(relative_path=STRING, last_modified=TIMESTAMP), bucket_by="relative_path"
 )
 
+_IS_UNREADABLE = "status != 'ok'"
+
 
 def postings_of(chunks: DataFrame) -> DataFrame:
     """One row per distinct word of each chunk. Equal words are runs in its sorted list, so nothing is shuffled."""
@@ -126,7 +128,7 @@ def build_search_index(
         lake.table(POSTINGS).replace(postings_of(chunks), clustered=True)
         _store_index_size(lake)
 
-    run_together(spark, [index, partial(lake.table(UNREADABLE_FILES).replace, raw_text.where("status != 'ok'"))])
+    run_together(spark, [index, partial(lake.table(UNREADABLE_FILES).replace, raw_text.where(_IS_UNREADABLE))])
 
 
 def maintain_search_index(
@@ -152,9 +154,11 @@ def maintain_search_index(
             known = versions.read(versions.partitions_of(batch))
             latest = lookup(latest, "relative_path", known, "relative_path", indexed="last_modified")
             latest = latest.where("indexed IS NULL OR last_modified > indexed")
-        with cached(spread(latest, *key)) as changed:
-            new_chunks = with_context(split_markdown(extract_text(changed, extractors)), base_url)
-            replace_keys(chunks, changed, key, new_chunks, mark)
+        with cached(spread(latest, *key)) as changed, cached(extract_text(changed, extractors)) as raw_text:
+            run_together(lake.spark, [
+                partial(replace_keys, chunks, changed, key, with_context(split_markdown(raw_text), base_url), mark),
+                partial(replace_keys, lake.table(UNREADABLE_FILES), changed, key, raw_text.where(_IS_UNREADABLE), mark),
+            ])
             stored_chunks = with_keys(chunks.read(chunks.partitions_of(changed)), changed, key)
             replace_keys(postings, changed, key, postings_of(chunks.cluster(stored_chunks)), mark, clustered=True)
             _store_index_size(lake)
