@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lakeloom.demand.features import with_calendar_features, with_demand_features
 from lakeloom.demand.sales import DAY_KEY, LABEL, SERIES_KEY, is_labelled
-from lakeloom.plans.sizing import broadcast_if_small
+from lakeloom.plans.sizing import broadcast_if_small, spread
 from lakeloom.plans.staging import cached, staged
 from lakeloom.sources.schema import DOUBLE, INT, STRING, literal_rows, schema_of
 from lakeloom.sources.tables import Lakehouse, TableSpec
@@ -113,7 +113,7 @@ def fit_factors(lake: Lakehouse, sales: DataFrame, tolerance: float = 1e-10, max
     series = Window.partitionBy(*SERIES_KEY)
     factors = [np.ones(size) for size in _CELLS]
 
-    with cached(totals.withColumn("series_units", F.sum("units").over(series))) as totals:
+    with cached(spread(totals, *SERIES_KEY).withColumn("series_units", F.sum("units").over(series))) as totals:
 
         def with_series_factor() -> DataFrame:
             weight = F.sum(F.col("days") * _by_cell(_cell_factors(factors))).over(series)

@@ -12,6 +12,7 @@ from lakeloom.demand.sales import DAY_KEY, LABEL, SERIES_KEY
 from lakeloom.operators.joins import asof_join
 from lakeloom.operators.ordering import first_per_key
 from lakeloom.operators.series import Rolling, with_rolling
+from lakeloom.plans.sizing import spread
 from lakeloom.plans.staging import cached
 from lakeloom.sources.tables import Lakehouse, TableSpec
 
@@ -100,7 +101,7 @@ def _fetch_views(lake: Lakehouse, version: str) -> list[DataFrame]:
 
 def build_training_set(lake: Lakehouse, sales: DataFrame, version: str = VERSION) -> DataFrame:
     """The feature job: publish both views, join them to each day of sales as of that day, and store the result."""
-    with cached(sales.select(*DAY_KEY, LABEL, "is_promo")) as days:
+    with cached(spread(sales.select(*DAY_KEY, LABEL, "is_promo"), *SERIES_KEY)) as days:
         publish_views(lake, days, version)
         spine, views = days.drop("is_promo"), _fetch_views(lake, version)
         return lake.save(TRAINING_SET, asof_join(spine, views, SERIES_KEY, "sale_date", "sale_date", unique_spine=True))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakeloom.operators.ordering import Numbered, number_rows
+from lakeloom.operators.ordering import number_rows
 from lakeloom.plans.concurrency import run_together
 from lakeloom.sources.schema import BOOLEAN, STRING, literal_rows
 from lakeloom.sources.tables import Mark, Table
@@ -53,12 +53,11 @@ def merge_dimensions(merges: Sequence[DimensionMerge], mark: Mark | None = None)
     the greatest key stored in any of the dimensions, so it is never out of step with them, wherever a run stops.
     """
     spark = merges[0].table.spark
-    numberings = (partial(_number_new_members, merge) for merge in merges)
-    last_key, *arrivals = run_together(spark, [partial(_last_key, merges), *numberings])
+    last_key, new = run_together(spark, [partial(_last_key, merges), partial(_number_new_members, merges)])
     writes = []
-    for merge, new in zip(merges, arrivals):
-        keyed = new.rows.withColumn(merge.surrogate_key, F.col(merge.surrogate_key) + last_key)
-        last_key += new.total
+    for index, merge in enumerate(merges):
+        key = (F.col("number") + last_key).alias(merge.surrogate_key)
+        keyed = new.where(F.col("dimension") == index).select(key, f"member_{index}.*")
         writes.append(partial(merge.table.replace, _refresh_known_members(merge).unionByName(keyed), mark=mark))
     run_together(spark, writes)
 
@@ -68,11 +67,17 @@ def _last_key(merges: Sequence[DimensionMerge]) -> int:
     return reduce(DataFrame.union, keys).toDF("key").selectExpr("greatest(max(key), 0)").first()[0] if keys else 0
 
 
-def _number_new_members(merge: DimensionMerge) -> Numbered:
-    new = merge.current()
-    if merge.table.exists():
-        new = new.join(merge.table.read(), merge.natural_key, "left_anti")
-    return number_rows(new, [merge.natural_key], merge.surrogate_key)
+def _number_new_members(merges: Sequence[DimensionMerge]) -> DataFrame:
+    """The new members of all dimensions in one numbering: number, dimension, and the row as ``member_<dimension>``."""
+    arrivals = []
+    for index, merge in enumerate(merges):
+        new = merge.current()
+        if merge.table.exists():
+            new = new.join(merge.table.read(), merge.natural_key, "left_anti")
+        columns = (f"{index} AS dimension", f"{merge.natural_key} AS key_{index}", f"struct(*) AS member_{index}")
+        arrivals.append(new.selectExpr(*columns))
+    together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), arrivals)
+    return number_rows(together, ["dimension", *(f"key_{index}" for index in range(len(merges)))], "number")
 
 
 def _refresh_known_members(merge: DimensionMerge) -> DataFrame:

@@ -17,6 +17,7 @@ from lakeloom.functions.times import utc_now, wall_clock
 from lakeloom.operators.joins import join_skewed, with_keys, without_keys
 from lakeloom.operators.ordering import first_per_key
 from lakeloom.operators.quality import enforce, schema_rules
+from lakeloom.plans.sizing import gather
 from lakeloom.plans.staging import cached
 from lakeloom.sources.schema import RUN_CLOCK
 from lakeloom.sources.tables import Mark, Table
@@ -85,7 +86,7 @@ def upsert(table: Table, rows: DataFrame, keys: Sequence[str], mark: Mark | None
     if not table.partitions:
         table.append(rows, mark=mark)
         return
-    with cached(rows):
+    with cached(gather(rows)) as rows:
         replace_keys(table, rows, keys, rows, mark)
 
 
@@ -102,7 +103,7 @@ def upsert_first(
     if not table.partitions:
         table.append(rows, mark=mark)
         return
-    with cached(rows):
+    with cached(gather(rows)) as rows:
         rivals = with_keys(table.read(table.partitions_of(rows)), rows, keys)
         contest = rivals.withColumn("__is_new", F.lit(False)).unionByName(rows.withColumn("__is_new", F.lit(True)))
         winners = first_per_key(contest, keys, [*order, "__is_new"]).where("__is_new").drop("__is_new")
@@ -118,7 +119,7 @@ def accumulate(
     if not table.partitions:
         table.append(totals, mark=mark)
         return
-    with cached(totals):
+    with cached(gather(totals)) as totals:
         touched = table.partitions_of(totals)
         combined = table.read(touched).unionByName(totals).groupBy(*keys).agg(*combine)
         table.append(combined, replacing=touched, mark=mark)

@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from itertools import accumulate
-from typing import NamedTuple
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
@@ -18,11 +17,6 @@ from lakeloom.sources.schema import BIGINT, literal_rows, schema_of
 _ROW_BITS = 33
 
 
-class Numbered(NamedTuple):
-    rows: DataFrame
-    total: int
-
-
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int, rank: str) -> DataFrame:
     """The first ``k`` rows of each key in ``order``, numbered from 1 in the column ``rank``.
 
@@ -37,7 +31,7 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return top_per_key(rows, keys, order, 1, "__rank").drop("__rank")
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Numbered:
+def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number all rows from 1 without gaps; the result is sorted, within partitions and across them.
 
     Each task numbers one range of ``order`` and adds the size of the ranges before it. Rows that are equal in
@@ -49,12 +43,12 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Nu
 
     # One row per shuffle partition, whatever the size of the table.
     sizes = sorted(ranges.groupBy("__range").count().collect())
-    before = list(accumulate((size for _, size in sizes), initial=0))
+    before = accumulate((size for _, size in sizes), initial=0)
     shifts = [(index, earlier + 1 - (index << _ROW_BITS)) for (index, _), earlier in zip(sizes, before)]
     shifts = literal_rows(rows.sparkSession, shifts, schema_of(__range=BIGINT, __shift=BIGINT))
 
     number = (F.col("__slot") + F.col("__shift")).alias(name)
-    return Numbered(ranges.join(F.broadcast(shifts), "__range").select(number, *rows.columns), before[-1])
+    return ranges.join(F.broadcast(shifts), "__range").select(number, *rows.columns)
 
 
 def quantile_cuts(rows: DataFrame, column: str, slices: int) -> list[float]:

@@ -43,6 +43,12 @@ def spread(df: DataFrame, *keys: str, bytes_per_core: int = ROW_GROUP_BYTES) ->
     return df if fills_cluster(df, bytes_per_core) else df.repartition(cores, *keys)
 
 
+def gather(df: DataFrame) -> DataFrame:
+    """Merge the many partitions of a tiny shuffle result. Adaptive execution does not do so for one that is cached."""
+    is_wide = shuffle_width(df) > df.sparkSession.sparkContext.defaultParallelism
+    return spread(df, bytes_per_core=TINY_BYTES) if is_wide else df
+
+
 def shuffle_width(df: DataFrame) -> int:
     """The number of partitions that the session gives a shuffle."""
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -83,4 +83,4 @@ def trips_newest_first(bronze: DataFrame) -> DataFrame:
     trips = bronze.withColumnsRenamed(SILVER_NAMES).select(*_LISTED_COLUMNS)
     # A row's place in the scan is the same when a task is retried, and lets many equal rows span several ranges.
     trips = trips.withColumn("place_in_scan", F.monotonically_increasing_id())
-    return number_rows(trips, [*_newest_first(), "place_in_scan"], "position").rows.drop("place_in_scan")
+    return number_rows(trips, [*_newest_first(), "place_in_scan"], "position").drop("place_in_scan")

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeloom.operators.joins import lookup
+from lakeloom.plans.concurrency import run_together
 from lakeloom.sources.tables import Lakehouse
 from lakeloom.taxi import dimensions as dims
 from lakeloom.taxi import gold, reports
@@ -114,9 +115,12 @@ def gold_dimension_key_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the four changing dimensions twice, and show each member's key after either refresh."""
     lake = Lakehouse.scratch(spark)
     early_trips = valid_trips(trips_delivered_by_mid_year(spark, data_dir))
-    gold.merge_changing_dimensions(lake, early_trips, known_zones(spark, data_dir))
+    _, later_zones = run_together(spark, [
+        partial(gold.merge_changing_dimensions, lake, early_trips, known_zones(spark, data_dir)),
+        partial(silver_zone_upsert, spark, data_dir),
+    ])
     earlier = {dim: lake.read(dim.table) for dim in (dims.DIM_LOCATION, *dims.CODE_DIMENSIONS)}
-    gold.merge_changing_dimensions(lake, silver_trips(spark, data_dir), silver_zone_upsert(spark, data_dir))
+    gold.merge_changing_dimensions(lake, silver_trips(spark, data_dir), later_zones)
 
     keys = [
         lookup(lake.read(dim.table), dim.natural_key, before, dim.natural_key, earlier_key=dim.surrogate_key).select(

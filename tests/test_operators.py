@@ -53,11 +53,11 @@ def test_rolling_features_equal_plain_frames(spark, sizes, include_current):
 def test_number_rows_has_no_gaps_across_partitions(spark):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         numbered = number_rows(spark.range(200_000).selectExpr("xxhash64(id) AS value"), [F.desc("value")], "number")
-    rows = numbered.rows.withColumn("partition", F.spark_partition_id()).toPandas()
+    rows = numbered.withColumn("partition", F.spark_partition_id()).toPandas()
     assert rows.partition.nunique() > 1
-    assert rows.number.tolist() == list(range(1, numbered.total + 1))
+    assert rows.number.tolist() == list(range(1, 200_001))
     assert rows.value.is_monotonic_decreasing
-    assert number_rows(spark.range(0), ["id"], "number").total == 0
+    assert number_rows(spark.range(0), ["id"], "number").isEmpty()
 
 
 def test_dimensions_share_a_sequence_that_survives_a_stop(spark, lake):
