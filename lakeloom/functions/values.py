@@ -11,7 +11,7 @@ _DECIMAL_NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 _CELSIUS_SQL = "round(({} - 32) * 5 / 9, 2)"
 
 
-def label_codes(code: Column, labels: Mapping[int, str], default: str) -> Column:
+def label_codes(code: Column, labels: Mapping[int | str, str], default: str | None) -> Column:
     """The label of a code; null and unlisted codes take ``default``."""
     return F.coalesce(*(F.when(code == listed, label) for listed, label in labels.items()), F.lit(default))
 

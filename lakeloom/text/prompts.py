@@ -96,3 +96,10 @@ def _answers(lake: Lakehouse, model_name: str) -> DataFrame:
 def completions_by_row(lake: Lakehouse, model_name: str) -> DataFrame:
     """Every prompted row with the model's ``completion``, null if it has no prompt or no answer yet."""
     return join_skewed(lake.read(REQUEST_LINKS), _answers(lake, model_name), ["request_id"], "left")
+
+
+def ask(lake: Lakehouse, rows: DataFrame, key: str, model: LanguageModel, template: str, *columns: str) -> DataFrame:
+    """Prepare and complete one prompt per row: ``key``, request_id and completion."""
+    prepare_requests(lake, rows, key, template, *columns)
+    complete_requests(lake, model)
+    return completions_by_row(lake, model.name)

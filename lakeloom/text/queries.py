@@ -17,6 +17,7 @@ from lakeloom.text.classifier import learn_and_label
 from lakeloom.text.inputs import PRODUCT_CATALOG, PRODUCT_REVIEWS, SUPPORT_MESSAGES, WORD_LISTS
 from lakeloom.text.lexicon import extract_fields, score_sentiment
 from lakeloom.text.products import product_scorecard
+from lakeloom.text.questions import flag_rows
 from lakeloom.text.redaction import redact
 
 # Classifiers learn from the texts before this time, which leaves the later ones for measuring them.
@@ -97,20 +98,21 @@ def support_message_field_extraction(spark: SparkSession, data_dir: str) -> Data
     return extract_fields(messages, "message", WORD_LISTS.read(spark, data_dir), fields)
 
 
-def _lake_with_requests(spark: SparkSession, data_dir: str) -> Lakehouse:
-    lake = Lakehouse.scratch(spark)
-    prompts.prepare_requests(lake, PRODUCT_CATALOG.read(spark, data_dir), "product_id", OUTDOOR_PROMPT, "description")
-    return lake
-
-
 def prompt_batch_prepare(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored chat requests that ask about outdoor use, one per distinct description."""
-    requests = _lake_with_requests(spark, data_dir).read(prompts.REQUESTS)
+    lake = Lakehouse.scratch(spark)
+    prompts.prepare_requests(lake, PRODUCT_CATALOG.read(spark, data_dir), "product_id", OUTDOOR_PROMPT, "description")
+    requests = lake.read(prompts.REQUESTS)
     return requests.selectExpr("prompt", "request_json", "uses AS products", "first_key AS first_product_id")
 
 
 def product_prompt_completions(spark: SparkSession, data_dir: str, model: prompts.LanguageModel) -> DataFrame:
     """Each product with what ``model`` answers when asked about its outdoor use."""
-    lake = _lake_with_requests(spark, data_dir)
-    prompts.complete_requests(lake, model)
-    return prompts.completions_by_row(lake, model.name)
+    products = PRODUCT_CATALOG.read(spark, data_dir)
+    return prompts.ask(Lakehouse.scratch(spark), products, "product_id", model, OUTDOOR_PROMPT, "description")
+
+
+def product_prompt_flags(spark: SparkSession, data_dir: str, model: prompts.LanguageModel) -> DataFrame:
+    """Whether ``model`` takes each product to be fit for outdoor use."""
+    products = PRODUCT_CATALOG.read(spark, data_dir)
+    return flag_rows(Lakehouse.scratch(spark), products, "product_id", model, OUTDOOR_PROMPT, "description")

@@ -8,15 +8,19 @@ from pyspark.sql import SparkSession
 
 from lakeloom.session import build_session
 from lakeloom.sources.tables import Lakehouse
-
-pytest.register_assert_rewrite("tests.support")
+from tests.odd_tables import write_odd_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "4g",
+        "spark.default.parallelism": "4",
+        "spark.driver.memory": "6g",
+        "spark.buffer.pageSize": "1m",
+        # Many tests run the same plans; these two let them share the compiled code.
+        "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # A zone with daylight saving, so that any result that depends on the session's zone shows up.
         "spark.sql.session.timeZone": "America/New_York",
@@ -40,3 +44,8 @@ def data_dir() -> str:
 @pytest.fixture(scope="session")
 def small_data_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def odd_data_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_odd_tables(tmp_path_factory.mktemp("odd tables"))

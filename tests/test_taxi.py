@@ -22,6 +22,11 @@ from tests.rows import at, period, trip, weather_report
 from tests.support import assert_matches_sql, assert_rows, bag, deliver, frame, run_sql, stopped_before_publishing
 
 
+@pytest.fixture(params=["data_dir", "odd_data_dir"])
+def tables(request):
+    return request.getfixturevalue(request.param)
+
+
 def land_trips(folder, name, *rows):
     (folder / name).parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.Table.from_pylist([dict(zip(METER_SCHEMA.names, row)) for row in rows]), folder / name)
@@ -209,11 +214,11 @@ def test_the_sorted_table_is_in_order_from_file_to_file(spark, data_dir):
     assert positions == list(range(1, len(positions) + 1))
 
 
-def test_estimated_percentiles_are_values_near_their_rank(spark, data_dir):
+def test_estimated_percentiles_are_values_near_their_rank(spark, tables):
     sql = f"""SELECT pickup_location_sk AS zone, list_sort(list(trip_duration_minutes)) AS duration,
         list_sort(list(total_amount)) AS total FROM ({expected_sql.TRIP_FACT}) GROUP BY zone"""
-    exact = {row["zone"]: row for row in run_sql(data_dir, sql).to_pylist()}
-    estimates = reports.trip_duration_percentiles_approx(spark, data_dir).collect()
+    exact = {row["zone"]: row for row in run_sql(tables, sql).to_pylist()}
+    estimates = reports.trip_duration_percentiles_approx(spark, tables).collect()
     assert {row.location_id for row in estimates} == set(exact)
     for row in estimates:
         for name in ("duration_p50", "duration_p90", "duration_p99", "total_p50", "total_p99"):
@@ -223,10 +228,10 @@ def test_estimated_percentiles_are_values_near_their_rank(spark, data_dir):
             assert len(values) == row.trips and first <= last and first - slack <= rank <= last + slack
 
 
-def test_the_profile_of_each_file_is_close_to_exact_counts(spark, data_dir):
+def test_the_profile_of_each_file_is_close_to_exact_counts(spark, tables):
     sql = "SELECT adm_filename AS file, count(DISTINCT COLUMNS(*)) FROM taxi_trips GROUP BY file"
-    exact = {row["file"]: row for row in run_sql(data_dir, sql).to_pylist()}
-    profile = bronze_queries.trip_column_profile_approx(spark, data_dir).collect()
+    exact = {row["file"]: row for row in run_sql(tables, sql).to_pylist()}
+    profile = bronze_queries.trip_column_profile_approx(spark, tables).collect()
     assert len(profile) == 20 * len(exact)
     for row in profile:
         assert row.distinct_estimate == pytest.approx(exact[row.adm_filename][row.column_name], rel=0.03, abs=1)

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from lakeloom.text import prompts, queries, support
+from lakeloom.text import prompts, queries, questions, support
 from lakeloom.text.classifier import learn_and_label
 from lakeloom.text.inputs import SUPPORT_MESSAGES, WORD_LISTS
 from lakeloom.text.redaction import redact
@@ -124,3 +124,19 @@ def test_completion_resumes_and_pays_for_each_prompt_once(spark, lake):
     assert prompts.complete_requests(lake, reversing_model("another")) == 20
     expected = {(n, f"Say {n % 20}!"[::-1]): 1 for n in range(50)} | {(50, None): 1}
     assert bag(prompts.completions_by_row(lake, "reverser"), "id", "completion") == expected
+
+
+def test_answers_are_typed_and_null_where_they_miss_the_form(spark, lake):
+    replies = ["Yes.", " no, never", "Not sure", '"billing".', 'Here: {"name": "Ada", "age": 36} Anything else?', None]
+    rows = frame(spark, "id int, text string", *enumerate(replies))
+    # A stand-in that replies with the text that it was asked about.
+    parrot = prompts.LanguageModel("parrot", lambda: lambda chats: [c[0]["content"].split("Text: ")[1] for c in chats])
+
+    def answered(result):
+        assert result.count() == len(replies)
+        return result.dropna("all", subset=result.columns[1:])
+
+    assert_rows(answered(questions.flag_rows(lake, rows, "id", parrot, "Text: {0}", "text")), (0, True), (1, False))
+    assert_rows(answered(questions.classify_rows(lake, rows, "id", parrot, "text", ["Billing", "{1}"])), (3, "Billing"))
+    wanted = {"name": "Who?", "age": "How old?", "city": "Where?"}
+    assert_rows(answered(questions.extract_answers(lake, rows, "id", parrot, "text", wanted)), (4, "Ada", "36", None))
