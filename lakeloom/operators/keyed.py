@@ -1,0 +1,79 @@
+"""Tables whose changes fall on random keys.
+
+Even a small batch of such changes touches every hash bucket, so applying it in place rewrites the whole table. A
+large table therefore collects its changes in a side table. Readers lay that over the main one with an anti join,
+and it is merged in only when it has grown to a good share of it.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lakeloom.operators.joins import with_keys, without_keys
+from lakeloom.operators.mutations import replace_keys
+from lakeloom.plans.sizing import estimated_bytes, fills_cluster
+from lakeloom.sources.tables import Lakehouse, Mark, TableSpec
+
+# The size of the side table, relative to the main one, at which it is merged in.
+MERGE_AT_SHARE = 0.05
+
+
+class KeyedTable:
+    """A stored table in which all rows of a key are replaced together."""
+
+    def __init__(self, lake: Lakehouse, spec: TableSpec, keys: Sequence[str]):
+        self.main = lake.table(spec)
+        # For each changed key a marker row, and its current rows, if it has any.
+        self._side = lake.table(f"{spec.name}_recent")
+        self._keys = keys
+
+    @property
+    def version(self) -> int:
+        """A number that grows with every change."""
+        return self.main.version + self._side.version
+
+    def reached(self, mark: Mark | None) -> bool:
+        return self.main.reached(mark) or self._side.reached(mark)
+
+    def _recent(self) -> tuple[DataFrame, DataFrame]:
+        side = self._side.read()
+        return side.where("is_marker"), side.where("NOT is_marker").drop("is_marker")
+
+    def _overlaid(self, stored: DataFrame) -> DataFrame:
+        if not self._side.partitions:
+            return stored
+        changed, rows = self._recent()
+        return without_keys(stored, changed, self._keys).unionByName(rows)
+
+    def read(self) -> DataFrame:
+        return self._overlaid(self.main.read())
+
+    def rows_of(self, wanted: DataFrame) -> DataFrame:
+        """The current rows of the keys in ``wanted``."""
+        return with_keys(self._overlaid(self.main.read(self.main.partitions_of(wanted))), wanted, self._keys)
+
+    def replace(self, rows: DataFrame, *, clustered: bool = False) -> None:
+        """Replace all rows."""
+        self.main.replace(rows, clustered=clustered)
+        self._side.drop()
+
+    def replace_keys(self, changed: DataFrame, rows: DataFrame, mark: Mark, *, clustered: bool = False) -> None:
+        """Delete the rows of every key in ``changed``, which holds each key once, and add ``rows``."""
+        if self.reached(mark):
+            return
+        if not self._side.partitions and not fills_cluster(self.main.read()):
+            replace_keys(self.main, changed, self._keys, rows, mark, clustered=clustered)
+            return
+
+        entries = rows.select(*self.main.schema.names, F.lit(False).alias("is_marker")).unionByName(
+            changed.select(*self._keys, F.lit(True).alias("is_marker")), allowMissingColumns=True
+        )
+        replace_keys(self._side, changed, self._keys, entries, mark)
+        if estimated_bytes(self._side.read()) >= MERGE_AT_SHARE * estimated_bytes(self.main.read()):
+            changed, rows = self._recent()
+            # After a stop between these two the side table only repeats what the main one says.
+            replace_keys(self.main, changed, self._keys, rows, mark)
+            self._side.drop()

@@ -105,9 +105,13 @@ def upsert_first(
         return
     with cached(gather(rows)) as rows:
         rivals = with_keys(table.read(table.partitions_of(rows)), rows, keys)
-        contest = rivals.withColumn("__is_new", F.lit(False)).unionByName(rows.withColumn("__is_new", F.lit(True)))
-        winners = first_per_key(contest, keys, [*order, "__is_new"]).where("__is_new").drop("__is_new")
-        upsert(table, winners, keys, mark)
+        upsert(table, winning_rows(rows, rivals, keys, order), keys, mark)
+
+
+def winning_rows(new: DataFrame, stored: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """The ``new`` rows that come before every other row of their key in ``order``. A stored row wins a tie."""
+    contest = stored.withColumn("__is_new", F.lit(False)).unionByName(new.withColumn("__is_new", F.lit(True)))
+    return first_per_key(contest, keys, [*order, "__is_new"]).where("__is_new").drop("__is_new")
 
 
 def accumulate(

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lakeloom.functions.words import terms
 from lakeloom.operators.joins import join_skewed, lookup, with_keys, without_keys
+from lakeloom.operators.keyed import KeyedTable
 from lakeloom.operators.mutations import replace_keys
 from lakeloom.plans.concurrency import run_together
 from lakeloom.plans.sizing import spread
@@ -56,9 +57,15 @@ INDEXED_VERSIONS = TableSpec(
     "search.indexed_versions", schema_of(relative_path=STRING, last_modified=TIMESTAMP), bucket_by="relative_path"
 )
 
+_FILE_KEY = ("relative_path",)
 _IS_UNREADABLE = "status != 'ok'"
 
 
+def by_file(lake: Lakehouse, spec: TableSpec) -> KeyedTable:
+    """One of the index's tables, whose rows are replaced file by file. Read them only through this."""
+    return KeyedTable(lake, spec, _FILE_KEY)
+
+
 def postings_of(chunks: DataFrame) -> DataFrame:
     """One row per distinct word of each chunk. Equal words are runs in its sorted list, so nothing is shuffled."""
     kept = ("relative_path", "chunk_no", "language", "file_url")
@@ -86,7 +93,7 @@ def term_statistics(postings: DataFrame) -> DataFrame:
 
 def chunk_vectors(lake: Lakehouse, model: EmbeddingModel) -> DataFrame:
     """The stored embedding of each current chunk. The model sees only chunks that are new or have changed."""
-    chunks, vectors = lake.table(CHUNKS), lake.table(f"search.vectors.{model.name}")
+    chunks, vectors = by_file(lake, CHUNKS), lake.table(f"search.vectors.{model.name}")
     current = Mark(CHUNKS.name, chunks.version)
     if not vectors.reached(current):
         key = ["relative_path", "chunk_no", "language", "digest"]
@@ -100,8 +107,8 @@ def chunk_vectors(lake: Lakehouse, model: EmbeddingModel) -> DataFrame:
 
 
 def _store_index_size(lake: Lakehouse) -> None:
-    total_words = lake.read(POSTINGS).select(F.sum("term_count")).scalar()
-    size = lake.read(CHUNKS).agg(F.count("*").alias("chunk_count"))
+    total_words = by_file(lake, POSTINGS).read().select(F.sum("term_count")).scalar()
+    size = by_file(lake, CHUNKS).read().agg(F.count("*").alias("chunk_count"))
     lake.table(INDEX_SIZE).replace(size.withColumn("mean_length", F.try_divide(total_words, "chunk_count")))
 
 
@@ -123,9 +130,9 @@ def build_search_index(
     raw_text = lake.save(RAW_TEXT, current_text(uploads, extractors))
 
     def index() -> None:
-        pieces = split_markdown(spread(raw_text, "relative_path"))
-        chunks = lake.save(CHUNKS, with_context(pieces, base_url or input_dir))
-        lake.table(POSTINGS).replace(postings_of(chunks), clustered=True)
+        chunks = by_file(lake, CHUNKS)
+        chunks.replace(with_context(split_markdown(spread(raw_text, *_FILE_KEY)), base_url or input_dir))
+        by_file(lake, POSTINGS).replace(postings_of(chunks.read()), clustered=True)
         _store_index_size(lake)
 
     run_together(spark, [index, partial(lake.table(UNREADABLE_FILES).replace, raw_text.where(_IS_UNREADABLE))])
@@ -141,28 +148,27 @@ def maintain_search_index(
     once: bool = False,
 ) -> StreamingQuery:
     """Keep chunks and index equal to a full build, replacing those of changed files and deleting those of removed."""
-    chunks, postings, versions = (lake.table(spec) for spec in (CHUNKS, POSTINGS, INDEXED_VERSIONS))
+    chunks, postings, versions = (by_file(lake, spec) for spec in (CHUNKS, POSTINGS, INDEXED_VERSIONS))
     for table in (chunks, postings, versions):
-        table.create()
-    key, suffixes = ["relative_path"], [*TEXT_SUFFIXES, *(extractors or ())]
+        table.main.create()
+    quarantine, suffixes = lake.table(UNREADABLE_FILES), [*TEXT_SUFFIXES, *(extractors or ())]
 
     def refresh(batch: DataFrame, mark: Mark) -> None:
         if versions.reached(mark):
             return
         latest = latest_uploads(batch, suffixes)
-        if versions.partitions:
-            known = versions.read(versions.partitions_of(batch))
-            latest = lookup(latest, "relative_path", known, "relative_path", indexed="last_modified")
+        if versions.main.partitions:
+            latest = lookup(latest, "relative_path", versions.rows_of(latest), "relative_path", indexed="last_modified")
             latest = latest.where("indexed IS NULL OR last_modified > indexed")
-        with cached(spread(latest, *key)) as changed, cached(extract_text(changed, extractors)) as raw_text:
+        with cached(spread(latest, *_FILE_KEY)) as changed, cached(extract_text(changed, extractors)) as raw_text:
             run_together(lake.spark, [
-                partial(replace_keys, chunks, changed, key, with_context(split_markdown(raw_text), base_url), mark),
-                partial(replace_keys, lake.table(UNREADABLE_FILES), changed, key, raw_text.where(_IS_UNREADABLE), mark),
+                partial(chunks.replace_keys, changed, with_context(split_markdown(raw_text), base_url), mark),
+                partial(replace_keys, quarantine, changed, _FILE_KEY, raw_text.where(_IS_UNREADABLE), mark),
             ])
-            stored_chunks = with_keys(chunks.read(chunks.partitions_of(changed)), changed, key)
-            replace_keys(postings, changed, key, postings_of(chunks.cluster(stored_chunks)), mark, clustered=True)
+            new_postings = postings_of(chunks.main.cluster(chunks.rows_of(changed)))
+            postings.replace_keys(changed, new_postings, mark, clustered=True)
             _store_index_size(lake)
             # Last, because these versions decide what a replay of the batch takes for changed.
-            replace_keys(versions, changed, key, changed, mark)
+            versions.replace_keys(changed, changed, mark)
 
-    return maintain(versions, "uploads", uploads, refresh, every=freshness, once=once)
+    return maintain(versions.main, "uploads", uploads, refresh, every=freshness, once=once)

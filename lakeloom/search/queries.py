@@ -61,12 +61,12 @@ def document_markdown_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_search_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored chunks after the document job has built the search index."""
-    return _lake_with_index(spark, data_dir).read(index.CHUNKS)
+    return index.by_file(_lake_with_index(spark, data_dir), index.CHUNKS).read()
 
 
 def search_index_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored index: each word of each chunk, with the counts that ranking needs."""
-    postings = index.with_chunk_frequency(_lake_with_index(spark, data_dir).read(index.POSTINGS))
+    postings = index.with_chunk_frequency(index.by_file(_lake_with_index(spark, data_dir), index.POSTINGS).read())
     return postings.select(
         "term", "relative_path", "chunk_no", "term_count", "chunk_length", "chunk_frequency", "language"
     )
@@ -76,7 +76,7 @@ def search_index_stream_refresh(spark: SparkSession, data_dir: str) -> DataFrame
     """The words of the index after the uploads are read as a stream."""
     lake = Lakehouse.scratch(spark)
     index.maintain_search_index(lake, DOCUMENT_FILES.stream(spark, data_dir), data_dir, once=True)
-    return index.term_statistics(lake.read(index.POSTINGS))
+    return index.term_statistics(index.by_file(lake, index.POSTINGS).read())
 
 
 def search_top_chunks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from lakeloom.plans.concurrency import run_together
 from lakeloom.plans.sizing import broadcast_if_small
 from lakeloom.plans.staging import staged
 from lakeloom.search.embedding import EmbeddingModel, embed
-from lakeloom.search.index import CHUNKS, INDEX_SIZE, POSTINGS, chunk_vectors
+from lakeloom.search.index import CHUNKS, INDEX_SIZE, POSTINGS, by_file, chunk_vectors
 from lakeloom.search.vectors import nearest
 from lakeloom.sources.tables import Lakehouse
 
@@ -37,7 +37,7 @@ def keyword_search(lake: Lakehouse, searches: DataFrame, k: int = 10, k1: float
     chunk_count, mean_length = lake.read(INDEX_SIZE).first()
     term = F.explode(F.array_distinct(terms("query_text"))).alias("term")
     wanted = searches.select("query_id", "language_filter", term)
-    postings = _narrowed(lake.read(POSTINGS), wanted)
+    postings = _narrowed(by_file(lake, POSTINGS).read(), wanted)
 
     holding = F.count("*")
     rarity = F.log(1 + (chunk_count - holding + 0.5) / (holding + 0.5)).alias("rarity")
@@ -85,5 +85,5 @@ def hybrid_search(
 
 def with_passages(lake: Lakehouse, hits: DataFrame) -> DataFrame:
     """Add each hit's link and text."""
-    passages = lake.read(CHUNKS).join(broadcast_if_small(staged(hits)), list(_CHUNK_KEY))
+    passages = by_file(lake, CHUNKS).read().join(broadcast_if_small(staged(hits)), list(_CHUNK_KEY))
     return passages.select(*hits.columns, "file_url", "chunk")

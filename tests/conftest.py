@@ -6,6 +6,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from lakeloom.operators import keyed
 from lakeloom.session import build_session
 from lakeloom.sources.tables import Lakehouse
 from tests.odd_tables import write_odd_tables
@@ -49,3 +50,11 @@ def small_data_dir() -> str:
 @pytest.fixture(scope="session")
 def odd_data_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_odd_tables(tmp_path_factory.mktemp("odd tables"))
+
+
+@pytest.fixture(params=["small tables", "large tables"])
+def table_size(request: pytest.FixtureRequest, monkeypatch: pytest.MonkeyPatch) -> None:
+    """Run a test twice: as it is, and with keyed tables taken for so large that their changes wait in a side table."""
+    if request.param == "large tables":
+        monkeypatch.setattr(keyed, "fills_cluster", lambda rows: not rows.isEmpty())
+        monkeypatch.setattr(keyed, "MERGE_AT_SHARE", 1000)

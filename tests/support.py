@@ -68,12 +68,12 @@ def deliver(folder: Path, table: Input, *rows: Sequence) -> str:
 
 
 @contextlib.contextmanager
-def stopped_before_publishing(table_name: str) -> Iterator[None]:
-    """Require the block to stop just before that table publishes rows, which it has written by then."""
-    publish = Folder.publish_text
+def stopped_before_publishing(*table_names: str) -> Iterator[None]:
+    """Require the block to stop just before one of the tables publishes rows, which it has written by then."""
+    publish, folders = Folder.publish_text, tuple("/" + name.replace(".", "/") for name in table_names)
 
     def publish_or_stop(folder: Folder, name: str, text: str) -> None:
-        if folder.path.endswith("/" + table_name.replace(".", "/")) and "data/" in text:
+        if folder.path.endswith(folders) and "data/" in text:
             raise RuntimeError("stopped for the test")
         publish(folder, name, text)
 

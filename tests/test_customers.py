@@ -44,7 +44,7 @@ def test_writes_to_the_source_reach_the_replica(spark, lake):
     assert recent_runs(lake.read(replica.REPLICATION_RUNS), replica.REPLICATION_JOB, tomorrow).isEmpty()
 
 
-def test_the_replica_does_not_depend_on_arrival_order_or_stops(spark, lake, tmp_path):
+def test_the_replica_does_not_depend_on_arrival_order_or_stops(spark, lake, tmp_path, table_size):
     folder = deliver(tmp_path, CUSTOMER_SNAPSHOTS, *SNAPSHOTS)
     replica.seed_replica(lake, latest_export(CUSTOMER_SNAPSHOTS.read(spark, folder)))
     newest_first = sorted(CHANGES, key=lambda row: row[-2], reverse=True)
@@ -54,7 +54,7 @@ def test_the_replica_does_not_depend_on_arrival_order_or_stops(spark, lake, tmp_
         replica.replicate(lake, CUSTOMER_CHANGE_LOG.stream(spark, folder), once=True)
 
     run(newest_first[:45])
-    with stopped_before_publishing(replica.REPLICA.name):
+    with stopped_before_publishing(replica.REPLICA.name, f"{replica.REPLICA.name}_recent"):
         run(newest_first[45:])
     run(random.Random(4).sample(CHANGES, 30))
     assert_matches_sql(replica.replica_customers(lake), folder, expected_sql.REPLICA)

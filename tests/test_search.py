@@ -79,7 +79,7 @@ def test_passages_from_all_formats_hold_a_word_of_their_search(spark, data_dir):
 
 
 @pytest.mark.parametrize("newest_first", [False, True])
-def test_the_refreshed_index_equals_a_full_build(spark, lake, tmp_path, newest_first):
+def test_the_refreshed_index_equals_a_full_build(spark, lake, tmp_path, table_size, newest_first):
     def run(rows):
         folder = deliver(tmp_path, DOCUMENT_FILES, *rows)
         index.maintain_search_index(lake, DOCUMENT_FILES.stream(spark, folder), folder, once=True)
@@ -87,12 +87,13 @@ def test_the_refreshed_index_equals_a_full_build(spark, lake, tmp_path, newest_f
     dates = sorted({row[1] for row in UPLOADS}, reverse=newest_first)
     first, second, third = ([row for row in UPLOADS if row[1] == date] for date in dates)
     run(first)
-    with stopped_before_publishing(index.POSTINGS.name):
+    with stopped_before_publishing(index.POSTINGS.name, f"{index.POSTINGS.name}_recent"):
         run(second)
     run(third)
-    assert_matches_sql(lake.read(index.CHUNKS), str(tmp_path), expected_sql.CHUNKS, ["file_url"])
-    assert_matches_sql(index.term_statistics(lake.read(index.POSTINGS)), str(tmp_path), expected_sql.TERM_STATISTICS)
-    assert lake.read(index.INDEX_SIZE).first().chunk_count == lake.read(index.CHUNKS).count()
+    chunks, postings = (index.by_file(lake, spec).read() for spec in (index.CHUNKS, index.POSTINGS))
+    assert_matches_sql(chunks, str(tmp_path), expected_sql.CHUNKS, ["file_url"])
+    assert_matches_sql(index.term_statistics(postings), str(tmp_path), expected_sql.TERM_STATISTICS)
+    assert lake.read(index.INDEX_SIZE).first().chunk_count == chunks.count()
 
 
 def topic_model(must_not_see="\0"):

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from lakeloom.operators import mutations
+from lakeloom.operators import keyed, mutations
 from lakeloom.sources.schema import BIGINT, BOOLEAN, RUN_CLOCK, STRING, TIMESTAMP, column, schema_of
 from lakeloom.sources.tables import Lakehouse, Mark, TableNotFound, TableSpec
 from tests.rows import at
@@ -117,6 +117,22 @@ def test_only_partitions_with_a_displaced_row_are_rewritten(spark, lake):
     assert [Path(folder).name.partition("=")[2] for folder in table.retired_folders()] == ["0"]
 
 
+def test_a_large_keyed_table_is_rewritten_only_when_changes_have_piled_up(spark, lake, monkeypatch):
+    monkeypatch.setattr(keyed, "fills_cluster", lambda rows: True)
+    table = keyed.KeyedTable(lake, TableSpec("test.items", SCHEMA, bucket_by="id"), ["id"])
+    table.replace(spark.range(20_000).selectExpr("id div 2 AS id", "sha1(string(id)) AS value"))
+
+    table.replace_keys(spark.range(3), frame(spark, SCHEMA, (0, "a"), (0, "b"), (1, "c")), Mark("feed", 1))
+    table.replace_keys(spark.range(1, 2), frame(spark, SCHEMA), Mark("feed", 2))
+    assert table.main.version == 1
+    assert_rows(table.rows_of(spark.range(3)), (0, "a"), (0, "b"))
+
+    many = spark.range(5000, 10_000).selectExpr("id", "md5(string(id)) AS value")
+    table.replace_keys(many, many, Mark("feed", 3))
+    table.replace_keys(spark.range(3), frame(spark, SCHEMA), Mark("feed", 1))
+    assert table.main.read().count() == table.read().count() == 2 + 2 * 4997 + 5000
+
+
 def test_update_reads_old_values_and_a_null_condition_changes_nothing(table):
     swap = {"id": F.length("value") + 100, "value": F.col("id").cast("string")}
     assert mutations.update_where(table, F.col("id") > 5, swap) == 1
