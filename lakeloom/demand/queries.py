@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeloom.demand import evaluation, explain, features, forecasting
+from lakeloom.demand import evaluation, features, forecasting, multiplicative
 from lakeloom.demand.feature_store import FeatureStore, FeatureView
 from lakeloom.demand.features import CALENDAR_VIEW, DEMAND_VIEW, VERSION
 from lakeloom.demand.models import BOOSTED_TREES
@@ -157,9 +157,9 @@ def forecast_baseline_fold_errors(spark: SparkSession, data_dir: str) -> DataFra
 
 def forecast_tweedie_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fitted units of a log-linear Tweedie model."""
-    return explain.fit_tweedie(Lakehouse.scratch(spark), _sales(spark, data_dir)).rows
+    return multiplicative.fit_tweedie(Lakehouse.scratch(spark), _sales(spark, data_dir)).rows
 
 
 def demand_factor_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's expected units as the product of series, month, weekend and promotion factors."""
-    return explain.fit_factors(Lakehouse.scratch(spark), _sales(spark, data_dir)).rows
+    return multiplicative.fit_factors(Lakehouse.scratch(spark), _sales(spark, data_dir)).rows

@@ -6,7 +6,7 @@ from datetime import timedelta
 import numpy as np
 import pytest
 
-from lakeloom.demand import evaluation, expected_sql, explain, features, forecasting, queries
+from lakeloom.demand import evaluation, expected_sql, features, forecasting, multiplicative, queries
 from lakeloom.demand.feature_store import ENTITIES, FeatureStore
 from lakeloom.demand.models import CHALLENGER
 from lakeloom.demand.refresh import maintain_demand_view
@@ -105,24 +105,34 @@ def test_the_tweedie_fit_is_at_its_optimum(spark, data_dir):
     np.testing.assert_allclose(days.fitted_units, mean, rtol=1e-7)
 
 
-@pytest.mark.parametrize("odd", [False, True])
-def test_the_factors_reproduce_the_units_of_every_level(spark, lake, data_dir, tmp_path, odd):
-    if odd:
-        never_sells = [sale(day("2025-07-01") + timedelta(n), 0, "P0") for n in range(9)]
-        data_dir = deliver(tmp_path, SALES_REPORTS, *SALES, *never_sells)
-    fit = explain.fit_factors(lake, daily_sales(SALES_REPORTS.read(spark, data_dir)))
+NEVER_SELLS = [sale(day("2025-07-01") + timedelta(n), 0, "P0") for n in range(9)]
+# Short series of very different levels, which tie the months together only loosely.
+STAGGERED = [
+    sale(day("2025-01-01") + timedelta(7 * p + n), (p + n * n) % 5 * 30 ** (p % 3), f"P{p}", promo=int(n % 9 == 0))
+    for p in range(50)
+    for n in range(20)
+]
+
+
+@pytest.mark.parametrize(
+    "rows", [None, SALES + NEVER_SELLS, NEVER_SELLS, STAGGERED], ids=["sample", "odd", "zero", "staggered"]
+)
+def test_the_factors_reproduce_the_units_of_every_level(spark, lake, data_dir, tmp_path, rows):
+    if rows:
+        data_dir = deliver(tmp_path, SALES_REPORTS, *rows)
+    fit = multiplicative.fit_factors(lake, daily_sales(SALES_REPORTS.read(spark, data_dir)))
     assert fit.converged
     days = with_features(fit.rows, data_dir)
     assert days.expected_units.notna().equals(days.units_sold >= 0)
     for factor in (list(SERIES_KEY), "month", "is_weekend", "is_promo"):
         sums = days.dropna(subset="expected_units").groupby(factor)[["expected_units", "units_sold"]].sum()
         np.testing.assert_allclose(sums.expected_units, sums.units_sold, rtol=1e-8)
-    assert lake.read(explain.DEMAND_FACTORS).where("factor != 'series'").count() == 16
+    assert lake.read(multiplicative.DEMAND_FACTORS).where("factor != 'series'").count() == 16
 
 
 @pytest.mark.parametrize("units", [0, 5])
 def test_a_series_that_never_varies_is_fitted_exactly(spark, lake, units):
     rows = frame(spark, SALES_REPORTS.schema, *(sale(day("2025-02-01") + timedelta(n), units) for n in range(20)))
-    fit = explain.fit_tweedie(lake, daily_sales(rows))
+    fit = multiplicative.fit_tweedie(lake, daily_sales(rows))
     assert fit.converged
     np.testing.assert_allclose(fit.rows.toPandas().fitted_units, [units] * 19)
