@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from lakeloom.demand.features import with_calendar_features, with_demand_features
 from lakeloom.demand.sales import DAY_KEY, LABEL, SERIES_KEY, is_labelled
 from lakeloom.plans.sizing import broadcast_if_small, gather
-from lakeloom.plans.staging import cached, staged
+from lakeloom.plans.staging import cached, pinned, staged
 from lakeloom.sources.schema import DOUBLE, INT, STRING, literal_rows, schema_of
 from lakeloom.sources.tables import Lakehouse, TableSpec
 

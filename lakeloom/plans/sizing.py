@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 # Estimates of file scans are compressed bytes, so this stays far below what an executor can hold.
-BROADCAST_LIMIT_BYTES = 16 * 2**20
+BROADCAST_LIMIT_BYTES = 10 * 2**20
 
 # Spark does not split a Parquet row group, which is commonly this large.
 ROW_GROUP_BYTES = 128 * 2**20
