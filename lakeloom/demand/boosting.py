@@ -1,0 +1,317 @@
+"""Boosted regression trees under the Tweedie loss, which suits counts with many zeros and which MLlib's trees lack.
+
+Examples are binned once and stay on the executors. In each pass Spark sums the slope and curvature of the loss per
+tree node, feature and bin, and the splits are chosen from those sums (Chen and Guestrin 2016). Their size depends on
+the settings alone, and every row counts in every pass.
+
+Passes are what boosting costs on a cluster, so they are shared in two ways:
+
+- Trees grow in a staggered row. A pass adds a level to each of them and finishes the oldest, which makes one pass per
+  tree instead of one per level. A tree's last splits and its leaves see all earlier trees; its upper splits were
+  chosen before the last few were done, which matters little at a small learning rate.
+- The models of a cross-validation grow in the same passes, each from its own rows and bins.
+"""
+
+from __future__ import annotations
+
+import math
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass, field
+from functools import partial
+from itertools import batched
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.ml import Model
+from pyspark.ml.param import Param, Params
+from pyspark.ml.param.shared import HasInputCols, HasPredictionCol
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lakeloom.plans.staging import cached, pinned
+from lakeloom.sources.schema import BIGINT, BINARY, schema_of
+
+# The splits of a tree, level by level. A row goes right where its value of the feature exceeds the threshold.
+Levels = list[list[tuple[int, float]]]
+Tree = tuple[Levels, list[float]]
+
+# The nodes of the growing trees are counted jointly, and deeper trees would have too many combinations of them.
+MAX_DEPTH = 5
+
+_BLOCK_SCHEMA = schema_of(model=BIGINT, bins=BINARY, label=BINARY, weight=BINARY, score=BINARY)
+_SUMS_SCHEMA = schema_of(model=BIGINT, sums=BINARY)
+_BATCHES_PER_BLOCK = 6
+_LEAST_ROWS_PER_TASK = 50_000
+_MOST_SUMS_PER_TASK = 32
+_PASSES_PER_CHECKPOINT = 26
+# Multiples of this add up without rounding, so the trees do not depend on how the rows are partitioned.
+_GRAIN = 2.0**-20
+
+
+@dataclass(frozen=True)
+class Boosting:
+    """The settings of a fit. ``seed`` only decides between splits that are equally good."""
+
+    trees: int = 100
+    max_depth: int = 4
+    learning_rate: float = 0.1
+    seed: int = 42
+    variance_power: float = 1.5
+    leaf_penalty: float = 1.0
+    min_leaf_curvature: float = 1.0
+    bins: int = 32
+    staggered: bool = True
+
+    def __post_init__(self) -> None:
+        if not (1 <= self.max_depth <= MAX_DEPTH and 2 <= self.bins <= 256 and 1 <= self.variance_power < 2):
+            raise ValueError(f"Choose a depth up to {MAX_DEPTH}, 2 to 256 bins and a variance power from 1 to below 2.")
+
+    @property
+    def passes(self) -> int:
+        return self.trees + self.max_depth - 1 if self.staggered else self.trees * self.max_depth
+
+
+class BoostedTreesModel(Model, HasInputCols, HasPredictionCol, DefaultParamsReadable, DefaultParamsWritable):
+    """A pipeline stage that predicts the exponential of the sum of its trees."""
+
+    trees = Param(Params._dummy(), "trees", "The splits and the leaf values of each tree.")
+
+    def _transform(self, rows: DataFrame) -> DataFrame:
+        trees = self.getOrDefault(self.trees)
+
+        @F.arrow_udf("double")
+        def score(*columns: pa.Array) -> pa.Array:
+            return pa.array(_score(trees, np.stack([column.to_numpy() for column in columns])))
+
+        return rows.withColumn(self.getPredictionCol(), F.exp(score(*self.getInputCols())))
+
+
+def fit_boosted_trees(
+    examples: DataFrame, inputs: Sequence[str], held_out: Sequence[int | None], settings: Boosting
+) -> list[BoostedTreesModel]:
+    """Fit one model for each entry of ``held_out``, on the rows of the other folds; None stands for all rows.
+
+    ``examples`` have the columns ``inputs``, a ``label`` that is not negative, a ``weight`` and a ``fold``, all
+    finite and never null.
+    """
+    spread_of_values = _value_counts(examples, inputs)
+    seen = [spread_of_values[spread_of_values.fold != fold] for fold in held_out]
+    if any(values.empty for values in seen):
+        raise ValueError("There are no examples to learn from.")
+    edges = [[_bin_edges(own, settings.bins) for _, own in values.groupby("feature")] for values in seen]
+    ensembles = [_Ensemble(settings, [_constant_tree(values)]) for values in seen]
+
+    # Starting a task costs as much as many thousands of rows, so a small set gets only a few.
+    rows = sum(values.rows.sum() for values in seen) // len(inputs)
+    cores = examples.sparkSession.sparkContext.defaultParallelism
+    if rows < 100 * cores * _LEAST_ROWS_PER_TASK:
+        examples = examples.repartition(max(2, min(cores, math.ceil(rows / _LEAST_ROWS_PER_TASK))))
+    _grow(examples.mapInArrow(partial(_binned_blocks, inputs, held_out, edges), _BLOCK_SCHEMA), ensembles, settings)
+
+    models = []
+    for ensemble, own_edges in zip(ensembles, edges):
+        model = BoostedTreesModel()
+        models.append(model.copy({model.inputCols: list(inputs), model.trees: ensemble.on_values(own_edges)}))
+    return models
+
+
+def _value_counts(examples: DataFrame, inputs: Sequence[str]) -> pd.DataFrame:
+    """Each fold's examples per feature and step of a fixed logarithmic grid, which bounds the size of the result.
+
+    Unlike a quantile sketch, these counts do not depend on the order of the rows, and folds can be left out of them.
+    """
+    values = examples.select("fold", "label", "weight", F.posexplode(F.array(*inputs)).alias("feature", "value"))
+    steps = values.groupBy("fold", "feature", F.signum("value"), F.floor(F.log2(F.abs("value")) * 64))
+    counts = steps.agg(
+        F.max("value").alias("top"),
+        F.count("*").alias("rows"),
+        F.sum("weight").alias("weight"),
+        F.sum(F.col("weight") * F.col("label")).alias("weighted_labels"),
+    )
+    return counts.toDF("fold", "feature", "sign", "step", *counts.columns[4:]).toArrow().to_pandas()
+
+
+def _bin_edges(values: pd.DataFrame, bins: int) -> np.ndarray:
+    """The greatest value of each bin but the last, for bins of similar numbers of rows."""
+    steps = values.groupby(["sign", "step"], dropna=False).agg({"top": "max", "rows": "sum"}).sort_values("top")
+    tops, rows = steps.top.to_numpy(), steps.rows.to_numpy().cumsum()
+    if len(tops) <= bins:
+        return tops[:-1]
+    return np.unique(tops[np.searchsorted(rows, rows[-1] * np.arange(1, bins) / bins)])
+
+
+def _constant_tree(values: pd.DataFrame) -> Tree:
+    mean = values.weighted_labels.sum() / values.weight.sum()
+    return [], [round(math.log(max(mean, _GRAIN)), 6)]
+
+
+@dataclass
+class _Ensemble:
+    """One model while it is fitted: its finished trees, and those that are growing, oldest first."""
+
+    settings: Boosting
+    trees: list[Tree]
+    growing: list[Levels] = field(default_factory=list)
+
+    def plant(self) -> None:
+        # The first tree is the constant, and does not count.
+        if len(self.trees) + len(self.growing) <= self.settings.trees and (self.settings.staggered or not self.growing):
+            self.growing.append([])
+
+    def deepen(self, sums: np.ndarray) -> None:
+        """Split every open node where that lowers the loss most; ``sums`` are laid out as ``_node_sums`` has them."""
+        settings, nodes = self.settings, sum(2 ** len(levels) for levels in self.growing)
+        left = sums.reshape(2, nodes, -1, settings.bins).cumsum(axis=-1)
+        features = np.random.default_rng(settings.seed).permutation(left.shape[2])
+        slope, curvature = np.stack([left, left[..., -1:] - left], axis=-1)[:, :, features]
+        step = -slope / np.maximum(curvature + settings.leaf_penalty, _GRAIN)
+        gain = -(slope * step).sum(axis=-1)
+        # The last bin sends every row left, so a node stays whole unless a split that is allowed does better.
+        gain[..., :-1][curvature[..., :-1, :].min(axis=-1) < settings.min_leaf_curvature] = -np.inf
+        feature, threshold = np.divmod(gain.reshape(nodes, -1).argmax(axis=1), settings.bins)
+
+        splits = zip(features[feature].tolist(), threshold.tolist())
+        for levels in self.growing:
+            levels.append([next(splits) for _ in range(2 ** len(levels))])
+        if len(self.growing[0]) == settings.max_depth:
+            leaves = step[range(nodes), feature, threshold].ravel()[: 2**settings.max_depth]
+            self.trees.append((self.growing.pop(0), (leaves * settings.learning_rate).tolist()))
+
+    def on_values(self, edges: Sequence[np.ndarray]) -> list[Tree]:
+        """The trees with feature values in place of bin numbers as their thresholds."""
+        beyond = [float(np.finfo(np.float32).max)] * self.settings.bins
+        tops = [own.tolist() + beyond for own in edges]
+        return [
+            ([[(feature, tops[feature][number]) for feature, number in level] for level in levels], leaves)
+            for levels, leaves in self.trees
+        ]
+
+
+def _grow(blocks: DataFrame, ensembles: Sequence[_Ensemble], settings: Boosting) -> None:
+    """Run all passes. Now and then the scores so far are checkpointed with the blocks, so that a pass has only the
+    newer trees to apply, and a lost executor costs no more than reading its blocks again.
+    """
+    applied = 0
+
+    def new_trees() -> list[list[Tree]]:
+        return [ensemble.trees[applied:] for ensemble in ensembles]
+
+    for passes in batched(range(settings.passes), _PASSES_PER_CHECKPOINT):
+        stored = pinned(blocks.mapInArrow(partial(_rescored_blocks, new_trees()), _BLOCK_SCHEMA))
+        applied, tasks = len(ensembles[0].trees), stored.rdd.getNumPartitions()
+        with cached(stored) as blocks:
+            for _ in passes:
+                for ensemble in ensembles:
+                    ensemble.plant()
+                summing = partial(_block_sums, new_trees(), [ensemble.growing for ensemble in ensembles], settings)
+                for model, sums in _total(blocks.mapInArrow(summing, _SUMS_SCHEMA), tasks):
+                    ensembles[model].deepen(sums)
+
+
+def _total(partial_sums: DataFrame, tasks: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each model's total over so many tasks, added in tiers so that no process receives more than a few."""
+    while tasks > _MOST_SUMS_PER_TASK:
+        tasks = math.ceil(tasks / _MOST_SUMS_PER_TASK)
+        partial_sums = partial_sums.repartition(tasks).mapInArrow(lambda sums: _added(_unpacked(sums)), _SUMS_SCHEMA)
+    return _unpacked(_added(_unpacked(partial_sums.toArrow().to_batches())))
+
+
+def _records(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    return (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch)))
+
+
+def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+    return ((record["model"], np.frombuffer(record["sums"])) for record in _records(batches))
+
+
+def _added(parts: Iterable[tuple[int, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    totals = defaultdict(float)
+    for model, sums in parts:
+        totals[model] += sums
+    return (pa.record_batch({"model": [model], "sums": [sums.tobytes()]}) for model, sums in totals.items())
+
+
+def _binned_blocks(
+    inputs: Sequence[str],
+    held_out: Sequence[int | None],
+    edges: Sequence[Sequence[np.ndarray]],
+    batches: Iterator[pa.RecordBatch],
+) -> Iterator[pa.RecordBatch]:
+    """Pack each model's examples into blocks: single rows that hold a byte for each feature of many examples."""
+    for group in batched(batches, _BATCHES_PER_BLOCK):
+        rows = pa.Table.from_batches(group).to_pandas()
+        for model, fold in enumerate(held_out):
+            own = rows[rows.fold != fold]
+            arrays = {
+                "bins": np.uint8([np.searchsorted(tops, own[name]) for tops, name in zip(edges[model], inputs)]),
+                "label": own.label.to_numpy(np.float32),
+                "weight": own.weight.to_numpy(np.float32),
+                "score": np.zeros(len(own)),
+            }
+            if len(own):
+                yield pa.record_batch({"model": [model]} | {name: [array.tobytes()] for name, array in arrays.items()})
+
+
+def _bins_and_score(block: dict, new_trees: Sequence[Sequence[Tree]]) -> tuple[np.ndarray, np.ndarray]:
+    score = np.frombuffer(block["score"])
+    bins = np.frombuffer(block["bins"], np.uint8).reshape(-1, len(score))
+    return bins, score + _score(new_trees[block["model"]], bins)
+
+
+def _rescored_blocks(
+    new_trees: Sequence[Sequence[Tree]], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for block in _records(batches):
+        yield pa.RecordBatch.from_pylist([block | {"score": _bins_and_score(block, new_trees)[1].tobytes()}])
+
+
+def _block_sums(
+    new_trees: Sequence[Sequence[Tree]],
+    growing: Sequence[Sequence[Levels]],
+    settings: Boosting,
+    batches: Iterator[pa.RecordBatch],
+) -> Iterator[pa.RecordBatch]:
+    def sums_of(block: dict) -> np.ndarray:
+        bins, score = _bins_and_score(block, new_trees)
+        label, weight = (np.frombuffer(block[name], np.float32) for name in ("label", "weight"))
+        power = settings.variance_power
+        scale = weight * np.exp((1 - power) * score) / _GRAIN
+        observed, expected = scale * label, scale * np.exp(score)
+        derivatives = np.rint([expected - observed, (2 - power) * expected + (power - 1) * observed])
+        return _node_sums(growing[block["model"]], bins, derivatives, settings.bins) * _GRAIN
+
+    return _added((block["model"], sums_of(block)) for block in _records(batches))
+
+
+def _node_sums(growing: Sequence[Levels], bins: np.ndarray, derivatives: np.ndarray, width: int) -> np.ndarray:
+    """The sums by derivative, open node, feature and bin. One count by a row's nodes in all trees serves each."""
+    shape = [2 ** len(levels) for levels in growing]
+    start = np.ravel_multi_index([_nodes(levels, bins) for levels in growing], shape) * width
+    joint = np.empty((2, math.prod(shape), len(bins), width))
+    for feature, column in enumerate(bins):
+        cells = start + column
+        for order, values in enumerate(derivatives):
+            joint[order, :, feature] = np.bincount(cells, values, math.prod(shape) * width).reshape(-1, width)
+    joint, axes = joint.reshape(2, *shape, len(bins), width), set(range(1, len(shape) + 1))
+    return np.concatenate([joint.sum(axis=tuple(axes - {own})) for own in sorted(axes)], axis=1)
+
+
+def _nodes(levels: Levels, columns: np.ndarray) -> np.ndarray:
+    """The node below the last of ``levels`` that each row reaches, counted from the left."""
+    nodes = np.zeros(columns.shape[1], np.uint8)
+    for level in levels:
+        below = nodes + nodes
+        for node, (feature, threshold) in enumerate(level):
+            below += ((nodes == node) & (columns[feature] > threshold)).view(np.uint8)
+        nodes = below
+    return nodes
+
+
+def _score(trees: Sequence[Tree], columns: np.ndarray) -> np.ndarray:
+    score = np.zeros(columns.shape[1])
+    for levels, leaves in trees:
+        score += np.take(leaves, _nodes(levels, columns))
+    return score

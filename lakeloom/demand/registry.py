@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from lakeloom.demand.features import FEATURES
-from lakeloom.demand.models import LOSS, Forecaster
+from lakeloom.demand.models import Forecaster
 from lakeloom.functions.times import utc_now
 from lakeloom.operators.mutations import upsert
 from lakeloom.sources.schema import DOUBLE, STRING, TIMESTAMP, literal_rows, schema_of
@@ -33,7 +33,7 @@ MODEL_LISTING = TableSpec(
 
 
 class ModelRegistry:
-    """The models of a lakehouse. Each is an ordinary saved ``PipelineModel`` that any Spark job can load."""
+    """The models of a lakehouse. Each is a saved ``PipelineModel`` that any job with this library can load."""
 
     def __init__(self, lake: Lakehouse):
         self.lake = lake
@@ -49,8 +49,8 @@ class ModelRegistry:
         """Save a model to a new folder and then point the version at it, so scoring never sees half a model."""
         folder = f"models/saved/{forecaster.name}/{version}/{uuid.uuid4().hex}"
         model.save(f"{self.lake.root}/{folder}")
-        entry = (forecaster.name, version, folder, forecaster.params_json, LOSS, FEATURES, cv_mae_mean, cv_mae_std)
-        rows = literal_rows(self.lake.spark, [(*entry, utc_now())], MODEL_LISTING.schema)
+        entry = (forecaster.name, version, folder, forecaster.params_json, forecaster.loss, FEATURES)
+        rows = literal_rows(self.lake.spark, [(*entry, cv_mae_mean, cv_mae_std, utc_now())], MODEL_LISTING.schema)
         upsert(self.lake.table(MODEL_LISTING), rows, ["name", "version"])
 
     def listing(self) -> DataFrame:

@@ -1,0 +1,129 @@
+"""The distributed learners against plain versions that see all rows at once."""
+
+from dataclasses import replace
+
+import numpy as np
+import pyarrow as pa
+import pytest
+
+from lakeloom.demand import boosting
+from lakeloom.demand.boosting import BoostedTreesModel, Boosting, fit_boosted_trees
+from lakeloom.demand.features import FEATURES
+from lakeloom.demand.models import Ridge
+
+INPUTS = ["a", "b", "c", "constant"]
+FEW_TREES = Boosting(trees=4, max_depth=3, learning_rate=0.3)
+
+
+@pytest.fixture(scope="module")
+def table():
+    """Counts with many zeros and one outlier, over inputs that are negative, zero, repeated or constant."""
+    random = np.random.default_rng(0)
+    a, b, c = random.integers(-5, 6, (3, 1500)).astype(np.float32)
+    label = random.poisson(np.exp(0.3 * a + (b > 0) * (c > 2) - 1)).astype(float)
+    label[0] = 500
+    columns = {"a": a, "b": b, "c": c, "constant": 0 * a, "label": label, "weight": random.integers(1, 4, 1500) / 2}
+    return pa.table(columns | {"fold": np.arange(1500) % 3, "row": np.arange(1500)})
+
+
+@pytest.fixture(scope="module")
+def examples(spark, table):
+    return spark.createDataFrame(table)
+
+
+def predictions(model, examples):
+    return model.transform(examples).toArrow().sort_by("row")["prediction"].to_numpy()
+
+
+def deviance(table, mean):
+    label = table["label"].to_numpy()
+    return np.average((np.sqrt(label) - np.sqrt(mean)) ** 2 / np.sqrt(mean), weights=table["weight"].to_numpy())
+
+
+def brute_force(table, settings):
+    """Boosting that tries every value of every input at every node."""
+    inputs, label, weight = [table[n].to_numpy() for n in INPUTS], table["label"].to_numpy(), table["weight"].to_numpy()
+    scores = [np.full(len(label), np.log(np.average(label, weights=weight)))]
+
+    def sums(rows, score):
+        root = np.exp(score / 2)
+        return (weight * (root - label / root))[rows].sum(), (weight * (root + label / root) / 2)[rows].sum()
+
+    def best_parts(rows, score):
+        options = [[rows & (values <= top), rows & (values > top)] for values in inputs for top in np.unique(values)]
+        allowed = [parts for parts in options if all(sums(part, score)[1] >= 1 for part in parts)]
+        return max([[rows], *allowed], key=lambda parts: sum(g * g / (h + 1) for g, h in (sums(p, score) for p in parts)))
+
+    for tree in range(settings.trees):
+        nodes = [np.ones(len(label), bool)]
+        for levels_below in reversed(range(settings.max_depth)):
+            known = scores[max(tree - levels_below, 0) if settings.staggered else tree]
+            nodes = [part for rows in nodes for part in best_parts(rows, known)]
+        steps = (rows * -g / (h + 1) for rows in nodes for g, h in [sums(rows, scores[-1])])
+        scores.append(scores[-1] + settings.learning_rate * sum(steps))
+    return np.exp(scores[-1])
+
+
+@pytest.mark.parametrize("staggered", [True, False])
+def test_the_trees_are_those_of_an_exhaustive_search(table, examples, staggered, monkeypatch):
+    monkeypatch.setattr(boosting, "_PASSES_PER_CHECKPOINT", 4)
+    settings = replace(FEW_TREES, staggered=staggered)
+    [model] = fit_boosted_trees(examples, INPUTS, [None], settings)
+    np.testing.assert_allclose(predictions(model, examples), brute_force(table, settings), rtol=1e-4)
+
+
+def test_staggered_trees_fit_as_well_as_trees_grown_in_turn(table):
+    errors = [deviance(table, brute_force(table, Boosting(trees=30, staggered=way))) for way in (True, False)]
+    assert errors[0] < 1.03 * errors[1]
+
+
+def test_a_fold_model_equals_one_fitted_without_that_fold_on_other_partitions(examples, monkeypatch):
+    fine = examples.selectExpr("* EXCEPT (c)", "float(c + sin(row) + 10 * fold) AS c")
+    together = fit_boosted_trees(fine, INPUTS, [None, 0, 1], FEW_TREES)
+    monkeypatch.setattr(boosting, "_LEAST_ROWS_PER_TASK", 100)
+    monkeypatch.setattr(boosting, "_MOST_SUMS_PER_TASK", 2)
+    [alone] = fit_boosted_trees(fine.where("fold != 1"), INPUTS, [None], FEW_TREES)
+    assert predictions(together[2], fine).tolist() == predictions(alone, fine).tolist()
+    assert predictions(together[0], fine).tolist() != predictions(alone, fine).tolist()
+
+
+def test_a_fit_survives_the_loss_of_its_cached_blocks(spark, table, examples, monkeypatch):
+    total = boosting._total
+
+    def total_and_lose(*arguments):
+        spark.catalog.clearCache()
+        return total(*arguments)
+
+    monkeypatch.setattr(boosting, "_total", total_and_lose)
+    [model] = fit_boosted_trees(examples, INPUTS, [None], FEW_TREES)
+    np.testing.assert_allclose(predictions(model, examples), brute_force(table, FEW_TREES), rtol=1e-4)
+
+
+def test_a_saved_model_predicts_the_same(examples, tmp_path):
+    [model] = fit_boosted_trees(examples, INPUTS, [None], FEW_TREES)
+    model.save(str(tmp_path / "model"))
+    loaded = BoostedTreesModel.load(str(tmp_path / "model"))
+    assert predictions(loaded, examples).tolist() == predictions(model, examples).tolist()
+
+
+@pytest.mark.parametrize(("condition", "expected"), [("label = 0", 0), ("row = 0", 500)])
+def test_only_zeros_or_a_single_row_give_a_constant(examples, condition, expected):
+    [model] = fit_boosted_trees(examples.where(condition), INPUTS, [None], FEW_TREES)
+    np.testing.assert_allclose(predictions(model, examples), expected, rtol=1e-4, atol=1e-5)
+
+
+def test_no_rows_and_impossible_settings_are_refused(examples):
+    with pytest.raises(ValueError, match="no examples"):
+        fit_boosted_trees(examples.where("fold = 0"), INPUTS, [0], FEW_TREES)
+    with pytest.raises(ValueError, match="depth"):
+        Boosting(max_depth=9)
+
+
+def test_ridge_finds_a_linear_rule_without_looking_at_the_held_out_fold(spark):
+    given = {"avg_units_28d": "9", "month": "id % 12", "is_promo": "if(id % 5 = 0, 1, NULL)"}
+    days = spark.range(600).selectExpr("int(id div 200) AS fold", *(f"{given.get(n, 3)} AS {n}" for n in FEATURES))
+    days = days.selectExpr("*", "20 + 3 * month + 40 * nvl(is_promo, 0) AS rule")
+    days = days.selectExpr("*", "if(fold = 2, 1000, rule) AS units_sold")
+    blind, misled = (model.transform(days).toArrow() for model in Ridge("ridge", 1e-9).fit_folds(days, [2, None]))
+    np.testing.assert_allclose(blind["prediction"], blind["rule"], rtol=1e-6)
+    assert not np.allclose(misled["prediction"], misled["rule"], rtol=0.5)

@@ -81,7 +81,7 @@ def test_comparing_logs_every_candidate_and_registers_the_learned(spark, lake, s
     assert lake.read(evaluation.RUN_METRICS).count() == 2
     [entry] = ModelRegistry(lake).listing().collect()
     assert (entry.cv_mae_mean, len(entry.features)) == (scores["challenger"].cv_mae_mean, 17)
-    assert json.loads(entry.model_params)["learner"] == "LinearRegression"
+    assert json.loads(entry.model_params)["learner"] == "Ridge"
 
 
 def test_a_test_day_label_does_not_change_its_prediction(spark):
