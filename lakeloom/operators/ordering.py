@@ -10,7 +10,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeloom.plans.staging import pinned
+from lakeloom.operators.joins import join_skewed
+from lakeloom.plans.staging import pinned, staged
 from lakeloom.sources.schema import BIGINT, literal_rows, schema_of
 
 # monotonically_increasing_id() counts the rows of a partition in this many low bits.
@@ -31,6 +32,25 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return top_per_key(rows, keys, order, 1, "__rank").drop("__rank")
 
 
+def ranks_of(rows: DataFrame, chosen: DataFrame, key: str, order: Column, most: int, rank: str) -> DataFrame:
+    """The ``chosen`` rows, at ``most`` so many per key, with their ``rank`` among all ``rows`` of that key.
+
+    ``order`` ascends and has no ties. The rows are neither sorted nor shuffled: each finds by bisection between which
+    two chosen rows it falls, and only the counts of those gaps leave the task.
+    """
+    before = F.row_number().over(Window.partitionBy(key).orderBy(order)) - 1
+    chosen = staged(chosen.withColumn("__gap", before))
+    marks = staged(chosen.groupBy(key).agg(F.sort_array(F.collect_list(order)).alias("__marks")))
+    placed = join_skewed(rows.select(key, order.alias("__own"), F.lit(0).alias("__gap")), marks, [key], "inner")
+    for power in reversed(range(most.bit_length())):
+        further = f"__gap + {2**power}"
+        placed = placed.withColumn("__gap", F.expr(f"if(get(__marks, {further} - 1) <= __own, {further}, __gap)"))
+    # Every gap before a chosen row is counted once more, so that the empty ones have a row too.
+    gaps = placed.select(key, "__gap").union(chosen.select(key, "__gap")).groupBy(key, "__gap").count()
+    ahead = F.sum(F.col("count") - 1).over(Window.partitionBy(key).orderBy("__gap"))
+    return chosen.join(gaps.select(key, "__gap", (ahead + 1).alias(rank)), [key, "__gap"]).drop("__gap")
+
+
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number all rows from 1 without gaps; the result is sorted, within partitions and across them.
 

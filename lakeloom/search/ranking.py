@@ -5,14 +5,16 @@ Searches have a query_id, a query_text and a language_filter, which is null for
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeloom.functions.words import has_words, terms
-from lakeloom.operators.joins import join_skewed
-from lakeloom.operators.ordering import top_per_key
+from lakeloom.operators.joins import join_skewed, with_keys
+from lakeloom.operators.ordering import ranks_of, top_per_key
 from lakeloom.plans.concurrency import run_together
-from lakeloom.plans.sizing import broadcast_if_small
+from lakeloom.plans.sizing import broadcast_if_small, can_broadcast, shuffle_width
 from lakeloom.plans.staging import staged
 from lakeloom.search.embedding import EmbeddingModel, embed
 from lakeloom.search.index import CHUNKS, INDEX_SIZE, POSTINGS, by_file, chunk_vectors
@@ -20,6 +22,7 @@ from lakeloom.search.vectors import nearest
 from lakeloom.sources.tables import Lakehouse
 
 _CHUNK_KEY = ("relative_path", "chunk_no")
+_HIT_KEY = ("query_id", *_CHUNK_KEY)
 _MAX_FILTER_TERMS = 10_000
 
 
@@ -32,8 +35,8 @@ def _narrowed(postings: DataFrame, wanted: DataFrame) -> DataFrame:
     return postings.where("term IN ('{}')".format("', '".join(sorted({row.term for row in few}))))
 
 
-def keyword_search(lake: Lakehouse, searches: DataFrame, k: int = 10, k1: float = 1.2, b: float = 0.75) -> DataFrame:
-    """The ``k`` best chunks per search by BM25 (Robertson and Zaragoza 2009): query_id, hit_rank, chunk key, score."""
+def keyword_scores(lake: Lakehouse, searches: DataFrame, k1: float = 1.2, b: float = 0.75) -> DataFrame:
+    """The BM25 ``score`` (Robertson and Zaragoza 2009) of every chunk that holds a word of a search."""
     chunk_count, mean_length = lake.read(INDEX_SIZE).first()
     term = F.explode(F.array_distinct(terms("query_text"))).alias("term")
     wanted = searches.select("query_id", "language_filter", term)
@@ -41,44 +44,76 @@ def keyword_search(lake: Lakehouse, searches: DataFrame, k: int = 10, k1: float
 
     holding = F.count("*")
     rarity = F.log(1 + (chunk_count - holding + 0.5) / (holding + 0.5)).alias("rarity")
-    # Staged, so that the size of this side is known and a modest batch of searches shuffles no postings.
+    # Staged, so that the size of this side is known.
     weighted = staged(wanted.join(postings.groupBy("term").agg(rarity), "term"))
+    if can_broadcast(weighted):
+        # A posting then travels once, and not once for every search that asks for its word.
+        postings = postings.repartition(shuffle_width(postings), *_CHUNK_KEY)
 
     matches = join_skewed(postings, weighted, ["term"], "inner").where("nvl(language_filter = language, true)")
     count, relative_length = F.col("term_count"), F.col("chunk_length") / F.lit(mean_length)
     gain = F.col("rarity") * (k1 + 1) * count / (count + k1 * (1 - b + b * relative_length))
-    scores = matches.groupBy("query_id", *_CHUNK_KEY).agg(F.sum(gain).alias("score"))
+    return matches.groupBy(*_HIT_KEY).agg(F.sum(gain).alias("score"))
+
+
+def _best_first() -> list[Column]:
     # Sums of doubles depend on their order in the last digits, which must not decide a tie.
-    best = top_per_key(scores, ["query_id"], [F.round("score", 9).desc(), *_CHUNK_KEY], k, "hit_rank")
+    return [-F.rint(F.col("score") * 1e9), *map(F.col, _CHUNK_KEY)]
+
+
+def _best(scores: DataFrame, k: int) -> DataFrame:
+    best = top_per_key(scores, ["query_id"], _best_first(), k, "hit_rank")
     return best.select("query_id", "hit_rank", *_CHUNK_KEY, "score")
 
 
-def semantic_search(lake: Lakehouse, searches: DataFrame, model: EmbeddingModel, k: int = 10) -> DataFrame:
-    """The ``k`` chunks per search whose embeddings are most like its own: query_id, hit_rank, chunk key, cosine."""
-    stored = chunk_vectors(lake, model)
-    items = stored.selectExpr("struct(relative_path, chunk_no) AS item", "language AS tag", "vector")
+def keyword_search(lake: Lakehouse, searches: DataFrame, k: int = 10, k1: float = 1.2, b: float = 0.75) -> DataFrame:
+    """The ``k`` best chunks per search by keyword: query_id, hit_rank, chunk key, score."""
+    return _best(keyword_scores(lake, searches, k1, b), k)
+
+
+def semantic_search(
+    lake: Lakehouse, searches: DataFrame, model: EmbeddingModel, k: int = 10, also: DataFrame | None = None
+) -> DataFrame:
+    """The ``k`` chunks per search whose embeddings are most like its own: query_id, hit_rank, chunk key, cosine.
+
+    ``also`` are a few hits per search from elsewhere, which are returned too, with the rank that they have here.
+    """
+    item = "struct(relative_path, chunk_no) AS item"
+    items = chunk_vectors(lake, model).selectExpr(item, "language AS tag", "vector")
     queries = searches.where(has_words(F.col("query_text"))).select(
         F.col("query_id").alias("query"),
         F.col("language_filter").alias("tag"),
         embed("query_text", model).alias("vector"),
     )
-    return nearest(queries, items, k).selectExpr("query AS query_id", "hit_rank", "item.*", "cosine")
+    pairs = None if also is None else also.selectExpr("query_id AS query", item)
+    return nearest(queries, items, k, pairs).selectExpr("query AS query_id", "hit_rank", "item.*", "cosine")
 
 
 def hybrid_search(
-    lake: Lakehouse, searches: DataFrame, model: EmbeddingModel, k: int = 10, depth: int = 100, damping: int = 60
+    lake: Lakehouse, searches: DataFrame, model: EmbeddingModel, k: int = 10, damping: int = 60
 ) -> DataFrame:
     """The ``k`` best chunks per search by reciprocal rank fusion (Cormack, Clarke and Büttcher 2009).
 
-    The top ``depth`` of the keyword ranking and of the semantic one each give a chunk ``1 / (damping + rank)``.
+    The keyword ranking and the semantic one each give a chunk ``1 / (damping + rank)``. A chunk that is behind the
+    first ``damping + 2 * k`` in both gets less than each of the first ``k`` in one. So only those in front have their
+    rank in the other ranking counted, and the result is that of fusing both in full. Only for a batch so large that
+    its semantic search is approximate does that ranking end with what the search finds.
     """
-    key = ["query_id", *_CHUNK_KEY]
-    by_keyword, by_meaning = run_together(lake.spark, [
-        lambda: keyword_search(lake, searches, depth).selectExpr(*key, "hit_rank AS keyword_rank"),
-        lambda: semantic_search(lake, searches, model, depth).selectExpr(*key, "hit_rank AS semantic_rank"),
-    ])
+    depth = damping + 2 * k
+
+    def by_keyword() -> tuple[DataFrame, DataFrame]:
+        scores = keyword_scores(lake, searches)
+        return scores, staged(_best(scores, depth))
+
+    (scores, leaders), _ = run_together(lake.spark, [by_keyword, partial(chunk_vectors, lake, model)])
+    semantic = semantic_search(lake, searches, model, depth, also=leaders)
+    semantic = semantic.selectExpr(*_HIT_KEY, "hit_rank AS semantic_rank")
+    candidates = staged(semantic.join(leaders.select(*_HIT_KEY), list(_HIT_KEY), "full"))
+    matching = with_keys(scores, candidates, _HIT_KEY)
+    keyword = ranks_of(scores, matching, "query_id", F.struct(*_best_first()), 2 * depth, "keyword_rank")
+
     votes = [F.coalesce(1 / (damping + F.col(rank)), F.lit(0.0)) for rank in ("keyword_rank", "semantic_rank")]
-    fused = by_keyword.join(by_meaning, key, "full").withColumn("score", votes[0] + votes[1])
+    fused = candidates.join(keyword, list(_HIT_KEY), "left").withColumn("score", votes[0] + votes[1])
     best = top_per_key(fused, ["query_id"], [F.desc("score"), *_CHUNK_KEY], k, "hit_rank")
     return best.select("query_id", "hit_rank", *_CHUNK_KEY, "score", "keyword_rank", "semantic_rank")
 

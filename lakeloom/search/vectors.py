@@ -2,6 +2,7 @@
 
 Queries have the columns query, tag and vector; items have item, tag and vector. Ids may be of any sortable type.
 A query with a tag finds only items with the same tag. Results are query, hit_rank, item and the true cosine.
+Cosines are rounded to nine places, so that rounding error decides no tie; ties go to the smallest item.
 Tasks multiply bounded blocks of vectors and emit ``k`` rows per query, never pairs.
 """
 
@@ -13,6 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -20,9 +22,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from lakeloom.operators.ordering import top_per_key
-from lakeloom.plans.sizing import shuffle_width, spread
+from lakeloom.plans.sizing import broadcast_if_small, shuffle_width, spread
 from lakeloom.plans.staging import staged
-from lakeloom.sources.schema import DOUBLE, INT, schema_of
+from lakeloom.sources.schema import BIGINT, DOUBLE, INT, schema_of
 
 # Up to this many queries are broadcast and compared with every item.
 MAX_BROADCAST_QUERIES = 2048
@@ -32,7 +34,8 @@ BLOCK_ROWS = 8192
 CELL_ROWS = 1024
 MIN_CELLS, MAX_CELLS = 16, 16_384
 
-_QUERIES_PER_PRODUCT = 512
+_DIGITS = 9
+_QUERIES_PER_PRODUCT = 128
 _CALIBRATION_QUERIES = 256
 _TRAINING_ROWS_PER_CELL = 256
 
@@ -49,8 +52,34 @@ def _unit_rows(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.where(lengths > 0, lengths, 1)
 
 
-def _directions(rows: pa.Table) -> np.ndarray:
-    return _unit_rows(rows["vector"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1))
+def _directions(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return _unit_rows(pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1))
+
+
+def _places(*tables: pa.Table) -> np.ndarray:
+    """Each item's place in the order of the ids, from 0 to below 1. Equal ids have the same."""
+    items = (item for table in tables for item in table["item"].to_pylist())
+    ids = [tuple(item.values()) if isinstance(item, dict) else item for item in items]
+    places = {item: place for place, item in enumerate(sorted(ids))}
+    return np.array([places[item] for item in ids]) / len(ids)
+
+
+def _closeness(cosines: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """One number that sorts like hits do. The place of the id goes into the digits that rounding has cleared."""
+    return cosines.round(_DIGITS) - places * 0.1 ** (_DIGITS + 1)
+
+
+def _compare(queries: pa.Table, items: pa.Table, places: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """The closeness of some queries at a time to every item of a block; minus infinity where the tags differ."""
+    asked, offered = _directions(queries["vector"]), _directions(items["vector"])
+    tags = pd.factorize(pd.concat([queries["tag"].to_pandas(), items["tag"].to_pandas()]))[0]
+    wanted, carried = tags[: len(queries), None], tags[len(queries) :]
+    for start in range(0, len(queries), _QUERIES_PER_PRODUCT):
+        part = slice(start, start + _QUERIES_PER_PRODUCT)
+        scores = _closeness(asked[part] @ offered.T, places)
+        if (wanted[part] >= 0).any():
+            scores[(wanted[part] >= 0) & (wanted[part] != carried)] = -np.inf
+        yield part, scores
 
 
 def _best_in_block(queries: pa.Table, items: pa.Table, k: int) -> pa.Table:
@@ -58,21 +87,27 @@ def _best_in_block(queries: pa.Table, items: pa.Table, k: int) -> pa.Table:
     k = min(k, len(items))
     picks, cosines = np.zeros((len(queries), k), dtype=np.int64), np.zeros((len(queries), k))
     if picks.size:
-        asked, offered = _directions(queries), _directions(items)
-        tags = pd.factorize(pd.concat([queries["tag"].to_pandas(), items["tag"].to_pandas()]))[0]
-        wanted, carried = tags[: len(queries), None], tags[len(queries) :]
-        for start in range(0, len(queries), _QUERIES_PER_PRODUCT):
-            part = slice(start, start + _QUERIES_PER_PRODUCT)
-            scores = asked[part] @ offered.T
-            if (wanted[part] >= 0).any():
-                scores[(wanted[part] >= 0) & (wanted[part] != carried)] = -np.inf
+        for part, scores in _compare(queries, items, _places(items)):
             picks[part] = np.argpartition(scores, -k, axis=1)[:, -k:]
-            cosines[part] = np.take_along_axis(scores, picks[part], axis=1)
+            cosines[part] = np.take_along_axis(scores, picks[part], axis=1).round(_DIGITS)
     found = np.isfinite(cosines)
     query, item = queries["query"].take(np.nonzero(found)[0]), items["item"].take(picks[found])
     return pa.table({"query": query, "item": item, "cosine": cosines[found]})
 
 
+def _ahead_in_block(queries: pa.Table, pairs: pa.Table, items: pa.Table) -> np.ndarray:
+    """For each of the ``pairs``, which are sorted by the ``row`` of their query, how many items of a block beat it."""
+    places = _places(items, pairs)
+    to_beat = _closeness(pairs["cosine"].to_numpy(), places[len(items) :])
+    starts = np.searchsorted(pairs["row"].to_numpy(), np.arange(len(queries) + 1))
+    ahead = np.zeros(len(pairs), dtype=np.int64)
+    for part, scores in _compare(queries, items, places[: len(items)]):
+        for row, ascending in enumerate(np.sort(scores), part.start):
+            own = slice(starts[row], starts[row + 1])
+            ahead[own] = len(items) - np.searchsorted(ascending, to_beat[own], side="right")
+    return ahead
+
+
 def _candidate_schema(queries: DataFrame, items: DataFrame) -> StructType:
     return schema_of(queries.schema["query"], items.schema["item"], cosine=DOUBLE).toNullable()
 
@@ -92,12 +127,48 @@ def _scan(few_queries: pa.Table, items: DataFrame, k: int, schema: StructType) -
     return _ranked(items.mapInArrow(compare, schema), k)
 
 
-def nearest(queries: DataFrame, items: DataFrame, k: int) -> DataFrame:
-    """Each query's ``k`` nearest items: exactly if the queries are few enough to broadcast, else approximately."""
+def _ranks_of(pairs: DataFrame, few_queries: pa.Table, items: DataFrame, schema: StructType) -> DataFrame:
+    """The ``pairs`` of query and item as hits. Their ranks are counted in one scan, so nothing else is ranked."""
+
+    @F.arrow_udf(DOUBLE)
+    def cosine(asked: pa.Array, offered: pa.Array) -> pa.Array:
+        return pa.array((_directions(asked) * _directions(offered)).sum(axis=1).round(_DIGITS))
+
+    spark = items.sparkSession
+    queries = spark.createDataFrame(few_queries).withColumnsRenamed({"tag": "wanted", "vector": "asked"})
+    both = items.join(broadcast_if_small(pairs), "item").join(F.broadcast(queries), "query")
+    measured = both.where("nvl(wanted = tag, wanted IS NULL)").withColumn("cosine", cosine("asked", "vector"))
+    known = measured.select(*schema.names).toArrow()
+    known = known.append_column("row", pa.array(_rows_of(known, few_queries), pa.int64())).sort_by("row")
+    shared = spark.sparkContext.broadcast((few_queries, known))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        asked, hits = shared.value
+        blocks = (_ahead_in_block(asked, hits, pa.Table.from_batches([batch])) for batch in batches if len(hits))
+        ahead = sum(blocks, np.zeros(len(hits), dtype=np.int64))
+        yield from hits.drop_columns("row").append_column("ahead", pa.array(ahead)).to_batches()
+
+    counts = items.mapInArrow(count, schema_of(*schema, ahead=BIGINT)).groupBy(*schema.names)
+    return counts.agg(F.expr("sum(ahead) + 1 AS hit_rank")).select("query", "hit_rank", "item", "cosine")
+
+
+def _rows_of(hits: pa.Table, queries: pa.Table) -> list[int]:
+    """The row of ``queries`` that each hit answers."""
+    rows = {str(query): row for row, query in enumerate(queries["query"].to_pylist())}
+    return [rows[str(query)] for query in hits["query"].to_pylist()]
+
+
+def nearest(queries: DataFrame, items: DataFrame, k: int, also: DataFrame | None = None) -> DataFrame:
+    """Each query's ``k`` nearest items: exactly if the queries are few enough to broadcast, else approximately.
+
+    ``also`` names a few items per query that an exact search returns with their rank, however far they are.
+    """
     few = queries.limit(MAX_BROADCAST_QUERIES + 1).toArrow()
-    if len(few) <= MAX_BROADCAST_QUERIES:
-        return _scan(few, items, k, _candidate_schema(queries, items))
-    return nearest_approx(staged(queries), items, k)
+    if len(few) > MAX_BROADCAST_QUERIES:
+        return nearest_approx(staged(queries), items, k)
+    schema = _candidate_schema(queries, items)
+    best = _scan(few, items, k, schema)
+    return best if also is None else best.union(_ranks_of(also, few, items, schema).where(F.col("hit_rank") > k))
 
 
 def nearest_approx(queries: DataFrame, items: DataFrame, k: int, recall: float = 0.92) -> DataFrame:
@@ -162,9 +233,8 @@ def _closest_cells(
 
 def _visits_needed(sample: pa.Table, true_cells: pa.Table, centres: np.ndarray, recall: float) -> int:
     """How many cells a query must visit to reach the share ``recall`` of the sample's true neighbours."""
-    place_of_cell = np.argsort(_cell_order(_directions(sample), centres), axis=1)
-    row_of_query = {str(query): row for row, query in enumerate(sample["query"].to_pylist())}
-    rows = [row_of_query[str(query)] for query in true_cells["query"].to_pylist()]
+    place_of_cell = np.argsort(_cell_order(_directions(sample["vector"]), centres), axis=1)
+    rows = _rows_of(true_cells, sample)
     places = place_of_cell[rows, true_cells["item"].to_pylist()]
     return int(np.quantile(places, recall, method="higher")) + 1 if rows else 1
 

@@ -141,6 +141,29 @@ def test_hybrid_ranks_agree_with_brute_force(spark, small_data_dir):
         assert hit.score == pytest.approx(sum(1 / (60 + rank) for rank in ranks))
 
 
+def test_fusion_equals_that_of_the_complete_rankings(spark, lake, tmp_path):
+    """Many chunks tie in either ranking, and the leaders of one are far behind in the other."""
+    texts = [f"{'sofa ' * (n % 4)}{'boat ' * (n % 7)}{'kite ' * (n % 11)}." for n in range(400)]
+    uploads = [upload(f"{n}.md", text) for n, text in enumerate(texts)]
+    index.build_search_index(spark, deliver(tmp_path, DOCUMENT_FILES, *uploads), lake.root)
+    wanted = {1: "kite couch", 2: "sofa boat", 3: "couch"}
+    searches = frame(spark, SEARCH_QUERIES.schema, *((number, text, None) for number, text in wanted.items()))
+
+    ranks = {}
+    complete = ranking.keyword_search(lake, searches, 400), ranking.semantic_search(lake, searches, topic_model(), 400)
+    for side, hits in enumerate(complete):
+        for hit in hits.collect():
+            ranks.setdefault((hit.query_id, hit.relative_path), [None, None])[side] = hit.hit_rank
+    fused = sorted(ranks, key=lambda hit: (-sum(1 / (60 + rank) for rank in ranks[hit] if rank), hit))
+    best = [hit for number in wanted for hit in [hit for hit in fused if hit[0] == number][:30]]
+    assert max(rank or 0 for hit in best for rank in ranks[hit]) > 120
+
+    hits = ranking.hybrid_search(lake, searches, topic_model(), k=30)
+    shown = hits.select("query_id", "relative_path", "keyword_rank", "semantic_rank")
+    assert_rows(shown, *((*hit, *ranks[hit]) for hit in best))
+    assert ranking.hybrid_search(lake, searches.where("query_id = 0"), topic_model()).isEmpty()
+
+
 def share_of_right_neighbours(spark, data_dir, usable):
     ids = {key: row for row, key in enumerate(usable)}
     matrix = np.array(list(usable.values()), dtype=np.float32).astype(float)
