@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 WORD_CHARACTER = r"[\p{L}\p{N}]"
 WORD = WORD_CHARACTER + "+"
+GAP = r"[^\p{L}\p{N}]+"
 
 
 def words(text: Column | str) -> Column:

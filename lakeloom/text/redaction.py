@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeloom.functions.words import WORD, words
+from lakeloom.functions.words import GAP, WORD, words
 from lakeloom.plans.sizing import shuffle_width
 from lakeloom.text.lexicon import other_columns, with_weights
 
@@ -42,7 +42,7 @@ def redact(
             })
     listed = [category for category in LISTED_CATEGORIES if category in categories]
     if listed:
-        result = _replace_runs(_categorized_tokens(result, word_lists, listed), listed)
+        result = _replace_runs(_with_hits(result, word_lists, listed), listed)
     return result.select(*other_columns(rows, text), "redacted", *map(_count_name, categories))
 
 
@@ -50,48 +50,66 @@ def _count_name(category: str) -> str:
     return f"{category.lower()}_count"
 
 
-def _categorized_tokens(rows: DataFrame, word_lists: DataFrame, categories: Sequence[str]) -> DataFrame:
-    """Each text as ``tokens``: its words in order, each with the gap before it and its category, and a last gap."""
+def _with_hits(rows: DataFrame, word_lists: DataFrame, categories: Sequence[str]) -> DataFrame:
+    """Add each text's listed words as ``hits``, in order: position among its words, category and is_street."""
     kept = other_columns(rows, "redacted")
-    # Shuffling the texts now is cheaper than shuffling their tokens when they are put together again.
+    # Shuffled by their key now, the texts need no shuffle when they are put together again.
     rows = rows.repartition(shuffle_width(rows), *kept)
-    pieces = F.arrays_zip(F.split("redacted", WORD).alias("gap"), words("redacted").alias("word"))
-    tokens = rows.select(*kept, F.posexplode_outer(pieces).alias("__position", "__piece"))
+    tokens = rows.select("*", F.posexplode_outer(words("redacted")).alias("__position", "__word"))
     lists = {f"__in_{name}": name for category in categories for name in LISTED_CATEGORIES[category]}
-    tokens = with_weights(tokens, "__piece.word", word_lists, lists)
+    tokens = with_weights(tokens, "__word", word_lists, lists)
 
     def is_in(*names: str) -> Column:
         return F.coalesce(*(f"__in_{name}" for name in names)).isNotNull()
 
-    token = F.struct(
-        "__position",
-        "__piece.gap",
-        "__piece.word",
+    hit = F.struct(
+        F.col("__position").alias("position"),
         F.coalesce(*(F.when(is_in(*LISTED_CATEGORIES[name]), name) for name in categories)).alias("category"),
         (is_in("street") if "ADDRESS" in categories else F.lit(False)).alias("is_street"),
     )
-    return tokens.groupBy(*kept).agg(F.sort_array(F.collect_list(token)).alias("tokens"))
+    # Besides the hits only the first word goes on, and it alone carries the text.
+    is_hit, is_first = is_in(*lists.values()), F.expr("coalesce(__position, 0) = 0")
+    tokens = tokens.where(is_hit | is_first).select(
+        *kept, F.when(is_first, F.col("redacted")).alias("__text"), F.when(is_hit, hit).alias("__hit")
+    )
+    hits = F.sort_array(F.collect_list("__hit")).alias("hits")
+    return tokens.groupBy(*kept).agg(F.max("__text").alias("redacted"), hits)
 
 
 def _replace_runs(texts: DataFrame, categories: Sequence[str]) -> DataFrame:
-    def category(token: Column, index: Column) -> Column:
-        following = F.get("tokens", index + 1)
-        is_house_number = following.is_street & (following.gap == " ") & token.word.rlike("^[0-9]+$")
-        return F.when(is_house_number, "ADDRESS").otherwise(token.category)
-
-    def run_started(token: Column, index: Column) -> Column:
-        own = F.get("categories", index)
-        return F.when((token.gap != " ") | ~own.eqNullSafe(F.get("categories", index - 1)), own)
-
-    def rendered(token: Column, index: Column) -> Column:
-        unchanged = F.concat(token.gap, F.coalesce(token.word, F.lit("")))
-        placeholder_or_null = F.concat(token.gap, F.lit("["), F.get("runs", index), F.lit("]"))
-        return F.when(F.get("categories", index).isNull(), unchanged).otherwise(placeholder_or_null)
-
-    texts = texts.withColumn("categories", F.transform("tokens", category))
-    texts = texts.withColumn("runs", F.transform("tokens", run_started))
-    has_text = F.get("tokens", 0).gap.isNotNull()
+    """Put one placeholder for each run of ``hits``, and copy what lies between the runs."""
+
+    def gap_before(hit: Column) -> Column:
+        return F.get("pieces", 2 * hit.position)
+
+    def with_house_number(hit: Column) -> Column:
+        has_one = hit.is_street & (gap_before(hit) == " ") & F.get("pieces", 2 * hit.position - 1).rlike("^[0-9]+$")
+        return F.when(has_one, F.array(hit.withField("position", hit.position - 1), hit)).otherwise(F.array(hit))
+
+    def is_last_of_word(hit: Column, index: Column) -> Column:
+        return ~hit.position.eqNullSafe(F.get("hits", index + 1).position)
+
+    def run_started(hit: Column, index: Column) -> Column:
+        last = F.get("hits", index - 1)
+        continues = (last.position == hit.position - 1) & (last.category == hit.category) & (gap_before(hit) == " ")
+        return F.when(~continues.eqNullSafe(True), hit.category)
+
+    def unchanged(after_hit: Column, last_piece: Column) -> Column:
+        first_piece = F.coalesce(2 * F.get("hits", after_hit).position + 2, F.lit(0))
+        return F.array_join(F.transform(F.sequence(first_piece, last_piece), lambda piece: F.get("pieces", piece)), "")
+
+    def up_to_run(hit: Column, index: Column) -> Column:
+        return F.concat(unchanged(index - 1, 2 * hit.position), F.lit("["), F.get("runs", index), F.lit("]"))
+
+    # Between two added full stops a text starts and ends with a gap, so that word n is piece 2n + 1.
+    padded = F.concat(F.lit("."), "redacted", F.lit("."))
+    texts = texts.withColumn("pieces", F.regexp_extract_all(padded, F.lit(f"{WORD}|{GAP}"), 0))
+    texts = texts.withColumn("hits", F.flatten(F.transform("hits", with_house_number)))
+    texts = texts.withColumn("hits", F.filter("hits", is_last_of_word))
+    texts = texts.withColumn("runs", F.transform("hits", run_started))
+    rest = unchanged(F.array_size("hits") - 1, F.array_size("pieces") - 1)
+    texts = texts.withColumn("redacted", F.concat(F.array_join(F.transform("hits", up_to_run), ""), rest))
     return texts.withColumns({
-        "redacted": F.when(has_text, F.array_join(F.transform("tokens", rendered), "")),
+        "redacted": F.expr("substr(redacted, 2, length(redacted) - 2)"),
         **{_count_name(name): F.size("runs") - F.size(F.array_remove("runs", name)) for name in categories},
     })

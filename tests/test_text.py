@@ -1,17 +1,19 @@
 """Classifiers on held-out texts, redaction options and batch prompting. All texts and contact data are made up."""
 
 import re
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
 from lakeloom.text import prompts, queries, questions, support
 from lakeloom.text.classifier import learn_and_label
+from lakeloom.text.expected_sql import REDACTED_MESSAGES
 from lakeloom.text.inputs import SUPPORT_MESSAGES, WORD_LISTS
 from lakeloom.text.redaction import redact
 from tests.odd_tables import LISTS
 from tests.rows import at
-from tests.support import assert_rows, bag, deliver, frame, run_sql, stopped_before_publishing
+from tests.support import assert_matches_sql, assert_rows, bag, deliver, frame, run_sql, stopped_before_publishing
 
 # The id, text, time and hand-given label of each kind of text.
 REVIEWS = """review_id, review, created_at,
@@ -77,6 +79,16 @@ def test_only_the_requested_categories_are_redacted(spark, word_lists, categorie
         redact(rows, "text", word_lists, [*categories, "PASSPORT"])
 
 
+def test_every_short_sequence_of_listed_words_numbers_and_gaps_is_redacted_by_the_rule(spark, tmp_path):
+    lists = {"ada": "first_name", "7": "last_name", "mill": "street", "5": "street", "ely": "city"}
+    pieces = [word + gap for word in ("Ada", "7", "Mill", "5", "Ely", "12", "") for gap in (" ", ".")]
+    texts = ("".join(sequence)[:-1] for sequence in product(pieces, repeat=3))
+    deliver(tmp_path, WORD_LISTS, *((name, term, 1) for term, name in lists.items()))
+    messages = ((number, 1, at("2025-01-01"), text, None) for number, text in enumerate(texts))
+    folder = deliver(tmp_path, SUPPORT_MESSAGES, *messages)
+    assert_matches_sql(queries.support_message_redaction(spark, folder), folder, REDACTED_MESSAGES)
+
+
 def test_contact_redaction_leaves_no_contact_and_changes_nothing_else(spark, data_dir):
     messages = dict(SUPPORT_MESSAGES.read(spark, data_dir).select("message_id", "message").collect())
     rows = queries.support_message_contact_redaction(spark, data_dir).collect()
