@@ -25,7 +25,9 @@ from lakeloom.taxi import gold, streams, warehouse
 from lakeloom.taxi.inputs import TAXI_TRIPS
 from lakeloom.taxi.silver import SILVER_TRIPS
 from lakeloom.taxi.zones import SILVER_ZONES
-from lakeloom.text.inputs import SUPPORT_MESSAGES, WORD_LISTS
+from lakeloom.text.inputs import PRODUCT_REVIEWS, SUPPORT_MESSAGES, WORD_LISTS
+from lakeloom.text.lexicon import score_sentiment
+from lakeloom.text.redaction import LISTED_CATEGORIES, PATTERN_CATEGORIES, redact
 from lakeloom.text.support import route_messages
 
 Arguments = argparse.Namespace
@@ -98,6 +100,20 @@ def route_support(lake: Lakehouse, args: Arguments) -> StreamingQuery:
     return route_messages(lake, messages, word_lists, once=not args.follow)
 
 
+def redact_messages(lake: Lakehouse, args: Arguments) -> None:
+    """Store the support messages with placeholders for their personal data."""
+    messages = SUPPORT_MESSAGES.read(lake.spark, args.input).select("message_id", "received_at", "message")
+    word_lists = WORD_LISTS.read(lake.spark, args.input)
+    lake.table("support.redacted_messages").replace(redact(messages, "message", word_lists, args.categories))
+
+
+def score_reviews(lake: Lakehouse, args: Arguments) -> None:
+    """Store each review's sentiment by the word lists."""
+    reviews = PRODUCT_REVIEWS.read(lake.spark, args.input).select("review_id", "product_id", "review").distinct()
+    word_lists = WORD_LISTS.read(lake.spark, args.input)
+    lake.table("reviews.sentiment").replace(score_sentiment(reviews, "review", word_lists))
+
+
 def build_index(lake: Lakehouse, args: Arguments) -> None:
     """Index the text, Markdown, HTML and PDF files of a folder."""
     index.build_search_index(lake.spark, args.input, lake.root, BASIC_EXTRACTORS)
@@ -126,6 +142,7 @@ _OPTIONS = {
     "--model-version": {"default": features.VERSION},
     "--date": {"type": date.fromisoformat},
     "--since": {"type": date.fromisoformat, "help": "also score the dates from this one on"},
+    "--categories": {"nargs": "+", "choices": LISTED_CATEGORIES | PATTERN_CATEGORIES, "default": ["NAME", "ADDRESS"]},
     "text": {},
     "table": {"help": "a dotted name, such as silver.trip_data"},
 }
@@ -142,6 +159,8 @@ _COMMANDS: dict[Callable[[Lakehouse, Arguments], DataFrame | StreamingQuery | No
     compare_forecasters: ["--model-version"],
     forecast: ["--date", "--since", "--model-version"],
     route_support: ["--input", "--follow"],
+    redact_messages: ["--input", "--categories"],
+    score_reviews: ["--input"],
     build_index: ["--input"],
     refresh_index: ["--input", "--follow"],
     search: ["text"],

@@ -11,8 +11,11 @@ from lakeloom.search.embedding import SPELLING_EMBEDDINGS, EmbeddingModel
 from lakeloom.search.extractors import BASIC_EXTRACTORS
 from lakeloom.search.inputs import DOCUMENT_FILES, EMBEDDINGS, SEARCH_QUERIES
 from lakeloom.sources.tables import Lakehouse
+from lakeloom.text.prompts import LanguageModel
+from lakeloom.text.questions import extract_answers
 
 EMBEDDING_DIMENSIONS = 64
+DOCUMENT_QUESTIONS = {"title": "What is this document called?", "author": "Who wrote it?"}
 
 
 def _raw_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,6 +57,13 @@ def document_layout_title_author(
     return documents.document_fields(_converted_text(spark, data_dir, extractors))
 
 
+def document_prompt_fields(spark: SparkSession, data_dir: str, model: LanguageModel) -> DataFrame:
+    """The title and the author that ``model`` finds in the whole text of each current text and Markdown file."""
+    lake = Lakehouse.scratch(spark)
+    raw_text = lake.save(index.RAW_TEXT, _raw_text(spark, data_dir))
+    return extract_answers(lake, raw_text, "relative_path", model, "extracted_layout", DOCUMENT_QUESTIONS)
+
+
 def document_markdown_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current documents in overlapping pieces, each with the headers above it."""
     return split_markdown(_raw_text(spark, data_dir))

@@ -17,7 +17,7 @@ from lakeloom.text.classifier import learn_and_label
 from lakeloom.text.inputs import PRODUCT_CATALOG, PRODUCT_REVIEWS, SUPPORT_MESSAGES, WORD_LISTS
 from lakeloom.text.lexicon import extract_fields, score_sentiment
 from lakeloom.text.products import product_scorecard
-from lakeloom.text.questions import flag_rows
+from lakeloom.text.questions import classify_rows, flag_rows
 from lakeloom.text.redaction import redact
 
 # Classifiers learn from the texts before this time, which leaves the later ones for measuring them.
@@ -116,3 +116,9 @@ def product_prompt_flags(spark: SparkSession, data_dir: str, model: prompts.Lang
     """Whether ``model`` takes each product to be fit for outdoor use."""
     products = PRODUCT_CATALOG.read(spark, data_dir)
     return flag_rows(Lakehouse.scratch(spark), products, "product_id", model, OUTDOOR_PROMPT, "description")
+
+
+def support_prompt_categories(spark: SparkSession, data_dir: str, model: prompts.LanguageModel) -> DataFrame:
+    """The support category that ``model`` picks for each message, with no examples and no word lists."""
+    messages = _messages(spark, data_dir)
+    return classify_rows(Lakehouse.scratch(spark), messages, "message_id", model, "message", support.CATEGORIES)

@@ -29,6 +29,8 @@ def test_a_search_shows_passages(lake, small_data_dir, capsys):
         ("build-features", "features.training_set"),
         ("refresh-features", "features.views.TS_DEMAND_FEATURES.v1"),
         ("route-support", "support.routed_messages"),
+        ("redact-messages", "support.redacted_messages"),
+        ("score-reviews", "reviews.sentiment"),
         ("refresh-index", "search.postings"),
     ],
 )
