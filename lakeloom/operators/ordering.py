@@ -40,7 +40,7 @@ def ranks_of(rows: DataFrame, chosen: DataFrame, key: str, order: Column, most:
     """
     before = F.row_number().over(Window.partitionBy(key).orderBy(order)) - 1
     chosen = staged(chosen.withColumn("__gap", before))
-    marks = staged(chosen.groupBy(key).agg(F.sort_array(F.collect_list(order)).alias("__marks")))
+    marks = chosen.groupBy(key).agg(F.sort_array(F.collect_list(order)).alias("__marks"))
     placed = join_skewed(rows.select(key, order.alias("__own"), F.lit(0).alias("__gap")), marks, [key], "inner")
     for power in reversed(range(most.bit_length())):
         further = f"__gap + {2**power}"

@@ -43,6 +43,14 @@ def spread(df: DataFrame, *keys: str, bytes_per_core: int = ROW_GROUP_BYTES) ->
     return df if fills_cluster(df, bytes_per_core) else df.repartition(cores, *keys)
 
 
+def by_key(df: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle by ``keys``, which cannot be hot, ahead of a step that multiplies the rows and then groups by them.
+
+    The width is explicit, since adaptive execution would go by the size of the rows and not by the work to come.
+    """
+    return df.repartition(shuffle_width(df), *keys) if fills_cluster(df) else spread(df, *keys)
+
+
 def gather(df: DataFrame) -> DataFrame:
     """Merge the many partitions of a tiny shuffle result. Adaptive execution does not do so for one that is cached."""
     is_wide = shuffle_width(df) > df.sparkSession.sparkContext.defaultParallelism

@@ -14,7 +14,7 @@ from lakeloom.functions.words import has_words, terms
 from lakeloom.operators.joins import join_skewed, with_keys
 from lakeloom.operators.ordering import ranks_of, top_per_key
 from lakeloom.plans.concurrency import run_together
-from lakeloom.plans.sizing import broadcast_if_small, can_broadcast, shuffle_width
+from lakeloom.plans.sizing import broadcast_if_small, by_key, can_broadcast
 from lakeloom.plans.staging import staged
 from lakeloom.search.embedding import EmbeddingModel, embed
 from lakeloom.search.index import CHUNKS, INDEX_SIZE, POSTINGS, by_file, chunk_vectors
@@ -48,7 +48,7 @@ def keyword_scores(lake: Lakehouse, searches: DataFrame, k1: float = 1.2, b: flo
     weighted = staged(wanted.join(postings.groupBy("term").agg(rarity), "term"))
     if can_broadcast(weighted):
         # A posting then travels once, and not once for every search that asks for its word.
-        postings = postings.repartition(shuffle_width(postings), *_CHUNK_KEY)
+        postings = by_key(postings, *_CHUNK_KEY)
 
     matches = join_skewed(postings, weighted, ["term"], "inner").where("nvl(language_filter = language, true)")
     count, relative_length = F.col("term_count"), F.col("chunk_length") / F.lit(mean_length)

@@ -42,8 +42,10 @@ _TRAINING_ROWS_PER_CELL = 256
 
 def is_usable(vector: Column, dimensions: int) -> Column:
     """Whether a vector has a direction: the right length, only finite values, and not all of them zero."""
-    is_finite = F.forall(vector, lambda value: (F.abs(value) < math.inf).eqNullSafe(True))
-    return (F.array_size(vector) == dimensions) & is_finite & F.exists(vector, lambda value: value != 0)
+    # NaN is the greatest of all numbers, and a search that finds nothing is null, not false, if a value is null.
+    largest = F.greatest(F.array_max(vector), -F.array_min(vector))
+    has_no_null = F.array_contains(vector, F.lit(math.inf).cast("float")).isNotNull()
+    return (F.array_size(vector) == dimensions) & has_no_null & (largest > 0) & (largest < math.inf)
 
 
 def _unit_rows(matrix: np.ndarray) -> np.ndarray:
@@ -179,7 +181,8 @@ def nearest_approx(queries: DataFrame, items: DataFrame, k: int, recall: float =
     """
     schema = _candidate_schema(queries, items)
     # Ties go to the smallest ids, so of any number of equal vectors only the first k can be hits.
-    items = staged(top_per_key(items, ["tag", "vector"], ["item"], k, "copy").drop("copy"))
+    hashed = items.withColumn("hash", F.xxhash64("vector"))
+    items = staged(top_per_key(hashed, ["hash", "tag", "vector"], ["item"], k, "copy").drop("hash", "copy"))
     item_count = items.count()
     sample = queries.orderBy(F.xxhash64("query")).limit(_CALIBRATION_QUERIES).toArrow()
     if not item_count or not len(sample):

@@ -113,7 +113,10 @@ def _replace_dimensions(lake: Lakehouse, dimensions: Mapping[Dimension, DataFram
 
 def rebuild_gold(lake: Lakehouse, trips: DataFrame, zones: DataFrame, year: int = CALENDAR_YEAR) -> None:
     """Replace the six dimensions, keyed by their natural ids, and then the fact."""
-    _replace_dimensions(lake, fixed_dimensions(lake.spark, year) | changing_dimensions(trips, zones))
+    run_together(lake.spark, [
+        lambda: _replace_dimensions(lake, fixed_dimensions(lake.spark, year)),
+        lambda: _replace_dimensions(lake, changing_dimensions(trips, zones)),
+    ])
     load_fact(lake, trips)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeloom.functions.words import GAP, WORD, words
-from lakeloom.plans.sizing import shuffle_width
+from lakeloom.plans.sizing import by_key
 from lakeloom.text.lexicon import other_columns, with_weights
 
 # Categories that are recognised by word lists. A word in the lists of both belongs to the first.
@@ -53,9 +53,7 @@ def _count_name(category: str) -> str:
 def _with_hits(rows: DataFrame, word_lists: DataFrame, categories: Sequence[str]) -> DataFrame:
     """Add each text's listed words as ``hits``, in order: position among its words, category and is_street."""
     kept = other_columns(rows, "redacted")
-    # Shuffled by their key now, the texts need no shuffle when they are put together again.
-    rows = rows.repartition(shuffle_width(rows), *kept)
-    tokens = rows.select("*", F.posexplode_outer(words("redacted")).alias("__position", "__word"))
+    tokens = by_key(rows, *kept).select("*", F.posexplode_outer(words("redacted")).alias("__position", "__word"))
     lists = {f"__in_{name}": name for category in categories for name in LISTED_CATEGORIES[category]}
     tokens = with_weights(tokens, "__word", word_lists, lists)
 

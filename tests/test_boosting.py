@@ -49,10 +49,13 @@ def brute_force(table, settings):
         root = np.exp(score / 2)
         return (weight * (root - label / root))[rows].sum(), (weight * (root + label / root) / 2)[rows].sum()
 
+    def gain(slope, curvature):
+        return slope**2 / (curvature + 1)
+
     def best_parts(rows, score):
         options = [[rows & (values <= top), rows & (values > top)] for values in inputs for top in np.unique(values)]
         allowed = [parts for parts in options if all(sums(part, score)[1] >= 1 for part in parts)]
-        return max([[rows], *allowed], key=lambda parts: sum(g * g / (h + 1) for g, h in (sums(p, score) for p in parts)))
+        return max([[rows], *allowed], key=lambda parts: sum(gain(*sums(part, score)) for part in parts))
 
     for tree in range(settings.trees):
         nodes = [np.ones(len(label), bool)]
