@@ -19,7 +19,6 @@ from lakeloom.customers.inputs import (
 )
 from lakeloom.functions.times import wall_clock
 from lakeloom.operators.changes import merge_changes, net_changes, table_as_of
-from lakeloom.operators.joins import lookup
 from lakeloom.operators.mutations import insert_into
 from lakeloom.operators.quality import count_violations, schema_rules
 from lakeloom.sources.tables import Lakehouse
@@ -66,8 +65,7 @@ def customer_cdc_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     customers.replace(earliest_export(CUSTOMER_SNAPSHOTS.read(spark, data_dir)))
     outcome = merge_changes(customers, customer_net_changes(spark, data_dir), CUSTOMER_KEY)
     log.info("Inserted %d customers, updated %d and deleted %d.", outcome.inserted, outcome.updated, outcome.deleted)
-    merged = lookup(customers.read(), "customer_id", outcome.effects, "customer_id", effect="effect")
-    return merged.fillna("untouched", "effect")
+    return customers.read().join(outcome.effects, "customer_id", "left").fillna("untouched", "effect")
 
 
 def customer_cdc_replication(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,7 +77,8 @@ def _number_new_members(merges: Sequence[DimensionMerge]) -> DataFrame:
         columns = (f"{index} AS dimension", f"{merge.natural_key} AS key_{index}", f"struct(*) AS member_{index}")
         arrivals.append(new.selectExpr(*columns))
     together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), arrivals)
-    return number_rows(together, ["dimension", *(f"key_{index}" for index in range(len(merges)))], "number")
+    order = ["dimension", *(f"key_{index}" for index in range(len(merges)))]
+    return number_rows(together, order, "number", distinct=True)
 
 
 def _refresh_known_members(merge: DimensionMerge) -> DataFrame:

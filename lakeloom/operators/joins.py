@@ -16,11 +16,13 @@ def lookup(rows: DataFrame, value: Column | str, table: DataFrame, key: str, /,
     """Add columns of the ``table`` row whose unique ``key`` equals ``value``; they are null without a match.
 
     ``columns`` maps new names to columns of ``table``, so one table can serve in several roles. A small table is
-    broadcast; a large one is shuffled, and adaptive execution splits its hot keys.
+    broadcast; a large one is shuffled, with the hot keys of ``rows`` salted.
     """
     value = F.col(value) if isinstance(value, str) else value
     side = table.selectExpr(f"`{key}` AS __key", *(f"`{source}` AS `{name}`" for name, source in columns.items()))
-    return rows.join(broadcast_if_small(side), value == F.col("__key"), "left").drop("__key")
+    if can_broadcast(side):
+        return rows.join(F.broadcast(side), value == F.col("__key"), "left").drop("__key")
+    return join_skewed(rows.withColumn("__key", value), side.dropna(subset="__key"), ["__key"], "left").drop("__key")
 
 
 def join_null_safe(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

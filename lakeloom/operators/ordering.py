@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeloom.operators.joins import join_skewed
+from lakeloom.plans.sizing import shuffle_width
 from lakeloom.plans.staging import pinned, staged
 from lakeloom.sources.schema import BIGINT, literal_rows, schema_of
 
@@ -51,13 +52,16 @@ def ranks_of(rows: DataFrame, chosen: DataFrame, key: str, order: Column, most:
     return chosen.join(gaps.select(key, "__gap", (ahead + 1).alias(rank)), [key, "__gap"]).drop("__gap")
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, *, distinct: bool = False) -> DataFrame:
     """Number all rows from 1 without gaps; the result is sorted, within partitions and across them.
 
     Each task numbers one range of ``order`` and adds the size of the ranges before it. Rows that are equal in
     ``order`` share a range, so give it a tie-breaker if there can be very many of them.
+
+    Copies compress to nearly nothing, so adaptive execution may merge small ranges only if the rows are ``distinct``.
     """
-    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    width = [] if distinct else [shuffle_width(rows)]
+    ranges = rows.repartitionByRange(*width, *order).sortWithinPartitions(*order)
     ranges = pinned(ranges.withColumn("__slot", F.monotonically_increasing_id()))
     ranges = ranges.withColumn("__range", F.shiftright("__slot", _ROW_BITS))
 

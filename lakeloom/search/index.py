@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lakeloom.functions.words import terms
-from lakeloom.operators.joins import join_skewed, lookup, with_keys, without_keys
+from lakeloom.operators.joins import join_skewed, with_keys, without_keys
 from lakeloom.operators.keyed import KeyedTable
 from lakeloom.operators.mutations import replace_keys
 from lakeloom.plans.concurrency import run_together
@@ -158,8 +158,8 @@ def maintain_search_index(
             return
         latest = latest_uploads(batch, suffixes)
         if versions.main.partitions:
-            latest = lookup(latest, "relative_path", versions.rows_of(latest), "relative_path", indexed="last_modified")
-            latest = latest.where("indexed IS NULL OR last_modified > indexed")
+            indexed = versions.rows_of(latest).withColumnRenamed("last_modified", "indexed")
+            latest = latest.join(indexed, "relative_path", "left").where("indexed IS NULL OR last_modified > indexed")
         with cached(spread(latest, *_FILE_KEY)) as changed, cached(extract_text(changed, extractors)) as raw_text:
             run_together(lake.spark, [
                 partial(chunks.replace_keys, changed, with_context(split_markdown(raw_text), base_url), mark),

@@ -156,7 +156,7 @@ def count_by_member(trips: DataFrame, dimension: Dimension, members: DataFrame,
     """``members`` with the number of trips that point to each. ``counts`` maps new columns to keys of the fact."""
     keys = with_fact_keys(trips, {dimension: members}).unpivot([], list(counts.values()), "role", "member")
     totals = keys.groupBy("member").agg(*(F.count_if(F.col("role") == key).alias(name) for name, key in counts.items()))
-    counted = lookup(members, dimension.surrogate_key, totals, "member", **{name: name for name in counts})
+    counted = members.join(totals, F.col(dimension.surrogate_key) == F.col("member"), "left").drop("member")
     return counted.fillna(0, list(counts))
 
 

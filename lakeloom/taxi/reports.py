@@ -92,8 +92,8 @@ def trips_with_weather(fact: DataFrame, dates: DataFrame, weather: DataFrame) ->
     """Each calendar day's trips and revenue beside its mean temperature."""
     totals = fact.groupBy("pickup_date_sk").agg(F.count("*").alias("trips"), F.sum("total_amount").alias("amount"))
     days = dates.where(F.col("date_sk") != UNKNOWN_KEY)
-    days = lookup(days, "date_sk", totals, "pickup_date_sk", trips="trips", amount="amount")
-    days = lookup(days, "full_date", weather, "date_measure", temp_avg_c="temp_avg_c")
+    days = days.join(totals, F.col("date_sk") == F.col("pickup_date_sk"), "left")
+    days = days.join(weather, F.col("full_date") == F.col("date_measure"), "left")
     return days.selectExpr(
         "full_date", "is_weekend", "coalesce(trips, 0) AS trips", "coalesce(amount, 0) AS total_amount", "temp_avg_c"
     )

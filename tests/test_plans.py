@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lakeloom.demand.queries import demand_features_leak_free
 from lakeloom.operators.joins import asof_join, join_skewed, lookup
-from lakeloom.operators.ordering import quantile_cuts, with_slice
+from lakeloom.operators.ordering import number_rows, quantile_cuts, with_slice
 from lakeloom.plans.staging import checkpoint_folder, scratch_folder
 from lakeloom.search.index import postings_of, with_chunk_frequency
 from lakeloom.taxi import dimensions, gold, inspection, trips
@@ -82,6 +82,20 @@ def test_the_salted_join_splits_a_hot_key_and_equals_a_plain_join(spark, skewed,
         assert salted.selectExpr(*fingerprint).first() == plain.selectExpr(*fingerprint).first()
 
 
+def test_a_hot_key_is_split_in_a_lookup_and_null_matches_nothing(spark, skewed):
+    table = spark.range(1000).selectExpr("nullif(id, 1) AS id", "id AS name")
+    with settings(spark, AS_IF_LARGE):
+        named = lookup(skewed, F.expr("nullif(key, 2)"), table, "id", name="name")
+        assert largest_task(named) < 50_000
+        assert named.where("NOT name <=> if(key < 1000 AND key NOT IN (1, 2), key, NULL)").isEmpty()
+
+
+def test_copies_that_compress_well_are_still_numbered_by_many_tasks(spark):
+    copies = spark.range(600_000, numPartitions=4).selectExpr("1 AS value", "id")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.parallelismFirst": "false"}):
+        assert largest_task(number_rows(copies, ["value", "id"], "position")) < 150_000
+
+
 def test_a_hot_key_is_split_in_the_asof_join(spark, skewed):
     view = spark.range(1000).selectExpr("id AS key", "0 AS since", "id AS feature")
     with settings(spark, AS_IF_LARGE):
