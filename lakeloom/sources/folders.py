@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -63,3 +65,12 @@ class Folder:
         self._files.mkdirs(self._child(name))
         self._files.deleteOnExit(self._child(name))
         return f"{self.path}/{name}"
+
+    @contextmanager
+    def temporary(self, name: str) -> Iterator[str]:
+        """Create a new subfolder for the length of a block, and remove it afterwards."""
+        path = self.make_temporary(name)
+        try:
+            yield path
+        finally:
+            self._files.delete(self._child(name), True)
