@@ -31,6 +31,10 @@ class Folder:
         """The path from the root of the file system, without scheme or host."""
         return self._files.makeQualified(self._root).toUri().getPath()
 
+    def uri(self) -> str:
+        """The full location, with scheme and host, percent-encoded."""
+        return self._files.makeQualified(self._root).toUri().toASCIIString()
+
     def exists(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 
