@@ -18,7 +18,7 @@ from lakeloom.customers.inputs import (
     latest_export,
 )
 from lakeloom.functions.times import wall_clock
-from lakeloom.operators.changes import merge_changes, net_changes, table_as_of
+from lakeloom.operators.changes import capture_changes, merge_changes, net_changes, table_as_of
 from lakeloom.operators.mutations import insert_into
 from lakeloom.operators.quality import count_violations, schema_rules
 from lakeloom.sources.tables import Lakehouse
@@ -50,8 +50,10 @@ def customer_bulk_update_delete(spark: SparkSession, data_dir: str, now: datetim
 def customer_change_capture(spark: SparkSession, data_dir: str) -> DataFrame:
     """The commit that turns the earliest export into the latest, as the change log stores it."""
     lake, snapshots = Lakehouse.scratch(spark), CUSTOMER_SNAPSHOTS.read(spark, data_dir)
-    source.commit_changes(lake, earliest_export(snapshots), latest_export(snapshots), RUN_TIME)
-    return lake.read(source.CHANGE_LOG).select("customer_id", "change_action", "is_update", *CUSTOMER_SCHEMA.names[1:])
+    changes = capture_changes(earliest_export(snapshots), latest_export(snapshots), CUSTOMER_KEY)
+    source.commit_changes(lake, changes, RUN_TIME)
+    logged = source.change_log(lake).read()
+    return logged.select("customer_id", "change_action", "is_update", *CUSTOMER_SCHEMA.names[1:])
 
 
 def customer_net_changes(spark: SparkSession, data_dir: str) -> DataFrame:

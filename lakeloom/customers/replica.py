@@ -11,12 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lakeloom.customers.inputs import CUSTOMER_KEY, CUSTOMER_SCHEMA
 from lakeloom.operators.changes import DELETE, INSERT, latest_event_first, log_events, snapshot_events
-from lakeloom.operators.keyed import KeyedTable
-from lakeloom.operators.mutations import winning_rows
-from lakeloom.operators.ordering import first_per_key
+from lakeloom.operators.mutations import upsert_first
 from lakeloom.plans.concurrency import run_together
-from lakeloom.plans.sizing import gather
-from lakeloom.plans.staging import cached
 from lakeloom.sources.schema import BIGINT, BOOLEAN, TIMESTAMP, schema_of
 from lakeloom.sources.tables import Lakehouse, Mark, TableSpec
 from lakeloom.streaming.history import RUN_SCHEMA, recorded_run
@@ -45,7 +41,7 @@ def seed_replica(lake: Lakehouse, snapshot: DataFrame) -> None:
 
 def replica_customers(lake: Lakehouse) -> DataFrame:
     """The customers that the replica holds now."""
-    return KeyedTable(lake, REPLICA, CUSTOMER_KEY).read().where("NOT is_deleted").select(*CUSTOMER_SCHEMA.names)
+    return lake.read(REPLICA).where("NOT is_deleted").select(*CUSTOMER_SCHEMA.names)
 
 
 def consumption(changes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -66,21 +62,14 @@ def replicate(lake: Lakehouse, changes: DataFrame, *, once: bool = False) -> Str
 
     The result does not depend on the order or the batching of the rows. Without new rows nothing is written.
     """
-    replica, history = KeyedTable(lake, REPLICA, CUSTOMER_KEY), lake.table(REPLICATION_RUNS)
-    replica.main.create()
+    replica, history = lake.table(REPLICA), lake.table(REPLICATION_RUNS)
+    replica.create()
 
     def consume(batch: DataFrame, mark: Mark) -> None:
         if not replica.reached(mark):
+            merge = partial(upsert_first, replica, log_events(batch), CUSTOMER_KEY, latest_event_first(), mark)
             with recorded_run(history, REPLICATION_JOB) as run:
-                counts, _ = run_together(lake.spark, [consumption(batch).first, partial(_merge, replica, batch, mark)])
+                counts, _ = run_together(lake.spark, [consumption(batch).first, merge])
                 run.update(counts.asDict())
 
-    return maintain(replica.main, REPLICATION_JOB, changes, consume, once=once)
-
-
-def _merge(replica: KeyedTable, changes: DataFrame, mark: Mark) -> None:
-    """Store each customer's latest event, unless the replica has seen a later one."""
-    order = latest_event_first()
-    with cached(gather(first_per_key(log_events(changes), CUSTOMER_KEY, order))) as latest:
-        with cached(gather(winning_rows(latest, replica.rows_of(latest), CUSTOMER_KEY, order))) as newer:
-            replica.replace_keys(newer, newer, mark)
+    return maintain(replica, REPLICATION_JOB, changes, consume, once=once)

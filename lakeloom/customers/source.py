@@ -13,14 +13,13 @@ from lakeloom.customers.inputs import CUSTOMER_CHANGE_LOG, CUSTOMER_KEY, CUSTOME
 from lakeloom.functions.times import utc_now, wall_clock
 from lakeloom.operators.changes import capture_changes
 from lakeloom.operators.mutations import delete_where, update_where
-from lakeloom.sources.tables import Lakehouse, Mark, TableSpec
+from lakeloom.plans.staging import staged
+from lakeloom.sources.commits import CommitFolder
+from lakeloom.sources.tables import Lakehouse, TableSpec
 
 log = logging.getLogger(__name__)
 
 CUSTOMERS = TableSpec("bronze.customers", CUSTOMER_SCHEMA, bucket_by="customer_id")
-CHANGE_LOG = TableSpec("bronze.customer_changes", CUSTOMER_CHANGE_LOG.schema)
-
-_COMMIT = "commit"
 
 
 class Cleanup(NamedTuple):
@@ -41,23 +40,26 @@ def clean_up_customers(lake: Lakehouse, now: datetime | None = None) -> Cleanup:
     return cleanup
 
 
-def commit_changes(
-    lake: Lakehouse, old: DataFrame, new: DataFrame, now: datetime | None = None, commit_seq: int | None = None
-) -> None:
-    """Append the differences between two states of the table to the log as one commit, by default the next."""
-    changes = lake.table(CHANGE_LOG)
-    commit_seq = commit_seq or changes.position(_COMMIT) + 1
-    commit = {"commit_seq": F.lit(commit_seq), "commit_ts": wall_clock(now or utc_now())}
-    changes.append(capture_changes(old, new, CUSTOMER_KEY).withColumns(commit), mark=Mark(_COMMIT, commit_seq))
+def change_log(lake: Lakehouse) -> CommitFolder:
+    """The log of the source table's changes. It never shows a commit that was stopped halfway."""
+    return CommitFolder(lake.spark, f"{lake.root}/bronze/customer_changes", CUSTOMER_CHANGE_LOG.schema)
+
+
+def commit_changes(lake: Lakehouse, changes: DataFrame, now: datetime | None = None) -> None:
+    """Append change rows to the log as its next commit."""
+    commits = change_log(lake)
+    number = commits.last_number() + 1
+    commits.commit(number, changes.withColumns({"commit_seq": F.lit(number), "commit_ts": wall_clock(now or utc_now())}))
 
 
 def publish_changes(lake: Lakehouse, now: datetime | None = None) -> None:
-    """Log each write to the stored table since the last call as a commit, numbered after the table's version.
+    """Commit what differs between the stored table and the snapshot that was taken for the last commit, if anything.
 
-    Only the partitions that it replaced are compared. A commit that is written again after a stop has the same rows.
+    Two snapshot tables take turns, so the last commit's snapshot stays whole until the next commit is in the log.
     """
-    customers = lake.table(CUSTOMERS)
-    for version in range(lake.table(CHANGE_LOG).position(_COMMIT) + 1, customers.version + 1):
-        new = customers.read(version=version, not_in=version - 1)
-        old = customers.read(version=version - 1, not_in=version) if version > 1 else new.where("false")
-        commit_changes(lake, old, new, now, version)
+    last, current = change_log(lake).last_number(), lake.read(CUSTOMERS)
+    previous, following = (lake.table(f"bronze.customer_snapshot_{number % 2}") for number in (last, last + 1))
+    changes = staged(capture_changes(previous.read() if last else current.limit(0), current, CUSTOMER_KEY))
+    if not changes.isEmpty():
+        following.replace(current)
+        commit_changes(lake, changes, now)

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _DECIMAL_NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
@@ -26,15 +27,22 @@ def number_or_null(text: Column) -> Column:
     return F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast("double"))
 
 
-def json_or_null(text: Column) -> Column:
-    """``text`` as a variant if it is exactly one JSON document without repeated keys, else null.
+def with_json(rows: DataFrame, name: str, text: Column | str) -> DataFrame:
+    """Add ``text`` as the variant ``name`` if it is exactly one JSON document, else null.
 
-    Spark's parser ignores whatever follows the first document. Inside an array nothing can follow unnoticed, so
-    the text is parsed as the first of two elements.
+    Of a repeated key the last value counts. Spark allows that only by a session setting, which this turns on. Its
+    parser also ignores whatever follows the first document. So the text is parsed as the first element of an array,
+    and the second must be a random marker, which no text can supply.
     """
-    pair = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]"))), "$", "array<variant>")
-    # The lambda names the parsed pair, which would otherwise be parsed once for each of its two uses.
-    return F.get(F.transform(F.array(pair), lambda parsed: F.when(F.size(parsed) == 2, parsed[0])), 0)
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    marker = uuid.uuid4().hex
+    pair = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{marker}"]'))), "$", "array<variant>")
+
+    def document(parsed: Column) -> Column:
+        return F.when((F.size(parsed) == 2) & (F.get(parsed, 1).try_cast("string") == marker), F.get(parsed, 0))
+
+    # As the one element of an array, the pair is parsed once for its several uses.
+    return rows.withColumn(name, F.get(F.transform(F.array(pair), document), 0))
 
 
 def fahrenheit_to_celsius(column: str) -> Column:

@@ -134,7 +134,7 @@ def version_history(snapshot: DataFrame, log: DataFrame, keys: Sequence[str]) ->
     are not sorted in one task: they are cut into slices of the commit order, and a summary of each slice tells
     the others how many versions came before and which event comes next.
     """
-    events = snapshot_events(snapshot).unionByName(log_events(log)).distinct()
+    events = staged(snapshot_events(snapshot).unionByName(log_events(log)).distinct())
     events = with_slice(events, "commit_seq", quantile_cuts(log, "commit_seq", shuffle_width(log)), "slice")
     # Within a commit the delete comes before the insert.
     events = events.withColumn("event", F.struct("commit_seq", (~F.col("is_deleted")).alias("opens"), "commit_ts"))

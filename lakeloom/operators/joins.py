@@ -32,20 +32,32 @@ def join_null_safe(rows: DataFrame, other: DataFrame, keys: Sequence[str], how:
     return rows.join(broadcast_if_small(other.withColumnsRenamed(renamed)), same, how).drop(*renamed.values())
 
 
-def join_skewed(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """An aggregate that finds the hashes of the most frequent keys with a sketch of bounded size."""
+    count = min(4 * shuffle_width(rows), _MAX_HOT_KEYS)
+    key_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+    return F.expr(f"filter(approx_top_k({key_hash}, {count}, {8 * count}), key -> key.count > 1).item")
+
+
+def join_skewed(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str, hot: Sequence[int] | None = None
+) -> DataFrame:
     """An inner or left ``join_null_safe`` for ``rows`` of which one key may hold any share.
 
-    Where ``other`` is too large to broadcast, a first pass finds the frequent keys with a bounded sketch. Their rows
-    are salted with the partition that they come from, and their few partners in ``other`` are copied to every salt.
-    Adaptive execution cannot be left to do this: it goes by bytes, and copies of one row compress to nearly nothing.
+    Where ``other`` is too large to broadcast, a first pass finds the ``hot_keys``, unless the caller has them. Their
+    rows take the salts in turn, and their few partners in ``other`` are copied to every salt. Adaptive execution
+    cannot be left to do this: it goes by bytes, and copies of one row compress to nearly nothing.
     """
     if can_broadcast(other):
         return join_null_safe(rows, other, keys, how)
-    width, key_hash = shuffle_width(rows), F.xxhash64(*keys)
-    frequent = rows.select(key_hash.alias("hash")).freqItems(["hash"], 1 / min(4 * width, _MAX_HOT_KEYS)).first()[0]
-    salts = F.when(key_hash.isin(frequent), width).otherwise(1)
-    # Unlike a random number, the partition of a row is the same when a lost task is run again.
-    rows = rows.withColumn("__salt", F.pmod(F.spark_partition_id(), salts))
+    hot = rows.select(hot_keys(rows, keys)).first()[0] if hot is None else hot
+    if not hot:
+        return join_null_safe(rows, other, keys, how)
+    salts = F.when(F.xxhash64(*keys).isin(hot), shuffle_width(rows)).otherwise(1)
+    # Sorted by content, the rows of a task get the same salts when it is lost and run again.
+    content = [f"`{name}`" for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    rows = rows.sortWithinPartitions(F.when(salts > 1, F.xxhash64(*content)))
+    rows = rows.withColumn("__salt", F.pmod(F.monotonically_increasing_id() + F.spark_partition_id(), salts))
     other = other.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
     other = other.withColumn("__salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return join_null_safe(rows, other, [*keys, "__salt"], how).drop("__salt")

@@ -10,11 +10,11 @@ from __future__ import annotations
 from collections.abc import Collection, Mapping, Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeloom.functions.times import utc_now, wall_clock
-from lakeloom.operators.joins import join_skewed, with_keys, without_keys
+from lakeloom.operators.joins import hot_keys, join_skewed, with_keys, without_keys
 from lakeloom.operators.ordering import first_per_key
 from lakeloom.operators.quality import enforce, schema_rules
 from lakeloom.plans.sizing import gather
@@ -41,13 +41,7 @@ def insert_into(table: Table, rows: DataFrame, now: datetime | None = None) -> N
 
 
 def insert_missing(
-    table: Table,
-    rows: DataFrame,
-    keys: Sequence[str],
-    *,
-    null_safe: bool = False,
-    mark: Mark | None = None,
-    clustered: bool = False,
+    table: Table, rows: DataFrame, keys: Sequence[str], *, null_safe: bool = False, mark: Mark | None = None
 ) -> None:
     """Append the rows whose key the table does not hold. Repeats within ``rows`` all go in.
 
@@ -55,11 +49,14 @@ def insert_missing(
     """
     if table.reached(mark):
         return
-    candidates = table.partitions_of(rows)
+    candidates, hot = set(), None
+    if table.partitions:
+        touched, hot = rows.select(F.collect_set(table.partition_of_row()), hot_keys(rows, keys)).first()
+        candidates = table.partitions.intersection(touched)
     if candidates:
         stored = table.read(candidates).select(*keys)
-        rows = join_skewed(rows, (stored if null_safe else stored.dropna()).distinct(), keys, "left_anti")
-    table.append(rows, mark=mark, clustered=clustered and not candidates)
+        rows = join_skewed(rows, (stored if null_safe else stored.dropna()).distinct(), keys, "left_anti", hot)
+    table.append(rows, mark=mark)
 
 
 def replace_keys(
@@ -69,16 +66,21 @@ def replace_keys(
     rows: DataFrame,
     mark: Mark | None = None,
     *,
-    clustered: bool = False,
+    stale: Collection[int] | None = None,
 ) -> None:
-    """Delete the stored rows of every key in ``changed``, which holds each key once, and add ``rows``."""
+    """Delete the stored rows of every key in ``changed``, which holds each key once, and add ``rows``.
+
+    Name the ``stale`` partitions if it is known already which ones hold such rows.
+    """
     if table.reached(mark):
         return
-    stale = table.partitions_of(changed)
+    if stale is None:
+        stale = table.partitions_of(changed)
+        stale = stale and table.partitions_of(with_keys(table.read(stale), changed, keys))
+    stale = table.partitions.intersection(stale)
     if stale:
-        stale = table.partitions_of(with_keys(table.read(stale), changed, keys))
         rows = without_keys(table.read(stale), changed, keys).unionByName(rows.select(*table.schema.names))
-    table.append(rows, replacing=stale, mark=mark, clustered=clustered and not stale)
+    table.append(rows, replacing=stale, mark=mark)
 
 
 def upsert(table: Table, rows: DataFrame, keys: Sequence[str], mark: Mark | None = None) -> None:
@@ -95,7 +97,8 @@ def upsert_first(
 ) -> None:
     """Keep for each key the row that comes first in ``order``, be it stored or new.
 
-    The outcome does not depend on the order in which rows arrive. A new row that loses rewrites nothing.
+    The outcome does not depend on the order in which rows arrive. A stored row wins a tie, and a partition is
+    rewritten only if one of its rows loses.
     """
     if table.reached(mark):
         return
@@ -105,13 +108,13 @@ def upsert_first(
         return
     with cached(gather(rows)) as rows:
         rivals = with_keys(table.read(table.partitions_of(rows)), rows, keys)
-        upsert(table, winning_rows(rows, rivals, keys, order), keys, mark)
-
-
-def winning_rows(new: DataFrame, stored: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """The ``new`` rows that come before every other row of their key in ``order``. A stored row wins a tie."""
-    contest = stored.withColumn("__is_new", F.lit(False)).unionByName(new.withColumn("__is_new", F.lit(True)))
-    return first_per_key(contest, keys, [*order, "__is_new"]).where("__is_new").drop("__is_new")
+        contest = rivals.withColumn("__is_new", F.lit(False)).unionByName(rows.withColumn("__is_new", F.lit(True)))
+        contest = contest.withColumn("__has_rival", F.count("*").over(Window.partitionBy(*keys)) > 1)
+        with cached(gather(first_per_key(contest, keys, [*order, "__is_new"]).where("__is_new"))) as winners:
+            displaced = dict(winners.groupBy(table.partition_of_row()).agg(F.bool_or("__has_rival")).collect())
+            if displaced or mark:
+                stale = [partition for partition, is_stale in displaced.items() if is_stale]
+                replace_keys(table, winners.where("__has_rival"), keys, winners, mark, stale=stale)
 
 
 def accumulate(
@@ -138,14 +141,17 @@ def update_where(table: Table, condition: Column, assignments: Mapping[str, Colu
     return sum(matches.values())
 
 
-def delete_where(table: Table, condition: Column, partitions: Collection[int] | None = None) -> int:
+def delete_where(
+    table: Table, condition: Column, partitions: Collection[int] | None = None, mark: Mark | None = None
+) -> int:
     """Delete the rows where ``condition`` is true, not those where it is null; return their number.
 
     Name the ``partitions`` if such rows can only be in some.
     """
     matches = table.count_by_partition(table.read(partitions).where(condition))
     if matches:
-        table.append(table.read(matches).where(~condition.eqNullSafe(True)), replacing=matches, clustered=True)
+        kept = table.read(matches).where(~condition.eqNullSafe(True))
+        table.append(kept, replacing=matches, mark=mark, clustered=True)
     return sum(matches.values())
 
 

@@ -19,7 +19,7 @@ def checkpoint_folder(spark: SparkSession) -> str:
     if folder is None:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-        folder = tempfile.mkdtemp(prefix="lakeloom-")
+        folder = Folder(spark, tempfile.gettempdir()).make_temporary(f"lakeloom-{uuid.uuid4().hex}")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder

@@ -20,6 +20,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
+        self._jvm = spark._jvm
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._hadoop_path(self.path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -42,7 +43,10 @@ class Folder:
         """The entries of a subfolder, sorted; none if it is absent."""
         if not self.exists(subfolder):
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._child(subfolder)))
+        # Joined in the JVM, because a call for each entry would take longer than the listing.
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._child(subfolder)))
+        joined = self._jvm.org.apache.hadoop.util.StringUtils.join("\0", self._jvm.java.util.Arrays.asList(paths))
+        return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._child(name))
@@ -53,13 +57,18 @@ class Folder:
 
     def publish_text(self, name: str, text: str) -> None:
         """Create a file that readers see whole or not at all. An existing file is never replaced."""
-        draft = self._child(f"{name}.{uuid.uuid4().hex}.draft")
-        stream = self._files.create(draft, False)
+        draft = f"{name}.{uuid.uuid4().hex}.draft"
+        stream = self._files.create(self._child(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists(name) or not self._files.rename(draft, self._child(name)):
+        self.publish(draft, name)
+
+    def publish(self, draft: str, name: str) -> None:
+        """Give a finished file or folder its name, which must be free."""
+        self._files.mkdirs(self._child(name).getParent())
+        if self.exists(name) or not self._files.rename(self._child(draft), self._child(name)):
             raise FileExistsError(f"{self.path}/{name} was written by someone else.")
 
     def make_temporary(self, name: str) -> str:

@@ -19,10 +19,9 @@ from pyspark.sql import types as T
 from lakeloom.functions.times import from_epoch_micros
 from lakeloom.operators.joins import join_skewed, lookup
 from lakeloom.sources.folders import Folder, escape_glob
-from lakeloom.sources.schema import BIGINT, STRING, literal_rows, schema_of
-from lakeloom.sources.tables import Lakehouse, Mark, TableSpec
+from lakeloom.sources.schema import BIGINT, BINARY, STRING, literal_rows, schema_of
+from lakeloom.sources.tables import Lakehouse, TableSpec
 
-_LOAD = "file_load"
 _LEDGER_SCHEMA = schema_of(file_name=STRING, load_no=BIGINT)
 
 
@@ -49,6 +48,23 @@ def list_folder(spark: SparkSession, folder: str) -> DataFrame:
     return scan_folder(spark, folder).drop("file_bytes").coalesce(spark.sparkContext.defaultParallelism)
 
 
+def with_contents(files: DataFrame) -> DataFrame:
+    """Add the ``file_bytes`` of each ``file_url``. Unlike a join with ``scan_folder``, this opens no other file."""
+
+    def read(batches: Iterator[pyarrow.RecordBatch]) -> Iterator[pyarrow.RecordBatch]:
+        for batch in batches:
+            for row, url in enumerate(batch["file_url"].to_pylist()):
+                filesystem, path = _locate(url)
+                with filesystem.open_input_stream(path, compression=None) as file:
+                    yield batch[row : row + 1].append_column("file_bytes", pyarrow.array([file.read()]))
+
+    return files.mapInArrow(read, schema_of(*files.schema, file_bytes=BINARY).toNullable())
+
+
+def _locate(url: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    return pyarrow.fs.FileSystem.from_uri(url.replace("s3a://", "s3://", 1))
+
+
 def parse_csv(files: DataFrame, schema: T.StructType) -> DataFrame:
     """The records of each ``file_text`` as line_no, line, is_malformed and the columns of ``schema``.
 
@@ -106,7 +122,7 @@ PARQUET_FILE_SCHEMA = schema_of(**dict.fromkeys(ParquetFile._fields, STRING))
 
 
 def _layout_or_error(url: str) -> tuple[str | None, str | None]:
-    filesystem, path = pyarrow.fs.FileSystem.from_uri(url.replace("s3a://", "s3://", 1))
+    filesystem, path = _locate(url)
     try:
         columns = [(field.name, str(field.type)) for field in pyarrow.parquet.read_schema(path, filesystem=filesystem)]
     except pyarrow.ArrowInvalid as error:
@@ -114,19 +130,23 @@ def _layout_or_error(url: str) -> tuple[str | None, str | None]:
     return hashlib.sha256(repr(columns).encode()).hexdigest(), None
 
 
-def inspect_parquet_files(files: DataFrame) -> list[ParquetFile]:
-    """Have the executors read the footer of each ``file_url``.
-
-    The result is one entry per file, which is what Spark itself holds to plan any scan of them.
-    """
+def inspect_parquet_files(files: DataFrame) -> DataFrame:
+    """Have the executors read the footer of each ``file_url``; gives the fields of ``ParquetFile``."""
 
     def inspect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             entries = [(url, name, *_layout_or_error(url)) for url, name in batch.itertuples(index=False)]
             yield pd.DataFrame(entries, columns=PARQUET_FILE_SCHEMA.names)
 
-    inspected = files.select("file_url", "file_name").mapInPandas(inspect, PARQUET_FILE_SCHEMA)
-    return [ParquetFile(*row) for row in inspected.collect()]
+    return files.select("file_url", "file_name").mapInPandas(inspect, PARQUET_FILE_SCHEMA)
+
+
+def in_portions(files: DataFrame, size: int) -> Iterator[list[ParquetFile]]:
+    """All of the stored, inspected ``files``, about ``size`` at a time. The parts of one name stay together."""
+    name = F.col("file_name")
+    while (last := files.orderBy(name).limit(size).agg(F.max(name)).first()[0]) is not None:
+        portion, files = files.where(name <= last), files.where(name > last)
+        yield [ParquetFile(*row) for row in portion.select(*ParquetFile._fields).collect()]
 
 
 def read_parquet_files(spark: SparkSession, files: Iterable[ParquetFile], schema: T.StructType) -> DataFrame:
@@ -145,31 +165,25 @@ def read_parquet_files(spark: SparkSession, files: Iterable[ParquetFile], schema
     return reduce(DataFrame.unionByName, scans)
 
 
-class FileLoad:
-    """The next load of a table that takes each file, known by its ``file_name``, exactly once.
+class FileLedger:
+    """Which files, known by their ``file_name``, the numbered loads of a table have taken.
 
-    A load is entered in a ledger first, but counts only once the table has published its number. A stop in between
-    thus loses and repeats nothing, and truncating the table makes every file new again.
+    A load is entered here first, but counts only once the table has published its number. A stop in between thus
+    loses and repeats nothing. ``finished`` are the numbers that count.
     """
 
-    def __init__(self, lake: Lakehouse, spec: TableSpec):
-        self._table = lake.table(spec)
-        self._ledger = lake.table(TableSpec(f"{spec.name}_loads", _LEDGER_SCHEMA, partition_by="load_no"))
-        self._table.create()
-        self._number = self._table.position(_LOAD) + 1
-        self._finished = {number for number in self._ledger.partitions if number < self._number}
+    def __init__(self, lake: Lakehouse, table_name: str, finished: range):
+        self._ledger = lake.table(TableSpec(f"{table_name}_loads", _LEDGER_SCHEMA, partition_by="load_no"))
+        self._finished = finished
 
     def unseen(self, files: DataFrame) -> DataFrame:
         """Those of the ``files``, or of their rows, that no finished load has taken."""
-        if not self._finished:
-            return files
-        return join_skewed(files, self._ledger.read(self._finished), ["file_name"], "left_anti")
-
-    def commit(self, files: DataFrame, rows: DataFrame) -> bool:
-        """Enter ``files`` in the ledger and append their ``rows`` to the table; false if there are no files."""
-        entries = files.select("file_name", F.lit(self._number).alias("load_no")).distinct()
-        self._ledger.append(entries, replacing=self._ledger.partitions - self._finished, clustered=True)
-        if self._number not in self._ledger.partitions:
-            return False
-        self._table.append(rows, mark=Mark(_LOAD, self._number), clustered=True)
-        return True
+        loads = [number for number in self._ledger.partitions if number in self._finished]
+        return join_skewed(files, self._ledger.read(loads), ["file_name"], "left_anti") if loads else files
+
+    def enter(self, files: DataFrame) -> bool:
+        """Enter ``files`` as those of the next load, in place of any from a stopped one; false if there are none."""
+        number = self._finished.stop
+        entries = files.select("file_name", F.lit(number).alias("load_no")).distinct()
+        self._ledger.append(entries, replacing=[number], clustered=True)
+        return number in self._ledger.partitions

@@ -1,9 +1,9 @@
 """Stored tables: plain Parquet, written first and published afterwards.
 
-Overwriting Parquet in place loses rows when a job stops halfway, and cannot read the rows that it replaces. So
-every write goes to a new folder under ``data/``, and a small numbered file under ``versions/`` then lists the
-folders that make up the table. A stopped write is never listed. Nothing is deleted, so earlier versions stay
-readable. A table has one writer at a time.
+Overwriting Parquet in place loses rows when a job stops halfway, and cannot read the rows that it replaces. So every
+write goes to a new folder under ``data/``, and a small manifest then lists the folders that make up the table. A
+stopped write is never listed. Few stores can replace a file atomically, so manifests are numbered and only the last
+one counts. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -12,10 +12,9 @@ import dataclasses
 import json
 import logging
 import uuid
-from collections import Counter
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +28,7 @@ log = logging.getLogger(__name__)
 
 _PARTITION = "lakeloom_partition"
 _NO_PARTITION = -1
-_PERIOD_SQL = {"month": "year({0}) * 100 + month({0})", "day": "year({0}) * 10000 + month({0}) * 100 + day({0})"}
+_PERIOD_SQL = {"month": "year({0}) * 100 + month({0})", "day": "year({0}) * 10000L + month({0}) * 100 + day({0})"}
 
 
 class TableNotFound(LookupError):
@@ -51,18 +50,21 @@ class TableSpec:
     Changes rewrite only the partitions that they touch, and there are three ways to ask for partitions:
 
     - ``partition_by``, an integer SQL expression over the columns;
-    - ``period_of``, a time column, cut into the months or days that ``spark.lakeloom.period`` asks for;
-    - ``bucket_by``, a column hashed into ``spark.lakeloom.buckets`` partitions, by default one per core.
+    - ``period_of``, a time column, cut by ``period``;
+    - ``bucket_by``, a column hashed into so many ``buckets``.
 
-    A table keeps the partitioning that it was created with. With ``sort_by`` each file is sorted by that column,
-    so that a filter on it skips most of the file.
+    The settings ``spark.lakeloom.period`` and ``spark.lakeloom.buckets`` override the declared values, and a table
+    keeps the partitioning that it was created with. With ``sort_by`` each file is sorted by that column, so that a
+    filter on it skips most of the file.
     """
 
     name: str
     schema: StructType | None = None
     partition_by: str | None = None
     period_of: str | None = None
+    period: Literal["day", "month"] = "day"
     bucket_by: str | None = None
+    buckets: int = 32
     sort_by: str | None = None
 
     @property
@@ -71,15 +73,15 @@ class TableSpec:
 
     def partition_sql(self, spark: SparkSession) -> str | None:
         if self.period_of:
-            return _PERIOD_SQL[spark.conf.get("spark.lakeloom.period", "month")].format(self.period_of)
+            return _PERIOD_SQL[spark.conf.get("spark.lakeloom.period", self.period)].format(self.period_of)
         if self.bucket_by:
-            buckets = spark.conf.get("spark.lakeloom.buckets", None) or spark.sparkContext.defaultParallelism
-            return f"pmod(xxhash64({self.bucket_by}), {int(buckets)})"
+            buckets = int(spark.conf.get("spark.lakeloom.buckets", str(self.buckets)))
+            return f"pmod(xxhash64({self.bucket_by}), {buckets})"
         return self.partition_by
 
 
 @dataclass(frozen=True)
-class _Version:
+class _Manifest:
     schema: dict | None = None
     partition_by: str | None = None
     folders: dict[str, int] = dataclasses.field(default_factory=dict)
@@ -94,123 +96,119 @@ class Table:
         self.path = path
         self.spec = spec
         self._folder = Folder(spark, path)
-        self._seen = (0, _Version())
+        self._number, self._manifest = 0, _Manifest()
 
-    def _load(self, number: int) -> _Version:
-        return _Version(**json.loads(self._folder.read_text(_version_file(number)))) if number else _Version()
-
-    def _latest(self) -> tuple[int, _Version]:
-        # Versions have no gaps, so doubling and halving finds the last one without listing them all.
-        number, step = self._seen[0], 1
+    def _current(self) -> _Manifest:
+        # The numbers have no gaps, so doubling and halving finds the last one without listing them all.
+        number, step = self._number, 1
         while step:
-            if self._folder.exists(_version_file(number + step)):
+            if self._folder.exists(_manifest_file(number + step)):
                 number, step = number + step, step * 2
             else:
                 step //= 2
-        if number > self._seen[0]:
-            self._seen = (number, self._load(number))
-        return self._seen
+        if number > self._number:
+            self._manifest = _Manifest(**json.loads(self._folder.read_text(_manifest_file(number))))
+            self._number = number
+        return self._manifest
 
-    def _existing(self, number: int | None = None) -> _Version:
-        version = self._latest()[1] if number is None else self._load(number)
-        if version.schema is None:
+    def _existing(self) -> _Manifest:
+        if not self.exists():
             raise TableNotFound(f"There is no table {self.spec.name} at {self.path}.")
-        return version
+        return self._manifest
 
-    def _publish(self, version: _Version) -> None:
-        number = self._seen[0] + 1
-        self._folder.publish_text(_version_file(number), json.dumps(dataclasses.asdict(version)))
-        self._seen = (number, version)
-        log.info("Published version %d of %s.", number, self.spec.name)
+    def _publish(self, manifest: _Manifest) -> None:
+        self._folder.publish_text(_manifest_file(self._number + 1), json.dumps(dataclasses.asdict(manifest)))
+        self._manifest, self._number = manifest, self._number + 1
+        log.info("Published %s.", self.spec.name)
 
     def exists(self) -> bool:
-        return self._latest()[1].schema is not None
-
-    @property
-    def version(self) -> int:
-        """The number of the latest version, 0 before the first write."""
-        return self._latest()[0]
+        return self._current().schema is not None
 
     @property
     def schema(self) -> StructType:
         """The stored schema, with its rules and descriptions."""
         return StructType.fromJson(self._existing().schema)
 
+    @property
+    def partition_sql(self) -> str | None:
+        """The expression that the table is partitioned by."""
+        return self._existing().partition_by
+
     @property
     def partitions(self) -> set[int]:
         """The partitions that hold files."""
-        return set(self._latest()[1].folders.values())
+        return set(self._current().folders.values())
 
     def position(self, writer: str) -> int:
         """The last position that ``writer`` published, 0 if none."""
-        return self._latest()[1].marks.get(writer, 0)
+        return self._current().marks.get(writer, 0)
+
+    def next_mark(self, writer: str) -> Mark:
+        return Mark(writer, self.position(writer) + 1)
 
     def reached(self, mark: Mark | None) -> bool:
         return mark is not None and self.position(mark.writer) >= mark.position
 
+    def partition_of_row(self) -> Column:
+        return _partition_of(self._existing())
+
     def count_by_partition(self, rows: DataFrame) -> dict[int, int]:
         """How many of ``rows`` belong to each partition of this table."""
-        return dict(rows.groupBy(_partition_of(self._existing())).count().collect())
+        return dict(rows.groupBy(self.partition_of_row()).count().collect())
 
     def partitions_of(self, rows: DataFrame) -> set[int]:
         """The stored partitions that ``rows`` can belong to. An unpartitioned table answers without a job."""
-        if not self.partitions or self._existing().partition_by is None:
+        if not self.partitions or self.partition_sql is None:
             return self.partitions
         return self.partitions & set(self.count_by_partition(rows))
 
-    def cluster(self, rows: DataFrame) -> DataFrame:
-        """Bring the rows of each partition together, ahead of a step that multiplies them."""
-        return _rebalanced(rows, self._existing()).drop(_PARTITION)
-
-    def read(
-        self, partitions: Collection[int] | None = None, *, version: int | None = None, not_in: int = 0
-    ) -> DataFrame:
-        """The rows as they are now or were at ``version``; later writes do not change the result.
-
-        ``partitions`` narrows the scan, and ``not_in`` leaves out the folders that another version has too.
-        """
-        state = self._existing(version)
-        shared = self._load(not_in).folders
-        schema = StructType.fromJson(state.schema)
+    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
+        """The folders that are published now, or those of some ``partitions``. Later writes do not change them."""
+        manifest, wanted = self._existing(), None if partitions is None else set(partitions)
+        schema = StructType.fromJson(manifest.schema)
         paths = [
             f"{escape_glob(self.path)}/{folder}"
-            for folder, partition in state.folders.items()
-            if folder not in shared and (partitions is None or partition in partitions)
+            for folder, partition in manifest.folders.items()
+            if wanted is None or partition in wanted
         ]
         return self.spark.read.schema(schema).parquet(*paths) if paths else literal_rows(self.spark, [], schema)
 
-    def stream(self) -> DataFrame:
-        """Every row ever written, at least once: for append-only tables and consumers that ignore repeats."""
-        reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
-        return reader.parquet(f"{escape_glob(self.path)}/data/*")
-
     def create(self) -> None:
         """Create the table, empty and as declared, unless it exists."""
         if not self.exists():
-            self._publish(_Version(self.spec.schema.jsonValue(), self.spec.partition_sql(self.spark)))
+            self._publish(_Manifest(self.spec.schema.jsonValue(), self.spec.partition_sql(self.spark)))
 
     def replace(self, rows: DataFrame, *, mark: Mark | None = None, clustered: bool = False) -> None:
         """Create the table from ``rows``, or replace its contents. A declared schema is kept."""
         schema = self.spec.schema or rows.schema.toNullable()
-        empty = _Version(schema.jsonValue(), self.spec.partition_sql(self.spark), marks=self._latest()[1].marks)
-        self._write(empty, rows, mark, clustered)
+        empty = _Manifest(schema.jsonValue(), self.spec.partition_sql(self.spark), marks=self._current().marks)
+        self._write(empty, rows, [mark], clustered)
 
     def append(
-        self, rows: DataFrame, *, replacing: Collection[int] = (), mark: Mark | None = None, clustered: bool = False
+        self,
+        rows: DataFrame,
+        *,
+        replacing: Collection[int] = (),
+        mark: Mark | None = None,
+        second_mark: Mark | None = None,
+        clustered: bool = False,
     ) -> None:
         """Add ``rows`` and retire the partitions in ``replacing``, in one step. Creates the table if it is absent.
 
-        Nothing happens if ``mark`` has been reached. Pass ``clustered`` if each task holds rows of only a few
+        Nothing happens if either mark has been reached. Pass ``clustered`` if each task holds rows of only a few
         partitions, which saves the shuffle that otherwise keeps files large.
         """
         if not self.exists():
-            self.replace(rows, mark=mark, clustered=clustered)
-        elif not self.reached(mark):
-            state = self._existing()
-            kept = {folder: partition for folder, partition in state.folders.items() if partition not in replacing}
-            self._write(dataclasses.replace(state, folders=kept), rows, mark, clustered)
+            schema = self.spec.schema or rows.schema.toNullable()
+            base = _Manifest(schema.jsonValue(), self.spec.partition_sql(self.spark))
+        elif self.reached(mark) or self.reached(second_mark):
+            return
+        else:
+            base, retired = self._manifest, set(replacing)
+            base = dataclasses.replace(base, folders={k: v for k, v in base.folders.items() if v not in retired})
+        self._write(base, rows, [mark, second_mark], clustered)
 
-    def _write(self, base: _Version, rows: DataFrame, mark: Mark | None, clustered: bool) -> None:
+    def _write(self, base: _Manifest, rows: DataFrame, marks: list[Mark | None], clustered: bool) -> None:
         schema = StructType.fromJson(base.schema)
         missing = sorted(set(schema.names) - set(rows.columns))
         if missing:
@@ -222,19 +220,14 @@ class Table:
             (rows.sortWithinPartitions(*order) if order else rows).write.parquet(f"{self.path}/{folder}")
             written = {folder: _NO_PARTITION}
         else:
-            rows = rows.withColumn(_PARTITION, _partition_of(base)) if clustered else _rebalanced(rows, base)
+            rows = rows.withColumn(_PARTITION, _partition_of(base))
+            # Unlike repartitioning, this splits a hot partition over many tasks and merges small ones.
+            rows = rows if clustered else rows.hint("rebalance", _PARTITION)
             rows.sortWithinPartitions(_PARTITION, *order).write.partitionBy(_PARTITION).parquet(f"{self.path}/{folder}")
             names = [name for name in self._folder.names(folder) if name.startswith(_PARTITION)]
             written = {f"{folder}/{name}": int(name.partition("=")[2]) for name in names}
-        marks = base.marks | ({mark.writer: mark.position} if mark else {})
-        self._publish(dataclasses.replace(base, folders=base.folders | written, marks=marks))
-
-    def compact(self) -> None:
-        """Rewrite the partitions that appends have scattered over several folders."""
-        folders = Counter(self._existing().folders.values())
-        scattered = {partition for partition, count in folders.items() if count > 1}
-        if scattered:
-            self.append(self.read(scattered), replacing=scattered)
+        positions = base.marks | dict(filter(None, marks))
+        self._publish(dataclasses.replace(base, folders=base.folders | written, marks=positions))
 
     def truncate(self) -> None:
         """Empty the table and forget what was loaded into it; the schema stays."""
@@ -248,27 +241,15 @@ class Table:
     def drop(self) -> None:
         """Give up the name. The files stay until the storage's retention rules take them."""
         if self.exists():
-            self._publish(_Version())
-
-    def retired_folders(self, keep_versions: int = 1) -> list[str]:
-        """The data folders that only versions before the last ``keep_versions`` use, for a retention job to remove."""
-        numbers = range(self.version, 0, -1)
-        needed = {folder for number in numbers[:keep_versions] for folder in self._load(number).folders}
-        older = {folder for number in numbers[keep_versions:] for folder in self._load(number).folders}
-        return [f"{self.path}/{folder}" for folder in sorted(older - needed)]
-
-
-def _version_file(number: int) -> str:
-    return f"versions/{number:012d}.json"
+            self._publish(_Manifest())
 
 
-def _partition_of(version: _Version) -> Column:
-    return F.expr(f"coalesce(cast({version.partition_by or 'null'} as bigint), {_NO_PARTITION})")
+def _manifest_file(number: int) -> str:
+    return f"manifests/{number:012d}.json"
 
 
-def _rebalanced(rows: DataFrame, version: _Version) -> DataFrame:
-    """Unlike ``repartition``, this splits a hot partition over many tasks and merges small ones."""
-    return rows.withColumn(_PARTITION, _partition_of(version)).hint("rebalance", _PARTITION)
+def _partition_of(manifest: _Manifest) -> Column:
+    return F.expr(f"coalesce(cast({manifest.partition_by or 'null'} as bigint), {_NO_PARTITION})")
 
 
 class Lakehouse:

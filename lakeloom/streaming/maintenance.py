@@ -9,9 +9,10 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from lakeloom.plans.staging import scratch_folder
 from lakeloom.sources.tables import Mark, Table
 
 
@@ -36,7 +37,18 @@ def maintain(
         lambda rows, batch_id: apply_batch(rows, Mark(name, batch_id + 1))
     )
     if not once:
-        return writer.trigger(processingTime=f"{every // timedelta(milliseconds=1)} milliseconds").start()
+        return writer.trigger(processingTime=_interval(every)).start()
     query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     return query
+
+
+def repeat(spark: SparkSession, job: Callable[[], object], every: timedelta) -> StreamingQuery:
+    """Run a job that keeps track of its own progress at once, and then ``every`` so often until it is stopped."""
+    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    writer = ticks.writeStream.option("checkpointLocation", scratch_folder(spark)).foreachBatch(lambda *_: job())
+    return writer.trigger(processingTime=_interval(every)).start()
+
+
+def _interval(every: timedelta) -> str:
+    return f"{every // timedelta(milliseconds=1)} milliseconds"

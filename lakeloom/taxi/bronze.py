@@ -1,8 +1,13 @@
-"""The bronze trip table: every delivered row, unchanged, with the name of its file."""
+"""The bronze trip table: every delivered row, unchanged, with the name of its file.
+
+Loads and deletions are numbered. The table is partitioned by load, and a ledger lists the days that each deletion
+touched, so the jobs that follow bronze read only what has changed since they last ran.
+"""
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -10,15 +15,17 @@ from pyspark.sql import functions as F
 
 from lakeloom.functions.times import wall_clock
 from lakeloom.operators.mutations import delete_where
+from lakeloom.plans.staging import staged
 from lakeloom.sources.landing import (
     PARQUET_FILE_SCHEMA,
-    FileLoad,
+    FileLedger,
+    in_portions,
     inspect_parquet_files,
     list_folder,
     read_parquet_files,
 )
-from lakeloom.sources.schema import STRING, literal_rows, schema_of, with_descriptions
-from lakeloom.sources.tables import Lakehouse, Mark, TableSpec
+from lakeloom.sources.schema import BIGINT, DATE, STRING, literal_rows, schema_of, with_descriptions
+from lakeloom.sources.tables import Lakehouse, Mark, Table, TableSpec
 from lakeloom.taxi.inputs import METER_SCHEMA, TAXI_TRIPS
 
 log = logging.getLogger(__name__)
@@ -48,46 +55,113 @@ TRIP_DESCRIPTIONS = {
     "cbd_congestion_fee": "Toll for entering the central business district; absent from older files.",
 }
 
-# Partitioned by year, so that purging stray years rewrites none of the real data.
+# The writers whose marks count the loads and the deletions, and name the last load before bronze was last emptied.
+LOADS, DELETIONS, _EMPTIED = "loads", "deletions", "emptied"
+
+# Within a load the partitions are years, so that purging stray years rewrites none of the real data.
+_YEARS = 10_000
 BRONZE_TRIPS = TableSpec(
-    "bronze.trip_data", with_descriptions(TAXI_TRIPS.schema, TRIP_DESCRIPTIONS), "year(tpep_pickup_datetime)"
+    "bronze.trip_data",
+    with_descriptions(schema_of(*TAXI_TRIPS.schema, load_no=BIGINT), TRIP_DESCRIPTIONS),
+    f"load_no * {_YEARS} + greatest(least(year(tpep_pickup_datetime), {_YEARS - 1}), 0)",
 )
+DELETED_DAYS = TableSpec("bronze.trip_deletions", schema_of(deletion_no=BIGINT, pickup_day=DATE), "deletion_no")
 UNREADABLE_TRIP_FILES = TableSpec("quarantine.trip_files", schema_of(adm_filename=STRING, error=STRING))
 PURGED_TRIPS = TableSpec("quarantine.purged_trips", TAXI_TRIPS.schema)
 
+YearFilter = Callable[[int], bool]
+
+
+def _partitions(bronze: Table, after_load: int = 0, years: YearFilter | None = None) -> list[int]:
+    numbers = (divmod(partition, _YEARS) for partition in bronze.partitions)
+    return [load * _YEARS + year for load, year in numbers if load > after_load and (years is None or years(year))]
+
+
+def bronze_trips(bronze: Table, after_load: int = 0, years: YearFilter | None = None) -> DataFrame:
+    """The stored trips as they were delivered, or those of later loads or of some pickup years."""
+    return bronze.read(_partitions(bronze, after_load, years)).drop("load_no")
+
 
-def load_trip_files(lake: Lakehouse, landing_dir: str, pattern: str = r".*\.parquet", *, full: bool = False) -> bool:
+def _ledger(lake: Lakehouse) -> FileLedger:
+    bronze = lake.table(BRONZE_TRIPS)
+    bronze.create()
+    return FileLedger(lake, BRONZE_TRIPS.name, range(bronze.position(_EMPTIED) + 1, bronze.position(LOADS) + 1))
+
+
+def append_trips(lake: Lakehouse, trips: DataFrame, files: DataFrame | None = None, mark: Mark | None = None) -> bool:
+    """Append ``trips`` as the next load, from ``files`` that by default they name; false if there are none."""
+    bronze = lake.table(BRONZE_TRIPS)
+    files = trips.selectExpr("adm_filename AS file_name") if files is None else files
+    if bronze.reached(mark) or not _ledger(lake).enter(files):
+        return False
+    load = bronze.next_mark(LOADS)
+    bronze.append(trips.withColumn("load_no", F.lit(load.position)), mark=load, second_mark=mark, clustered=True)
+    return True
+
+
+def load_trip_files(
+    lake: Lakehouse,
+    landing_dir: str,
+    pattern: str = r".*\.parquet",
+    *,
+    full: bool = False,
+    files_per_load: int = 10_000,
+) -> bool:
     """Load the trip files of a landing folder that bronze has not taken yet; say whether there were any.
 
     ``pattern`` must match a file's whole name relative to the folder. A folder of part files, as Spark writes it,
     counts as one delivered file. Layouts may differ from file to file. A ``full`` load empties bronze first.
     A file that is not Parquet, perhaps because it is still arriving, is listed in quarantine and tried again next time.
+    Loads of about ``files_per_load`` follow each other until all files are taken.
     """
-    bronze = lake.table(BRONZE_TRIPS)
-    if full and bronze.exists():
-        bronze.truncate()
+    if full and lake.table(BRONZE_TRIPS).exists():
+        _empty(lake)
     name = F.regexp_replace("relative_path", r"/part-\d+-[^/]*$", "").alias("file_name")
     files = list_folder(lake.spark, landing_dir).select("file_url", name)
-    load = FileLoad(lake, BRONZE_TRIPS)
-    new = inspect_parquet_files(load.unseen(files.where(F.col("file_name").rlike(rf"\A(?:{pattern})\z"))))
-
-    broken, quarantine = {file.file_name: file.error for file in new if file.error}, lake.table(UNREADABLE_TRIP_FILES)
-    if broken:
-        log.warning("%d trip files are not Parquet; see %s.", len(broken), UNREADABLE_TRIP_FILES.name)
-    if broken or quarantine.exists():
-        quarantine.replace(literal_rows(lake.spark, broken.items(), UNREADABLE_TRIP_FILES.schema))
-    readable = [file for file in new if file.file_name not in broken]
-    if not readable:
-        return False
-    trips = read_parquet_files(lake.spark, readable, METER_SCHEMA).withColumnRenamed("file_name", "adm_filename")
-    return load.commit(literal_rows(lake.spark, readable, PARQUET_FILE_SCHEMA), trips)
+    new = _ledger(lake).unseen(files.where(F.col("file_name").rlike(rf"\A(?:{pattern})\z")))
+    new = staged(inspect_parquet_files(new))
+
+    broken = new.dropna(subset="error").groupBy("file_name").agg(F.min("error").alias("error"))
+    broken_count, quarantine = broken.count(), lake.table(UNREADABLE_TRIP_FILES)
+    if broken_count:
+        log.warning("%d trip files are not Parquet; see %s.", broken_count, UNREADABLE_TRIP_FILES.name)
+        new = staged(new.join(broken, "file_name", "left_anti"))
+    if broken_count or quarantine.exists():
+        quarantine.replace(broken.withColumnRenamed("file_name", "adm_filename"))
+    loaded = False
+    for portion in in_portions(new, files_per_load):
+        trips = read_parquet_files(lake.spark, portion, METER_SCHEMA).withColumnRenamed("file_name", "adm_filename")
+        loaded |= append_trips(lake, trips, literal_rows(lake.spark, portion, PARQUET_FILE_SCHEMA))
+    return loaded
 
 
 def load_trip_rows(lake: Lakehouse, delivered: DataFrame) -> bool:
     """Like ``load_trip_files``, for trips that were read already and carry their ``adm_filename``."""
-    load = FileLoad(lake, BRONZE_TRIPS)
-    new = load.unseen(delivered.withColumn("file_name", F.col("adm_filename")))
-    return load.commit(new, new)
+    return append_trips(lake, _ledger(lake).unseen(delivered.withColumn("file_name", F.col("adm_filename"))))
+
+
+def _announce_deletion(lake: Lakehouse, doomed: DataFrame) -> Mark:
+    """List the days of the next deletion, which counts once bronze has published the returned mark."""
+    deletion = lake.table(BRONZE_TRIPS).next_mark(DELETIONS)
+    days = doomed.selectExpr(f"{deletion.position} AS deletion_no", "date(tpep_pickup_datetime) AS pickup_day")
+    lake.table(DELETED_DAYS).append(days.distinct(), replacing=[deletion.position], clustered=True)
+    return deletion
+
+
+def _empty(lake: Lakehouse) -> None:
+    bronze = lake.table(BRONZE_TRIPS)
+    deletion, emptied = _announce_deletion(lake, bronze.read()), Mark(_EMPTIED, bronze.position(LOADS))
+    bronze.append(bronze.read([]), replacing=bronze.partitions, mark=deletion, second_mark=emptied, clustered=True)
+
+
+def delete_trips(lake: Lakehouse, condition: Column, years: YearFilter | None = None) -> int:
+    """Delete the trips for which ``condition`` is true, looking only in ``years`` if given; return their number."""
+    bronze = lake.table(BRONZE_TRIPS)
+    partitions = _partitions(bronze, years=years)
+    if not partitions:
+        return 0
+    deletion = _announce_deletion(lake, bronze.read(partitions).where(condition))
+    return delete_where(bronze, condition, partitions, deletion)
 
 
 def is_picked_up_before(year: int) -> Column:
@@ -100,11 +174,13 @@ def purge_early_trips(lake: Lakehouse, first_year: int = FIRST_YEAR) -> int:
 
     Such dates come from meters with a wrong clock. Trips without a pickup time stay.
     """
-    bronze = lake.table(BRONZE_TRIPS)
-    too_early = is_picked_up_before(first_year)
-    years = [year for year in bronze.partitions if year < first_year]
-    listed = bronze.read(years).where(too_early)
-    lake.table(PURGED_TRIPS).append(listed, mark=Mark(f"before_{first_year}", bronze.version))
-    deleted = delete_where(bronze, too_early, years)
+    bronze, too_early = lake.table(BRONZE_TRIPS), is_picked_up_before(first_year)
+
+    def is_early(year: int) -> bool:
+        return year < first_year
+
+    listed = bronze_trips(bronze, years=is_early).where(too_early)
+    lake.table(PURGED_TRIPS).append(listed, mark=Mark(f"before_{first_year}", bronze.position(LOADS)))
+    deleted = delete_trips(lake, too_early, is_early)
     log.info("Purged %d trips picked up before %d.", deleted, first_year)
     return deleted

@@ -41,9 +41,9 @@ def bronze_weather_json_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_trip_purge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored bronze trips after those picked up before 2025 are deleted."""
     lake = Lakehouse.scratch(spark)
-    lake.table(bronze.BRONZE_TRIPS).replace(TAXI_TRIPS.read(spark, data_dir), clustered=True)
+    bronze.load_trip_rows(lake, TAXI_TRIPS.read(spark, data_dir))
     bronze.purge_early_trips(lake)
-    return lake.read(bronze.BRONZE_TRIPS)
+    return bronze.bronze_trips(lake.table(bronze.BRONZE_TRIPS))
 
 
 def trip_early_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,9 +125,10 @@ def weather_snapshot_restore(spark: SparkSession, data_dir: str) -> DataFrame:
     table, copy = lake.table(weather.TEMPERATURES), lake.table("bronze.temperatures_copy")
     table.replace(weather_periods(spark, data_dir))
     copy.replace(table.read())
-    before = table.version
+    # The delete writes new folders, so those that were published before it can still be read afterwards.
+    earlier = table.read()
     delete_where(table, F.col("date_measure").between(date(2025, 3, 1), date(2025, 3, 31)))
-    states = {"deleted": table.read(), "earlier": table.read(version=before), "copy": copy.read()}
+    states = {"deleted": table.read(), "earlier": earlier, "copy": copy.read()}
     restore_from(table, copy)
     states["restored"] = table.read()
 

@@ -1,22 +1,23 @@
-"""Streaming jobs on bronze trips. Each ends with the same table however the rows are ordered or batched."""
+"""Keeping tables current as trips arrive. Each job ends with the same table however the rows are ordered or batched."""
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, datetime, time, timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lakeloom.functions.times import start_of_hour
+from lakeloom.functions.times import start_of_hour, wall_clock
 from lakeloom.operators.dimensions import UNKNOWN_KEY, UNKNOWN_TEXT
 from lakeloom.operators.joins import lookup
 from lakeloom.operators.mutations import accumulate, upsert_first
 from lakeloom.sources.schema import BIGINT, DOUBLE, STRING, TIMESTAMP, schema_of
-from lakeloom.sources.tables import Lakehouse, Mark, TableSpec
-from lakeloom.streaming.maintenance import maintain
-from lakeloom.taxi.bronze import BRONZE_TRIPS
-from lakeloom.taxi.trips import TRIP_KEY, TRIP_SCHEMA, is_valid, survivor_order, valid_trips
+from lakeloom.sources.tables import Lakehouse, Mark, Table, TableSpec
+from lakeloom.streaming.maintenance import maintain, repeat
+from lakeloom.taxi.bronze import BRONZE_TRIPS, DELETED_DAYS, DELETIONS, LOADS, append_trips, bronze_trips
+from lakeloom.taxi.trips import TRIP_KEY, TRIP_SCHEMA, clean_trips, is_valid, survivor_order, valid_trips
 
 CLEAN_TRIPS = TableSpec("silver.clean_trips", TRIP_SCHEMA, period_of="pickup_datetime")
 FILE_LEDGER = TableSpec(
@@ -29,6 +30,7 @@ HOURLY_DEMAND = TableSpec(
     "gold.zone_hourly_demand",
     schema_of(pickup_hour=TIMESTAMP, location_id=BIGINT, borough=STRING, trips=BIGINT, total_amount=DOUBLE),
     period_of="pickup_hour",
+    period="month",
 )
 
 
@@ -45,11 +47,8 @@ def ingest_trips(lake: Lakehouse, landed: DataFrame, *, once: bool = False) -> S
     ]
 
     def append(batch: DataFrame, mark: Mark) -> None:
-        before = bronze.version
-        bronze.append(batch, mark=mark, clustered=True)
-        # Spark cannot prune the columns of a batch, so the ledger reads the new rows back, unless this is a replay.
-        new_rows = bronze.read(not_in=before) if bronze.version > before else batch
-        files = new_rows.groupBy("adm_filename").agg(
+        append_trips(lake, batch, mark=mark)
+        files = batch.groupBy("adm_filename").agg(
             F.count("*").alias("rows_loaded"),
             F.count_if(is_valid()).alias("valid_rows"),
             F.min("tpep_pickup_datetime").alias("first_pickup"),
@@ -65,7 +64,7 @@ def maintain_clean_trips(
 ) -> StreamingQuery:
     """Keep the clean table equal to ``clean_trips`` of all that a stream of bronze trips has brought.
 
-    The first batch fills the table at once. After that new trips are appended, and a partition is rewritten only
+    The first batch fills the table at once. After that new trips are appended, and a pickup day is rewritten only
     if a late copy displaces a stored trip.
     """
     clean = lake.table(CLEAN_TRIPS)
@@ -77,6 +76,43 @@ def maintain_clean_trips(
     return maintain(clean, "bronze_trips", valid_trips(bronze), refresh, every=freshness, once=once)
 
 
+def refresh_clean_trips(lake: Lakehouse) -> None:
+    """Make the clean table equal to ``clean_trips`` of stored bronze; without a change in bronze, write nothing.
+
+    The pickup days that a deletion touched are rebuilt, since a deleted survivor gives way to the next copy. The trips
+    of new loads only compete with the stored ones. Each step publishes its mark with its rows, so a stop loses nothing.
+    """
+    bronze, clean = lake.table(BRONZE_TRIPS), lake.table(CLEAN_TRIPS)
+    deletions, loads = (Mark(writer, bronze.position(writer)) for writer in (DELETIONS, LOADS))
+    if not clean.position(LOADS):
+        rebuilt, covered = clean_trips(bronze_trips(bronze)), None if clean.reached(deletions) else deletions
+        clean.append(rebuilt, replacing=clean.partitions, mark=loads, second_mark=covered)
+    if not clean.reached(deletions):
+        pending = lake.table(DELETED_DAYS).read(range(clean.position(DELETIONS) + 1, deletions.position + 1))
+        pending = pending.dropna().selectExpr("pickup_day AS pickup_datetime").distinct()
+        days = dict(pending.select("pickup_datetime", clean.partition_of_row()).collect())
+        trips = clean_trips(bronze_trips(bronze, years={day.year for day in days}.__contains__))
+        clean.append(trips.where(_in_partitions(clean, days)), replacing=days.values(), mark=deletions)
+    new = valid_trips(bronze_trips(bronze, after_load=clean.position(LOADS)))
+    upsert_first(clean, new, TRIP_KEY, survivor_order(), loads)
+
+
+def _in_partitions(clean: Table, days: dict[date, int]) -> Column:
+    """Whether a trip belongs to the partition of one of the days. The range of whole months reaches the scan."""
+    if not days:
+        return F.lit(False)
+    first, last = (datetime.combine(day.replace(day=1), time()) for day in (min(days), max(days)))
+    in_range = F.col("pickup_datetime").between(wall_clock(first), wall_clock(last) + F.expr("INTERVAL 1 MONTH"))
+    return in_range & clean.partition_of_row().isin(set(days.values()))
+
+
+def follow_bronze(
+    lake: Lakehouse, freshness: timedelta = timedelta(minutes=60), *, once: bool = False
+) -> StreamingQuery | None:
+    """Refresh the clean table from stored bronze now and, unless ``once``, again after every ``freshness``."""
+    return refresh_clean_trips(lake) if once else repeat(lake.spark, partial(refresh_clean_trips, lake), freshness)
+
+
 def maintain_hourly_demand(
     lake: Lakehouse, bronze: DataFrame, zones: DataFrame, *, once: bool = False
 ) -> StreamingQuery:

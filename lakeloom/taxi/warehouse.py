@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
 from datetime import datetime
 from functools import partial
 
@@ -51,8 +50,10 @@ def load_silver(lake: Lakehouse, input_dir: str, now: datetime | None = None) ->
         else:
             bronze.load_trip_files(lake, input_dir)
         bronze.purge_early_trips(lake)
-        merge = partial(silver.merge_trips, lake, now=now, null_safe=True)
-        _merge_new_rows(lake, bronze.BRONZE_TRIPS, silver.SILVER_TRIPS, merge)
+        table = lake.table(bronze.BRONZE_TRIPS)
+        merged, loaded = lake.table(silver.SILVER_TRIPS).position(bronze.LOADS), table.position(bronze.LOADS)
+        new = bronze.bronze_trips(table, after_load=merged)
+        silver.merge_trips(lake, new, now, null_safe=True, mark=Mark(bronze.LOADS, loaded))
 
     def load_zones() -> None:
         if is_export:
@@ -62,23 +63,16 @@ def load_silver(lake: Lakehouse, input_dir: str, now: datetime | None = None) ->
 
     def load_weather() -> None:
         weather.load_reports(lake, files, now)
-        merge = partial(weather.merge_weather, lake, now=now)
-        _merge_new_rows(lake, weather.BRONZE_WEATHER, weather.SILVER_WEATHER, merge)
+        weather.merge_new_reports(lake, now)
 
     run_together(spark, [load_trips, load_zones, load_weather])
 
 
-def _merge_new_rows(lake: Lakehouse, source: TableSpec, target: TableSpec, merge: Callable[..., None]) -> None:
-    """Merge only what ``source`` has received since the version of it that ``target`` saw last."""
-    table = lake.table(source)
-    seen = lake.table(target).position(source.name)
-    merge(table.read(not_in=seen), mark=Mark(source.name, table.version))
-
-
 def report_counts(lake: Lakehouse) -> None:
     """Store and log the three verdicts on the row counts of bronze and silver."""
     periods = weather.flatten_periods(lake.read(weather.BRONZE_WEATHER))
-    verdicts = silver.reconcile_counts(lake, lake.read(bronze.BRONZE_TRIPS), lake.read(zones.BRONZE_ZONES), periods)
+    trips = bronze.bronze_trips(lake.table(bronze.BRONZE_TRIPS))
+    verdicts = silver.reconcile_counts(lake, trips, lake.read(zones.BRONZE_ZONES), periods)
     for verdict in lake.save(COUNT_VERDICTS, verdicts).collect():
         level = logging.INFO if verdict.test_result.startswith("PASS") else logging.WARNING
         log.log(level, "Row counts of %s: %s", verdict.table_name, verdict.test_result)

@@ -10,20 +10,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lakeloom.functions.times import leading_date, utc_now, wall_clock
-from lakeloom.functions.values import fahrenheit_to_celsius, json_or_null, number_or_null
+from lakeloom.functions.values import fahrenheit_to_celsius, number_or_null, with_json
 from lakeloom.operators.joins import without_keys
 from lakeloom.operators.mutations import insert_missing, upsert, upsert_first
 from lakeloom.operators.ordering import first_per_key
 from lakeloom.plans.concurrency import run_together
 from lakeloom.plans.sizing import spread
 from lakeloom.plans.staging import cached
-from lakeloom.sources.schema import DATE, DOUBLE, STRING, TIMESTAMP, VARIANT, column, schema_of
+from lakeloom.sources.schema import BIGINT, DATE, DOUBLE, STRING, TIMESTAMP, VARIANT, column, schema_of
 from lakeloom.sources.tables import Lakehouse, Mark, TableSpec
 from lakeloom.streaming.maintenance import maintain
 from lakeloom.taxi.landing import is_weather_report
 
 BRONZE_WEATHER = TableSpec(
-    "bronze.weather_reports", schema_of(json_data=VARIANT, adm_filename=STRING, adm_load_timestamp=TIMESTAMP)
+    "bronze.weather_reports",
+    schema_of(json_data=VARIANT, adm_filename=STRING, adm_load_timestamp=TIMESTAMP, load_no=BIGINT),
+    "load_no",
 )
 TEMPERATURES = TableSpec("bronze.temperatures")
 REJECTED_REPORTS = TableSpec("quarantine.weather_reports", schema_of(adm_filename=STRING, file_text=STRING))
@@ -40,6 +42,7 @@ SILVER_WEATHER = TableSpec(
     ),
 )
 
+_LOADS = "loads"
 _MEASURES = ("avg", "min", "max")
 
 
@@ -57,7 +60,7 @@ def _report_files(files: DataFrame) -> DataFrame:
 
 
 def _parse(report_files: DataFrame) -> DataFrame:
-    return spread(report_files).withColumn("json_data", json_or_null(F.col("file_text")))
+    return with_json(spread(report_files), "json_data", "file_text")
 
 
 def parse_reports(files: DataFrame) -> DataFrame:
@@ -72,9 +75,11 @@ def load_reports(lake: Lakehouse, files: DataFrame, now: datetime | None = None)
     for table in (bronze, quarantine):
         if table.exists():
             new = without_keys(new, table.read(), ["adm_filename"])
-    with cached(_parse(new).withColumn("adm_load_timestamp", wall_clock(now or utc_now()))) as reports:
+    load = bronze.next_mark(_LOADS)
+    lineage = {"adm_load_timestamp": wall_clock(now or utc_now()), "load_no": F.lit(load.position)}
+    with cached(_parse(new).withColumns(lineage)) as reports:
         run_together(lake.spark, [
-            partial(bronze.append, reports.where("json_data IS NOT NULL")),
+            partial(bronze.append, reports.where("json_data IS NOT NULL"), mark=load, clustered=True),
             partial(quarantine.append, reports.where("json_data IS NULL")),
         ])
 
@@ -129,6 +134,13 @@ def merge_weather(lake: Lakehouse, reports: DataFrame, now: datetime | None = No
         upsert(lake.table(SILVER_WEATHER), days, ["date_measure"], mark)
 
 
+def merge_new_reports(lake: Lakehouse, now: datetime | None = None) -> None:
+    """Merge the loads of bronze that silver has not seen."""
+    bronze = lake.table(BRONZE_WEATHER)
+    merged, loaded = lake.table(SILVER_WEATHER).position(_LOADS), bronze.position(_LOADS)
+    merge_weather(lake, bronze.read(range(merged + 1, loaded + 1)), now, Mark(_LOADS, loaded))
+
+
 def maintain_weather(lake: Lakehouse, files: DataFrame, *, once: bool = False) -> StreamingQuery:
     """Keep silver current from a stream of landed files. The last-named report of a date wins, whenever it comes."""
     silver = lake.table(SILVER_WEATHER)

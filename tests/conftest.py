@@ -6,7 +6,6 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from lakeloom.operators import keyed
 from lakeloom.session import build_session
 from lakeloom.sources.tables import Lakehouse
 from tests.odd_tables import write_odd_tables
@@ -22,6 +21,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         # Many tests run the same plans; these two let them share the compiled code.
         "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.sql.artifact.isolation.enabled": "false",
+        # Local folders are listed faster than a job for it starts.
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "2000",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # A zone with daylight saving, so that any result that depends on the session's zone shows up.
         "spark.sql.session.timeZone": "America/New_York",
@@ -37,24 +38,22 @@ def lake(spark: SparkSession, tmp_path) -> Lakehouse:
     return Lakehouse(spark, str(tmp_path / "lake"))
 
 
+def _sample_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def small_data_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def odd_data_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_odd_tables(tmp_path_factory.mktemp("odd tables"))
-
-
-@pytest.fixture(params=["small tables", "large tables"])
-def table_size(request: pytest.FixtureRequest, monkeypatch: pytest.MonkeyPatch) -> None:
-    """Run a test twice: as it is, and with keyed tables taken for so large that their changes wait in a side table."""
-    if request.param == "large tables":
-        monkeypatch.setattr(keyed, "fills_cluster", lambda rows: not rows.isEmpty())
-        monkeypatch.setattr(keyed, "MERGE_AT_SHARE", 1000)

@@ -82,6 +82,10 @@ def stopped_before_publishing(*table_names: str) -> Iterator[None]:
             yield
 
 
+def files_below(folder: str) -> set[Path]:
+    return set(Path(folder).rglob("*"))
+
+
 def bag(rows: DataFrame, *columns: str) -> Counter:
     """The rows, or some of their columns, as a multiset of tuples."""
     return Counter(tuple(row) for row in (rows.select(*columns) if columns else rows).collect())

@@ -2,17 +2,20 @@
 
 import random
 from datetime import timedelta
+from unittest import mock
 
+import pytest
 from pyspark.sql import functions as F
 
 from lakeloom.customers import expected_sql, history, replica, source
 from lakeloom.customers.inputs import CUSTOMER_CHANGE_LOG, CUSTOMER_SCHEMA, CUSTOMER_SNAPSHOTS, latest_export
 from lakeloom.functions.times import utc_now
 from lakeloom.operators.mutations import delete_where, insert_into, update_where
+from lakeloom.sources.folders import Folder
 from lakeloom.streaming.history import recent_runs
 from tests.odd_tables import CHANGES, EXPORTS
 from tests.rows import customer, day
-from tests.support import assert_matches_sql, assert_rows, bag, deliver, frame, stopped_before_publishing
+from tests.support import assert_matches_sql, assert_rows, bag, deliver, files_below, frame, stopped_before_publishing
 
 SNAPSHOTS = [(*row, day(exported)) for exported, rows in EXPORTS.items() for row in rows]
 
@@ -23,14 +26,14 @@ def test_writes_to_the_source_reach_the_replica(spark, lake):
 
     def synchronise():
         source.publish_changes(lake)
-        replica.replicate(lake, lake.table(source.CHANGE_LOG).stream(), once=True)
+        replica.replicate(lake, source.change_log(lake).stream(), once=True)
         assert bag(replica.replica_customers(lake)) == bag(customers.read())
 
     insert_into(customers, frame(spark, CUSTOMER_SCHEMA, *map(customer, range(1, 11))))
     synchronise()
-    version = lake.table(replica.REPLICA).version
+    written = files_below(lake.root)
     synchronise()
-    assert lake.table(replica.REPLICA).version == version
+    assert files_below(lake.root) == written
 
     update_where(customers, F.col("customer_id") == 1, {"city": F.lit(None), "email": F.lit("ada@example.test")})
     delete_where(customers, F.col("customer_id") == 9)
@@ -44,7 +47,29 @@ def test_writes_to_the_source_reach_the_replica(spark, lake):
     assert recent_runs(lake.read(replica.REPLICATION_RUNS), replica.REPLICATION_JOB, tomorrow).isEmpty()
 
 
-def test_the_replica_does_not_depend_on_arrival_order_or_stops(spark, lake, tmp_path, table_size):
+def test_a_commit_that_was_stopped_never_reaches_the_replica(spark, lake):
+    customers, publish = lake.table(source.CUSTOMERS), Folder.publish
+    customers.replace(frame(spark, CUSTOMER_SCHEMA, customer(1)))
+    source.publish_changes(lake)
+
+    def publish_or_stop(folder, draft, name):
+        if name.startswith("commits/"):
+            raise RuntimeError("stopped for the test")
+        publish(folder, draft, name)
+
+    insert_into(customers, frame(spark, CUSTOMER_SCHEMA, customer(2)))
+    with mock.patch.object(Folder, "publish", publish_or_stop), pytest.raises(RuntimeError):
+        source.publish_changes(lake)
+    replica.replicate(lake, source.change_log(lake).stream(), once=True)
+    assert_rows(replica.replica_customers(lake), customer(1))
+
+    customers.replace(frame(spark, CUSTOMER_SCHEMA, customer(3)))
+    source.publish_changes(lake)
+    replica.replicate(lake, source.change_log(lake).stream(), once=True)
+    assert_rows(replica.replica_customers(lake), customer(3))
+
+
+def test_the_replica_does_not_depend_on_arrival_order_or_stops(spark, lake, tmp_path):
     folder = deliver(tmp_path, CUSTOMER_SNAPSHOTS, *SNAPSHOTS)
     replica.seed_replica(lake, latest_export(CUSTOMER_SNAPSHOTS.read(spark, folder)))
     newest_first = sorted(CHANGES, key=lambda row: row[-2], reverse=True)
@@ -54,7 +79,7 @@ def test_the_replica_does_not_depend_on_arrival_order_or_stops(spark, lake, tmp_
         replica.replicate(lake, CUSTOMER_CHANGE_LOG.stream(spark, folder), once=True)
 
     run(newest_first[:45])
-    with stopped_before_publishing(replica.REPLICA.name, f"{replica.REPLICA.name}_recent"):
+    with stopped_before_publishing(replica.REPLICA.name):
         run(newest_first[45:])
     run(random.Random(4).sample(CHANGES, 30))
     assert_matches_sql(replica.replica_customers(lake), folder, expected_sql.REPLICA)

@@ -82,6 +82,12 @@ def test_the_salted_join_splits_a_hot_key_and_equals_a_plain_join(spark, skewed,
         assert salted.selectExpr(*fingerprint).first() == plain.selectExpr(*fingerprint).first()
 
 
+def test_copies_within_one_input_split_are_dealt_to_many_tasks(spark):
+    copies = spark.range(90_000, numPartitions=1).selectExpr("if(id < 30000, 0, id) AS key")
+    with settings(spark, AS_IF_LARGE):
+        assert largest_task(join_skewed(copies, spark.range(1, 50).toDF("key"), ["key"], "left_anti")) < 10_000
+
+
 def test_a_hot_key_is_split_in_a_lookup_and_null_matches_nothing(spark, skewed):
     table = spark.range(1000).selectExpr("nullif(id, 1) AS id", "id AS name")
     with settings(spark, AS_IF_LARGE):

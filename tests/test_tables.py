@@ -5,11 +5,12 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from lakeloom.operators import keyed, mutations
+from lakeloom.cli import main
+from lakeloom.operators import mutations
 from lakeloom.sources.schema import BIGINT, BOOLEAN, RUN_CLOCK, STRING, TIMESTAMP, column, schema_of
 from lakeloom.sources.tables import Lakehouse, Mark, TableNotFound, TableSpec
 from tests.rows import at
-from tests.support import assert_rows, frame, settings, stopped_before_publishing
+from tests.support import assert_rows, files_below, frame, settings, stopped_before_publishing
 
 SCHEMA = schema_of(id=BIGINT, value=STRING)
 BY_TENS = TableSpec("test.items", SCHEMA, "id div 10")
@@ -22,13 +23,11 @@ def table(request, spark, lake):
     return table
 
 
-def test_earlier_versions_stay_readable(spark, table):
-    first, read_before = table.version, table.read()
-    table.replace(table.read().where("id = 1").withColumn("value", F.lit("z")))
+def test_a_table_can_be_replaced_by_rows_that_are_read_from_it(spark, table):
+    read_before = table.read()
+    table.replace(read_before.where("id = 1").withColumn("value", F.lit("z")))
     assert_rows(table.read(), (1, "z"))
-    assert read_before.count() == table.read(version=first).count() == 3
-    assert table.retired_folders(keep_versions=2) == []
-    assert spark.read.parquet(*table.retired_folders()).count() == 3
+    assert read_before.count() == 3
 
 
 def test_a_stopped_write_leaves_the_table_as_it_was(spark, lake, table):
@@ -47,21 +46,21 @@ def test_a_replayed_mark_changes_nothing_until_the_table_is_truncated(spark, lak
     assert_rows(table.read(), (2, "c"))
 
 
-def test_a_new_handle_finds_the_last_of_many_versions(lake, table):
+def test_a_new_handle_finds_the_last_of_many_manifests(lake, table):
     for number in range(11):
         table.describe({"id": f"Wording {number}."})
         assert lake.table(table.spec).schema["id"].metadata == {"comment": f"Wording {number}."}
 
 
-def test_compacting_keeps_the_rows_in_fewer_folders(spark, table):
+def test_rewriting_keeps_the_rows_in_fewer_folders(spark, lake, table):
     table.append(frame(spark, SCHEMA, (2, "c")))
-    table.compact()
+    main(["rewrite", "--lake", lake.root, table.spec.name])
     assert_rows(table.read(), (1, "a"), (2, "c"), (11, "b"), (None, None))
     assert len({Path(file).parent for file in table.read().inputFiles()}) == len(table.partitions)
 
 
 def test_a_table_keeps_the_period_that_it_was_created_with(spark, lake):
-    spec = TableSpec("test.events", period_of="time")
+    spec = TableSpec("test.events", period_of="time", period="month")
     with settings(spark, {"spark.lakeloom.period": "day"}):
         lake.table(spec).append(frame(spark, "time timestamp_ntz", (at("2025-03-04 23:59"),), (None,)))
     lake.table(spec).append(frame(spark, "time timestamp_ntz", (at("2025-03-05"),)))
@@ -112,25 +111,10 @@ def test_upsert_replaces_whole_rows(spark, table):
 def test_only_partitions_with_a_displaced_row_are_rewritten(spark, lake):
     table = lake.table(BY_TENS)
     table.replace(frame(spark, SCHEMA, (1, "m"), (11, "m"), (21, "m"), (31, "m")))
+    before = set(table.read().inputFiles())
     mutations.upsert_first(table, frame(spark, SCHEMA, (1, "a"), (1, "b"), (11, "z"), (22, "new")), ["id"], ["value"])
     assert_rows(table.read(), (1, "a"), (11, "m"), (21, "m"), (22, "new"), (31, "m"))
-    assert [Path(folder).name.partition("=")[2] for folder in table.retired_folders()] == ["0"]
-
-
-def test_a_large_keyed_table_is_rewritten_only_when_changes_have_piled_up(spark, lake, monkeypatch):
-    monkeypatch.setattr(keyed, "fills_cluster", lambda rows: True)
-    table = keyed.KeyedTable(lake, TableSpec("test.items", SCHEMA, bucket_by="id"), ["id"])
-    table.replace(spark.range(20_000).selectExpr("id div 2 AS id", "sha1(string(id)) AS value"))
-
-    table.replace_keys(spark.range(3), frame(spark, SCHEMA, (0, "a"), (0, "b"), (1, "c")), Mark("feed", 1))
-    table.replace_keys(spark.range(1, 2), frame(spark, SCHEMA), Mark("feed", 2))
-    assert table.main.version == 1
-    assert_rows(table.rows_of(spark.range(3)), (0, "a"), (0, "b"))
-
-    many = spark.range(5000, 10_000).selectExpr("id", "md5(string(id)) AS value")
-    table.replace_keys(many, many, Mark("feed", 3))
-    table.replace_keys(spark.range(3), frame(spark, SCHEMA), Mark("feed", 1))
-    assert table.main.read().count() == table.read().count() == 2 + 2 * 4997 + 5000
+    assert [Path(file).parent.name.partition("=")[2] for file in before - set(table.read().inputFiles())] == ["0"]
 
 
 def test_update_reads_old_values_and_a_null_condition_changes_nothing(table):
@@ -138,9 +122,9 @@ def test_update_reads_old_values_and_a_null_condition_changes_nothing(table):
     assert mutations.update_where(table, F.col("id") > 5, swap) == 1
     assert mutations.delete_where(table, F.col("id") < 5) == 1
     assert_rows(table.read(), (101, "11"), (None, None))
-    version = table.version
+    written = files_below(table.path)
     assert mutations.delete_where(table, F.col("id") < 5) == 0
-    assert table.version == version
+    assert files_below(table.path) == written
 
 
 def test_insert_fills_defaults_and_refuses_nulls_in_required_columns(spark, lake):

@@ -1,13 +1,16 @@
 """The taxi jobs on real files, across several runs, and through stops."""
 
 import bisect
+import re
 from collections import Counter
 from datetime import timedelta
+from pathlib import Path
 from urllib.parse import urlparse
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from lakeloom.sources.tables import Lakehouse
 from lakeloom.taxi import bronze, dimensions, gold, silver, streams, warehouse, weather, zones
@@ -16,10 +19,19 @@ from lakeloom.taxi.queries import bronze as bronze_queries
 from lakeloom.taxi.queries import expected_sql, reports
 from lakeloom.taxi.queries.gold import gold_dimension_key_merge
 from lakeloom.taxi.queries.raw import known_zones
-from lakeloom.taxi.trips import valid_trips
+from lakeloom.taxi.trips import clean_trips, valid_trips
 from tests.odd_tables import LANDED, TRIPS, ZONE_CSV, ZONES
 from tests.rows import at, period, trip, weather_report
-from tests.support import assert_matches_sql, assert_rows, bag, deliver, frame, run_sql, stopped_before_publishing
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    bag,
+    deliver,
+    files_below,
+    frame,
+    run_sql,
+    stopped_before_publishing,
+)
 
 
 @pytest.fixture(params=["data_dir", "odd_data_dir"])
@@ -52,8 +64,9 @@ def test_each_matching_file_is_loaded_once_also_after_a_stop(lake, tmp_path):
 
     expected = Counter({("a.parquet",): 2, ("re sent/100% c+d.parquet",): 1, ("e[1].parquet",): 1})
     assert bag(lake.read(bronze.BRONZE_TRIPS), "adm_filename") == expected
-    assert bronze.load_trip_files(lake, str(landing), full=True)
+    assert bronze.load_trip_files(lake, str(landing), full=True, files_per_load=2)
     assert bag(lake.read(bronze.BRONZE_TRIPS), "adm_filename") == expected
+    assert bag(lake.read(bronze.BRONZE_TRIPS), "load_no") == {(3,): 3, (4,): 1}
 
 
 def test_a_broken_file_waits_in_quarantine_until_it_is_delivered_whole(lake, tmp_path):
@@ -137,7 +150,7 @@ def test_the_refresh_loads_no_fact_before_every_dimension_is_merged(spark, lake)
     rate_codes = bag(lake.read(dimensions.DIM_RATE_CODE.table))
     gold.refresh_gold(lake, trips, places)
     assert bag(lake.read(dimensions.DIM_RATE_CODE.table)) == rate_codes
-    assert lake.table(dimensions.DIM_DATE.table).version == 1
+    assert len(list(Path(lake.table(dimensions.DIM_DATE.table).path).glob("data/*"))) == 1
     assert lake.read(gold.FACT_TRIP).count() == trips.count()
 
 
@@ -179,12 +192,47 @@ def test_trip_streams_equal_a_rebuild_despite_late_rows_and_a_stop(spark, lake,
     run(*TRIPS[:2])
     assert_matches_sql(lake.read(spec), folder, sql)
     if job is streams.ingest_trips:
-        assert bag(lake.read(bronze.BRONZE_TRIPS)) == Counter(TRIPS)
+        assert bag(bronze.bronze_trips(lake.table(bronze.BRONZE_TRIPS))) == Counter(TRIPS)
+
+
+def test_the_clean_table_follows_bronze_and_rewrites_only_affected_days(spark, lake):
+    clean = lake.table(streams.CLEAN_TRIPS)
+
+    def load(name, *pickups):
+        trips = frame(spark, TAXI_TRIPS.schema, *(trip(pickup, adm_filename=name) for pickup in pickups))
+        bronze.load_trip_rows(lake, trips)
 
+    def rewritten_days():
+        before = set(clean.read().inputFiles()) if clean.exists() else set()
+        streams.follow_bronze(lake, once=True)
+        assert bag(clean.read()) == bag(clean_trips(bronze.bronze_trips(lake.table(bronze.BRONZE_TRIPS))))
+        return {re.search(r"partition=(\d+)", file)[1] for file in before - set(clean.read().inputFiles())}
 
-def test_a_running_stream_fills_the_clean_table_without_waiting_for_its_interval(spark, lake, tmp_path):
-    landed = TAXI_TRIPS.stream(spark, deliver(tmp_path, TAXI_TRIPS, trip(), trip()))
-    query = streams.maintain_clean_trips(lake, landed, timedelta(hours=1))
+    load("b", "2009-01-01", "2025-02-03", "2025-02-04", "2025-02-05")
+    assert rewritten_days() == set()
+    bronze.purge_early_trips(lake)
+    with stopped_before_publishing(bronze.BRONZE_TRIPS.name):
+        load("unfinished", "2025-07-07")
+    assert rewritten_days() == {"20090101"}
+    load("a", "2025-02-03", "2025-02-04 09:00", "2025-02-06")
+    load("c", "2025-02-05")
+    assert rewritten_days() == {"20250203"}
+    bronze.delete_trips(lake, F.col("adm_filename") == "a")
+    with stopped_before_publishing(streams.CLEAN_TRIPS.name):
+        streams.follow_bronze(lake, once=True)
+    assert rewritten_days() == {"20250203", "20250204", "20250206"}
+    written = files_below(lake.root)
+    assert rewritten_days() == set() and files_below(lake.root) == written
+
+
+@pytest.mark.parametrize("source", ["landed files", "stored bronze"])
+def test_a_running_job_fills_the_clean_table_without_waiting_for_its_interval(spark, lake, tmp_path, source):
+    folder = deliver(tmp_path, TAXI_TRIPS, trip(), trip())
+    if source == "stored bronze":
+        bronze.load_trip_rows(lake, TAXI_TRIPS.read(spark, folder))
+        query = streams.follow_bronze(lake, timedelta(hours=1))
+    else:
+        query = streams.maintain_clean_trips(lake, TAXI_TRIPS.stream(spark, folder), timedelta(hours=1))
     try:
         for _ in range(300):
             if query.lastProgress or query.awaitTermination(0.2):
@@ -203,6 +251,16 @@ def test_an_earlier_named_report_that_comes_late_does_not_win(spark, lake, tmp_p
     assert lake.read(weather.UNDATED_PERIODS).count() == 6
 
 
+def test_exactly_the_valid_json_reports_are_loaded(spark, lake):
+    valid = ['{"a":1,"a":2,"response":[]}', " null ", "[1,\n2]"]
+    # Made up for the test: texts with something after their document, or without one.
+    invalid = ['{"response":[]},1]', '{"response":[]},0]', "{} {}", "1,2", '1,"', ""]
+    files = [(f"weather_reports/{number}.json", None, text) for number, text in enumerate(valid + invalid)]
+    weather.load_reports(lake, frame(spark, LANDING_FILES.schema, *files))
+    statuses = [row.status for row in sorted(weather.load_outcomes(lake).collect())]
+    assert statuses == ["loaded"] * len(valid) + ["rejected"] * len(invalid)
+
+
 def test_sql_users_can_convert_temperatures(spark, small_data_dir):
     table = bronze_queries.weather_celsius_table(spark, small_data_dir)
     assert table.where("NOT fahrenheit_to_celsius(temp_avg_f) <=> temp_avg_c").isEmpty()
