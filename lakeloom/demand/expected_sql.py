@@ -50,11 +50,22 @@ SELECT unnest(['TS_DEMAND_FEATURES', 'CALENDAR_FEATURES']) AS name, 'v1' AS vers
 FROM ({DAILY_SALES})
 """
 
-SCORING_SET = f"""
-SELECT * EXCLUDE (units_sold) RENAME (sale_date AS feature_date)
-FROM (SELECT DISTINCT product_id, store_id, DATE '2026-04-07' AS forecast_date FROM daily_sales)
-LEFT JOIN (SELECT DISTINCT ON (product_id, store_id) * FROM ({TRAINING_SET}) WHERE sale_date <= DATE '2026-04-07'
-           ORDER BY sale_date DESC) USING (product_id, store_id)
+
+def _scoring_set(day: str, loaded_before: str = "infinity") -> str:
+    return f"""
+    WITH daily_sales AS (FROM daily_sales WHERE loaded_at < '{loaded_before}')
+    SELECT * EXCLUDE (units_sold) RENAME (sale_date AS feature_date)
+    FROM (SELECT DISTINCT product_id, store_id, DATE '{day}' AS forecast_date FROM daily_sales)
+    LEFT JOIN (SELECT DISTINCT ON (product_id, store_id) * FROM ({TRAINING_SET}) WHERE sale_date <= DATE '{day}'
+               ORDER BY sale_date DESC) USING (product_id, store_id)
+    """
+
+
+SCORING_SET = _scoring_set("2026-04-07")
+
+SCORING_SETS_OF_THREE_DAYS = f"""
+({_scoring_set("2025-03-01", "2025-03-01")}) UNION ALL ({_scoring_set("2026-04-01", "2026-04-01")})
+UNION ALL ({SCORING_SET})
 """
 
 REVIEW_FEATURES = f"""

@@ -14,7 +14,7 @@ from lakeloom.operators.ordering import first_per_key
 from lakeloom.operators.series import Rolling, with_rolling
 from lakeloom.plans.sizing import spread
 from lakeloom.plans.staging import cached
-from lakeloom.sources.tables import Lakehouse, TableSpec
+from lakeloom.sources.tables import Lakehouse, Table, TableSpec
 
 VERSION = "v1"
 
@@ -89,10 +89,16 @@ def with_calendar_features(sales: DataFrame, day: str = "sale_date") -> DataFram
     return sales.withColumns({name: F.expr(sql) for name, sql in features.items()})
 
 
+def series_table(lake: Lakehouse, version: str) -> Table:
+    """Every product and store in the sales behind a version of the views."""
+    return lake.table(f"features.series.{version}")
+
+
 def publish_views(lake: Lakehouse, sales: DataFrame, version: str = VERSION) -> None:
-    """Compute both views from the daily sales and store them under ``version``."""
+    """Compute both views from the daily sales and store them under ``version``, and last the list of series."""
     views = {DEMAND_VIEW: with_demand_features(sales), CALENDAR_VIEW: with_calendar_features(sales)}
     FeatureStore(lake).publish(views, version)
+    series_table(lake, version).replace(sales.select(*SERIES_KEY).distinct())
 
 
 def _fetch_views(lake: Lakehouse, version: str) -> list[DataFrame]:
@@ -110,7 +116,7 @@ def build_training_set(lake: Lakehouse, sales: DataFrame, version: str = VERSION
 def scoring_set(
     lake: Lakehouse, first: date, last: date | None = None, version: str = VERSION, *, own_calendar: bool = False
 ) -> DataFrame:
-    """Every known series on every ``forecast_date`` from ``first`` to ``last``, with its features as of that date.
+    """Every series with sales on every ``forecast_date`` from ``first`` to ``last``, with its features as of that date.
 
     They are those of the series' latest day of sales, ``feature_date``, however old; null if it has none yet.
     With ``own_calendar`` the weekday and season are those of the forecast date instead, as a forecast ahead needs.
@@ -124,7 +130,7 @@ def scoring_set(
 
     demand, calendar = _fetch_views(lake, version)
     dates = F.explode(F.sequence(F.lit(first), F.lit(last)))
-    spine = calendar.select(*SERIES_KEY).distinct().withColumn("forecast_date", dates)
+    spine = series_table(lake, version).read().withColumn("forecast_date", dates)
     views = [in_force(demand).withColumnRenamed("sale_date", "feature_date"), in_force(calendar).drop("sale_date")]
     rows = asof_join(spine, views, SERIES_KEY, "forecast_date", "since", unique_spine=True)
     return with_calendar_features(rows, "forecast_date") if own_calendar else rows

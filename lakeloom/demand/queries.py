@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from lakeloom.demand import evaluation, features, forecasting, multiplicative
 from lakeloom.demand.feature_store import FeatureStore, FeatureView
 from lakeloom.demand.features import CALENDAR_VIEW, DEMAND_VIEW, VERSION
 from lakeloom.demand.models import BOOSTED_TREES
-from lakeloom.demand.refresh import maintain_demand_view
+from lakeloom.demand.refresh import maintain_views, refresh_views
 from lakeloom.demand.registry import ModelRegistry
 from lakeloom.demand.sales import (
     DAY_KEY,
@@ -23,6 +24,7 @@ from lakeloom.demand.sales import (
     is_labelled,
     load_daily_sales,
 )
+from lakeloom.functions.times import wall_clock
 from lakeloom.operators.joins import asof_join
 from lakeloom.sources.tables import Lakehouse
 from lakeloom.text.inputs import PRODUCT_REVIEWS
@@ -75,10 +77,22 @@ def demand_features_leak_free(spark: SparkSession, data_dir: str) -> DataFrame:
 def demand_features_stream_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The demand view after the store reports are read as a stream."""
     lake = Lakehouse.scratch(spark)
-    maintain_demand_view(lake, SALES_REPORTS.stream(spark, data_dir), once=True)
+    maintain_views(lake, SALES_REPORTS.stream(spark, data_dir), once=True)
     return FeatureStore(lake).fetch(DEMAND_VIEW.name, VERSION)
 
 
+def feature_store_daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scoring sets of three days, each fetched after the reports that had arrived by then were taken in."""
+    lake, reports = Lakehouse.scratch(spark), SALES_REPORTS.read(spark, data_dir)
+    by_first, by_second = (F.col("loaded_at") < wall_clock(day) for day in (datetime(2025, 3, 1), datetime(2026, 4, 1)))
+    arrivals = {date(2025, 3, 1): by_first, date(2026, 4, 1): by_second & ~by_first, FORECAST_DATE: ~by_second}
+    scoring_sets = []
+    for day, has_arrived in arrivals.items():
+        refresh_views(lake, reports.where(has_arrived))
+        scoring_sets.append(features.scoring_set(lake, day))
+    return reduce(DataFrame.unionByName, scoring_sets)
+
+
 def feature_view_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the feature store holds after both views are published at the end of 2025 and then overwritten."""
     lake, sales = Lakehouse.scratch(spark), _sales(spark, data_dir)

@@ -1,32 +1,57 @@
-"""Refreshing the demand view from a stream of store reports."""
+"""Keeping both feature views equal to a full rebuild as store reports arrive, however late."""
 
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from lakeloom.demand import features
 from lakeloom.demand.feature_store import FeatureStore
-from lakeloom.demand.features import DEMAND_VIEW, ROLLING_FEATURES, VERSION, with_demand_features
+from lakeloom.demand.features import CALENDAR_VIEW, DEMAND_VIEW, ROLLING_FEATURES, VERSION
 from lakeloom.demand.sales import DAY_KEY, DAY_KEY_SCHEMA, SERIES_KEY
 from lakeloom.operators.joins import join_null_safe, with_keys
-from lakeloom.operators.mutations import upsert, upsert_first
-from lakeloom.plans.staging import cached
-from lakeloom.sources.schema import BIGINT, TIMESTAMP, schema_of
+from lakeloom.operators.mutations import insert_missing, upsert, upsert_first
+from lakeloom.plans.concurrency import run_together
+from lakeloom.plans.staging import cached, staged
+from lakeloom.sources.schema import BIGINT, INT, TIMESTAMP, schema_of
 from lakeloom.sources.tables import Lakehouse, Mark, Table, TableSpec
 from lakeloom.streaming.maintenance import maintain
 
-# Each day's latest report so far, from which rows of the view are recomputed.
-REPORTED_UNITS = TableSpec(
-    "features.reported_units", schema_of(*DAY_KEY_SCHEMA, units_sold=BIGINT, loaded_at=TIMESTAMP), period_of="sale_date"
-)
-
+_RECEIVED_SCHEMA = schema_of(*DAY_KEY_SCHEMA, units_sold=BIGINT, is_promo=INT, loaded_at=TIMESTAMP)
 _LOOKBACK_ROWS = max(feature.rows for feature in ROLLING_FEATURES.values())
 
 
-def maintain_demand_view(
+def _received(lake: Lakehouse, version: str) -> Table:
+    """Each day's latest report so far, from which rows of the views are recomputed."""
+    return lake.table(TableSpec(f"features.sales.{version}", _RECEIVED_SCHEMA, period_of="sale_date", period="month"))
+
+
+def refresh_views(lake: Lakehouse, reports: DataFrame, version: str = VERSION, mark: Mark | None = None) -> None:
+    """Take newly arrived ``reports`` into both views and the list of series; the first call publishes them.
+
+    Only the series that received rows are recomputed. Every step can be repeated, so after a stop it is enough to
+    pass the same reports again.
+    """
+    received, series = _received(lake, version), features.series_table(lake, version)
+    reports = reports.select(*_RECEIVED_SCHEMA.names)
+    upsert_first(received, reports, DAY_KEY, [F.desc("loaded_at")], mark)
+    if not series.exists():
+        features.publish_views(lake, received.read(), version)
+        return
+    days, store = staged(reports.select(*DAY_KEY).distinct()), FeatureStore(lake)
+    calendar = features.with_calendar_features(with_keys(received.read(received.partitions_of(days)), days, DAY_KEY))
+    run_together(lake.spark, [
+        partial(_recompute_demand, store.table(DEMAND_VIEW.name, version), received.read(), days, mark),
+        partial(upsert, store.table(CALENDAR_VIEW.name, version), calendar, DAY_KEY, mark),
+    ])
+    insert_missing(series, days.select(*SERIES_KEY).distinct(), SERIES_KEY, null_safe=True, mark=mark)
+
+
+def maintain_views(
     lake: Lakehouse,
     reports: DataFrame,
     freshness: timedelta = timedelta(days=1),
@@ -34,39 +59,29 @@ def maintain_demand_view(
     version: str = VERSION,
     once: bool = False,
 ) -> StreamingQuery:
-    """Keep the demand view equal to a full rebuild, however late a report or a correction comes."""
-    store, units = FeatureStore(lake), lake.table(REPORTED_UNITS)
-    units.create()
-    view = store.table_for(DEMAND_VIEW, version, with_demand_features(units.read()), by_period=True)
-    if not view.exists():
-        store.register([DEMAND_VIEW], version)
-        view.create()
+    """Run ``refresh_views`` on each batch of a stream of store reports."""
 
     def refresh(batch: DataFrame, mark: Mark) -> None:
-        upsert_first(units, batch, DAY_KEY, [F.desc("loaded_at")], mark)
-        if view.partitions:
-            _recompute(view, units.read(), batch, mark)
-        else:
-            view.append(with_demand_features(units.read()), mark=mark)
+        refresh_views(lake, batch, version, mark)
 
-    needed = reports.select(*REPORTED_UNITS.schema.names)
-    return maintain(view, f"store_reports_{version}", needed, refresh, every=freshness, once=once)
+    needed = reports.select(*_RECEIVED_SCHEMA.names)
+    return maintain(_received(lake, version), "store_reports", needed, refresh, every=freshness, once=once)
 
 
-def _recompute(view: Table, units: DataFrame, batch: DataFrame, mark: Mark) -> None:
-    """Upsert the rows of the series in ``batch``, each from its earliest reported day on.
+def _recompute_demand(view: Table, sales: DataFrame, days: DataFrame, mark: Mark | None) -> None:
+    """Upsert the rows of the series in ``days``, each from its earliest day there on.
 
     Frames count rows, so no number of days is sure to fill them. The recent days do for nearly all series, and
     older ones are fetched only for the rest. The cost thus follows the batch and not the length of the history.
     """
-    earliest = batch.agg(F.min("sale_date")).first()[0]
+    earliest = days.agg(F.min("sale_date")).first()[0]
     if earliest is None or view.reached(mark):
         return
     is_recent = F.col("sale_date") >= F.date_sub(F.lit(earliest), 2 * _LOOKBACK_ROWS)
-    changed = batch.groupBy(*SERIES_KEY).agg(F.min("sale_date").alias("since"))
-    recent = join_null_safe(units.where(is_recent), changed, SERIES_KEY, "inner")
+    changed = days.groupBy(*SERIES_KEY).agg(F.min("sale_date").alias("since"))
+    recent = join_null_safe(sales.where(is_recent), changed, SERIES_KEY, "inner")
     lookback = recent.groupBy(*SERIES_KEY).agg(F.expr("count_if(sale_date < since)").alias("rows"))
     with cached(lookback.where(F.col("rows") < _LOOKBACK_ROWS)) as short:
         if short.count():
-            recent = recent.unionByName(with_keys(units.where(~is_recent), short, SERIES_KEY), allowMissingColumns=True)
-        upsert(view, with_demand_features(recent).where("sale_date >= since"), DAY_KEY, mark)
+            recent = recent.unionByName(with_keys(sales.where(~is_recent), short, SERIES_KEY), allowMissingColumns=True)
+        upsert(view, features.with_demand_features(recent).where("sale_date >= since"), DAY_KEY, mark)

@@ -9,7 +9,7 @@ import pytest
 from lakeloom.demand import evaluation, expected_sql, features, forecasting, multiplicative, queries
 from lakeloom.demand.feature_store import ENTITIES, FeatureStore
 from lakeloom.demand.models import CHALLENGER
-from lakeloom.demand.refresh import maintain_demand_view
+from lakeloom.demand.refresh import maintain_views, refresh_views
 from lakeloom.demand.registry import ModelRegistry
 from lakeloom.demand.sales import DAY_KEY, SALES_REPORTS, SERIES_KEY, daily_sales
 from lakeloom.functions.times import utc_now
@@ -32,7 +32,7 @@ def with_features(rows, data_dir):
 def test_late_days_and_corrections_refresh_the_rows_after_them(spark, lake, tmp_path):
     def run(rows):
         folder = deliver(tmp_path, SALES_REPORTS, *rows)
-        maintain_demand_view(lake, SALES_REPORTS.stream(spark, folder), once=True)
+        maintain_views(lake, SALES_REPORTS.stream(spark, folder), once=True)
 
     run(SALES[::3])
     with stopped_before_publishing("TS_DEMAND_FEATURES.v1"):
@@ -41,6 +41,23 @@ def test_late_days_and_corrections_refresh_the_rows_after_them(spark, lake, tmp_
     run([sale(day("2026-09-01"), 8), sale(day("2026-09-01"), 9, "P9")])
     view = FeatureStore(lake).fetch("TS_DEMAND_FEATURES", "v1")
     assert_matches_sql(view, str(tmp_path), expected_sql.DEMAND_FEATURES)
+    calendar = FeatureStore(lake).fetch("CALENDAR_FEATURES", "v1")
+    assert_matches_sql(calendar, str(tmp_path), expected_sql.CALENDAR_FEATURES)
+
+
+def test_refreshing_published_views_brings_new_series_and_rewrites_only_changed_months(spark, lake, tmp_path, odd_sales):
+    features.publish_views(lake, odd_sales.where("product_id = 'P2'"))
+    refresh_views(lake, frame(spark, SALES_REPORTS.schema, *SALES))
+    assert_matches_sql(features.scoring_set(lake, day("2026-04-07")), deliver(tmp_path, SALES_REPORTS, *SALES), expected_sql.SCORING_SET)
+
+    def files():
+        views = (features.DEMAND_VIEW, features.CALENDAR_VIEW)
+        return {file for view in views for file in FeatureStore(lake).fetch(view.name, "v1").inputFiles()}
+
+    before = files()
+    for delay in (1, 2):
+        refresh_views(lake, frame(spark, SALES_REPORTS.schema, sale(day("2026-09-01"), delay, delay=delay)))
+    assert before < files()
 
 
 def test_versions_of_a_view_are_separate_and_described(lake, odd_sales):
@@ -81,7 +98,7 @@ def test_comparing_logs_every_candidate_and_registers_the_learned(spark, lake, s
     assert lake.read(evaluation.RUN_METRICS).count() == 2
     [entry] = ModelRegistry(lake).listing().collect()
     assert (entry.cv_mae_mean, len(entry.features)) == (scores["challenger"].cv_mae_mean, 17)
-    assert json.loads(entry.model_params)["learner"] == "Ridge"
+    assert json.loads(entry.model_params)["learner"] == "LinearRegression"
 
 
 def test_a_test_day_label_does_not_change_its_prediction(spark):
