@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
@@ -19,9 +20,14 @@ from lakeloom.plans.sizing import spread
 from lakeloom.sources.schema import STRING, schema_of
 from lakeloom.sources.tables import Lakehouse, TableSpec
 
+log = logging.getLogger(__name__)
+
 REQUESTS = TableSpec("prompts.requests")
 REQUEST_LINKS = TableSpec("prompts.request_links")
-COMPLETIONS = TableSpec("prompts.completions", schema_of(request_id=STRING, model=STRING, completion=STRING))
+# One row for each time that a request was sent, with the completion or with the error of the call.
+COMPLETIONS = TableSpec(
+    "prompts.completions", schema_of(request_id=STRING, model=STRING, completion=STRING, error=STRING)
+)
 
 Chat = list[dict[str, str]]
 
@@ -30,13 +36,15 @@ Chat = list[dict[str, str]]
 class LanguageModel:
     """A caller's model. ``load`` runs once per task and returns a function from chats to one text for each.
 
-    Set ``echoes_prompt`` for a model that returns the conversation followed by its answer.
+    Set ``echoes_prompt`` for a model that returns the conversation followed by its answer. Answers are stored after
+    about every ``requests_per_commit``, which is thus the most that a stopped job has to pay for again.
     """
 
     name: str
     load: Callable[[], Callable[[list[Chat]], Sequence[str]]]
     batch_size: int = 32
     echoes_prompt: bool = False
+    requests_per_commit: int = 10_000
 
 
 def prepare_requests(lake: Lakehouse, rows: DataFrame, key: str, template: str, *columns: str) -> None:
@@ -56,41 +64,62 @@ def prepare_requests(lake: Lakehouse, rows: DataFrame, key: str, template: str,
     ])
 
 
+def _call(answer: Callable[[list[Chat]], Sequence[str]], chats: list[Chat]) -> list[tuple[str | None, str | None]]:
+    """Each chat's text or error. The chats of a failed call are tried one by one, so one bad prompt costs no other."""
+    try:
+        return [(text, None) for _, text in zip(chats, answer(chats), strict=True)]
+    except Exception as error:
+        if len(chats) == 1:
+            return [(None, f"{type(error).__name__}: {error}")]
+    return [outcome for chat in chats for outcome in _call(answer, [chat])]
+
+
 def _generate(model: LanguageModel, frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     answer = None
     for frame in frames:
         answer = answer or model.load()
-        completions = []
+        completions, errors = [], []
         for start in range(0, len(frame), model.batch_size):
             chats = [json.loads(request) for request in frame.request_json.iloc[start : start + model.batch_size]]
-            for chat, text in zip(chats, answer(chats), strict=True):
+            for chat, (text, error) in zip(chats, _call(answer, chats)):
                 prompt = chat[-1]["content"]
-                completions.append(text.split(prompt, 1)[-1].lstrip() if model.echoes_prompt and prompt else text)
-        yield pd.DataFrame({"request_id": frame.request_id, "model": model.name, "completion": completions})
+                is_echoed = model.echoes_prompt and prompt and text
+                completions.append(text.split(prompt, 1)[-1].lstrip() if is_echoed else text)
+                errors.append(error)
+        yield frame[["request_id"]].assign(model=model.name, completion=completions, error=errors)
 
 
-def complete_requests(lake: Lakehouse, model: LanguageModel, requests_per_commit: int = 1_000_000) -> int:
+def complete_requests(lake: Lakehouse, model: LanguageModel) -> int:
     """Send the stored requests that ``model`` has not answered yet, and store only the text that it generates.
 
-    Answers are published in portions, so a stop loses at most one and the next run goes on with the rest.
-    Returns the number of requests sent.
+    A call that fails is recorded and stops nothing; the next run sends its request again. Answers are published in
+    portions, so a stop loses at most one. Returns the number of requests sent.
     """
     completions = lake.table(COMPLETIONS)
     completions.create()
     pending = without_keys(lake.read(REQUESTS), _answers(lake, model.name), ["request_id"])
     total = pending.count()
     if total:
-        portion = f"pmod(xxhash64(request_id), {math.ceil(total / requests_per_commit)})"
+        portion = f"pmod(xxhash64(request_id), {math.ceil(total / model.requests_per_commit)})"
         portions = Lakehouse.scratch(lake.spark).table(TableSpec("pending", partition_by=portion))
         portions.replace(pending.select("request_id", "request_json"))
         for number in sorted(portions.partitions):
             requests = spread(portions.read([number]))
             completions.append(requests.mapInPandas(partial(_generate, model), COMPLETIONS.schema))
+        if failed := failed_requests(lake, model.name).count():
+            log.warning("%d requests to %s failed; their errors are in %s.", failed, model.name, COMPLETIONS.name)
     return total
 
 
+def failed_requests(lake: Lakehouse, model_name: str) -> DataFrame:
+    """The requests that were sent but never answered, each with one of its errors."""
+    failures = lake.read(COMPLETIONS).where((F.col("model") == model_name) & F.isnotnull("error"))
+    failures = failures.groupBy("request_id").agg(F.max("error").alias("error"))
+    return without_keys(failures, _answers(lake, model_name), ["request_id"])
+
+
 def _answers(lake: Lakehouse, model_name: str) -> DataFrame:
-    return lake.read(COMPLETIONS).where(F.col("model") == model_name).drop("model")
+    return lake.read(COMPLETIONS).where((F.col("model") == model_name) & F.isnull("error")).drop("model", "error")
 
 
 def completions_by_row(lake: Lakehouse, model_name: str) -> DataFrame:

@@ -17,7 +17,7 @@ from lakeloom.text.classifier import learn_and_label
 from lakeloom.text.inputs import PRODUCT_CATALOG, PRODUCT_REVIEWS, SUPPORT_MESSAGES, WORD_LISTS
 from lakeloom.text.lexicon import extract_fields, score_sentiment
 from lakeloom.text.products import product_scorecard
-from lakeloom.text.questions import classify_rows, flag_rows
+from lakeloom.text.questions import classify_rows, extract_answers, flag_rows
 from lakeloom.text.redaction import redact
 
 # Classifiers learn from the texts before this time, which leaves the later ones for measuring them.
@@ -28,6 +28,13 @@ STARS_BY_SENTIMENT = {"neutral": (3, 3), "negative": (1, 2), "positive": (4, 5)}
 # The question put to a language model about each product description.
 OUTDOOR_PROMPT = "Is this product suitable for outdoor use? Product: {0}"
 
+# The questions put to it about each support message, by the column that takes the answer.
+MESSAGE_QUESTIONS = {
+    "first_name": "What is the writer's first name?",
+    "city": "Which city does the writer mention?",
+    "is_question": "Does the writer ask a question, true or false?",
+}
+
 
 def _scored_reviews(spark: SparkSession, data_dir: str, *kept: str) -> DataFrame:
     reviews = PRODUCT_REVIEWS.read(spark, data_dir).select("review_id", *kept, "review").distinct()
@@ -122,3 +129,16 @@ def support_prompt_categories(spark: SparkSession, data_dir: str, model: prompts
     """The support category that ``model`` picks for each message, with no examples and no word lists."""
     messages = _messages(spark, data_dir)
     return classify_rows(Lakehouse.scratch(spark), messages, "message_id", model, "message", support.CATEGORIES)
+
+
+def review_prompt_sentiments(spark: SparkSession, data_dir: str, model: prompts.LanguageModel) -> DataFrame:
+    """The sentiment that ``model`` sees in each review; null without a text or a usable answer."""
+    reviews = PRODUCT_REVIEWS.read(spark, data_dir).select("review_id", "review").distinct()
+    judged = classify_rows(Lakehouse.scratch(spark), reviews, "review_id", model, "review", list(STARS_BY_SENTIMENT))
+    return judged.withColumnRenamed("category", "sentiment")
+
+
+def support_prompt_fields(spark: SparkSession, data_dir: str, model: prompts.LanguageModel) -> DataFrame:
+    """What ``model`` answers to the ``MESSAGE_QUESTIONS`` about each support message."""
+    lake, messages = Lakehouse.scratch(spark), _messages(spark, data_dir)
+    return extract_answers(lake, messages, "message_id", model, "message", MESSAGE_QUESTIONS, {"is_question": "boolean"})

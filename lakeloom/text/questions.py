@@ -38,14 +38,21 @@ def classify_rows(
 
 
 def extract_answers(
-    lake: Lakehouse, rows: DataFrame, key: str, model: LanguageModel, text: str, questions: Mapping[str, str]
+    lake: Lakehouse,
+    rows: DataFrame,
+    key: str,
+    model: LanguageModel,
+    text: str,
+    questions: Mapping[str, str],
+    types: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """One column for each entry of ``questions``, with what the text says about it."""
+    """One column for each entry of ``questions``, with what the text says about it; a string unless in ``types``."""
     instruction = f"Answer with a JSON object that has these keys and answers their questions: {json.dumps(questions)}"
     answers = _instruct(lake, rows, key, model, instruction, text)
     outermost_braces = F.regexp_extract("completion", r"(?s)\{.*\}", 0)
     fields = F.from_json(outermost_braces, schema_of(**dict.fromkeys(questions, STRING)))
-    return answers.select(key, fields.alias("fields")).select(key, "fields.*")
+    typed = (F.col("fields")[name].try_cast((types or {}).get(name, "string")).alias(name) for name in questions)
+    return answers.select(key, fields.alias("fields")).select(key, *typed)
 
 
 def _instruct(

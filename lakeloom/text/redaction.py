@@ -7,17 +7,28 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeloom.functions.words import GAP, WORD, words
+from lakeloom.functions.words import GAP, WORD, WORD_CHARACTER, words
 from lakeloom.plans.sizing import by_key
 from lakeloom.text.lexicon import other_columns, with_weights
 
 # Categories that are recognised by word lists. A word in the lists of both belongs to the first.
 LISTED_CATEGORIES = {"ADDRESS": ("street", "city"), "NAME": ("first_name", "last_name")}
 
+_MAILBOX = r"[\p{L}\p{N}._%+-]"
+_DOMAIN = r"[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)++"
+
+# Phone numbers with a country code, with a leading zero and ten or eleven digits, and in the North American forms.
+_PHONE_FORMS = (
+    r"\+\d(?:[ .-]?\(\d{1,4}\)|[ .-]?\d){6,14}",
+    r"0\d{1,4}[ -]\d{3,4}[ -]?\d{3,4}",
+    r"(?:[01][ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[ .-]?)\d{3}[ .-]?\d{4}",
+    r"\d{3}[ .-]\d{4}",
+)
+
 # Categories that are recognised by their shape.
 PATTERN_CATEGORIES = {
-    "EMAIL": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)++",
-    "PHONE": r"(?<![\p{L}\p{N}])(?:\+\d{1,3}[ .-])?(?:\(\d{3}\) ?|\d{3}[ .-])?\d{3}[ .-]\d{4}(?![\p{L}\p{N}])",
+    "EMAIL": rf"(?<!{_MAILBOX})(?<!{_MAILBOX}['’]){_MAILBOX}++(?:['’]{_MAILBOX}++)*+@{_DOMAIN}",
+    "PHONE": rf"(?<!{WORD_CHARACTER})(?:{'|'.join(_PHONE_FORMS)})(?!{WORD_CHARACTER})",
 }
 
 

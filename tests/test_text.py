@@ -1,6 +1,7 @@
 """Classifiers on held-out texts, redaction options and batch prompting. All texts and contact data are made up."""
 
 import re
+from dataclasses import replace
 from itertools import product
 
 import pytest
@@ -89,6 +90,15 @@ def test_every_short_sequence_of_listed_words_numbers_and_gaps_is_redacted_by_th
     assert_matches_sql(queries.support_message_redaction(spark, folder), folder, REDACTED_MESSAGES)
 
 
+def test_contacts_are_redacted_in_their_common_forms(spark, word_lists):
+    phones = ["2125550123", "+12125550123", "+44 20 7946 0958", "+44 (0)20 7946 0958", "020 7946 0958", "1-212-555-0123"]
+    expected = {f"Call {phone}.": "Call [PHONE]." for phone in phones}
+    expected |= {"o'neil@example.test": "[EMAIL]", "'ada@example.test'": "'[EMAIL]'"}
+    expected |= {text: text for text in ("On 2025-01-02, order 123456 cost 1234.50.", "01.02.2025", "1234567890123456")}
+    rows = frame(spark, "original string, text string", *zip(expected, expected))
+    assert_rows(redact(rows, "text", word_lists, ["EMAIL", "PHONE"]).select("original", "redacted"), *expected.items())
+
+
 def test_contact_redaction_leaves_no_contact_and_changes_nothing_else(spark, data_dir):
     messages = dict(SUPPORT_MESSAGES.read(spark, data_dir).select("message_id", "message").collect())
     rows = queries.support_message_contact_redaction(spark, data_dir).collect()
@@ -112,13 +122,13 @@ def test_each_message_is_routed_once_despite_a_stop(spark, lake, tmp_path, word_
     assert_rows(routed, (1, "Billing", 2), (2, "Technical Support", 2), (3, "General Inquiry", 0))
 
 
-def reversing_model(name="reverser", fails_on=None):
+def reversing_model(name="reverser", fails_on=None, failure=RuntimeError):
     """A stand-in that repeats the prompt and then answers with it reversed."""
 
     def answer(chats):
         asked = [chat[0]["content"] for chat in chats]
         if fails_on in asked:
-            raise RuntimeError("the model went away")
+            raise failure("the model went away")
         return [f"user: {prompt}\n{prompt[::-1]}" for prompt in asked]
 
     return prompts.LanguageModel(name, lambda: answer, batch_size=3, echoes_prompt=True)
@@ -126,18 +136,27 @@ def reversing_model(name="reverser", fails_on=None):
 
 def test_completion_resumes_and_pays_for_each_prompt_once(spark, lake):
     rows = frame(spark, "id int, topic string", *((n, str(n % 20)) for n in range(50)), (50, None))
-    prompts.prepare_requests(lake, rows, "id", "Say {0}!", "topic")
-    with pytest.raises(Exception, match="the model went away"):
-        prompts.complete_requests(lake, reversing_model(fails_on="Say 3!"), requests_per_commit=5)
-    stored = lake.read(prompts.COMPLETIONS).count()
-    assert 0 < stored < 20
-    assert prompts.complete_requests(lake, reversing_model()) == 20 - stored
+    answers = prompts.ask(lake, rows, "id", reversing_model(fails_on="Say 3!"), "Say {0}!", "topic")
+    assert_rows(answers.where("completion IS NULL").select("id"), (3,), (23,), (43,), (50,))
+    assert_rows(prompts.failed_requests(lake, "reverser").select("error"), ("RuntimeError: the model went away",))
+    assert prompts.complete_requests(lake, reversing_model()) == 1
+    assert prompts.failed_requests(lake, "reverser").isEmpty()
     assert prompts.complete_requests(lake, reversing_model()) == 0
     assert prompts.complete_requests(lake, reversing_model("another")) == 20
     expected = {(n, f"Say {n % 20}!"[::-1]): 1 for n in range(50)} | {(50, None): 1}
     assert bag(prompts.completions_by_row(lake, "reverser"), "id", "completion") == expected
 
 
+def test_a_job_that_dies_keeps_the_portions_that_it_has_stored(spark, lake):
+    rows = frame(spark, "id int, topic string", *((n, str(n)) for n in range(20)))
+    dying = replace(reversing_model(fails_on="Say 3!", failure=SystemExit), requests_per_commit=5)
+    with pytest.raises(Exception, match="the model went away"):
+        prompts.ask(lake, rows, "id", dying, "Say {0}!", "topic")
+    stored = lake.read(prompts.COMPLETIONS).count()
+    assert 0 < stored < 20
+    assert prompts.complete_requests(lake, reversing_model()) == 20 - stored
+
+
 def test_answers_are_typed_and_null_where_they_miss_the_form(spark, lake):
     replies = ["Yes.", " no, never", "Not sure", '"billing".', 'Here: {"name": "Ada", "age": 36} Anything else?', None]
     rows = frame(spark, "id int, text string", *enumerate(replies))
@@ -152,3 +171,5 @@ def test_answers_are_typed_and_null_where_they_miss_the_form(spark, lake):
     assert_rows(answered(questions.classify_rows(lake, rows, "id", parrot, "text", ["Billing", "{1}"])), (3, "Billing"))
     wanted = {"name": "Who?", "age": "How old?", "city": "Where?"}
     assert_rows(answered(questions.extract_answers(lake, rows, "id", parrot, "text", wanted)), (4, "Ada", "36", None))
+    typed = questions.extract_answers(lake, rows, "id", parrot, "text", wanted, {"name": "date", "age": "int"})
+    assert_rows(answered(typed), (4, None, 36, None))
