@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import argparse
 import logging
+import pkgutil
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -13,16 +15,17 @@ from pyspark.sql.streaming import StreamingQuery
 from lakeloom.customers import history, replica
 from lakeloom.customers.inputs import CUSTOMER_CHANGE_LOG, CUSTOMER_SNAPSHOTS, latest_export
 from lakeloom.demand import evaluation, features, forecasting
-from lakeloom.demand.refresh import maintain_demand_view
+from lakeloom.demand.refresh import maintain_views
 from lakeloom.demand.sales import SALES_REPORTS, load_daily_sales
 from lakeloom.search import index, ranking
-from lakeloom.search.extractors import BASIC_EXTRACTORS
+from lakeloom.search.documents import Extractors
+from lakeloom.search.extractors import HTML_EXTRACTOR
 from lakeloom.search.inputs import DOCUMENT_FILES, SEARCH_QUERIES
 from lakeloom.session import build_session
 from lakeloom.sources.schema import literal_rows
 from lakeloom.sources.tables import Lakehouse, TableNotFound
+from lakeloom.streaming.maintenance import repeat
 from lakeloom.taxi import gold, streams, warehouse
-from lakeloom.taxi.inputs import TAXI_TRIPS
 from lakeloom.taxi.silver import SILVER_TRIPS
 from lakeloom.taxi.zones import SILVER_ZONES
 from lakeloom.text.inputs import PRODUCT_REVIEWS, SUPPORT_MESSAGES, WORD_LISTS
@@ -51,9 +54,9 @@ def check_warehouse(lake: Lakehouse, args: Arguments) -> None:
         raise SystemExit("\n".join(f"{t.model}.{t.column_name}: {t.failures} fail {t.test}" for t in failed))
 
 
-def clean_trips(lake: Lakehouse, args: Arguments) -> StreamingQuery:
-    """Bring the deduplicated trip table up to date."""
-    return streams.maintain_clean_trips(lake, TAXI_TRIPS.stream(lake.spark, args.input), once=not args.follow)
+def clean_trips(lake: Lakehouse, args: Arguments) -> StreamingQuery | None:
+    """Bring the deduplicated trip table up to date with the loads and deletions of bronze."""
+    return streams.follow_bronze(lake, once=not args.follow)
 
 
 def replicate_customers(lake: Lakehouse, args: Arguments) -> StreamingQuery:
@@ -75,8 +78,8 @@ def build_features(lake: Lakehouse, args: Arguments) -> None:
 
 
 def refresh_features(lake: Lakehouse, args: Arguments) -> StreamingQuery:
-    """Bring the demand view up to date with new store reports."""
-    return maintain_demand_view(lake, SALES_REPORTS.stream(lake.spark, args.input), once=not args.follow)
+    """Bring both feature views up to date with new store reports."""
+    return maintain_views(lake, SALES_REPORTS.stream(lake.spark, args.input), once=not args.follow)
 
 
 def train_forecaster(lake: Lakehouse, args: Arguments) -> None:
@@ -114,26 +117,35 @@ def score_reviews(lake: Lakehouse, args: Arguments) -> None:
     lake.table("reviews.sentiment").replace(score_sentiment(reviews, "review", word_lists))
 
 
+def _extractors(args: Arguments) -> Extractors:
+    return HTML_EXTRACTOR | ({".pdf": args.pdf_extractor} if args.pdf_extractor else {})
+
+
 def build_index(lake: Lakehouse, args: Arguments) -> None:
-    """Index the text, Markdown, HTML and PDF files of a folder."""
-    index.build_search_index(lake.spark, args.input, lake.root, BASIC_EXTRACTORS)
+    """Index the text, Markdown and HTML files of a folder, and its PDF files if there is an extractor for them."""
+    index.build_search_index(lake.spark, args.input, lake.root, _extractors(args))
 
 
-def refresh_index(lake: Lakehouse, args: Arguments) -> StreamingQuery:
-    """Bring the search index up to date with the table of uploads."""
-    uploads = DOCUMENT_FILES.stream(lake.spark, args.input)
-    return index.maintain_search_index(lake, uploads, args.input, extractors=BASIC_EXTRACTORS, once=not args.follow)
+def refresh_index(lake: Lakehouse, args: Arguments) -> DataFrame | StreamingQuery:
+    """Bring the search index up to date with a folder of documents, or with a table of uploads."""
+    if DOCUMENT_FILES.exists(lake.spark, args.input):
+        uploads, extractors = DOCUMENT_FILES.stream(lake.spark, args.input), _extractors(args)
+        return index.maintain_search_index(lake, uploads, args.input, extractors=extractors, once=not args.follow)
+    sync = partial(index.sync_search_index, lake.spark, args.input, lake.root, _extractors(args))
+    return repeat(lake.spark, sync, timedelta(hours=1)) if args.follow else sync().groupBy("outcome").count()
 
 
 def search(lake: Lakehouse, args: Arguments) -> DataFrame:
-    """Show the ten best passages for a text."""
-    hits = ranking.keyword_search(lake, literal_rows(lake.spark, [(1, args.text, None)], SEARCH_QUERIES.schema))
+    """Show the ten best passages for a text: by keyword, or by keyword and meaning if there is an embedding model."""
+    searches, model = literal_rows(lake.spark, [(1, args.text, args.language)], SEARCH_QUERIES.schema), args.embedding
+    hits = ranking.hybrid_search(lake, searches, model) if model else ranking.keyword_search(lake, searches)
     return ranking.with_passages(lake, hits).orderBy("hit_rank").select("hit_rank", "score", "file_url", "chunk")
 
 
-def compact(lake: Lakehouse, args: Arguments) -> None:
-    """Merge the small files that appends have left in a table. Do not run it beside the table's own job."""
-    lake.table(args.table).compact()
+def rewrite(lake: Lakehouse, args: Arguments) -> None:
+    """Write a table anew, which merges the small files of many appends. Do not run it beside the table's own job."""
+    table = lake.table(args.table)
+    table.append(table.read(), replacing=table.partitions)
 
 
 _OPTIONS = {
@@ -143,6 +155,9 @@ _OPTIONS = {
     "--date": {"type": date.fromisoformat},
     "--since": {"type": date.fromisoformat, "help": "also score the dates from this one on"},
     "--categories": {"nargs": "+", "choices": LISTED_CATEGORIES | PATTERN_CATEGORIES, "default": ["NAME", "ADDRESS"]},
+    "--pdf-extractor": {"type": pkgutil.resolve_name, "help": "module:name of a function from bytes to Markdown"},
+    "--embedding": {"type": pkgutil.resolve_name, "help": "module:name of an EmbeddingModel"},
+    "--language": {"help": "show only passages in this language"},
     "text": {},
     "table": {"help": "a dotted name, such as silver.trip_data"},
 }
@@ -150,7 +165,7 @@ _COMMANDS: dict[Callable[[Lakehouse, Arguments], DataFrame | StreamingQuery | No
     build_warehouse: ["--input"],
     refresh_warehouse: ["--input"],
     check_warehouse: [],
-    clean_trips: ["--input", "--follow"],
+    clean_trips: ["--follow"],
     replicate_customers: ["--input", "--follow"],
     customer_history: ["--input"],
     build_features: ["--input"],
@@ -161,10 +176,10 @@ _COMMANDS: dict[Callable[[Lakehouse, Arguments], DataFrame | StreamingQuery | No
     route_support: ["--input", "--follow"],
     redact_messages: ["--input", "--categories"],
     score_reviews: ["--input"],
-    build_index: ["--input"],
-    refresh_index: ["--input", "--follow"],
-    search: ["text"],
-    compact: ["table"],
+    build_index: ["--input", "--pdf-extractor"],
+    refresh_index: ["--input", "--pdf-extractor", "--follow"],
+    search: ["--language", "--embedding", "text"],
+    rewrite: ["table"],
 }
 
 

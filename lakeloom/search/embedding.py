@@ -33,17 +33,3 @@ def embed(text: Column | str, model: EmbeddingModel) -> Column:
             yield pd.Series(list(np.asarray(encode(texts.tolist()), dtype=np.float32)))
 
     return embedding(text)
-
-
-def _hash_trigrams(texts: list[str], dimensions: int = 509) -> np.ndarray:
-    vectors = np.zeros((len(texts), dimensions), dtype=np.float32)
-    for vector, text in zip(vectors, texts):
-        codes = np.frombuffer(f" {text.lower()} ".encode(), dtype=np.uint8).astype(np.int64)
-        trigrams = codes[:-2] << 16 | codes[1:-1] << 8 | codes[2:]
-        vector[:] = np.sqrt(np.bincount(trigrams % dimensions, minlength=dimensions))
-    # Centring keeps long texts, which have some of every trigram, from resembling every search.
-    return vectors - vectors.mean(axis=1, keepdims=True)
-
-
-# A model without weights. It sees spelling, not meaning: it finds inflected and misspelt words, but no synonyms.
-SPELLING_EMBEDDINGS = EmbeddingModel("spelling", lambda: _hash_trigrams)

@@ -1,20 +1,13 @@
-"""Two small extractors that need only the standard library. For scanned or typeset PDFs, supply your own."""
+"""HTML to Markdown with the standard library. For PDF and other formats the caller supplies an extractor."""
 
 from __future__ import annotations
 
-import re
-import zlib
 from html.parser import HTMLParser
-from itertools import groupby
 
 _BLOCK_PREFIXES = {f"h{level}": "#" * level + " " for level in range(1, 7)} | {"li": "- "}
 _BLOCK_TAGS = {*_BLOCK_PREFIXES, "p", "div", "br", "tr", "pre", "blockquote", "section", "article"}
 _HIDDEN_TAGS = {"title", "style", "script"}
 
-_PDF_STREAM = re.compile(rb"\bstream\r?\n(.*?)endstream", re.DOTALL)
-_PDF_SIZE_OR_TEXT = re.compile(rb"([\d.]+)\s+Tf|\(((?:[^\\)]|\\.)*)\)\s*Tj", re.DOTALL)
-_PDF_ESCAPE = re.compile(rb"\\(?:([0-7]{1,3})|([nrt])|(.))", re.DOTALL)
-
 
 class _Blocks(HTMLParser):
     """Gathers the visible text of a page as blocks, each with the Markdown prefix of its tag."""
@@ -26,15 +19,21 @@ class _Blocks(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         self.is_hidden = tag in _HIDDEN_TAGS
-        if tag in _BLOCK_TAGS:
-            self.blocks.append((_BLOCK_PREFIXES.get(tag, ""), []))
-        elif tag in ("td", "th"):
-            self.handle_data(" ")
+        self._break_at(tag, _BLOCK_PREFIXES.get(tag, ""))
 
     def handle_endtag(self, tag: str) -> None:
         self.is_hidden = False
+        self._break_at(tag, "")
+
+    def _break_at(self, tag: str, next_prefix: str) -> None:
+        """A plain block inside a heading, or at the start of a list item, is part of it."""
         if tag in _BLOCK_TAGS:
-            self.blocks.append(("", []))
+            prefix, parts = self.blocks[-1]
+            is_inside = prefix.startswith("#") or (prefix and not any(part.strip() for part in parts))
+            if tag in _BLOCK_PREFIXES or not is_inside:
+                self.blocks.append((next_prefix, []))
+        if tag in _BLOCK_TAGS or tag in ("td", "th"):
+            self.handle_data(" ")
 
     def handle_data(self, data: str) -> None:
         if not self.is_hidden:
@@ -50,30 +49,4 @@ def html_to_markdown(content: bytes) -> str:
     return "\n\n".join(prefix + text for prefix, text in blocks if text)
 
 
-def _unescape(match: re.Match[bytes]) -> bytes:
-    octal, white_space, literal = match.groups()
-    return bytes([int(octal, 8) % 256]) if octal else b" " if white_space else literal
-
-
-def plain_pdf_to_markdown(content: bytes) -> str:
-    """The text of a PDF that draws plain strings in reading order. Type larger than the smallest is a heading."""
-    if not content.startswith(b"%PDF-") or b"%%EOF" not in content[-1024:]:
-        raise ValueError("not a complete PDF file")
-    lines, size = [], 0.0
-    for stream in _PDF_STREAM.findall(content):
-        drawing = zlib.decompressobj().decompress(stream) if stream.startswith(b"\x78") else stream
-        for new_size, text in _PDF_SIZE_OR_TEXT.findall(drawing):
-            if new_size:
-                size = float(new_size)
-            elif text.strip():
-                lines.append((size, _PDF_ESCAPE.sub(_unescape, text).decode("cp1252", "replace").strip()))
-    if not lines:
-        raise ValueError("the PDF draws no plain text")
-
-    heading_sizes = sorted({size for size, _ in lines}, reverse=True)[:-1]
-    prefixes = {size: "#" * min(level, 6) + " " for level, size in enumerate(heading_sizes, 1)}
-    runs = groupby(lines, key=lambda line: line[0])
-    return "\n\n".join("\n".join(prefixes.get(size, "") + text for _, text in run) for size, run in runs)
-
-
-BASIC_EXTRACTORS = {".html": html_to_markdown, ".pdf": plain_pdf_to_markdown}
+HTML_EXTRACTOR = {".html": html_to_markdown}

@@ -1,12 +1,13 @@
-"""The inverted index over chunks: built from a folder of documents, or kept current from a stream of uploads.
+"""The inverted index over chunks: built from a folder of documents, synced with one, or fed by a stream of uploads.
 
-Chunks and postings are bucketed by file, not by word. A word that is in every chunk thus makes no hot partition,
-and a changed file concerns a single bucket. Within its files a bucket is sorted by word, so a search for a few
-words reads only a few pages of each.
+Its tables are bucketed by file, not by word. A word that is in every chunk thus makes no hot partition, and a changed
+file concerns a single bucket: no other is read or rewritten. Within its files a bucket of postings is sorted by word,
+so a search for a few words reads only a few pages of each.
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import timedelta
 from functools import partial
 
@@ -16,22 +17,24 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lakeloom.functions.words import terms
 from lakeloom.operators.joins import join_skewed, with_keys, without_keys
-from lakeloom.operators.keyed import KeyedTable
 from lakeloom.operators.mutations import replace_keys
 from lakeloom.plans.concurrency import run_together
 from lakeloom.plans.sizing import spread
-from lakeloom.plans.staging import cached
+from lakeloom.plans.staging import cached, staged
 from lakeloom.search.chunking import split_markdown, with_context
-from lakeloom.search.documents import TEXT_SUFFIXES, Extractors, current_text, extract_text, latest_uploads
+from lakeloom.search.documents import TEXT_SUFFIXES, Extractors, current_text, extract_text, has_suffix, latest_uploads
 from lakeloom.search.embedding import EmbeddingModel, embed
 from lakeloom.search.inputs import DOCUMENT_FILES
-from lakeloom.sources.landing import scan_folder
-from lakeloom.sources.schema import BIGINT, DOUBLE, INT, STRING, TIMESTAMP, schema_of
+from lakeloom.sources.landing import list_folder, scan_folder, with_contents
+from lakeloom.sources.schema import BIGINT, INT, STRING, TIMESTAMP, literal_rows, schema_of
 from lakeloom.sources.tables import Lakehouse, Mark, TableSpec
 from lakeloom.streaming.maintenance import maintain
 
-RAW_TEXT = TableSpec("search.raw_text")
-UNREADABLE_FILES = TableSpec("quarantine.documents")
+_VERSION_SCHEMA = schema_of(relative_path=STRING, last_modified=TIMESTAMP, size_bytes=BIGINT)
+_TEXT_SCHEMA = schema_of(*_VERSION_SCHEMA, status=STRING, extracted_layout=STRING, n_chars=BIGINT)
+
+RAW_TEXT = TableSpec("search.raw_text", _TEXT_SCHEMA, bucket_by="relative_path")
+UNREADABLE_FILES = TableSpec("quarantine.documents", _TEXT_SCHEMA)
 CHUNKS = TableSpec(
     "search.chunks",
     schema_of(relative_path=STRING, chunk_no=INT, file_url=STRING, chunk=STRING, language=STRING),
@@ -51,19 +54,16 @@ POSTINGS = TableSpec(
     bucket_by="relative_path",
     sort_by="term",
 )
-INDEX_SIZE = TableSpec("search.index_size", schema_of(chunk_count=BIGINT, mean_length=DOUBLE))
-# Removed files stay listed, so that an older version that arrives late cannot bring them back.
-INDEXED_VERSIONS = TableSpec(
-    "search.indexed_versions", schema_of(relative_path=STRING, last_modified=TIMESTAMP), bucket_by="relative_path"
-)
+# The totals that ranking needs. A bucket's revision tells the stored embeddings that its chunks have changed.
+BUCKET_TOTALS = TableSpec("search.bucket_totals", schema_of(bucket=BIGINT, chunks=BIGINT, words=BIGINT, revision=BIGINT))
+# A removed file stays listed without a size, so that an older version that arrives late cannot bring it back.
+INDEXED_VERSIONS = TableSpec("search.indexed_versions", _VERSION_SCHEMA, bucket_by="relative_path")
+# The files that a sync has begun to replace. After a stop they are replaced again, whatever the folder says by then.
+PENDING_FILES = TableSpec("search.pending_files", schema_of(relative_path=STRING))
 
 _FILE_KEY = ("relative_path",)
 _IS_UNREADABLE = "status != 'ok'"
-
-
-def by_file(lake: Lakehouse, spec: TableSpec) -> KeyedTable:
-    """One of the index's tables, whose rows are replaced file by file. Read them only through this."""
-    return KeyedTable(lake, spec, _FILE_KEY)
+_REVISION = "revision"
 
 
 def postings_of(chunks: DataFrame) -> DataFrame:
@@ -91,25 +91,51 @@ def term_statistics(postings: DataFrame) -> DataFrame:
     )
 
 
+def index_size(lake: Lakehouse) -> tuple[int, float | None]:
+    """The number of chunks, and their mean length in words."""
+    return lake.read(BUCKET_TOTALS).selectExpr("coalesce(sum(chunks), 0)", "try_divide(sum(words), sum(chunks))").first()
+
+
+def with_index_counts(lake: Lakehouse, files: DataFrame) -> DataFrame:
+    """Add how many ``chunks``, ``postings`` and word ``occurrences`` the index holds of each file."""
+    chunks = lake.read(CHUNKS).groupBy(*_FILE_KEY).agg(F.count("*").alias("chunks"))
+    words = lake.read(POSTINGS).groupBy(*_FILE_KEY)
+    words = words.agg(F.count("*").alias("postings"), F.sum("term_count").alias("occurrences"))
+    counted = files.join(chunks, list(_FILE_KEY), "left").join(words, list(_FILE_KEY), "left")
+    return counted.fillna(0, ["chunks", "postings", "occurrences"])
+
+
 def chunk_vectors(lake: Lakehouse, model: EmbeddingModel) -> DataFrame:
-    """The stored embedding of each current chunk. The model sees only chunks that are new or have changed."""
-    chunks, vectors = by_file(lake, CHUNKS), lake.table(f"search.vectors.{model.name}")
-    current = Mark(CHUNKS.name, chunks.version)
-    if not vectors.reached(current):
+    """The stored embedding of each current chunk. Only changed buckets are read, and only new chunks are embedded."""
+    chunks, totals = lake.table(CHUNKS), lake.table(BUCKET_TOTALS)
+    vectors = lake.table(TableSpec(f"search.vectors.{model.name}", partition_by=chunks.partition_sql))
+    if vectors.exists() and vectors.partition_sql != chunks.partition_sql:
+        vectors.drop()
+    current = Mark(_REVISION, totals.position(_REVISION))
+    if not vectors.exists() or not vectors.reached(current):
+        stale = [row.bucket for row in totals.read().where(F.col("revision") > vectors.position(_REVISION)).collect()]
         key = ["relative_path", "chunk_no", "language", "digest"]
-        rows = chunks.read().withColumn("digest", F.xxhash64("chunk"))
-        new = without_keys(rows, vectors.read(), key) if vectors.exists() else rows
+        rows = chunks.read(stale).withColumn("digest", F.xxhash64("chunk"))
+        new = without_keys(rows, vectors.read(stale), key) if vectors.exists() else rows
         embedded = spread(new).select(*key, embed("chunk", model).alias("vector"))
         if vectors.exists():
-            embedded = embedded.unionByName(with_keys(vectors.read(), rows, key))
-        vectors.replace(embedded, mark=current)
+            embedded = embedded.unionByName(with_keys(vectors.read(stale), rows, key))
+        vectors.append(embedded, replacing=stale, mark=current)
     return vectors.read()
 
 
-def _store_index_size(lake: Lakehouse) -> None:
-    total_words = by_file(lake, POSTINGS).read().select(F.sum("term_count")).scalar()
-    size = by_file(lake, CHUNKS).read().agg(F.count("*").alias("chunk_count"))
-    lake.table(INDEX_SIZE).replace(size.withColumn("mean_length", F.try_divide(total_words, "chunk_count")))
+def _count_buckets(lake: Lakehouse, buckets: Collection[int]) -> None:
+    """Store the totals of ``buckets`` anew, also of those that have become empty."""
+    chunks, postings, totals = (lake.table(spec) for spec in (CHUNKS, POSTINGS, BUCKET_TOTALS))
+    totals.create()
+    revision, bucket = totals.next_mark(_REVISION), chunks.partition_of_row()
+    parts = (
+        literal_rows(lake.spark, [(number, 0, 0) for number in buckets], schema_of(*BUCKET_TOTALS.schema[:3]))
+        .union(chunks.read(buckets).select(bucket, F.lit(1), F.lit(0)))
+        .union(postings.read(buckets).select(bucket, F.lit(0), "term_count"))
+    )
+    counted = parts.groupBy("bucket").agg(F.sum("chunks"), F.sum("words"), F.lit(revision.position))
+    totals.replace(totals.read().where(~F.col("bucket").isin(set(buckets))).union(counted), mark=revision)
 
 
 def build_search_index(
@@ -127,15 +153,56 @@ def build_search_index(
     lake = Lakehouse(spark, output_dir)
     is_table = DOCUMENT_FILES.exists(spark, input_dir)
     uploads = DOCUMENT_FILES.read(spark, input_dir) if is_table else scan_folder(spark, input_dir)
-    raw_text = lake.save(RAW_TEXT, current_text(uploads, extractors))
+    chunks, versions = lake.table(CHUNKS), lake.table(INDEXED_VERSIONS)
+    # Until the build has finished, a sync finds no version and starts over.
+    versions.drop()
+    raw_text, buckets_before = lake.save(RAW_TEXT, current_text(uploads, extractors)), chunks.partitions
 
     def index() -> None:
-        chunks = by_file(lake, CHUNKS)
         chunks.replace(with_context(split_markdown(spread(raw_text, *_FILE_KEY)), base_url or input_dir))
-        by_file(lake, POSTINGS).replace(postings_of(chunks.read()), clustered=True)
-        _store_index_size(lake)
+        lake.table(POSTINGS).replace(postings_of(chunks.read()), clustered=True)
+        _count_buckets(lake, buckets_before | chunks.partitions)
 
     run_together(spark, [index, partial(lake.table(UNREADABLE_FILES).replace, raw_text.where(_IS_UNREADABLE))])
+    versions.replace(raw_text, clustered=True)
+
+
+def sync_search_index(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    extractors: Extractors | None = None,
+    base_url: str | None = None,
+) -> DataFrame:
+    """Make the index equal to that of ``build_search_index``, reading only the files that were added or replaced.
+
+    Changes are found by comparing the folder's listing with the indexed versions; without any, nothing is written.
+    Returns each file's ``outcome``: added, replaced, removed or unchanged.
+    """
+    lake, suffixes = Lakehouse(spark, output_dir), [*TEXT_SUFFIXES, *(extractors or ())]
+    _prepare_tables(lake)
+    pending, is_table = lake.table(PENDING_FILES), DOCUMENT_FILES.exists(spark, input_dir)
+    pending.create()
+    if is_table:
+        files = _with_size(latest_uploads(DOCUMENT_FILES.read(spark, input_dir), suffixes))
+    else:
+        files = list_folder(spark, input_dir).where(has_suffix(suffixes))
+
+    def present(rows: DataFrame, name: str) -> DataFrame:
+        return rows.dropna(subset="size_bytes").select(*_FILE_KEY, F.struct("last_modified", "size_bytes").alias(name))
+
+    outcome = """CASE WHEN indexed IS NULL THEN 'added' WHEN listed IS NULL THEN 'removed'
+                      WHEN listed != indexed THEN 'replaced' ELSE 'unchanged' END AS outcome"""
+    compared = present(files, "listed").join(present(lake.read(INDEXED_VERSIONS), "indexed"), list(_FILE_KEY), "full")
+    outcomes = staged(compared.selectExpr(*_FILE_KEY, outcome))
+    due = outcomes.where("outcome != 'unchanged'").select(*_FILE_KEY).union(pending.read())
+    if not due.isEmpty():
+        pending.replace(due.distinct())
+        wanted = with_keys(files, pending.read(), _FILE_KEY)
+        wanted = wanted if is_table else with_contents(spread(wanted))
+        _replace_files(lake, pending.read().join(wanted, list(_FILE_KEY), "left"), base_url or input_dir, extractors)
+        pending.truncate()
+    return outcomes
 
 
 def maintain_search_index(
@@ -148,27 +215,55 @@ def maintain_search_index(
     once: bool = False,
 ) -> StreamingQuery:
     """Keep chunks and index equal to a full build, replacing those of changed files and deleting those of removed."""
-    chunks, postings, versions = (by_file(lake, spec) for spec in (CHUNKS, POSTINGS, INDEXED_VERSIONS))
-    for table in (chunks, postings, versions):
-        table.main.create()
-    quarantine, suffixes = lake.table(UNREADABLE_FILES), [*TEXT_SUFFIXES, *(extractors or ())]
+    _prepare_tables(lake)
+    versions, suffixes = lake.table(INDEXED_VERSIONS), [*TEXT_SUFFIXES, *(extractors or ())]
 
     def refresh(batch: DataFrame, mark: Mark) -> None:
         if versions.reached(mark):
             return
         latest = latest_uploads(batch, suffixes)
-        if versions.main.partitions:
-            indexed = versions.rows_of(latest).withColumnRenamed("last_modified", "indexed")
-            latest = latest.join(indexed, "relative_path", "left").where("indexed IS NULL OR last_modified > indexed")
-        with cached(spread(latest, *_FILE_KEY)) as changed, cached(extract_text(changed, extractors)) as raw_text:
+        if versions.partitions:
+            indexed = versions.read(versions.partitions_of(batch)).selectExpr(*_FILE_KEY, "last_modified AS indexed")
+            latest = latest.join(indexed, list(_FILE_KEY), "left").where("indexed IS NULL OR last_modified > indexed")
+        _replace_files(lake, _with_size(latest), base_url, extractors, mark)
+
+    return maintain(versions, "uploads", uploads, refresh, every=freshness, once=once)
+
+
+def _with_size(uploads: DataFrame) -> DataFrame:
+    return uploads.withColumn("size_bytes", F.length("file_bytes").cast("bigint"))
+
+
+def _prepare_tables(lake: Lakehouse) -> None:
+    """Without a list of indexed versions, start from empty tables; a stopped build may have left rows in them."""
+    versions = lake.table(INDEXED_VERSIONS)
+    if not versions.exists():
+        buckets = lake.table(CHUNKS).partitions | lake.table(POSTINGS).partitions
+        for table in map(lake.table, (RAW_TEXT, UNREADABLE_FILES, CHUNKS, POSTINGS)):
+            table.drop()
+            table.create()
+        _count_buckets(lake, buckets)
+        versions.create()
+
+
+def _replace_files(
+    lake: Lakehouse, changed: DataFrame, base_url: str, extractors: Extractors | None, mark: Mark | None = None
+) -> None:
+    """Replace all that is stored of the ``changed`` files. One without ``file_bytes`` was removed."""
+    with cached(spread(changed, *_FILE_KEY)) as changed, cached(extract_text(changed, extractors)) as raw_text:
+        paths = staged(changed.select(*_FILE_KEY))
+        buckets = set(lake.table(CHUNKS).count_by_partition(paths))
+
+        def replace(spec: TableSpec, rows: DataFrame) -> None:
+            replace_keys(lake.table(spec), paths, _FILE_KEY, rows, mark, stale=buckets if spec.bucket_by else None)
+
+        with cached(with_context(split_markdown(raw_text), base_url)) as chunks:
             run_together(lake.spark, [
-                partial(chunks.replace_keys, changed, with_context(split_markdown(raw_text), base_url), mark),
-                partial(replace_keys, quarantine, changed, _FILE_KEY, raw_text.where(_IS_UNREADABLE), mark),
+                partial(replace, RAW_TEXT, raw_text),
+                partial(replace, UNREADABLE_FILES, raw_text.where(_IS_UNREADABLE)),
+                partial(replace, CHUNKS, chunks),
+                partial(replace, POSTINGS, postings_of(chunks)),
             ])
-            new_postings = postings_of(chunks.main.cluster(chunks.rows_of(changed)))
-            postings.replace_keys(changed, new_postings, mark, clustered=True)
-            _store_index_size(lake)
-            # Last, because these versions decide what a replay of the batch takes for changed.
-            versions.replace_keys(changed, changed, mark)
-
-    return maintain(versions.main, "uploads", uploads, refresh, every=freshness, once=once)
+        _count_buckets(lake, buckets)
+        # Last, because these versions decide what a repeated run takes for changed.
+        replace(INDEXED_VERSIONS, changed)

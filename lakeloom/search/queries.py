@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from lakeloom.search import documents, index, ranking, vectors
 from lakeloom.search.chunking import split_markdown
-from lakeloom.search.embedding import SPELLING_EMBEDDINGS, EmbeddingModel
-from lakeloom.search.extractors import BASIC_EXTRACTORS
+from lakeloom.search.embedding import EmbeddingModel
 from lakeloom.search.inputs import DOCUMENT_FILES, EMBEDDINGS, SEARCH_QUERIES
 from lakeloom.sources.tables import Lakehouse
 from lakeloom.text.prompts import LanguageModel
@@ -38,10 +37,8 @@ def document_text_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     return Lakehouse.scratch(spark).save(index.RAW_TEXT, _raw_text(spark, data_dir))
 
 
-def document_layout_parse(
-    spark: SparkSession, data_dir: str, extractors: documents.Extractors = BASIC_EXTRACTORS
-) -> DataFrame:
-    """The stored Markdown of the folder's current PDF and HTML files."""
+def converted_documents(spark: SparkSession, data_dir: str, extractors: documents.Extractors) -> DataFrame:
+    """The stored Markdown that the ``extractors`` make of the folder's current files, such as PDF and HTML."""
     return Lakehouse.scratch(spark).save(index.RAW_TEXT, _converted_text(spark, data_dir, extractors))
 
 
@@ -50,17 +47,17 @@ def document_title_author(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.document_fields(_raw_text(spark, data_dir))
 
 
-def document_layout_title_author(
-    spark: SparkSession, data_dir: str, extractors: documents.Extractors = BASIC_EXTRACTORS
-) -> DataFrame:
-    """The title and the author of each current PDF and HTML file."""
+def converted_titles_and_authors(spark: SparkSession, data_dir: str, extractors: documents.Extractors) -> DataFrame:
+    """The title and the author of each current file that has an extractor."""
     return documents.document_fields(_converted_text(spark, data_dir, extractors))
 
 
-def document_prompt_fields(spark: SparkSession, data_dir: str, model: LanguageModel) -> DataFrame:
-    """The title and the author that ``model`` finds in the whole text of each current text and Markdown file."""
+def document_prompt_fields(
+    spark: SparkSession, data_dir: str, model: LanguageModel, extractors: documents.Extractors | None = None
+) -> DataFrame:
+    """The title and the author that ``model`` finds in each current text file, and in each that has an extractor."""
     lake = Lakehouse.scratch(spark)
-    raw_text = lake.save(index.RAW_TEXT, _raw_text(spark, data_dir))
+    raw_text = lake.save(index.RAW_TEXT, documents.current_text(DOCUMENT_FILES.read(spark, data_dir), extractors))
     return extract_answers(lake, raw_text, "relative_path", model, "extracted_layout", DOCUMENT_QUESTIONS)
 
 
@@ -71,12 +68,12 @@ def document_markdown_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_search_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored chunks after the document job has built the search index."""
-    return index.by_file(_lake_with_index(spark, data_dir), index.CHUNKS).read()
+    return _lake_with_index(spark, data_dir).read(index.CHUNKS)
 
 
 def search_index_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored index: each word of each chunk, with the counts that ranking needs."""
-    postings = index.with_chunk_frequency(index.by_file(_lake_with_index(spark, data_dir), index.POSTINGS).read())
+    postings = index.with_chunk_frequency(_lake_with_index(spark, data_dir).read(index.POSTINGS))
     return postings.select(
         "term", "relative_path", "chunk_no", "term_count", "chunk_length", "chunk_frequency", "language"
     )
@@ -86,7 +83,7 @@ def search_index_stream_refresh(spark: SparkSession, data_dir: str) -> DataFrame
     """The words of the index after the uploads are read as a stream."""
     lake = Lakehouse.scratch(spark)
     index.maintain_search_index(lake, DOCUMENT_FILES.stream(spark, data_dir), data_dir, once=True)
-    return index.term_statistics(index.by_file(lake, index.POSTINGS).read())
+    return index.term_statistics(lake.read(index.POSTINGS))
 
 
 def search_top_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,13 +91,13 @@ def search_top_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.keyword_search(_lake_with_index(spark, data_dir), SEARCH_QUERIES.read(spark, data_dir))
 
 
-def search_passages_all_formats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten best passages for each saved search, with text and link, from an index that also has PDF and HTML."""
-    lake = _lake_with_index(spark, data_dir, BASIC_EXTRACTORS)
+def best_passages(spark: SparkSession, data_dir: str, extractors: documents.Extractors) -> DataFrame:
+    """The ten best passages for each saved search, with text and link, also from files that have an extractor."""
+    lake = _lake_with_index(spark, data_dir, extractors)
     return ranking.with_passages(lake, ranking.keyword_search(lake, SEARCH_QUERIES.read(spark, data_dir)))
 
 
-def search_hybrid_ranking(spark: SparkSession, data_dir: str, model: EmbeddingModel = SPELLING_EMBEDDINGS) -> DataFrame:
+def hybrid_hits(spark: SparkSession, data_dir: str, model: EmbeddingModel) -> DataFrame:
     """The ten best chunks for each saved search, by keyword and embedding together."""
     return ranking.hybrid_search(_lake_with_index(spark, data_dir), SEARCH_QUERIES.read(spark, data_dir), model)
 

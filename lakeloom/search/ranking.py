@@ -17,7 +17,7 @@ from lakeloom.plans.concurrency import run_together
 from lakeloom.plans.sizing import broadcast_if_small, by_key, can_broadcast
 from lakeloom.plans.staging import staged
 from lakeloom.search.embedding import EmbeddingModel, embed
-from lakeloom.search.index import CHUNKS, INDEX_SIZE, POSTINGS, by_file, chunk_vectors
+from lakeloom.search.index import CHUNKS, POSTINGS, chunk_vectors, index_size
 from lakeloom.search.vectors import nearest
 from lakeloom.sources.tables import Lakehouse
 
@@ -37,10 +37,10 @@ def _narrowed(postings: DataFrame, wanted: DataFrame) -> DataFrame:
 
 def keyword_scores(lake: Lakehouse, searches: DataFrame, k1: float = 1.2, b: float = 0.75) -> DataFrame:
     """The BM25 ``score`` (Robertson and Zaragoza 2009) of every chunk that holds a word of a search."""
-    chunk_count, mean_length = lake.read(INDEX_SIZE).first()
+    chunk_count, mean_length = index_size(lake)
     term = F.explode(F.array_distinct(terms("query_text"))).alias("term")
     wanted = searches.select("query_id", "language_filter", term)
-    postings = _narrowed(by_file(lake, POSTINGS).read(), wanted)
+    postings = _narrowed(lake.read(POSTINGS), wanted)
 
     holding = F.count("*")
     rarity = F.log(1 + (chunk_count - holding + 0.5) / (holding + 0.5)).alias("rarity")
@@ -96,8 +96,8 @@ def hybrid_search(
 
     The keyword ranking and the semantic one each give a chunk ``1 / (damping + rank)``. A chunk that is behind the
     first ``damping + 2 * k`` in both gets less than each of the first ``k`` in one. So only those in front have their
-    rank in the other ranking counted, and the result is that of fusing both in full. Only for a batch so large that
-    its semantic search is approximate does that ranking end with what the search finds.
+    rank in the other ranking counted, and the result is that of fusing both in full. A search's hits do not depend on
+    the other searches of the batch, however many there are.
     """
     depth = damping + 2 * k
 
@@ -120,5 +120,5 @@ def hybrid_search(
 
 def with_passages(lake: Lakehouse, hits: DataFrame) -> DataFrame:
     """Add each hit's link and text."""
-    passages = by_file(lake, CHUNKS).read().join(broadcast_if_small(staged(hits)), list(_CHUNK_KEY))
+    passages = lake.read(CHUNKS).join(broadcast_if_small(staged(hits)), list(_CHUNK_KEY))
     return passages.select(*hits.columns, "file_url", "chunk")

@@ -8,8 +8,10 @@ Tasks multiply bounded blocks of vectors and emit ``k`` rows per query, never pa
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -21,23 +23,38 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from lakeloom.operators.ordering import top_per_key
+from lakeloom.operators.ordering import number_rows, top_per_key
 from lakeloom.plans.sizing import broadcast_if_small, shuffle_width, spread
 from lakeloom.plans.staging import staged
 from lakeloom.sources.schema import BIGINT, DOUBLE, INT, schema_of
+from lakeloom.sources.tables import Lakehouse
 
-# Up to this many queries are broadcast and compared with every item.
-MAX_BROADCAST_QUERIES = 2048
+log = logging.getLogger(__name__)
+
+# The queries that an exact search broadcasts and compares with every item in one scan.
+QUERIES_PER_SCAN = 2048
 # The most queries, and the most items, that one call in a task holds.
 BLOCK_ROWS = 8192
-# Items per cell: enough that comparing a query with them costs more than sending it there.
-CELL_ROWS = 1024
-MIN_CELLS, MAX_CELLS = 16, 16_384
 
 _DIGITS = 9
 _QUERIES_PER_PRODUCT = 128
-_CALIBRATION_QUERIES = 256
-_TRAINING_ROWS_PER_CELL = 256
+
+
+@dataclass(frozen=True)
+class CellSearch:
+    """The settings of an approximate search.
+
+    All items are clustered into ``cells``, by default as many as the root of their number, in so many k-means
+    ``passes``. A query is compared with the items of the ``visits`` cells closest to it. How many it needs depends on
+    the data, so by default that is measured: ``test_queries`` queries are also answered by brute force, and the least
+    number is taken that finds the share ``recall`` of their true neighbours.
+    """
+
+    cells: int | None = None
+    visits: int | None = None
+    passes: int = 5
+    recall: float = 0.92
+    test_queries: int = 256
 
 
 def is_usable(vector: Column, dimensions: int) -> Column:
@@ -160,53 +177,58 @@ def _rows_of(hits: pa.Table, queries: pa.Table) -> list[int]:
     return [rows[str(query)] for query in hits["query"].to_pylist()]
 
 
+def _in_blocks(queries: DataFrame) -> Iterator[pa.Table]:
+    """All of the stored ``queries``, ``QUERIES_PER_SCAN`` at a time; one empty block if there are none."""
+    count = queries.count()
+    if count <= QUERIES_PER_SCAN:
+        yield queries.toArrow()
+        return
+    numbered = staged(number_rows(queries, ["query"], "__number"))
+    for first in range(1, count + 1, QUERIES_PER_SCAN):
+        yield numbered.where(F.col("__number").between(first, first + QUERIES_PER_SCAN - 1)).drop("__number").toArrow()
+
+
 def nearest(queries: DataFrame, items: DataFrame, k: int, also: DataFrame | None = None) -> DataFrame:
-    """Each query's ``k`` nearest items: exactly if the queries are few enough to broadcast, else approximately.
+    """Each query's ``k`` nearest items, exactly, in one scan of the items for each block of queries.
 
-    ``also`` names a few items per query that an exact search returns with their rank, however far they are.
+    ``also`` names a few items per query that are returned with their rank, however far they are. Where there are too
+    many queries for that many scans, choose ``nearest_approx``.
     """
-    few = queries.limit(MAX_BROADCAST_QUERIES + 1).toArrow()
-    if len(few) > MAX_BROADCAST_QUERIES:
-        return nearest_approx(staged(queries), items, k)
-    schema = _candidate_schema(queries, items)
-    best = _scan(few, items, k, schema)
-    return best if also is None else best.union(_ranks_of(also, few, items, schema).where(F.col("hit_rank") > k))
-
+    schema, hits = _candidate_schema(queries, items), Lakehouse.scratch(items.sparkSession).table("hits")
+    for block in _in_blocks(staged(queries)):
+        best = _scan(block, items, k, schema)
+        if also is not None:
+            best = best.union(_ranks_of(also, block, items, schema).where(F.col("hit_rank") > k))
+        hits.append(best)
+    return hits.read()
 
-def nearest_approx(queries: DataFrame, items: DataFrame, k: int, recall: float = 0.92) -> DataFrame:
-    """Each query's ``k`` nearest items, of which about the share ``recall`` are the truly nearest.
 
-    Items are clustered into cells and a query visits only those closest to it (Jégou, Douze and Schmid 2011). How
-    many it takes depends on the data, so that is measured on a few queries whose exact answers are computed.
-    """
+def nearest_approx(queries: DataFrame, items: DataFrame, k: int, search: CellSearch = CellSearch()) -> DataFrame:
+    """About each query's ``k`` nearest items, from the cells closest to it (Jégou, Douze and Schmid 2011)."""
     schema = _candidate_schema(queries, items)
     # Ties go to the smallest ids, so of any number of equal vectors only the first k can be hits.
     hashed = items.withColumn("hash", F.xxhash64("vector"))
     items = staged(top_per_key(hashed, ["hash", "tag", "vector"], ["item"], k, "copy").drop("hash", "copy"))
     item_count = items.count()
-    sample = queries.orderBy(F.xxhash64("query")).limit(_CALIBRATION_QUERIES).toArrow()
-    if not item_count or not len(sample):
-        return _scan(sample, items.limit(0), k, schema)
+    if not item_count or queries.isEmpty():
+        return nearest(queries.limit(0), items.limit(0), k)
 
-    centres = _train_centres(items, item_count)
+    centres = _train_centres(items, search.cells or math.isqrt(item_count), search.passes)
     placed = staged(spread(items).withColumn("cell", _closest_cells(items, centres, 1)[0]))
     sizes = np.zeros(len(centres), dtype=np.int64)
     for cell, size in placed.groupBy("cell").count().collect():
         sizes[cell] = size
 
-    cells_as_items = placed.select(F.col("cell").alias("item"), "tag", "vector")
-    true_cells = _scan(sample, cells_as_items, k, _candidate_schema(queries, cells_as_items)).toArrow()
-    visits = _visits_needed(sample, true_cells, centres, recall)
+    visits = search.visits or _visits_needed(queries, placed, centres, k, search)
+    log.info("Each query visits %d of %d cells.", visits, len(centres))
     visitors = staged(spread(queries).withColumn("cells", _closest_cells(queries, centres, visits, sizes, k)))
     return _ranked(_compare_within_cells(visitors.withColumn("cell", F.explode("cells")), placed, k, schema), k)
 
 
-def _train_centres(items: DataFrame, item_count: int) -> np.ndarray:
-    cells = min(max(item_count // CELL_ROWS, MIN_CELLS), MAX_CELLS)
-    training = items.where(F.exists("vector", lambda value: value != 0))
-    training = training.sample(min(1.0, cells * _TRAINING_ROWS_PER_CELL / item_count), seed=0)
-    clustering = KMeans(k=cells, distanceMeasure="cosine", initMode="random", maxIter=5, seed=0)
-    model = clustering.fit(training.select(array_to_vector("vector").alias("features")))
+def _train_centres(items: DataFrame, cells: int, passes: int) -> np.ndarray:
+    directed = spread(items.where(F.exists("vector", lambda value: value != 0)))
+    clustering = KMeans(k=max(cells, 2), distanceMeasure="cosine", initMode="random", maxIter=passes, seed=0)
+    model = clustering.fit(directed.select(array_to_vector("vector").alias("features")))
     return _unit_rows(np.stack(model.clusterCenters()))
 
 
@@ -234,12 +256,15 @@ def _closest_cells(
     return closest("vector")
 
 
-def _visits_needed(sample: pa.Table, true_cells: pa.Table, centres: np.ndarray, recall: float) -> int:
-    """How many cells a query must visit to reach the share ``recall`` of the sample's true neighbours."""
+def _visits_needed(queries: DataFrame, placed: DataFrame, centres: np.ndarray, k: int, search: CellSearch) -> int:
+    """How many cells the test queries must visit to reach the wanted share of their true neighbours."""
+    sample = queries.orderBy(F.xxhash64("query")).limit(search.test_queries).toArrow()
+    cells_as_items = placed.select(F.col("cell").alias("item"), "tag", "vector")
+    true_cells = _scan(sample, cells_as_items, k, _candidate_schema(queries, cells_as_items)).toArrow()
     place_of_cell = np.argsort(_cell_order(_directions(sample["vector"]), centres), axis=1)
     rows = _rows_of(true_cells, sample)
     places = place_of_cell[rows, true_cells["item"].to_pylist()]
-    return int(np.quantile(places, recall, method="higher")) + 1 if rows else 1
+    return int(np.quantile(places, search.recall, method="higher")) + 1 if rows else 1
 
 
 def _compare_within_cells(visitors: DataFrame, placed: DataFrame, k: int, schema: StructType) -> DataFrame:
@@ -268,8 +293,8 @@ def _compare_within_cells(visitors: DataFrame, placed: DataFrame, k: int, schema
     return groups.applyInArrow(lambda queries, items: _best_in_block(queries, items, k), schema)
 
 
-def nearest_others(vectors: DataFrame, key: str, vector: str, k: int, recall: float = 0.92) -> DataFrame:
+def nearest_others(vectors: DataFrame, key: str, vector: str, k: int, search: CellSearch = CellSearch()) -> DataFrame:
     """For each usable vector about its ``k`` nearest others: ``key``, hit_rank, neighbour_id and cosine."""
     rows = vectors.selectExpr(f"{key} AS id", "string(NULL) AS tag", f"{vector} AS vector")
-    hits = nearest_approx(rows.withColumnRenamed("id", "query"), rows.withColumnRenamed("id", "item"), k + 1, recall)
+    hits = nearest_approx(rows.withColumnRenamed("id", "query"), rows.withColumnRenamed("id", "item"), k + 1, search)
     return _ranked(hits.where("query != item").drop("hit_rank"), k).toDF(key, "hit_rank", "neighbour_id", "cosine")

@@ -3,12 +3,17 @@
 import pytest
 
 from lakeloom.cli import main
+from lakeloom.search.embedding import EmbeddingModel
 from lakeloom.taxi.dimensions import DIM_VENDOR
 
+BY_LENGTH = EmbeddingModel("length", lambda: lambda texts: [[len(text), 100] for text in texts])
+
 
 def test_the_warehouse_check_fails_on_a_broken_star(lake, small_data_dir):
     main(["refresh-warehouse", "--lake", lake.root, "--input", small_data_dir])
     main(["check-warehouse", "--lake", lake.root])
+    main(["clean-trips", "--lake", lake.root])
+    assert not lake.read("silver.clean_trips").isEmpty()
     lake.save(DIM_VENDOR.table, lake.read(DIM_VENDOR.table).where("vendor_id != 2"))
     with pytest.raises(SystemExit, match="fact_trip.vendor_sk"):
         main(["check-warehouse", "--lake", lake.root])
@@ -18,12 +23,15 @@ def test_a_search_shows_passages(lake, small_data_dir, capsys):
     main(["build-index", "--lake", lake.root, "--input", small_data_dir])
     main(["search", "--lake", lake.root, "author"])
     assert ".md" in capsys.readouterr().out
+    main(["search", "--lake", lake.root, "--language", "French", "author"])
+    assert ".md" not in capsys.readouterr().out
+    main(["search", "--lake", lake.root, "--embedding", f"{__name__}:BY_LENGTH", "wordthatisnowhere"])
+    assert ".md" in capsys.readouterr().out
 
 
 @pytest.mark.parametrize(
     ("command", "table"),
     [
-        ("clean-trips", "silver.clean_trips"),
         ("replicate-customers", "silver.customers"),
         ("customer-history", "gold.dim_customer"),
         ("build-features", "features.training_set"),

@@ -1,45 +1,42 @@
 """Indexing real files, refreshing the index, and ranking. All documents, the broken ones too, are made up."""
 
-import zlib
+import re
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lakeloom.search import documents, expected_sql, index, queries, ranking, vectors
+from lakeloom.search import expected_sql, index, queries, ranking, vectors
 from lakeloom.search.chunking import split_markdown
-from lakeloom.search.embedding import SPELLING_EMBEDDINGS, EmbeddingModel
-from lakeloom.search.extractors import BASIC_EXTRACTORS, html_to_markdown, plain_pdf_to_markdown
+from lakeloom.search.embedding import EmbeddingModel
+from lakeloom.search.extractors import HTML_EXTRACTOR, html_to_markdown
 from lakeloom.search.inputs import DOCUMENT_FILES, EMBEDDINGS, SEARCH_QUERIES
+from lakeloom.sources.tables import Lakehouse, Table
+from lakeloom.text.prompts import LanguageModel
 from tests.odd_tables import UPLOADS
 from tests.rows import upload
-from tests.support import assert_matches_sql, assert_rows, deliver, frame, run_sql, stopped_before_publishing
+from tests.support import assert_matches_sql, assert_rows, bag, deliver, files_below, frame, stopped_before_publishing
 
 PAGE = b"<title>Hidden</title><style>p{}</style><h1>Kites</h1><p>Wind &amp;\n <b>string</b>.</p><ul><li>Tail</li></ul>"
-DRAWING = rb"/F 20 Tf (Boats) Tj /F 10 Tf (Author: Zo\353) Tj (Oars \(two\)) Tj /F 14 Tf (Care) Tj /F 10 Tf (Tar) Tj"
 
-
-def pdf(stream):
-    return b"%PDF-1.4\n1 0 obj\nstream\n" + stream + b"\nendstream\nendobj\n%%EOF\n"
+# In these tests a PDF is its text behind a marker, and one without the marker cannot be read.
+EXTRACTORS = {**HTML_EXTRACTOR, ".pdf": lambda content: content.decode().split("%PDF ")[1]}
 
 
 def test_html_keeps_headings_and_reading_order():
     assert html_to_markdown(PAGE) == "# Kites\n\nWind & string.\n\n- Tail"
 
 
-@pytest.mark.parametrize("stream", [DRAWING, zlib.compress(DRAWING)], ids=["plain", "compressed"])
-def test_larger_type_in_a_pdf_becomes_headings(stream):
-    assert plain_pdf_to_markdown(pdf(stream)) == "# Boats\n\nAuthor: Zoë\nOars (two)\n\n## Care\n\nTar"
+def test_blocks_inside_headings_and_list_items_keep_their_marks():
+    page = b"<h1><div>Head</div><div>line</div></h1><ul><li> <p>First</p><p>More</p></li><li></li></ul><p>End</p>"
+    assert html_to_markdown(page) == "# Head line\n\n- First\n\nMore\n\nEnd"
 
 
-def test_titles_of_converted_files_are_those_in_their_metadata(spark, data_dir):
-    files = documents.latest_uploads(DOCUMENT_FILES.read(spark, data_dir), BASIC_EXTRACTORS).dropna()
-    contents = dict(files.select("relative_path", "file_bytes").collect())
-    converted = queries.document_layout_parse(spark, data_dir)
-    assert_rows(converted.select("relative_path", "status"), *((path, "ok") for path in contents))
-    for path, title, _ in queries.document_layout_title_author(spark, data_dir).collect():
-        stated = f"<title>{title}<" if path.endswith(".html") else f"/Title <FEFF{title.encode('utf-16-be').hex()}>"
-        assert stated.encode() in contents[path]
+def test_a_model_can_be_asked_about_converted_files(spark, tmp_path):
+    folder = deliver(tmp_path, DOCUMENT_FILES, upload("a.pdf", '%PDF {"title": "Boats"}'), upload("b.pdf", "cut"))
+    parrot = LanguageModel("parrot", lambda: lambda chats: [chat[0]["content"].split("Text: ")[1] for chat in chats])
+    fields = queries.document_prompt_fields(spark, folder, parrot, EXTRACTORS)
+    assert_rows(fields, ("a.pdf", "Boats", None), ("b.pdf", None, None))
 
 
 def test_pieces_cover_a_text_of_any_length(spark):
@@ -54,12 +51,12 @@ def test_pieces_cover_a_text_of_any_length(spark):
 def test_a_folder_of_files_becomes_searchable_and_a_rerun_replaces_it(spark, lake, tmp_path):
     folder = tmp_path / "documents"
     (folder / "water sports").mkdir(parents=True)
-    contents = {"kites.html": PAGE, "water sports/boats.pdf": pdf(DRAWING), "cut.pdf": b"%PDF-1.4", "bad.md": b"\xff"}
+    contents = {"kites.html": PAGE, "water sports/boats.pdf": b"%PDF Oars", "cut.pdf": b"%PDF-1.4", "bad.md": b"\xff"}
     for name, content in {**contents, "notes.txt": b"oars and paddles"}.items():
         (folder / name).write_bytes(content)
 
     def links():
-        index.build_search_index(spark, str(folder), lake.root, BASIC_EXTRACTORS, "https://docs.example.test/")
+        index.build_search_index(spark, str(folder), lake.root, EXTRACTORS, "https://docs.example.test/")
         hits = ranking.keyword_search(lake, frame(spark, SEARCH_QUERIES.schema, (1, "Oars", None)))
         return sorted(hit.file_url for hit in ranking.with_passages(lake, hits).collect())
 
@@ -69,17 +66,8 @@ def test_a_folder_of_files_becomes_searchable_and_a_rerun_replaces_it(spark, lak
     assert len(links()) == 1
 
 
-def test_passages_from_all_formats_hold_a_word_of_their_search(spark, data_dir):
-    hits = queries.search_passages_all_formats(spark, data_dir).join(SEARCH_QUERIES.read(spark, data_dir), "query_id")
-    rows = hits.collect()
-    assert {row.relative_path.rpartition(".")[2] for row in rows} == {"md", "txt", "pdf", "html"}
-    for row in rows:
-        asked = "".join(letter if letter.isalnum() else " " for letter in row.query_text.lower()).split()
-        assert any(word in row.chunk.lower() for word in asked)
-
-
 @pytest.mark.parametrize("newest_first", [False, True])
-def test_the_refreshed_index_equals_a_full_build(spark, lake, tmp_path, table_size, newest_first):
+def test_the_refreshed_index_equals_a_full_build(spark, lake, tmp_path, newest_first):
     def run(rows):
         folder = deliver(tmp_path, DOCUMENT_FILES, *rows)
         index.maintain_search_index(lake, DOCUMENT_FILES.stream(spark, folder), folder, once=True)
@@ -87,13 +75,62 @@ def test_the_refreshed_index_equals_a_full_build(spark, lake, tmp_path, table_si
     dates = sorted({row[1] for row in UPLOADS}, reverse=newest_first)
     first, second, third = ([row for row in UPLOADS if row[1] == date] for date in dates)
     run(first)
-    with stopped_before_publishing(index.POSTINGS.name, f"{index.POSTINGS.name}_recent"):
+    with stopped_before_publishing(index.POSTINGS.name):
         run(second)
     run(third)
-    chunks, postings = (index.by_file(lake, spec).read() for spec in (index.CHUNKS, index.POSTINGS))
+    chunks, postings = lake.read(index.CHUNKS), lake.read(index.POSTINGS)
     assert_matches_sql(chunks, str(tmp_path), expected_sql.CHUNKS, ["file_url"])
     assert_matches_sql(index.term_statistics(postings), str(tmp_path), expected_sql.TERM_STATISTICS)
-    assert lake.read(index.INDEX_SIZE).first().chunk_count == chunks.count()
+    assert index.index_size(lake)[0] == chunks.count()
+
+
+def test_a_synced_folder_equals_a_full_build_also_after_a_stop(spark, lake, tmp_path):
+    folder, rebuilt = tmp_path / "my documents", Lakehouse(spark, str(tmp_path / "rebuilt"))
+    folder.mkdir()
+
+    def sync(**contents):
+        for name, content in contents.items():
+            file = folder / name.replace("_", ".")
+            file.unlink() if content is None else file.write_bytes(content)
+        return dict(index.sync_search_index(spark, str(folder), lake.root, EXTRACTORS).collect())
+
+    sync(a_md=b"oars", b_md=b"sails", c_html=PAGE, d_pdf=b"cut")
+    with stopped_before_publishing(index.INDEXED_VERSIONS.name):
+        sync(a_md=b"paddles", b_md=None, e_txt=b"here only for a moment")
+    outcomes = sync(e_txt=None, f_md=b"\xff", d_pdf=b"%PDF whole")
+    assert outcomes == {"a.md": "replaced", "b.md": "removed", "c.html": "unchanged", "d.pdf": "replaced", "f.md": "added"}
+    index.build_search_index(spark, str(folder), rebuilt.root, EXTRACTORS)
+    for spec in (index.RAW_TEXT, index.UNREADABLE_FILES, index.CHUNKS, index.POSTINGS):
+        assert bag(lake.read(spec)) == bag(rebuilt.read(spec)), spec.name
+    assert index.index_size(lake) == index.index_size(rebuilt)
+    written = files_below(lake.root)
+    assert set(sync().values()) == {"unchanged"} and files_below(lake.root) == written
+
+
+def test_a_changed_file_costs_one_bucket(spark, lake, tmp_path, monkeypatch):
+    folder = tmp_path / "documents"
+    folder.mkdir()
+    for number in range(40):
+        (folder / f"{number}.md").write_text("sofa")
+    index.build_search_index(spark, str(folder), lake.root)
+    index.chunk_vectors(lake, topic_model())
+    names = [index.RAW_TEXT.name, index.CHUNKS.name, index.POSTINGS.name, "search.vectors.topics"]
+    before, read, buckets_read = {name: set(lake.read(name).inputFiles()) for name in names}, Table.read, set()
+
+    def watched(table, partitions=None):
+        if table.spec.name in names[:3]:
+            buckets_read.update(table.partitions if partitions is None else partitions)
+        return read(table, partitions)
+
+    (folder / "7.md").write_text("a boat")
+    with monkeypatch.context() as patch:
+        patch.setattr(Table, "read", watched)
+        index.sync_search_index(spark, str(folder), lake.root)
+        assert index.chunk_vectors(lake, topic_model(must_not_see="sofa")).count() == 40
+    assert len(buckets_read) == 1
+    for name in names:
+        changed = before[name] ^ set(lake.read(name).inputFiles())
+        assert {int(re.search(r"partition=(\d+)", file)[1]) for file in changed} == buckets_read, name
 
 
 def topic_model(must_not_see="\0"):
@@ -123,24 +160,6 @@ def test_hybrid_search_finds_by_meaning_what_keywords_miss(spark, lake, tmp_path
     assert_rows(hits, (1, 1, "a.md", 0, 2 / 61, 1, 1), (1, 2, "b.md", 0, 1 / 62, None, 2))
 
 
-def test_hybrid_ranks_agree_with_brute_force(spark, small_data_dir):
-    chunks = run_sql(small_data_dir, expected_sql.CHUNKS).to_pandas()
-    texts = dict(SEARCH_QUERIES.read(spark, small_data_dir).select("query_id", "query_text").collect())
-    by_keyword = run_sql(small_data_dir, expected_sql.KEYWORD_HITS).to_pandas()
-    keyword_ranks = by_keyword.set_index(["query_id", "relative_path", "chunk_no"]).hit_rank.to_dict()
-    encode = SPELLING_EMBEDDINGS.load()
-    matrix = encode(chunks.chunk.tolist()).astype(float)
-    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
-    hits = queries.search_hybrid_ranking(spark, small_data_dir).collect()
-    assert hits
-    for hit in hits:
-        nearest = chunks.iloc[np.argsort(-matrix @ encode([texts[hit.query_id]])[0])[hit.semantic_rank - 1]]
-        assert (nearest.relative_path, nearest.chunk_no) == (hit.relative_path, hit.chunk_no)
-        assert hit.keyword_rank == keyword_ranks.get((hit.query_id, hit.relative_path, hit.chunk_no), hit.keyword_rank)
-        ranks = filter(None, (hit.keyword_rank, hit.semantic_rank))
-        assert hit.score == pytest.approx(sum(1 / (60 + rank) for rank in ranks))
-
-
 def test_fusion_equals_that_of_the_complete_rankings(spark, lake, tmp_path):
     """Many chunks tie in either ranking, and the leaders of one are far behind in the other."""
     texts = [f"{'sofa ' * (n % 4)}{'boat ' * (n % 7)}{'kite ' * (n % 11)}." for n in range(400)]
@@ -164,6 +183,17 @@ def test_fusion_equals_that_of_the_complete_rankings(spark, lake, tmp_path):
     assert ranking.hybrid_search(lake, searches.where("query_id = 0"), topic_model()).isEmpty()
 
 
+def test_a_search_gets_the_same_hits_alone_and_among_thousands(spark, lake, tmp_path):
+    uploads = [upload(f"{n}.md", f"{'sofa ' * (n % 4)}{'boat ' * (n % 7)}{'kite ' * (n % 11)}.") for n in range(150)]
+    index.build_search_index(spark, deliver(tmp_path, DOCUMENT_FILES, *uploads), lake.root)
+    own = [(0, "kite couch", None), (9999, "sofa kite", None)]
+    others = [(number, "couch", None) for number in range(1, vectors.QUERIES_PER_SCAN + 2)]
+    alone, among = (frame(spark, SEARCH_QUERIES.schema, *rows) for rows in (own, own + others))
+    hits = ranking.hybrid_search(lake, among, topic_model())
+    assert bag(hits.where("query_id IN (0, 9999)")) == bag(ranking.hybrid_search(lake, alone, topic_model()))
+    assert hits.count() == 10 * among.count()
+
+
 def share_of_right_neighbours(spark, data_dir, usable):
     ids = {key: row for row, key in enumerate(usable)}
     matrix = np.array(list(usable.values()), dtype=np.float32).astype(float)
@@ -193,9 +223,21 @@ def test_neighbours_among_few_equal_and_unusable_vectors(spark, tmp_path, monkey
     assert share_of_right_neighbours(spark, folder, usable) >= 0.85
 
 
-def test_too_many_queries_to_broadcast_are_answered_through_cells(spark, data_dir, monkeypatch):
-    monkeypatch.setattr(vectors, "MAX_BROADCAST_QUERIES", 10)
+def test_an_approximate_search_finds_only_items_with_its_tag(spark, data_dir):
     rows = EMBEDDINGS.read(spark, data_dir).selectExpr("vec_id", "string(vec_id % 2) AS tag", "embedding AS vector")
-    hits = vectors.nearest(rows.withColumnRenamed("vec_id", "query"), rows.withColumnRenamed("vec_id", "item"), 3)
+    hits = vectors.nearest_approx(*(rows.withColumnRenamed("vec_id", name) for name in ("query", "item")), 3)
     summary = hits.agg(F.count("*"), F.expr("count_if(query = item)"), F.expr("every(query % 2 = item % 2)"))
     assert_rows(summary, (3 * rows.count(), rows.count(), True))
+
+
+def test_the_compared_share_of_clustered_vectors_falls_as_they_grow(spark, tmp_path, caplog):
+    random, shares = np.random.default_rng(3), []
+    for count in (400, 6400):
+        matrix = random.normal(size=(count // 25, 64)).repeat(25, axis=0) + random.normal(0, 0.4, (count, 64))
+        usable = dict(enumerate(matrix.tolist()))
+        with caplog.at_level("INFO", vectors.__name__):
+            folder = deliver(tmp_path / str(count), EMBEDDINGS, *usable.items())
+            assert share_of_right_neighbours(spark, folder, usable) >= 0.9
+        visits, cells = [record.args for record in caplog.records if record.name == vectors.__name__][-1]
+        shares.append(visits / cells)
+    assert shares[1] <= shares[0] / 2 <= 0.1
