@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from lakeloom.llm.steps import Store
 
-PairTest = Callable[[Column, Column], Column]
+# A set's sketch is so many 64-bit words, in which each of its elements flips one bit.
+SKETCH_WORDS = 16
 
-# While a bucket larger than this spans several components, its members are tried against one leader at a time.
-_SMALL_BUCKET = 32
+# While a bucket spans more components than this, its members are tried against one leader at a time.
+_FEW_COMPONENTS = 32
 
 
 def union_find(links: DataFrame, store: Store, forest: DataFrame | None = None) -> DataFrame:
@@ -55,79 +56,83 @@ def _flatten(parents: DataFrame, store: Store) -> DataFrame:
 
 
 def link_buckets(
-    members: DataFrame, texts: DataFrame, similar: PairTest, store: Store, may_link: PairTest | None = None
+    members: DataFrame, sets: DataFrame, percent: int, verify: Callable[[DataFrame], DataFrame], store: Store
 ) -> DataFrame:
-    """The forest of all pairs that share a bucket and whose texts are ``similar``.
+    """The forest of all pairs of sets that share a bucket and ``percent`` of their union.
 
     ``members`` has ``bucket``, ``node`` and two flags: a member that ``seeks`` is paired with the smaller nodes that
-    are ``listed`` in its bucket. ``texts`` has ``node`` and ``text``. ``may_link`` sees two members as structs, with
-    any further columns, and can rule a pair out before its texts are fetched.
+    are ``listed`` in its bucket. ``sets`` has each ``node`` with its ``size``, ``sketch`` and ``text``. Pairs that
+    size and sketch do not rule out go to ``verify``, which adds ``linked`` to rows of ``text_a`` and ``text_b``.
 
     A pair that is connected already needs no test. So members are first tried against one leader of their bucket,
-    which connects a group of near copies in as many tests as it has members. New leaders are drawn for as long as
-    that halves the members of large undecided buckets. Last, every pair that still spans two components is tested,
-    so the components are those of all pairs.
+    which connects a group of near copies in as many tests as it has members. Buckets that still span many components
+    get new leaders for as long as that halves those. Last, every pair that still spans two components is tested, so
+    the components are those of all pairs.
     """
     members = members.withColumn("root", F.col("node"))
     forest, tested = None, []
 
     def link(candidates: DataFrame) -> DataFrame:
-        if may_link is not None:
-            candidates = candidates.where(may_link(F.col("seeker"), F.col("partner")))
-        tested.append(store(_test_pairs(candidates, tested, texts, similar)))
+        pairs = _new_pairs(candidates, tested)
+        for side in "ba":
+            columns = (f"node AS {side}", f"struct(size, sketch) AS set_{side}", f"text AS text_{side}")
+            pairs = pairs.join(sets.selectExpr(*columns), side)
+        plausible = pairs.where(_may_be_similar(F.col("set_a"), F.col("set_b"), percent))
+        tested.append(store(verify(plausible).select("a", "b", "root_a", "root_b", "linked")))
         return union_find(tested[-1].where("linked").selectExpr("root_a AS a", "root_b AS b"), store, forest)
 
-    crowded_before = None
+    contested, scattered_before = members, None
     while True:
-        forest = link(_pairs_with_leaders(members, draw=len(tested)))
+        forest = link(_pairs_with_leaders(contested, draw=len(tested)))
         members = store(to_root(members, "root", forest))
         undecided = store(_undecided_buckets(members))
-        buckets, crowded = undecided.selectExpr("count(*)", f"sum(if(size > {_SMALL_BUCKET}, size, 0))").first()
+        is_crowded = F.col("components") > _FEW_COMPONENTS
+        buckets, scattered = undecided.select(F.count("*"), F.sum(F.when(is_crowded, F.col("components")))).first()
         if not buckets:
             return forest
         members = store(members.join(undecided, "bucket", "left_semi"))
-        if not crowded or (crowded_before is not None and 2 * crowded > crowded_before):
-            return link(_pairs_across_components(members))
-        crowded_before = crowded
+        if not scattered or (scattered_before is not None and 2 * scattered > scattered_before):
+            return link(_pairs_across_components(members.join(sets.drop("text"), "node"), percent))
+        contested, scattered_before = members.join(undecided.where(is_crowded), "bucket", "left_semi"), scattered
 
 
-def _seekers(members: DataFrame) -> DataFrame:
-    return members.where("seeks").select("bucket", _member(members).alias("seeker"))
-
-
-def _member(members: DataFrame) -> Column:
-    return F.struct(*(name for name in members.columns if name not in ("bucket", "seeks", "listed")))
+def _may_be_similar(a: Column, b: Column, percent: int) -> Column:
+    """Two sets differ in at least as many elements as their sketches do in bits."""
+    flipped = sum(F.bit_count(a["sketch"][word].bitwiseXOR(b["sketch"][word])) for word in range(SKETCH_WORDS))
+    difference = F.greatest(flipped, F.abs(a["size"] - b["size"]))
+    return (100 + percent) * difference <= (100 - percent) * (a["size"] + b["size"])
 
 
 def _pairs_with_leaders(members: DataFrame, draw: int) -> DataFrame:
     """The first leader is the smallest node, which many buckets have in common; later ones differ by bucket."""
-    order = F.xxhash64(F.lit(draw), "bucket", "node") if draw else F.col("node")
-    leaders = members.where("listed").groupBy("bucket").agg(F.min_by(_member(members), order).alias("partner"))
-    return _seekers(members).join(leaders, "bucket").where("seeker.root != partner.root")
+    member, order = F.struct("node", "root"), F.xxhash64(F.lit(draw), "bucket", "node") if draw else F.col("node")
+    leaders = members.where("listed").groupBy("bucket").agg(F.min_by(member, order).alias("partner"))
+    seekers = members.where("seeks").select("bucket", member.alias("seeker"))
+    return seekers.join(leaders, "bucket").where("seeker.root != partner.root")
 
 
-def _pairs_across_components(members: DataFrame) -> DataFrame:
+def _pairs_across_components(members: DataFrame, percent: int) -> DataFrame:
     """Seekers meet components before they meet members, so pairs within a component are never formed."""
-    listed = members.where("listed").select("bucket", "root", _member(members).alias("partner"))
-    others = _seekers(members).join(listed.select("bucket", "root").distinct(), "bucket")
+    member = F.struct("node", "root", "size", "sketch")
+    listed = members.where("listed").select("bucket", "root", member.alias("partner"))
+    seekers = members.where("seeks").select("bucket", member.alias("seeker"))
+    others = seekers.join(listed.select("bucket", "root").distinct(), "bucket")
     others = others.where("seeker.root != root AND root < seeker.node")
-    return others.join(listed, ["bucket", "root"]).where("partner.node < seeker.node")
+    is_plausible = _may_be_similar(F.col("seeker"), F.col("partner"), percent)
+    return others.join(listed, ["bucket", "root"]).where(F.expr("partner.node < seeker.node") & is_plausible)
 
 
 def _undecided_buckets(members: DataFrame) -> DataFrame:
-    is_open = F.expr("min(root) != max(root) AND bool_or(seeks) AND bool_or(listed)")
-    return members.groupBy("bucket").agg(F.count("*").alias("size"), is_open.alias("is_open")).where("is_open")
+    flags = [F.bool_or(flag).alias(flag) for flag in ("seeks", "listed")]
+    buckets = members.groupBy("bucket").agg(F.count_distinct("root").alias("components"), *flags)
+    return buckets.where("components > 1 AND seeks AND listed").select("bucket", "components")
 
 
-def _test_pairs(candidates: DataFrame, tested: list[DataFrame], texts: DataFrame, similar: PairTest) -> DataFrame:
+def _new_pairs(candidates: DataFrame, tested: list[DataFrame]) -> DataFrame:
     pairs = candidates.selectExpr(
         "greatest(seeker.node, partner.node) AS a",
         "least(seeker.node, partner.node) AS b",
         "greatest(seeker.root, partner.root) AS root_a",
         "least(seeker.root, partner.root) AS root_b",
-    ).dropDuplicates(["a", "b"])
-    if tested:
-        pairs = pairs.join(reduce(DataFrame.unionByName, tested), ["a", "b"], "left_anti")
-    pairs = pairs.join(texts.selectExpr("node AS b", "text AS text_b"), "b")
-    pairs = pairs.join(texts.selectExpr("node AS a", "text AS text_a"), "a")
-    return pairs.select("a", "b", "root_a", "root_b", similar(F.col("text_a"), F.col("text_b")).alias("linked"))
+    ).distinct()
+    return pairs.join(reduce(DataFrame.unionByName, tested), pairs.columns, "left_anti") if tested else pairs

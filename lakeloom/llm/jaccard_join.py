@@ -21,19 +21,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeloom.llm.batches import NOT_BLANK, Words, list_array, mix, offsets_of, sliced, window_hashes
-from lakeloom.llm.components import link_buckets, to_root
+from lakeloom.llm.components import SKETCH_WORDS, link_buckets, to_root
 from lakeloom.llm.corpus import ROW_KEY, join_findings, keyed_texts, row_key, unused_name, whole_text
 from lakeloom.llm.steps import Store, stored, workspace
 
 # A set is named by its size and a hash, so the smaller of two sets sorts first.
 _SET = ("size", "set_hash")
 
-_SKETCH_WORDS = 8
-
 
 @dataclass(frozen=True)
 class Band:
@@ -96,8 +94,8 @@ class ShingleSimilarity:
             repeated = np.flatnonzero(shingles[1:] == shingles[:-1])
             yield np.delete(shingles, repeated) if len(repeated) else shingles
 
-    def holds(self, a: Column, b: Column) -> Column:
-        """The exact test of two texts, on the words themselves."""
+    def verify(self, pairs: DataFrame) -> DataFrame:
+        """Add whether ``text_a`` and ``text_b`` are ``linked``, judged on the words themselves."""
 
         def shingles(text: pa.Scalar) -> set[tuple[bytes, ...]]:
             words = text.as_py().lower().split()
@@ -107,14 +105,8 @@ class ShingleSimilarity:
             sizes = ((len(x & y), len(x) + len(y)) for x, y in zip(map(shingles, texts_a), map(shingles, texts_b)))
             return pa.array([100 * shared >= self.percent * (both - shared) for shared, both in sizes], pa.bool_())
 
-        return F.arrow_udf(test, "boolean")(a.cast("binary"), b.cast("binary"))
-
-    def may_hold(self, a: Column, b: Column) -> Column:
-        """Rule out pairs by size and by parity sketch, in which each differing shingle flips one bit."""
-        flipped = sum(F.bit_count(a["sketch"][word].bitwiseXOR(b["sketch"][word])) for word in range(_SKETCH_WORDS))
-        size_a, size_b = a["node"]["size"], b["node"]["size"]
-        difference = F.greatest(flipped, F.abs(size_a - size_b))
-        return (100 + self.percent) * difference <= (100 - self.percent) * (size_a + size_b)
+        texts = (F.col(name).cast("binary") for name in ("text_a", "text_b"))
+        return pairs.withColumn("linked", F.arrow_udf(test, "boolean")(*texts))
 
 
 def group_similar(docs: DataFrame, similarity: ShingleSimilarity | None = None) -> DataFrame:
@@ -147,9 +139,10 @@ def _components(docs: DataFrame, similarity: ShingleSimilarity) -> DataFrame:
         sets = store(_partitioned_sets(docs, similarity))
         texts = keyed_texts(docs).join(store(_contenders(sets, store)), list(ROW_KEY))
         texts = store(texts.dropDuplicates(list(ROW_KEY)))
-        members = store(_index_and_probes(store(_neighbourhoods(texts, similarity)), store))
-        node = F.struct(*_SET).alias("node")
-        forest = link_buckets(members, texts.select(node, "text"), similarity.holds, store, similarity.may_hold)
+        neighbourhoods, node = store(_neighbourhoods(texts, similarity)), F.struct(*_SET).alias("node")
+        members = store(_index_and_probes(neighbourhoods, store))
+        contenders = neighbourhoods.where("is_first").select(node, "size", "sketch", "text")
+        forest = link_buckets(members, contenders, similarity.percent, similarity.verify, store)
 
         row = F.struct(*ROW_KEY, "doc_id").alias("first")
         rows = sets.where("is_own").select(*ROW_KEY, "size", row, node).distinct()
@@ -201,14 +194,17 @@ def _contenders(sets: DataFrame, store: Store) -> DataFrame:
 
 
 def _neighbourhoods(texts: DataFrame, similarity: ShingleSimilarity) -> DataFrame:
-    """A row for each contender and band: its subsets, their neighbours, and how many of its steps it can skip."""
+    """A row for each contender and band: its subsets, their neighbours, and how many of its steps it can skip.
+
+    The row that ``is_first`` of a contender also carries its text.
+    """
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
             rows = []
             wanted = zip(batch["in_own"].to_pylist(), batch["in_lower"].to_pylist())
             for number, (shingles, in_bands) in enumerate(zip(similarity.hashed_sets(batch["text"]), wanted)):
-                size, bits = len(shingles), 64 * _SKETCH_WORDS
+                size, bits = len(shingles), 64 * SKETCH_WORDS
                 sketch = np.packbits(np.bincount((shingles % bits).astype(np.int64), minlength=bits) % 2).view(np.int64)
                 for band in (band for band, is_wanted in zip(similarity.bands(size), in_bands) if is_wanted):
                     segments, subsets = band.partition(shingles)
@@ -216,13 +212,20 @@ def _neighbourhoods(texts: DataFrame, similarity: ShingleSimilarity) -> DataFram
                     neighbours = subsets[segments] - shingles
                     rows.append((number, size <= band.largest, spare, sketch, subsets, neighbours, segments))
             numbers, is_own, spare, *hashes, segments = zip(*rows)
-            keys = batch.select(list(_SET)).take(pa.array(numbers))
-            columns = [pa.array(is_own), pa.array(spare), *(_lists(part, np.int64) for part in hashes)]
-            names = [*_SET, "is_own", "spare_steps", "sketch", "subsets", "neighbours", "segments"]
-            yield pa.record_batch([*keys.columns, *columns, _lists(segments, np.int32)], names)
-
+            sources, is_first = batch.take(pa.array(numbers)), pa.array(np.diff(numbers, prepend=-1) > 0)
+            yield pa.record_batch({
+                **{name: sources[name] for name in _SET},
+                "is_first": is_first,
+                "text": pc.if_else(is_first, sources["text"], None),
+                "is_own": pa.array(is_own),
+                "spare_steps": pa.array(spare),
+                **{name: _lists(part, np.int64) for name, part in zip(("sketch", "subsets", "neighbours"), hashes)},
+                "segments": _lists(segments, np.int32),
+            })
+
+    columns = "size long, set_hash long, is_first boolean, text string, is_own boolean, spare_steps long"
     lists = "sketch array<long>, subsets array<long>, neighbours array<long>, segments array<int>"
-    return texts.mapInArrow(expand, f"size long, set_hash long, is_own boolean, spare_steps long, {lists}")
+    return texts.mapInArrow(expand, f"{columns}, {lists}")
 
 
 def _index_and_probes(neighbourhoods: DataFrame, store: Store) -> DataFrame:
@@ -245,10 +248,7 @@ def _index_and_probes(neighbourhoods: DataFrame, store: Store) -> DataFrame:
     members = probes.withColumn("seeks", F.lit(True)).unionByName(
         index.join(probes.select("bucket").distinct(), "bucket", "left_semi").withColumn("seeks", F.lit(False))
     )
-    sketches = neighbourhoods.select(*_SET, "sketch").distinct()
-    return members.join(sketches, list(_SET)).select(
-        "bucket", F.struct(*_SET).alias("node"), "sketch", "seeks", (~F.col("seeks")).alias("listed")
-    )
+    return members.select("bucket", F.struct(*_SET).alias("node"), "seeks", (~F.col("seeks")).alias("listed"))
 
 
 def _cheapest_probes(entries: DataFrame, budgets: DataFrame) -> DataFrame:

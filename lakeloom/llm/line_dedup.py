@@ -2,18 +2,19 @@
 
 1. Exact copies are found by digest and set aside, so boilerplate enters the search once however often it occurs.
 2. Every other line gets a MinHash signature of its character shingles, cut into bands.
-3. Lines that agree in a band are compared by the exact Jaccard similarity of their shingles.
+3. Lines that agree in a band are compared by the exact Jaccard similarity of their shingles, as 64-bit hashes.
 4. Union-find joins similar lines into components, and the first line of each stays.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeloom.llm.components import link_buckets
+from lakeloom.llm.components import SKETCH_WORDS, link_buckets
 from lakeloom.llm.corpus import ROW_KEY, join_findings, keyed_texts, whole_text, with_results
 from lakeloom.llm.steps import Store, stored, workspace
 
@@ -22,6 +23,7 @@ _PLACE = (*ROW_KEY, "line_no")
 # Lines are cut as UTF-16, where a position is found without reading what comes before it.
 _ENCODING, _CHAR_BYTES = "UTF-16BE", 2
 
+_BLANKS = " \t\r"
 _DRAWS_PER_VALUE = 3
 _RANK_BITS = 40
 
@@ -31,8 +33,8 @@ class LineSimilarity:
     """When two lines are near copies, and how such lines are searched for.
 
     Lines are similar if they share ``percent`` of their distinct shingles of ``shingle_chars`` characters; a shorter
-    line is one shingle. A pair of similarity s agrees in a band with probability 1 - (1 - s^band_values)^bands. With
-    the defaults that is 99.5% at the threshold, and 99.998% at 0.9.
+    line is one shingle. A pair of similarity s agrees in a band with a chance of about 1 - (1 - s^band_values)^bands.
+    With the defaults that is over 99% at the threshold, and over 99.99% at 0.9.
     """
 
     percent: int = 80
@@ -40,26 +42,29 @@ class LineSimilarity:
     bands: int = 10
     band_values: int = 4
 
-    def shingle_starts(self, encoded: Column) -> Column:
-        last = F.length(encoded) - self.shingle_chars * _CHAR_BYTES + 1
-        return F.sequence(F.lit(1), F.greatest(last, F.lit(1)), F.lit(_CHAR_BYTES))
+    @property
+    def shingle_bytes(self) -> int:
+        return self.shingle_chars * _CHAR_BYTES
 
-    def shingle(self, encoded: Column, start: Column) -> Column:
-        return F.substring(encoded, start, F.lit(self.shingle_chars * _CHAR_BYTES))
+    def shingle_starts(self, encoded: Column, step: Column) -> Column:
+        return F.sequence(F.lit(1), F.greatest(F.length(encoded) - self.shingle_bytes + 1, F.lit(1)), step)
 
-    def holds(self, a: Column, b: Column) -> Column:
-        """The exact test of two encoded lines."""
+    def distinct_shingles(self, line: str, form: Callable[[Column], Column] = F.xxhash64) -> Column:
+        """A line's shingles in some ``form``, other than binary: Spark compares binary values pair by pair."""
 
-        def shingles(encoded: Column) -> Column:
-            # Spark's set functions hash strings, but compare binary values pair by pair.
-            return F.transform(self.shingle_starts(encoded), lambda at: self.shingle(encoded, at).cast("string"))
+        def cut(encoded: Column) -> Column:
+            starts = self.shingle_starts(encoded, F.lit(_CHAR_BYTES))
+            return F.transform(starts, lambda start: form(F.substring(encoded, start, F.lit(self.shingle_bytes))))
 
-        def enough_shared(sets: Column) -> Column:
-            shared = F.size(F.array_intersect(sets[0], sets[1])).cast("long")
-            return 100 * shared >= self.percent * (F.size(sets[0]) + F.size(sets[1]) - shared)
+        # A lambda would copy a binary column for every shingle; the element of an array is read only once.
+        return F.array_distinct(F.transform(F.array(F.encode(line, _ENCODING)), cut)[0])
 
-        # As the one element of an array, the pair of sets is built once for its several uses.
-        return F.exists(F.array(F.array(F.array_distinct(shingles(a)), F.array_distinct(shingles(b)))), enough_shared)
+    def verify(self, pairs: DataFrame) -> DataFrame:
+        """Add whether the lines ``text_a`` and ``text_b`` are ``linked``."""
+        sets = pairs.withColumns({f"shingles_{side}": self.distinct_shingles(f"text_{side}") for side in "ab"})
+        shared = F.size(F.array_intersect("shingles_a", "shingles_b")).cast("long")
+        both = F.size("shingles_a").cast("long") + F.size("shingles_b")
+        return sets.withColumn("linked", (100 + self.percent) * shared >= self.percent * both)
 
 
 def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
@@ -77,15 +82,9 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
         buckets = store(_band_buckets(_other_lines(texts, copies), similarity))
         shared = store(buckets.groupBy("bucket").count().where("count > 1").select("bucket"))
         members = store(buckets.join(shared, "bucket", "left_semi"))
-        lines = store(_listed_lines(texts, members).select(F.struct(*_PLACE).alias("node"), "line"))
-        forest = link_buckets(
-            members.select("bucket", F.struct(*_PLACE).alias("node")).withColumns(
-                {"seeks": F.lit(True), "listed": F.lit(True)}
-            ),
-            lines.select("node", F.encode("line", _ENCODING).alias("text")),
-            similarity.holds,
-            store,
-        )
+        lines = store(_with_sketches(store(_listed_lines(texts, members)), similarity))
+        members = members.select("bucket", F.struct(*_PLACE).alias("node"), F.expr("true AS seeks"), F.expr("true AS listed"))
+        forest = link_buckets(members, lines, similarity.percent, similarity.verify, store)
         removed = stored(_line_numbers(copies.unionByName(forest.select("node.*"))))
     return _without_lines(docs, removed)
 
@@ -100,12 +99,12 @@ def _numbers_except(lines: Column, numbers: Column) -> Column:
 
 def _pick_lines(texts: DataFrame, numbers: Column) -> DataFrame:
     """The place and the trimmed ``line`` of each line in ``numbers``, which may refer to the array ``lines``."""
-
-    def numbered(number: Column) -> Column:
-        return F.struct(number.alias("line_no"), F.btrim(F.col("lines")[number], F.lit(" \t\r")).alias("line"))
-
-    picked = texts.withColumn("lines", F.split("text", "\n")).select(*ROW_KEY, F.inline(F.transform(numbers, numbered)))
-    return picked.where("line != ''")
+    picked = F.transform(numbers, lambda number: F.struct(number.alias("line_no"), F.col("lines")[number].alias("line")))
+    lines = texts.withColumn("lines", F.split("text", "\n")).select(*ROW_KEY, F.inline(picked))
+    # Trimming any character but the space reads the whole line, so it is done only where it is needed.
+    ends_blank = F.substring(F.col("line").cast("binary"), -1, 1).cast("string").isin(*_BLANKS)
+    trimmed = F.when(ends_blank, F.btrim("line", F.lit(_BLANKS))).otherwise(F.ltrim("line", F.lit(_BLANKS)))
+    return lines.where(F.ltrim("line", F.lit(_BLANKS)) != "").withColumn("line", trimmed)
 
 
 def _other_lines(texts: DataFrame, places: DataFrame) -> DataFrame:
@@ -115,7 +114,20 @@ def _other_lines(texts: DataFrame, places: DataFrame) -> DataFrame:
 
 
 def _listed_lines(texts: DataFrame, places: DataFrame) -> DataFrame:
-    return _pick_lines(texts.join(_line_numbers(places), list(ROW_KEY)), F.col("numbers")).distinct()
+    # Naming the lines twice keeps the optimizer from splitting the text anew for each number.
+    wanted = F.filter("numbers", lambda number: number < F.size("lines"))
+    return _pick_lines(texts.join(_line_numbers(places), list(ROW_KEY)), wanted).distinct()
+
+
+def _with_sketches(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """Each line as a ``node`` with its ``text``, and the ``size`` and the ``sketch`` of its set of shingles."""
+    shingles = lines.select(*_PLACE, similarity.distinct_shingles("line").alias("shingles"))
+    shingles = shingles.select(*_PLACE, F.explode_outer("shingles").alias("shingle"))
+    bits = shingles.selectExpr(*_PLACE, f"shingle >> 6 & {SKETCH_WORDS - 1} AS word", "1L << int(shingle & 63) AS bit")
+    words = [F.bit_xor(F.when(F.col("word") == word, F.col("bit")).otherwise(0)) for word in range(SKETCH_WORDS)]
+    sketches = bits.groupBy(*_PLACE).agg(F.count("*").alias("size"), F.array(*words).alias("sketch"))
+    joined = lines.join(sketches, list(_PLACE))
+    return joined.select(F.struct(*_PLACE).alias("node"), "size", "sketch", F.col("line").alias("text"))
 
 
 def _exact_copies(texts: DataFrame, store: Store) -> DataFrame:
@@ -132,27 +144,43 @@ def _band_buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     This is the fast MinHash of Dahlgaard, Knudsen and Thorup (2017). One hash both assigns a shingle to a value of
     the signature and ranks it there. A short line is hashed in several passes, each ranking after the one before, so
     that its values fill up. In a long line only low ranks can win, so the others skip the aggregation. Either way
-    the aggregation sees about ``_DRAWS_PER_VALUE`` rows for each value.
+    the aggregation sees about ``_DRAWS_PER_VALUE`` rows for each value. That takes distinct shingles, so a line that
+    repeats itself is first reduced to those. The rare band with two empty values says too little and is left out.
     """
     values = similarity.bands * similarity.band_values
-    encoded = F.col("encoded")
-    shingle_count = F.greatest(F.length(encoded) / _CHAR_BYTES - similarity.shingle_chars + 1, F.lit(1))
-    reach = (F.lit(float(_DRAWS_PER_VALUE * values << _RANK_BITS)) / shingle_count).cast("long")
+    encoded, step, is_repetitive = F.col("encoded"), F.col("step"), F.col("is_repetitive")
+    reduced = F.array_join(similarity.distinct_shingles("repetitive", lambda shingle: shingle.cast("string")), "")
+    shingle_count = F.greatest((F.length(encoded) - similarity.shingle_bytes) / step + 1, F.lit(1))
     draws = (
-        lines.select(*_PLACE, F.encode("line", _ENCODING).alias("encoded"))
-        .withColumn("reach", reach)
+        lines.withColumn("is_repetitive", _repeats_itself(F.col("line"), similarity.shingle_chars))
+        .withColumn("repetitive", F.when(is_repetitive, F.col("line")))
+        .select(
+            *_PLACE,
+            F.when(is_repetitive, reduced.cast("binary")).otherwise(F.encode("line", _ENCODING)).alias("encoded"),
+            F.when(is_repetitive, similarity.shingle_bytes).otherwise(_CHAR_BYTES).alias("step"),
+        )
+        .withColumn("reach", (F.lit(float(_DRAWS_PER_VALUE * values << _RANK_BITS)) / shingle_count).cast("long"))
         .withColumn("pass", F.explode(F.sequence(F.lit(0), F.shiftright("reach", _RANK_BITS))))
-        .withColumn("start", F.explode(similarity.shingle_starts(encoded)))
-        # Exploding one element keeps the optimizer from copying the hash into the filter below.
-        .withColumn("hash", F.explode(F.array(F.xxhash64("pass", similarity.shingle(encoded, F.col("start"))))))
+        .withColumn("start", F.explode(similarity.shingle_starts(encoded, step)))
+        .withColumn("hash", F.xxhash64("pass", F.substring(encoded, F.col("start"), F.lit(similarity.shingle_bytes))))
         .withColumn("rank", F.shiftleft("pass", _RANK_BITS).bitwiseOR(F.shiftrightunsigned("hash", 64 - _RANK_BITS)))
-        .where("rank < reach")
+        # The second test never holds. It keeps the optimizer from moving the filter down and hashing twice.
+        .where((F.col("rank") < F.col("reach")) | (F.spark_partition_id() < 0))
         .withColumn("value", F.col("hash").bitwiseAND(2 ** (64 - _RANK_BITS) - 1).cast("int") % values)
         .withColumn("slot", F.col("value") % similarity.band_values)
     )
     minima = [F.min(F.when(F.col("slot") == slot, F.col("rank"))) for slot in range(similarity.band_values)]
     bands = draws.groupBy(*_PLACE, (F.col("value") - F.col("slot")).alias("band"))
-    return bands.agg(F.xxhash64(*minima).alias("bucket")).drop("band")
+    empty = sum(minimum.isNull().cast("int") for minimum in minima).alias("empty")
+    return bands.agg(F.xxhash64(*minima).alias("bucket"), empty).where("empty < 2").select(*_PLACE, "bucket")
+
+
+def _repeats_itself(line: Column, width: int) -> Column:
+    """Whether one of three stretches from the second half of a line stands earlier in it too."""
+    length = F.length(line)
+    starts = [length - width - length / 6 * part for part in range(3)]
+    found = [F.instr(line, F.substring(line, start.cast("int"), F.lit(width))) < start.cast("int") for start in starts]
+    return found[0] | found[1] | found[2]
 
 
 def _without_lines(docs: DataFrame, removed: DataFrame) -> DataFrame:

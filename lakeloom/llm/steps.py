@@ -23,6 +23,8 @@ _STEP_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join by hash table, without sorting, where every partition of one side has been measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "16m",
+    # Let the generated hash table of an aggregation, which is much faster than the general one, hold a task's keys.
+    "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "19",
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
 
