@@ -60,7 +60,7 @@ def link_buckets(
 ) -> DataFrame:
     """The forest of all pairs of sets that share a bucket and ``percent`` of their union.
 
-    ``members`` has ``bucket``, ``node`` and two flags: a member that ``seeks`` is paired with the smaller nodes that
+    ``members`` has ``bucket``, ``node`` and two flags: a member that ``seeks`` is paired with the smaller sets that
     are ``listed`` in its bucket. ``sets`` has each ``node`` with its ``size``, ``sketch`` and ``text``. Pairs that
     size and sketch do not rule out go to ``verify``, which adds ``linked`` to rows of ``text_a`` and ``text_b``.
 
@@ -117,9 +117,9 @@ def _pairs_across_components(members: DataFrame, percent: int) -> DataFrame:
     listed = members.where("listed").select("bucket", "root", member.alias("partner"))
     seekers = members.where("seeks").select("bucket", member.alias("seeker"))
     others = seekers.join(listed.select("bucket", "root").distinct(), "bucket")
-    others = others.where("seeker.root != root AND root < seeker.node")
+    is_smaller = F.expr("(partner.size, partner.node) < (seeker.size, seeker.node)")
     is_plausible = _may_be_similar(F.col("seeker"), F.col("partner"), percent)
-    return others.join(listed, ["bucket", "root"]).where(F.expr("partner.node < seeker.node") & is_plausible)
+    return others.where("seeker.root != root").join(listed, ["bucket", "root"]).where(is_smaller & is_plausible)
 
 
 def _undecided_buckets(members: DataFrame) -> DataFrame:

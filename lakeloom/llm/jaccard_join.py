@@ -6,8 +6,8 @@ d + 1 in all: by pigeonhole, a similar set then equals it in a segment with one
 in a segment with two. So the index lists every segment's subset and that subset's one-deletion neighbours, and each
 set spends its steps where the lists are shortest. Candidates are verified on their words.
 
-Equal sets are joined once. A first pass over the subsets alone drops the sets with more than d subsets that no other
-set has. In most corpora that is nearly all of them, so neighbours are listed only for the rest.
+Equal sets are joined once, as one node that is named by their hash. A first pass over the subsets alone drops the sets
+with more than d subsets that no other set has. In most corpora that is nearly all, and only the rest list neighbours.
 """
 
 from __future__ import annotations
@@ -21,18 +21,25 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeloom.llm.batches import NOT_BLANK, Words, list_array, mix, offsets_of, sliced, window_hashes
+from lakeloom.llm.batches import (
+    NOT_BLANK,
+    Words,
+    binary_array,
+    list_array,
+    mix,
+    offsets_of,
+    sliced,
+    slices,
+    window_hashes,
+)
 from lakeloom.llm.components import SKETCH_WORDS, link_buckets, to_root
 from lakeloom.llm.corpus import ROW_KEY, join_findings, keyed_texts, row_key, unused_name, whole_text
 from lakeloom.llm.steps import Store, stored, workspace
 
-# A set is named by its size and a hash, so the smaller of two sets sorts first.
-_SET = ("size", "set_hash")
-
-
 @dataclass(frozen=True)
 class Band:
     """The sets of ``smallest`` to ``largest`` shingles, for which the universe is cut into ``len(salts)`` segments."""
@@ -83,30 +90,46 @@ class ShingleSimilarity:
             self._bands[number] = Band(smallest, largest, salts)
         return self._bands[number]
 
+    def _padded(self, words: Words, values: np.ndarray) -> tuple[np.ndarray, list[slice]]:
+        """The ``values`` of the words with zeros after each text, and for each text where its shingles start."""
+        gap, counts = self.shingle_words - 1, words.counts()
+        padded = np.zeros(len(values) + gap * len(counts), values.dtype)
+        padded[np.arange(len(values)) + gap * words.text_numbers()] = values
+        starts = words.bounds[:-1] + gap * np.arange(len(counts))
+        ends = starts + np.maximum(counts - gap, np.minimum(counts, 1))
+        return padded, list(map(slice, starts.tolist(), ends.tolist()))
+
     def hashed_sets(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """Each text's distinct shingle hashes, in ascending order."""
-        words, gap = Words.split(pc.ascii_lower(texts), NOT_BLANK), self.shingle_words - 1
-        padded = np.zeros(len(words.codes) + gap * len(texts), np.uint64)
-        padded[np.arange(len(words.codes)) + gap * words.text_numbers()] = words.hashes()
+        words = Words.split(pc.ascii_lower(texts), NOT_BLANK)
+        padded, spans = self._padded(words, words.hashes())
         hashes = window_hashes(padded, self.shingle_words)
-        for number, (first, count) in enumerate(zip(words.bounds.tolist(), words.counts().tolist())):
-            shingles = np.sort(hashes[first + gap * number :][: max(count - gap, min(count, 1))])
+        for span in spans:
+            shingles = np.sort(hashes[span])
             repeated = np.flatnonzero(shingles[1:] == shingles[:-1])
             yield np.delete(shingles, repeated) if len(repeated) else shingles
 
     def verify(self, pairs: DataFrame) -> DataFrame:
         """Add whether ``text_a`` and ``text_b`` are ``linked``, judged on the words themselves."""
 
-        def shingles(text: pa.Scalar) -> set[tuple[bytes, ...]]:
-            words = text.as_py().lower().split()
-            return set(zip(*(words[step:] for step in range(min(self.shingle_words, len(words))))))
-
         def test(texts_a: pa.Array, texts_b: pa.Array) -> pa.Array:
-            sizes = ((len(x & y), len(x) + len(y)) for x, y in zip(map(shingles, texts_a), map(shingles, texts_b)))
-            return pa.array([100 * shared >= self.percent * (both - shared) for shared, both in sizes], pa.bool_())
+            both = pc.binary_join_element_wise(texts_a, texts_b, "")
+            parts = (pa.concat_arrays([texts_a[part], texts_b[part]]) for part in slices(both))
+            return pa.array([linked for texts in parts for linked in self._compare_halves(texts)], pa.bool_())
+
+        return pairs.withColumn("linked", F.arrow_udf(test, "boolean")("text_a", "text_b"))
 
-        texts = (F.col(name).cast("binary") for name in ("text_a", "text_b"))
-        return pairs.withColumn("linked", F.arrow_udf(test, "boolean")(*texts))
+    def _compare_halves(self, texts: pa.Array) -> Iterator[bool]:
+        """Compare each text of the first half with its like in the second. A shingle is the numbers of its words."""
+        words, half = Words.split(pc.ascii_lower(texts), NOT_BLANK), len(texts) // 2
+        padded, spans = self._padded(words, words.codes + 1)
+        windows = sliding_window_view(padded, self.shingle_words)
+        for a, b in zip(spans[:half], spans[half:]):
+            shingles = np.concatenate([windows[a], windows[b]]).ravel()
+            numbered = binary_array(shingles, np.arange(0, len(shingles) + 1, self.shingle_words)).dictionary_encode()
+            numbers, in_each = numbered.indices.to_numpy(), np.zeros((2, len(numbered.dictionary)), bool)
+            in_each[0, numbers[: a.stop - a.start]] = in_each[1, numbers[a.stop - a.start :]] = True
+            yield bool(100 * np.count_nonzero(in_each[0] & in_each[1]) >= self.percent * len(numbered.dictionary))
 
 
 def group_similar(docs: DataFrame, similarity: ShingleSimilarity | None = None) -> DataFrame:
@@ -139,13 +162,13 @@ def _components(docs: DataFrame, similarity: ShingleSimilarity) -> DataFrame:
         sets = store(_partitioned_sets(docs, similarity))
         texts = keyed_texts(docs).join(store(_contenders(sets, store)), list(ROW_KEY))
         texts = store(texts.dropDuplicates(list(ROW_KEY)))
-        neighbourhoods, node = store(_neighbourhoods(texts, similarity)), F.struct(*_SET).alias("node")
+        neighbourhoods = store(_neighbourhoods(texts, similarity))
         members = store(_index_and_probes(neighbourhoods, store))
-        contenders = neighbourhoods.where("is_first").select(node, "size", "sketch", "text")
+        contenders = neighbourhoods.where("is_first").select("node", "size", "sketch", "text")
         forest = link_buckets(members, contenders, similarity.percent, similarity.verify, store)
 
         row = F.struct(*ROW_KEY, "doc_id").alias("first")
-        rows = sets.where("is_own").select(*ROW_KEY, "size", row, node).distinct()
+        rows = sets.where("is_own").select(*ROW_KEY, "size", row, "node").distinct()
         linked = store(to_root(rows.where("size > 0"), "node", forest))
         firsts = store(linked.groupBy("node").agg(F.min("first").alias("first")))
         return stored(linked.drop("first").join(firsts, "node").unionByName(rows.where("size = 0")).drop("node"))
@@ -158,18 +181,18 @@ def _partitioned_sets(docs: DataFrame, similarity: ShingleSimilarity) -> DataFra
         for batch in sliced(batches):
             rows, subsets = [], []
             for number, shingles in enumerate(similarity.hashed_sets(batch["text"])):
-                size, set_hash = len(shingles), xxhash.xxh3_64_intdigest(shingles) - 2**63
+                size, node = len(shingles), xxhash.xxh3_64_intdigest(shingles) - 2**63
                 for band in similarity.bands(max(size, 1)):
                     is_own = size <= band.largest
                     largest_partner = 100 * size // similarity.percent if is_own else band.largest
-                    rows.append((number, size, set_hash, is_own, similarity.max_difference(size, largest_partner)))
+                    rows.append((number, size, node, is_own, similarity.max_difference(size, largest_partner)))
                     subsets.append(band.partition(shingles)[1] if size else shingles)
             numbers, *columns = map(pa.array, zip(*rows))
             keys = batch.drop_columns("text").take(numbers)
-            names = [*keys.schema.names, *_SET, "is_own", "max_difference", "subsets"]
+            names = [*keys.schema.names, "size", "node", "is_own", "max_difference", "subsets"]
             yield pa.record_batch([*keys.columns, *columns, _lists(subsets, np.int64)], names)
 
-    schema = "size long, set_hash long, is_own boolean, max_difference long, subsets array<long>"
+    schema = "size long, node long, is_own boolean, max_difference long, subsets array<long>"
     rows = docs.select(*row_key(), F.col("doc_id").cast("long"), whole_text().alias("text"))
     return rows.mapInArrow(partition, f"doc long, text_hash int, doc_id long, {schema}")
 
@@ -181,16 +204,16 @@ def _lists(arrays: list[np.ndarray], element: type) -> pa.ListArray:
 def _contenders(sets: DataFrame, store: Store) -> DataFrame:
     """One document for each set that may have a partner, and in which of its bands: ``in_own`` and ``in_lower``."""
     # A set's subsets in its lower band are owned by the complement of its hash.
-    owned = sets.where("size > 0").withColumn("owner", F.expr("if(is_own, set_hash, ~set_hash)"))
+    owned = sets.where("size > 0").withColumn("owner", F.expr("if(is_own, node, ~node)"))
     subsets = owned.select("owner", F.explode("subsets").alias("subset")).groupBy("subset")
     unshared = subsets.agg(F.min("owner").alias("owner"), F.max("owner").alias("last")).where("owner = last")
     counted = owned.drop("subsets").join(store(unshared.groupBy("owner").count()), "owner", "left")
-    by_set = counted.where("coalesce(count, 0) <= max_difference").groupBy(*_SET)
+    by_set = counted.where("coalesce(count, 0) <= max_difference").groupBy("size", "node")
     return by_set.agg(
         F.min(F.struct(*ROW_KEY)).alias("row"),
         F.bool_or("is_own").alias("in_own"),
         F.bool_or(~F.col("is_own")).alias("in_lower"),
-    ).select("row.*", *_SET, "in_own", "in_lower")
+    ).select("row.*", "size", "node", "in_own", "in_lower")
 
 
 def _neighbourhoods(texts: DataFrame, similarity: ShingleSimilarity) -> DataFrame:
@@ -214,7 +237,8 @@ def _neighbourhoods(texts: DataFrame, similarity: ShingleSimilarity) -> DataFram
             numbers, is_own, spare, *hashes, segments = zip(*rows)
             sources, is_first = batch.take(pa.array(numbers)), pa.array(np.diff(numbers, prepend=-1) > 0)
             yield pa.record_batch({
-                **{name: sources[name] for name in _SET},
+                "size": sources["size"],
+                "node": sources["node"],
                 "is_first": is_first,
                 "text": pc.if_else(is_first, sources["text"], None),
                 "is_own": pa.array(is_own),
@@ -223,14 +247,14 @@ def _neighbourhoods(texts: DataFrame, similarity: ShingleSimilarity) -> DataFram
                 "segments": _lists(segments, np.int32),
             })
 
-    columns = "size long, set_hash long, is_first boolean, text string, is_own boolean, spare_steps long"
+    columns = "size long, node long, is_first boolean, text string, is_own boolean, spare_steps long"
     lists = "sketch array<long>, subsets array<long>, neighbours array<long>, segments array<int>"
     return texts.mapInArrow(expand, f"{columns}, {lists}")
 
 
 def _index_and_probes(neighbourhoods: DataFrame, store: Store) -> DataFrame:
     """The members of every list that is probed. A signature has one list of subsets and one of neighbours."""
-    probing = [*_SET, "is_own"]
+    probing = ["node", "is_own"]
     subsets = neighbourhoods.select(*probing, F.posexplode("subsets"), F.lit(True))
     neighbours = neighbourhoods.select(*probing, F.inline(F.arrays_zip("segments", "neighbours")), F.lit(False))
     entries = subsets.union(neighbours).toDF(*probing, "segment", "signature", "is_subset")
@@ -244,11 +268,11 @@ def _index_and_probes(neighbourhoods: DataFrame, store: Store) -> DataFrame:
     entries = store(entries.join(store(lengths.where("matters").drop("matters")), "signature"))
 
     probes = store(_cheapest_probes(entries, neighbourhoods.select(*probing, "spare_steps")))
-    index = entries.where("is_own").select(*_SET, F.expr("if(is_subset, signature, ~signature) AS bucket"))
-    members = probes.withColumn("seeks", F.lit(True)).unionByName(
-        index.join(probes.select("bucket").distinct(), "bucket", "left_semi").withColumn("seeks", F.lit(False))
+    index = entries.where("is_own").selectExpr("node", "if(is_subset, signature, ~signature) AS bucket")
+    index = index.join(probes.select("bucket").distinct(), "bucket", "left_semi")
+    return probes.selectExpr("*", "true AS seeks", "false AS listed").unionByName(
+        index.selectExpr("*", "false AS seeks", "true AS listed")
     )
-    return members.select("bucket", F.struct(*_SET).alias("node"), "seeks", (~F.col("seeks")).alias("listed"))
 
 
 def _cheapest_probes(entries: DataFrame, budgets: DataFrame) -> DataFrame:
@@ -257,24 +281,16 @@ def _cheapest_probes(entries: DataFrame, budgets: DataFrame) -> DataFrame:
     A segment's first step looks its subset up among the subsets. The second looks the subset up among the neighbours,
     and its neighbours among the subsets. The second counts as at least as dear as the first, so it is skipped before.
     """
-    probing = [*_SET, "is_own"]
-    by_segment = entries.repartition(*probing).groupBy(*probing, "segment")
-    segments = by_segment.agg(
+    probing, entries = ["node", "is_own"], entries.repartition("node", "is_own")
+    segments = entries.groupBy(*probing, "segment").agg(
         F.expr("sum(if(is_subset, listed_subsets - int(is_own), 0)) AS first_cost"),
         F.expr("sum(if(is_subset, listed_neighbours, listed_subsets)) AS second_cost"),
-        F.expr("collect_list(if(is_subset AND listed_subsets > int(is_own), signature, NULL)) AS first_lists"),
-        F.expr(
-            """collect_list(CASE WHEN is_subset AND listed_neighbours > 0 THEN ~signature
-                                 WHEN NOT is_subset AND listed_subsets > 0 THEN signature END) AS second_lists"""
-        ),
-    )
-    steps = segments.join(budgets, probing).selectExpr(
-        *probing,
-        "segment",
-        "spare_steps",
-        """stack(2, 1, first_cost, first_lists,
-                    2, greatest(first_cost, second_cost), second_lists) AS (step, cost, lists)""",
     )
-    dearest_first = Window.partitionBy(*probing).orderBy(F.desc("cost"), F.desc("segment"), F.desc("step"))
-    taken = steps.withColumn("place", F.row_number().over(dearest_first)).where("place > spare_steps")
-    return taken.select(*_SET, F.explode("lists").alias("bucket"))
+    both_steps = "stack(2, 1, first_cost, 2, greatest(first_cost, second_cost)) AS (step, cost)"
+    steps = segments.join(budgets, probing).selectExpr(*probing, "segment", "spare_steps", both_steps)
+    dearest_first = Window.partitionBy(probing).orderBy(F.desc("cost"), F.desc("segment"), F.desc("step"))
+    taken = steps.where("cost > 0").withColumn("place", F.row_number().over(dearest_first)).where("place > spare_steps")
+    bucket = """CASE WHEN step = 1 AND is_subset THEN signature
+                     WHEN step = 2 AND is_subset AND listed_neighbours > 0 THEN ~signature
+                     WHEN step = 2 AND NOT is_subset AND listed_subsets > 0 THEN signature END AS bucket"""
+    return entries.join(taken, [*probing, "segment"]).selectExpr("node", bucket).dropna()
