@@ -50,7 +50,8 @@ class Network:
     def layers(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The inputs of both layers, each with a constant for its bias, and the logits."""
         ones = np.ones((len(features), 1))
-        inputs = np.hstack([(features - self.centre) / self.scale, ones])
+        # Clipped, so that one feature far outside the training range does not outweigh all others.
+        inputs = np.hstack([((features - self.centre) / self.scale).clip(-5, 5), ones])
         units = np.hstack([np.maximum(inputs @ self.hidden, 0), ones])
         return inputs, units, units @ self.output
 

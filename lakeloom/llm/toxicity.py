@@ -8,6 +8,7 @@ logistic model weighs the counts. It starts from weights that excuse mentions, a
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
@@ -175,8 +176,8 @@ def train_toxicity_model(
     """
     with workspace(docs.sparkSession) as store:
         examples = store(labelled_examples(docs, labels, max_examples).withColumn("text", F.make_valid_utf8("text")))
-        counts = _words_by_document(examples).groupBy("word").agg(F.sum("label").alias("toxic"), F.count("*").alias("all"))
-        counts = store(counts.where("all > 1"))
+        by_word = _words_by_document(examples).groupBy("word")
+        counts = store(by_word.agg(F.expr("sum(label) AS toxic"), F.expr("sum(1 - label) AS clean")).where("toxic + clean > 1"))
         learned = _telling_words(examples, counts).orderBy(F.desc("strength"), "word").limit(max_terms)
         terms = tuple(sorted({*(term.lower() for term in seed_terms), *(row.word for row in learned.collect())}))
         model = ToxicityModel(terms, _ordinary_lookalikes(counts, terms))
@@ -226,18 +227,27 @@ def _telling_words(examples: DataFrame, counts: DataFrame) -> DataFrame:
 
     Strength is the log-likelihood ratio of a word's toxic share against that of all words. Among many words some are
     strong by chance, and copies of a toxic document make all of its rare words so. Therefore each toxic document
-    votes for its strongest few. A term must be the first choice of two documents, or get any vote and be stronger
-    than the best of so many words would be by chance.
+    votes for its strongest few, and documents with the same votes then count as one. A term must be the first choice
+    of two documents, or get any vote and still be stronger than the best of so many words would be by chance.
     """
-    words, share = counts.selectExpr("count(*)", "(coalesce(sum(toxic), 0) + 1) / (coalesce(sum(`all`), 0) + 2)").first()
-    toxic, clean, precision = F.col("toxic"), F.col("all") - F.col("toxic"), F.col("toxic") / (F.col("all") + 0.1)
+    totals = ("count(*)", "(coalesce(sum(toxic), 0) + 1) / (coalesce(sum(toxic + clean), 0) + 2)")
+    words, share = counts.selectExpr(*totals).first()
+    toxic, clean = F.col("toxic"), F.col("clean")
+    precision = toxic / (toxic + clean + 0.1)
+    is_precise = precision > (1 + share) / 2
     strength = toxic * F.log(precision / share) + clean * F.log((1 - precision) / (1 - share))
-    candidates = counts.where(precision > (1 + share) / 2).select("word", strength.alias("strength"))
-    choices = _words_by_document(examples.where("label = 1")).join(candidates, "word")
-    rank = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("strength"), "word"))
-    votes = choices.withColumn("rank", rank).where(F.col("rank") <= _VOTES_PER_DOCUMENT)
-    voted = votes.groupBy("word", "strength").agg(F.count_if(F.col("rank") == 1).alias("firsts"))
-    return voted.where((F.col("firsts") >= 2) | (F.col("strength") > float(np.log(words + 1))))
+
+    candidates = counts.where(is_precise).select("word", "clean", strength.alias("strength"))
+    choices, in_document = _words_by_document(examples.where("label = 1")).join(candidates, "word"), Window.partitionBy("doc_id")
+    choices = choices.withColumn("rank", F.row_number().over(in_document.orderBy(F.desc("strength"), "word")))
+    is_vote = F.col("rank") <= _VOTES_PER_DOCUMENT
+    choices = choices.withColumn("ballot", F.bit_xor(F.when(is_vote, F.xxhash64("word"))).over(in_document))
+    voted = choices.groupBy("word", "clean", "strength").agg(
+        F.count_if(F.col("rank") == 1).alias("firsts"),
+        F.bool_or(is_vote).alias("has_vote"),
+        F.count_distinct("ballot").alias("toxic"),
+    )
+    return voted.where((F.col("firsts") >= 2) | (F.col("has_vote") & is_precise & (strength > math.log(words + 1))))
 
 
 def _ordinary_lookalikes(counts: DataFrame, terms: tuple[str, ...]) -> frozenset[str]:
@@ -247,8 +257,8 @@ def _ordinary_lookalikes(counts: DataFrame, terms: tuple[str, ...]) -> frozenset
         lexicon = FuzzyLexicon(terms)
         return lambda words: pa.array([(lexicon.match(word) or (0,))[0] > 0 for word in words.to_pylist()], pa.bool_())
 
-    lookalikes = counts.where("`all` - toxic > greatest(toxic, 1)").where(map_texts("word", "boolean", prepare))
-    commonest = lookalikes.orderBy(F.desc("all"), "word").limit(_MAX_ORDINARY_WORDS_PER_TERM * len(terms) + 10_000)
+    lookalikes = counts.where("clean > greatest(toxic, 1)").where(map_texts("word", "boolean", prepare))
+    commonest = lookalikes.orderBy(F.desc("clean"), "word").limit(_MAX_ORDINARY_WORDS_PER_TERM * len(terms) + 10_000)
     return frozenset(row.word for row in commonest.collect())
 
 
