@@ -52,15 +52,15 @@ def list_array(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArr
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
-def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
-    """Consecutive stretches of whole texts with about ``size`` bytes each."""
-    starts = np.flatnonzero(np.diff(utf8(texts)[1][:-1] // size, prepend=-1)).tolist()
-    return map(slice, starts, [*starts[1:], len(texts)])
+def slices(*columns: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
+    """Consecutive stretches of rows, each with about ``size`` bytes in these columns of texts."""
+    starts = np.flatnonzero(np.diff(sum(utf8(texts)[1][:-1] for texts in columns) // size, prepend=-1)).tolist()
+    return map(slice, starts, [*starts[1:], len(columns[0])])
 
 
 def sliced(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Batches with about ``size`` bytes in their column ``text``."""
-    return (batch[part] for batch in batches for part in slices(batch["text"], size))
+    return (batch[part] for batch in batches for part in slices(batch["text"], size=size))
 
 
 def map_texts(
@@ -71,7 +71,7 @@ def map_texts(
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         function = prepare()
         for texts in batches:
-            yield from (function(texts[part]) for part in slices(texts, size))
+            yield from (function(texts[part]) for part in slices(texts, size=size))
 
     text = F.col(text) if isinstance(text, str) else text
     return F.arrow_udf(apply, result_type)(F.coalesce(F.make_valid_utf8(text), F.lit("")))

@@ -113,8 +113,7 @@ class ShingleSimilarity:
         """Add whether ``text_a`` and ``text_b`` are ``linked``, judged on the words themselves."""
 
         def test(texts_a: pa.Array, texts_b: pa.Array) -> pa.Array:
-            both = pc.binary_join_element_wise(texts_a, texts_b, "")
-            parts = (pa.concat_arrays([texts_a[part], texts_b[part]]) for part in slices(both))
+            parts = (pa.concat_arrays([texts_a[part], texts_b[part]]) for part in slices(texts_a, texts_b))
             return pa.array([linked for texts in parts for linked in self._compare_halves(texts)], pa.bool_())
 
         return pairs.withColumn("linked", F.arrow_udf(test, "boolean")("text_a", "text_b"))
