@@ -20,6 +20,9 @@ SKETCH_WORDS = 16
 # While a bucket spans more components than this, its members are tried against one leader at a time.
 _FEW_COMPONENTS = 32
 
+# The members of a bucket that one task compares on either side.
+_TILE_MEMBERS = 512
+
 
 def union_find(links: DataFrame, store: Store, forest: DataFrame | None = None) -> DataFrame:
     """The forest of the stored ``links`` (``a``, ``b``). If they link the roots of a ``forest``, it is extended.
@@ -66,8 +69,8 @@ def link_buckets(
 
     A pair that is connected already needs no test. So members are first tried against one leader of their bucket,
     which connects a group of near copies in as many tests as it has members. Buckets that still span many components
-    get new leaders for as long as that halves those. Last, every pair that still spans two components is tested, so
-    the components are those of all pairs.
+    get new leaders for as long as that halves those. Last, the strays outside a bucket's largest component are
+    compared by sketch with all of its members, so the components are those of all pairs.
     """
     members = members.withColumn("root", F.col("node"))
     forest, tested = None, []
@@ -83,17 +86,17 @@ def link_buckets(
 
     contested, scattered_before = members, None
     while True:
-        forest = link(_pairs_with_leaders(contested, draw=len(tested)))
-        members = store(to_root(members, "root", forest))
+        forest = link(_pairs_with_leaders(contested, len(tested), store))
+        members = store(to_root(members.select("bucket", "node", "root", "seeks", "listed"), "root", forest))
         undecided = store(_undecided_buckets(members))
         is_crowded = F.col("components") > _FEW_COMPONENTS
         buckets, scattered = undecided.select(F.count("*"), F.sum(F.when(is_crowded, F.col("components")))).first()
         if not buckets:
             return forest
-        members = store(members.join(undecided, "bucket", "left_semi"))
+        members = store(members.join(undecided, "bucket"))
         if not scattered or (scattered_before is not None and 2 * scattered > scattered_before):
-            return link(_pairs_across_components(members.join(sets.drop("text"), "node"), percent))
-        contested, scattered_before = members.join(undecided.where(is_crowded), "bucket", "left_semi"), scattered
+            return link(_pairs_with_strays(members.join(sets.drop("text"), "node"), percent))
+        contested, scattered_before = members.where(is_crowded), scattered
 
 
 def _may_be_similar(a: Column, b: Column, percent: int) -> Column:
@@ -103,29 +106,47 @@ def _may_be_similar(a: Column, b: Column, percent: int) -> Column:
     return (100 + percent) * difference <= (100 - percent) * (a["size"] + b["size"])
 
 
-def _pairs_with_leaders(members: DataFrame, draw: int) -> DataFrame:
+def _pairs_with_leaders(members: DataFrame, draw: int, store: Store) -> DataFrame:
     """The first leader is the smallest node, which many buckets have in common; later ones differ by bucket."""
     member, order = F.struct("node", "root"), F.xxhash64(F.lit(draw), "bucket", "node") if draw else F.col("node")
     leaders = members.where("listed").groupBy("bucket").agg(F.min_by(member, order).alias("partner"))
     seekers = members.where("seeks").select("bucket", member.alias("seeker"))
-    return seekers.join(leaders, "bucket").where("seeker.root != partner.root")
+    return seekers.join(store(leaders), "bucket").where("seeker.root != partner.root")
 
 
-def _pairs_across_components(members: DataFrame, percent: int) -> DataFrame:
-    """Seekers meet components before they meet members, so pairs within a component are never formed."""
-    member = F.struct("node", "root", "size", "sketch")
-    listed = members.where("listed").select("bucket", "root", member.alias("partner"))
-    seekers = members.where("seeks").select("bucket", member.alias("seeker"))
-    others = seekers.join(listed.select("bucket", "root").distinct(), "bucket")
-    is_smaller = F.expr("(partner.size, partner.node) < (seeker.size, seeker.node)")
+def _pairs_with_strays(members: DataFrame, percent: int) -> DataFrame:
+    """A bucket is cut into tiles, and sketches are compared within the join, so only plausible pairs leave a task."""
+
+    def tiled(rows: DataFrame, name: str, own: str, other: str) -> DataFrame:
+        return rows.selectExpr(
+            "bucket",
+            f"pmod(xxhash64(node), ceil({own} / {_TILE_MEMBERS})) AS tile_of_{own}",
+            f"explode(sequence(0, ceil({other} / {_TILE_MEMBERS}) - 1)) AS tile_of_{other}",
+            f"struct(node, root, size, sketch, seeks, listed, root = main AS in_main) AS {name}",
+        )
+
+    def finds(a: str, b: str) -> Column:
+        return F.expr(f"{a}.seeks AND {b}.listed AND if({a}.size = {b}.size, {b}.node < {a}.node, {b}.size < {a}.size)")
+
+    strays = tiled(members.where("root != main"), "seeker", "strays", "members")
+    pairs = strays.join(tiled(members, "partner", "members", "strays"), ["bucket", "tile_of_strays", "tile_of_members"])
+    is_candidate = finds("seeker", "partner") | (F.col("partner.in_main") & finds("partner", "seeker"))
     is_plausible = _may_be_similar(F.col("seeker"), F.col("partner"), percent)
-    return others.where("seeker.root != root").join(listed, ["bucket", "root"]).where(is_smaller & is_plausible)
+    return pairs.where(is_candidate & F.expr("seeker.root != partner.root") & is_plausible)
 
 
 def _undecided_buckets(members: DataFrame) -> DataFrame:
+    """The buckets that span several ``components``: their ``members``, ``main`` root and the ``strays`` outside it."""
     flags = [F.bool_or(flag).alias(flag) for flag in ("seeks", "listed")]
-    buckets = members.groupBy("bucket").agg(F.count_distinct("root").alias("components"), *flags)
-    return buckets.where("components > 1 AND seeks AND listed").select("bucket", "components")
+    parts = members.groupBy("bucket", "root").agg(F.count("*").alias("size"), *flags)
+    buckets = parts.groupBy("bucket").agg(
+        F.count("*").alias("components"),
+        F.sum("size").alias("members"),
+        F.max_by("root", "size").alias("main"),
+        (F.sum("size") - F.max("size")).alias("strays"),
+        *flags,
+    )
+    return buckets.where("components > 1 AND seeks AND listed").drop("seeks", "listed")
 
 
 def _new_pairs(candidates: DataFrame, tested: list[DataFrame]) -> DataFrame:
