@@ -8,7 +8,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -26,6 +25,7 @@ _ENCODING, _CHAR_BYTES = "UTF-16BE", 2
 _BLANKS = " \t\r"
 _DRAWS_PER_VALUE = 3
 _RANK_BITS = 40
+_SLOT_SHIFT = 56
 
 
 @dataclass(frozen=True)
@@ -42,19 +42,16 @@ class LineSimilarity:
     bands: int = 10
     band_values: int = 4
 
-    @property
-    def shingle_bytes(self) -> int:
-        return self.shingle_chars * _CHAR_BYTES
+    def shingle_starts(self, encoded: Column, kind: str) -> Column:
+        last = F.greatest(F.length(encoded) - self.shingle_chars * _CHAR_BYTES + 1, F.lit(1))
+        return F.sequence(F.lit(1), last.cast(kind), F.lit(_CHAR_BYTES))
 
-    def shingle_starts(self, encoded: Column, step: Column) -> Column:
-        return F.sequence(F.lit(1), F.greatest(F.length(encoded) - self.shingle_bytes + 1, F.lit(1)), step)
-
-    def distinct_shingles(self, line: str, form: Callable[[Column], Column] = F.xxhash64) -> Column:
-        """A line's shingles in some ``form``, other than binary: Spark compares binary values pair by pair."""
+    def shingle_hash(self, encoded: Column, start: Column) -> Column:
+        return F.xxhash64(F.substring(encoded, start, F.lit(self.shingle_chars * _CHAR_BYTES)))
 
+    def distinct_shingles(self, line: str) -> Column:
         def cut(encoded: Column) -> Column:
-            starts = self.shingle_starts(encoded, F.lit(_CHAR_BYTES))
-            return F.transform(starts, lambda start: form(F.substring(encoded, start, F.lit(self.shingle_bytes))))
+            return F.transform(self.shingle_starts(encoded, "int"), lambda start: self.shingle_hash(encoded, start))
 
         # A lambda would copy a binary column for every shingle; the element of an array is read only once.
         return F.array_distinct(F.transform(F.array(F.encode(line, _ENCODING)), cut)[0])
@@ -123,8 +120,9 @@ def _with_sketches(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Each line as a ``node`` with its ``text``, and the ``size`` and the ``sketch`` of its set of shingles."""
     shingles = lines.select(*_PLACE, similarity.distinct_shingles("line").alias("shingles"))
     shingles = shingles.select(*_PLACE, F.explode_outer("shingles").alias("shingle"))
-    bits = shingles.selectExpr(*_PLACE, f"shingle >> 6 & {SKETCH_WORDS - 1} AS word", "1L << int(shingle & 63) AS bit")
-    words = [F.bit_xor(F.when(F.col("word") == word, F.col("bit")).otherwise(0)) for word in range(SKETCH_WORDS)]
+    position = (f"coalesce(1L << int(shingle >> 6 & {SKETCH_WORDS - 1}), 0) AS word", "coalesce(int(shingle & 63), 0) AS bit")
+    bits = shingles.selectExpr(*_PLACE, *position)
+    words = [F.expr(f"bit_xor((word >> {word} & 1) << bit)") for word in range(SKETCH_WORDS)]
     sketches = bits.groupBy(*_PLACE).agg(F.count("*").alias("size"), F.array(*words).alias("sketch"))
     joined = lines.join(sketches, list(_PLACE))
     return joined.select(F.struct(*_PLACE).alias("node"), "size", "sketch", F.col("line").alias("text"))
@@ -147,40 +145,43 @@ def _band_buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     the aggregation sees about ``_DRAWS_PER_VALUE`` rows for each value. That takes distinct shingles, so a line that
     repeats itself is first reduced to those. The rare band with two empty values says too little and is left out.
     """
-    values = similarity.bands * similarity.band_values
-    encoded, step, is_repetitive = F.col("encoded"), F.col("step"), F.col("is_repetitive")
-    reduced = F.array_join(similarity.distinct_shingles("repetitive", lambda shingle: shingle.cast("string")), "")
-    shingle_count = F.greatest((F.length(encoded) - similarity.shingle_bytes) / step + 1, F.lit(1))
+    width, values, low_bits = similarity.band_values, similarity.bands * similarity.band_values, 64 - _RANK_BITS
+    encoded, item, is_repetitive = F.col("encoded"), F.col("item"), F.col("is_repetitive")
+    # An item is the hash of a shingle in a repetitive line, and its start in any other.
+    items = F.when(is_repetitive, F.col("hashes")).otherwise(similarity.shingle_starts(encoded, "long"))
+    shingle = F.when(is_repetitive, item).otherwise(similarity.shingle_hash(encoded, item.cast("int")))
+    count = F.greatest(F.length(encoded) / _CHAR_BYTES - similarity.shingle_chars + 1, F.lit(1))
+    reach = float(_DRAWS_PER_VALUE * values << _RANK_BITS) / F.when(is_repetitive, F.size("hashes")).otherwise(count)
     draws = (
         lines.withColumn("is_repetitive", _repeats_itself(F.col("line"), similarity.shingle_chars))
-        .withColumn("repetitive", F.when(is_repetitive, F.col("line")))
-        .select(
-            *_PLACE,
-            F.when(is_repetitive, reduced.cast("binary")).otherwise(F.encode("line", _ENCODING)).alias("encoded"),
-            F.when(is_repetitive, similarity.shingle_bytes).otherwise(_CHAR_BYTES).alias("step"),
-        )
-        .withColumn("reach", (F.lit(float(_DRAWS_PER_VALUE * values << _RANK_BITS)) / shingle_count).cast("long"))
+        .withColumn("hashes", F.when(is_repetitive, similarity.distinct_shingles("line")))
+        .withColumn("encoded", F.encode("line", _ENCODING))
+        .withColumn("reach", reach.cast("long"))
         .withColumn("pass", F.explode(F.sequence(F.lit(0), F.shiftright("reach", _RANK_BITS))))
-        .withColumn("start", F.explode(similarity.shingle_starts(encoded, step)))
-        .withColumn("hash", F.xxhash64("pass", F.substring(encoded, F.col("start"), F.lit(similarity.shingle_bytes))))
-        .withColumn("rank", F.shiftleft("pass", _RANK_BITS).bitwiseOR(F.shiftrightunsigned("hash", 64 - _RANK_BITS)))
+        .withColumn("item", F.explode(items))
+        .withColumn("hash", F.xxhash64(shingle.bitwiseXOR(F.col("pass"))))
+        .withColumn("rank", F.expr(f"pass << {_RANK_BITS} | hash >>> {low_bits}"))
         # The second test never holds. It keeps the optimizer from moving the filter down and hashing twice.
-        .where((F.col("rank") < F.col("reach")) | (F.spark_partition_id() < 0))
-        .withColumn("value", F.col("hash").bitwiseAND(2 ** (64 - _RANK_BITS) - 1).cast("int") % values)
-        .withColumn("slot", F.col("value") % similarity.band_values)
+        .where("rank < reach OR spark_partition_id() < 0")
+        .withColumn("value", F.expr(f"(hash & {2**low_bits - 1}) * {values} >> {low_bits}"))
+        .withColumn("entry", F.expr(f"coalesce((value % {width}) << {_SLOT_SHIFT} | rank, 0)"))
     )
-    minima = [F.min(F.when(F.col("slot") == slot, F.col("rank"))) for slot in range(similarity.band_values)]
-    bands = draws.groupBy(*_PLACE, (F.col("value") - F.col("slot")).alias("band"))
-    empty = sum(minimum.isNull().cast("int") for minimum in minima).alias("empty")
-    return bands.agg(F.xxhash64(*minima).alias("bucket"), empty).where("empty < 2").select(*_PLACE, "bucket")
+    # Flipping the slot bits makes a slot's own entries the smallest, which needs no branch for each row.
+    minima = [F.expr(f"least(min(entry ^ {slot << _SLOT_SHIFT}L), {1 << _SLOT_SHIFT}L)") for slot in range(width)]
+    empty = sum(F.shiftright(minimum, _SLOT_SHIFT) for minimum in minima).alias("empty")
+    bands = draws.groupBy(*_PLACE, F.expr(f"int(value div {width})")).agg(F.xxhash64(*minima).alias("bucket"), empty)
+    return bands.where("empty < 2").select(*_PLACE, "bucket")
 
 
 def _repeats_itself(line: Column, width: int) -> Column:
-    """Whether one of three stretches from the second half of a line stands earlier in it too."""
-    length = F.length(line)
-    starts = [length - width - length / 6 * part for part in range(3)]
-    found = [F.instr(line, F.substring(line, start.cast("int"), F.lit(width))) < start.cast("int") for start in starts]
-    return found[0] | found[1] | found[2]
+    """Whether two of three stretches of ``width`` bytes from the second half of a line stand earlier in it too."""
+
+    def recurs(share: float) -> Column:
+        data, end = line.cast("binary"), (F.octet_length(line) * share).cast("int")
+        earlier, stretch = F.substring(data, 1, end - 1), F.substring(data, end - width + 1, width)
+        return (end > width) & earlier.cast("string").contains(stretch.cast("string"))
+
+    return F.when(recurs(0.6), recurs(0.8) | recurs(1.0)).otherwise(recurs(0.8) & recurs(1.0))
 
 
 def _without_lines(docs: DataFrame, removed: DataFrame) -> DataFrame:
