@@ -84,9 +84,10 @@ def link_buckets(
         tested.append(store(verify(plausible).select("a", "b", "root_a", "root_b", "linked")))
         return union_find(tested[-1].where("linked").selectExpr("root_a AS a", "root_b AS b"), store, forest)
 
-    contested, scattered_before = members, None
+    members = store(_with_leaders(members, 0, store))
+    forest, scattered_before = link(_pairs_with_leaders(members)), None
+    members = members.where("has_other_pairs")
     while True:
-        forest = link(_pairs_with_leaders(contested, len(tested), store))
         members = store(to_root(members.select("bucket", "node", "root", "seeks", "listed"), "root", forest))
         undecided = store(_undecided_buckets(members))
         is_crowded = F.col("components") > _FEW_COMPONENTS
@@ -96,7 +97,8 @@ def link_buckets(
         members = store(members.join(undecided, "bucket"))
         if not scattered or (scattered_before is not None and 2 * scattered > scattered_before):
             return link(_pairs_with_strays(members.join(sets.drop("text"), "node"), percent))
-        contested, scattered_before = members.where(is_crowded), scattered
+        forest = link(_pairs_with_leaders(_with_leaders(members.where(is_crowded), len(tested), store)))
+        scattered_before = scattered
 
 
 def _may_be_similar(a: Column, b: Column, percent: int) -> Column:
@@ -106,12 +108,19 @@ def _may_be_similar(a: Column, b: Column, percent: int) -> Column:
     return (100 + percent) * difference <= (100 - percent) * (a["size"] + b["size"])
 
 
-def _pairs_with_leaders(members: DataFrame, draw: int, store: Store) -> DataFrame:
+def _with_leaders(members: DataFrame, draw: int, store: Store) -> DataFrame:
     """The first leader is the smallest node, which many buckets have in common; later ones differ by bucket."""
-    member, order = F.struct("node", "root"), F.xxhash64(F.lit(draw), "bucket", "node") if draw else F.col("node")
-    leaders = members.where("listed").groupBy("bucket").agg(F.min_by(member, order).alias("partner"))
-    seekers = members.where("seeks").select("bucket", member.alias("seeker"))
-    return seekers.join(store(leaders), "bucket").where("seeker.root != partner.root")
+    order = F.xxhash64(F.lit(draw), "bucket", "node") if draw else F.col("node")
+    leaders = members.groupBy("bucket").agg(
+        *(F.min_by(name, F.when(F.col("listed"), order)).alias(f"leader_{name}") for name in ("node", "root")),
+        F.expr("count(*) > 2 AND count_if(listed) > 1 AS has_other_pairs"),
+    )
+    return members.join(store(leaders), "bucket")
+
+
+def _pairs_with_leaders(members: DataFrame) -> DataFrame:
+    partner = "struct(leader_node AS node, leader_root AS root) AS partner"
+    return members.where("seeks AND root != leader_root").selectExpr("struct(node, root) AS seeker", partner)
 
 
 def _pairs_with_strays(members: DataFrame, percent: int) -> DataFrame:
