@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,16 +47,21 @@ def unused_name() -> str:
     return f"_{uuid.uuid4().hex}"
 
 
-def with_results(docs: DataFrame, value: Column, results: Callable[[Column], Mapping[str, Column]]) -> DataFrame:
-    """Evaluate ``value`` once for each row, and add the columns that ``results`` makes of it."""
-    name = unused_name()
-    return docs.withColumn(name, value).withColumns(dict(results(F.col(name)))).drop(name)
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` evaluated once.
+
+    A column that a lambda refers to is not: the optimizer may compute it anew, and a binary one is copied, for every
+    element that the lambda sees.
+    """
+    return F.transform(F.array(value), body)[0]
 
 
 def with_fields(docs: DataFrame, value: Column) -> DataFrame:
     """Add every field of the struct ``value`` as a column."""
-    fields = docs.select(value).schema[0].dataType.names
-    return with_results(docs, value, lambda struct: {field: struct[field] for field in fields})
+    name = unused_name()
+    with_value = docs.withColumn(name, value)
+    fields = with_value.schema[name].dataType.names
+    return with_value.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
 def join_findings(docs: DataFrame, findings: DataFrame) -> tuple[DataFrame, str]:

@@ -8,13 +8,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeloom.llm.components import SKETCH_WORDS, link_buckets
-from lakeloom.llm.corpus import ROW_KEY, join_findings, keyed_texts, whole_text, with_results
+from lakeloom.llm.corpus import ROW_KEY, join_findings, keyed_texts, let, whole_text
 from lakeloom.llm.steps import Store, stored, workspace
 
 _PLACE = (*ROW_KEY, "line_no")
@@ -94,26 +97,27 @@ def _numbers_except(lines: Column, numbers: Column) -> Column:
     return F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.coalesce(numbers, F.array()))
 
 
-def _pick_lines(texts: DataFrame, numbers: Column) -> DataFrame:
-    """The place and the trimmed ``line`` of each line in ``numbers``, which may refer to the array ``lines``."""
-    picked = F.transform(numbers, lambda number: F.struct(number.alias("line_no"), F.col("lines")[number].alias("line")))
-    lines = texts.withColumn("lines", F.split("text", "\n")).select(*ROW_KEY, F.inline(picked))
+def _pick_lines(texts: DataFrame, numbers_of: Callable[[Column], Column]) -> DataFrame:
+    """The place and the trimmed ``line`` of the lines that ``numbers_of`` picks from a text's, unless they are blank."""
+
+    def pick(lines: Column) -> Column:
+        return F.transform(numbers_of(lines), lambda at: F.struct(at.alias("line_no"), lines[at].alias("line")))
+
+    lines = texts.select(*ROW_KEY, F.inline(let(F.split("text", "\n"), pick)))
     # Trimming any character but the space reads the whole line, so it is done only where it is needed.
-    ends_blank = F.substring(F.col("line").cast("binary"), -1, 1).cast("string").isin(*_BLANKS)
-    trimmed = F.when(ends_blank, F.btrim("line", F.lit(_BLANKS))).otherwise(F.ltrim("line", F.lit(_BLANKS)))
-    return lines.where(F.ltrim("line", F.lit(_BLANKS)) != "").withColumn("line", trimmed)
+    line = F.col("line")
+    is_padded = reduce(or_, (line.startswith(blank) | line.endswith(blank) for blank in _BLANKS))
+    return lines.withColumn("line", F.when(is_padded, F.btrim(line, F.lit(_BLANKS))).otherwise(line)).where(line != "")
 
 
 def _other_lines(texts: DataFrame, places: DataFrame) -> DataFrame:
     # Partitioned by document, the shingles of a line are aggregated where they are made.
     texts = texts.repartition(*ROW_KEY).join(_line_numbers(places), list(ROW_KEY), "left")
-    return _pick_lines(texts, _numbers_except(F.col("lines"), F.col("numbers")))
+    return _pick_lines(texts, lambda lines: _numbers_except(lines, F.col("numbers")))
 
 
 def _listed_lines(texts: DataFrame, places: DataFrame) -> DataFrame:
-    # Naming the lines twice keeps the optimizer from splitting the text anew for each number.
-    wanted = F.filter("numbers", lambda number: number < F.size("lines"))
-    return _pick_lines(texts.join(_line_numbers(places), list(ROW_KEY)), wanted).distinct()
+    return _pick_lines(texts.join(_line_numbers(places), list(ROW_KEY)), lambda _: F.col("numbers")).distinct()
 
 
 def _with_sketches(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
@@ -130,7 +134,7 @@ def _with_sketches(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
 
 def _exact_copies(texts: DataFrame, store: Store) -> DataFrame:
     """The places of lines that equal an earlier line."""
-    lines = _pick_lines(texts, F.sequence(F.lit(0), F.size("lines") - 1))
+    lines = _pick_lines(texts, lambda lines: F.sequence(F.lit(0), F.size(lines) - 1))
     digests = store(lines.select(F.unhex(F.md5("line")).alias("digest"), F.struct(*_PLACE).alias("place")))
     groups = digests.groupBy("digest").agg(F.min("place").alias("first"), F.count("*").alias("size"))
     return digests.join(store(groups.where("size > 1")), "digest").where("place != first").select("place.*")
@@ -188,12 +192,13 @@ def _without_lines(docs: DataFrame, removed: DataFrame) -> DataFrame:
     joined, found = join_findings(docs, removed)
     numbers = F.col(found)["numbers"]
 
-    def results(lines: Column) -> dict[str, Column]:
-        kept = F.transform(_numbers_except(lines, numbers), lambda number: lines[number])
-        return {
-            "text": F.when(numbers.isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")),
-            "n_lines": F.when(whole_text() == "", 0).otherwise(F.size(lines)).cast("long"),
-            "removed_lines": F.coalesce(numbers, F.array()),
-        }
+    def others(lines: Column) -> Column:
+        return F.array_join(F.transform(_numbers_except(lines, numbers), lambda number: lines[number]), "\n")
 
-    return with_results(joined, F.split(whole_text(), "\n"), results).drop(found)
+    text = whole_text()
+    breaks = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n")))
+    return joined.withColumns({
+        "text": F.when(numbers.isNull(), F.col("text")).otherwise(let(F.split(text, "\n"), others)),
+        "n_lines": F.when(text == "", 0).otherwise(breaks + 1).cast("long"),
+        "removed_lines": F.coalesce(numbers, F.array()),
+    }).drop(found)

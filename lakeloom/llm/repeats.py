@@ -22,13 +22,13 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from lakeloom.llm.batches import mix, sliced, slices, utf8
-from lakeloom.llm.corpus import ROW_KEY, join_findings, keyed_texts, whole_text, with_fields
+from lakeloom.llm.corpus import ROW_KEY, join_findings, keyed_texts, let, whole_text, with_fields
 from lakeloom.llm.steps import Store, stored, workspace
 
 Span = tuple[int, int]
@@ -115,14 +115,8 @@ def _find_repeats(docs: DataFrame, min_bytes: int, max_bucket: int, store: Store
     wanted = F.struct(*_SEGMENT, "copies", "example.start", "example.lead", "example.length")
     wanted = distinct.groupBy("example.doc", "example.text_hash").agg(F.collect_list(wanted).alias("wanted"))
     sources = texts.join(wanted, list(ROW_KEY)).dropDuplicates(list(ROW_KEY))
-    entries = store(
-        sources.withColumn("text", F.col("text").cast("binary")).selectExpr(
-            """inline(transform(wanted, s -> struct(
-                   s.anchor, s.variant, s.copies,
-                   substring(text, s.start + 1, s.lead) AS before,
-                   substring(text, s.start + s.lead + 1, s.length - s.lead) AS suffix)))"""
-        )
-    )
+    cut_out = let(F.col("text").cast("binary"), lambda text: F.transform("wanted", lambda one: _entry(text, one)))
+    entries = store(sources.select(F.inline(cut_out)))
 
     crowded = store(distinct.groupBy("anchor").count().where(F.col("count") > max_bucket).select("anchor"))
     findings = _scan_buckets(entries.join(crowded, "anchor", "left_anti"), min_bytes)
@@ -131,6 +125,12 @@ def _find_repeats(docs: DataFrame, min_bytes: int, max_bucket: int, store: Store
     return segments, store(findings)
 
 
+def _entry(text: Column, segment: Column) -> Column:
+    before = F.substring(text, segment.start + 1, segment.lead).alias("before")
+    suffix = F.substring(text, segment.start + segment.lead + 1, segment.length - segment.lead).alias("suffix")
+    return F.struct(*(segment[name].alias(name) for name in (*_SEGMENT, "copies")), before, suffix)
+
+
 def _segments(texts: DataFrame, min_bytes: int) -> DataFrame:
     """Every segment's fingerprints, its ``start`` and ``length``, and its ``lead``: the bytes before the anchor."""
 

@@ -63,5 +63,11 @@ def test_odd_rows(spark):
     assert_passed_through(result)
 
 
+def test_a_text_of_very_many_lines_takes_no_quadratic_time(spark):
+    docs = documents(spark, [(1, "first\n" + "a line that comes again and again\n" * 200_000)])
+    kept = dedup_lines(docs).where("text LIKE 'first%'").select("text")
+    assert_rows(kept, ("first\na line that comes again and again\n",))
+
+
 def test_an_empty_table(spark):
     assert dedup_lines(documents(spark, [])).collect() == []
