@@ -65,7 +65,8 @@ def link_buckets(
 
     ``members`` has ``bucket``, ``node`` and two flags: a member that ``seeks`` is paired with the smaller sets that
     are ``listed`` in its bucket. ``sets`` has each ``node`` with its ``size``, ``sketch`` and ``text``. Pairs that
-    size and sketch do not rule out go to ``verify``, which adds ``linked`` to rows of ``text_a`` and ``text_b``.
+    size and sketch do not rule out go to ``verify``, which adds ``linked`` to rows of ``text_a`` and ``text_b``; the
+    sizes are in ``set_a`` and ``set_b``.
 
     A pair that is connected already needs no test. So members are first tried against one leader of their bucket,
     which connects a group of near copies in as many tests as it has members. Buckets that still span many components

@@ -1,6 +1,6 @@
 """Removing lines that repeat, exactly or nearly, anywhere in a corpus. Only DataFrame functions are used.
 
-1. Exact copies are found by digest and set aside, so boilerplate enters the search once however often it occurs.
+1. Exact copies are found by a 128-bit hash and set aside, so boilerplate enters the search only once.
 2. Every other line gets a MinHash signature of its character shingles, cut into bands.
 3. Lines that agree in a band are compared by the exact Jaccard similarity of their shingles, as 64-bit hashes.
 4. Union-find joins similar lines into components, and the first line of each stays.
@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
+from itertools import batched
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -29,6 +30,7 @@ _BLANKS = " \t\r"
 _DRAWS_PER_VALUE = 3
 _RANK_BITS = 40
 _SLOT_SHIFT = 56
+_BANDS_PER_ROW = 2
 
 
 @dataclass(frozen=True)
@@ -52,19 +54,16 @@ class LineSimilarity:
     def shingle_hash(self, encoded: Column, start: Column) -> Column:
         return F.xxhash64(F.substring(encoded, start, F.lit(self.shingle_chars * _CHAR_BYTES)))
 
-    def distinct_shingles(self, line: str) -> Column:
+    def shingle_hashes(self, line: str) -> Column:
         def cut(encoded: Column) -> Column:
             return F.transform(self.shingle_starts(encoded, "int"), lambda start: self.shingle_hash(encoded, start))
 
-        # A lambda would copy a binary column for every shingle; the element of an array is read only once.
-        return F.array_distinct(F.transform(F.array(F.encode(line, _ENCODING)), cut)[0])
+        return let(F.encode(line, _ENCODING), cut)
 
     def verify(self, pairs: DataFrame) -> DataFrame:
-        """Add whether the lines ``text_a`` and ``text_b`` are ``linked``."""
-        sets = pairs.withColumns({f"shingles_{side}": self.distinct_shingles(f"text_{side}") for side in "ab"})
-        shared = F.size(F.array_intersect("shingles_a", "shingles_b")).cast("long")
-        both = F.size("shingles_a").cast("long") + F.size("shingles_b")
-        return sets.withColumn("linked", (100 + self.percent) * shared >= self.percent * both)
+        """Add whether the lines ``text_a`` and ``text_b``, whose sets have known sizes, are ``linked``."""
+        union = F.size(F.array_union(self.shingle_hashes("text_a"), self.shingle_hashes("text_b"))).cast("long")
+        return pairs.withColumn("linked", (100 + self.percent) * union <= 100 * F.expr("set_a.size + set_b.size"))
 
 
 def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
@@ -122,7 +121,7 @@ def _listed_lines(texts: DataFrame, places: DataFrame) -> DataFrame:
 
 def _with_sketches(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Each line as a ``node`` with its ``text``, and the ``size`` and the ``sketch`` of its set of shingles."""
-    shingles = lines.select(*_PLACE, similarity.distinct_shingles("line").alias("shingles"))
+    shingles = lines.select(*_PLACE, F.array_distinct(similarity.shingle_hashes("line")).alias("shingles"))
     shingles = shingles.select(*_PLACE, F.explode_outer("shingles").alias("shingle"))
     position = (f"coalesce(1L << int(shingle >> 6 & {SKETCH_WORDS - 1}), 0) AS word", "coalesce(int(shingle & 63), 0) AS bit")
     bits = shingles.selectExpr(*_PLACE, *position)
@@ -135,9 +134,10 @@ def _with_sketches(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
 def _exact_copies(texts: DataFrame, store: Store) -> DataFrame:
     """The places of lines that equal an earlier line."""
     lines = _pick_lines(texts, lambda lines: F.sequence(F.lit(0), F.size(lines) - 1))
-    digests = store(lines.select(F.unhex(F.md5("line")).alias("digest"), F.struct(*_PLACE).alias("place")))
-    groups = digests.groupBy("digest").agg(F.min("place").alias("first"), F.count("*").alias("size"))
-    return digests.join(store(groups.where("size > 1")), "digest").where("place != first").select("place.*")
+    digest = {"high": F.xxhash64("line"), "low": F.xxhash64(F.octet_length("line"), "line")}
+    digests = store(lines.withColumns(digest).select(*digest, F.struct(*_PLACE).alias("place")))
+    groups = digests.groupBy(*digest).agg(F.min("place").alias("first"), F.count("*").alias("size"))
+    return digests.join(store(groups.where("size > 1")), list(digest)).where("place != first").select("place.*")
 
 
 def _band_buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
@@ -150,6 +150,7 @@ def _band_buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     repeats itself is first reduced to those. The rare band with two empty values says too little and is left out.
     """
     width, values, low_bits = similarity.band_values, similarity.bands * similarity.band_values, 64 - _RANK_BITS
+    slots = _BANDS_PER_ROW * width
     encoded, item, is_repetitive = F.col("encoded"), F.col("item"), F.col("is_repetitive")
     # An item is the hash of a shingle in a repetitive line, and its start in any other.
     items = F.when(is_repetitive, F.col("hashes")).otherwise(similarity.shingle_starts(encoded, "long"))
@@ -158,7 +159,7 @@ def _band_buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     reach = float(_DRAWS_PER_VALUE * values << _RANK_BITS) / F.when(is_repetitive, F.size("hashes")).otherwise(count)
     draws = (
         lines.withColumn("is_repetitive", _repeats_itself(F.col("line"), similarity.shingle_chars))
-        .withColumn("hashes", F.when(is_repetitive, similarity.distinct_shingles("line")))
+        .withColumn("hashes", F.when(is_repetitive, F.array_distinct(similarity.shingle_hashes("line"))))
         .withColumn("encoded", F.encode("line", _ENCODING))
         .withColumn("reach", reach.cast("long"))
         .withColumn("pass", F.explode(F.sequence(F.lit(0), F.shiftright("reach", _RANK_BITS))))
@@ -168,13 +169,16 @@ def _band_buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
         # The second test never holds. It keeps the optimizer from moving the filter down and hashing twice.
         .where("rank < reach OR spark_partition_id() < 0")
         .withColumn("value", F.expr(f"(hash & {2**low_bits - 1}) * {values} >> {low_bits}"))
-        .withColumn("entry", F.expr(f"coalesce((value % {width}) << {_SLOT_SHIFT} | rank, 0)"))
+        .withColumn("entry", F.expr(f"coalesce((value % {slots}) << {_SLOT_SHIFT} | rank, 0)"))
     )
     # Flipping the slot bits makes a slot's own entries the smallest, which needs no branch for each row.
-    minima = [F.expr(f"least(min(entry ^ {slot << _SLOT_SHIFT}L), {1 << _SLOT_SHIFT}L)") for slot in range(width)]
-    empty = sum(F.shiftright(minimum, _SLOT_SHIFT) for minimum in minima).alias("empty")
-    bands = draws.groupBy(*_PLACE, F.expr(f"int(value div {width})")).agg(F.xxhash64(*minima).alias("bucket"), empty)
-    return bands.where("empty < 2").select(*_PLACE, "bucket")
+    minima = [F.expr(f"least(min(entry ^ {slot << _SLOT_SHIFT}L), {1 << _SLOT_SHIFT}L)") for slot in range(slots)]
+    buckets = [
+        F.when(sum(F.shiftright(minimum, _SLOT_SHIFT) for minimum in band) < 2, F.xxhash64(*band))
+        for band in batched(minima, width)
+    ]
+    rows = draws.groupBy(*_PLACE, F.expr(f"int(value div {slots})")).agg(F.array(*buckets).alias("buckets"))
+    return rows.select(*_PLACE, F.explode_outer("buckets").alias("bucket")).where("bucket IS NOT NULL")
 
 
 def _repeats_itself(line: Column, width: int) -> Column:
