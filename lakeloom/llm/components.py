@@ -1,7 +1,7 @@
 """Distributed union-find, and linking the members of buckets without forming all of their pairs.
 
 Nodes may be of any type that Spark can order. A forest has one row (``node``, ``root``) for every node that is not
-the smallest of its component. Only DataFrame functions are used, and no node or link reaches the driver.
+the smallest of its component. Only DataFrame functions are used, and no node or link is ever collected.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ _TILE_MEMBERS = 512
 def union_find(links: DataFrame, store: Store, forest: DataFrame | None = None) -> DataFrame:
     """The forest of the stored ``links`` (``a``, ``b``). If they link the roots of a ``forest``, it is extended.
 
-    Each pass hooks every node to its smallest neighbour, flattens the trees, and contracts each to its root. Two
+    Each pass hooks every node to its smallest neighbour, flattens the trees, and shrinks each to its root. Two
     passes at least halve a component, so their number is logarithmic.
     """
     edges = _downward(links)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -94,3 +95,11 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, max_examples: int) ->
     picked = picked.groupBy("doc_id").agg(F.max("label").alias("label"))
     picked = picked.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     return docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(picked), "doc_id")
+
+
+def collect_examples(examples: DataFrame, features: Column, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``features`` and the labels of ``labelled_examples``: one row for each id, in a fixed, shuffled order."""
+    rows = examples.select("doc_id", F.struct("label", features.alias("features")).alias("row"))
+    by_id = rows.groupBy("doc_id").agg(F.max("row").alias("row"))
+    table = by_id.select(F.xxhash64(F.lit(1), "doc_id").alias("order"), "row.*").toArrow().sort_by("order")
+    return table["features"].combine_chunks().flatten().to_numpy().reshape(-1, width), table["label"].to_numpy()

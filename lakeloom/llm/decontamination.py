@@ -151,9 +151,10 @@ class _WindowSet:
                 is_hit[first : first + width] = True
                 item_ids[owners[first]].add(self._item_ids[entry].as_py())
         hits = np.flatnonzero(is_hit)
+        numbers = (hits - words.bounds[owners[hits]]).astype(np.int32)
         columns = {
             "n_words": pa.array(words.counts()),
-            "hit_words": list_array((hits - words.bounds[owners[hits]]).astype(np.int32), hits.searchsorted(words.bounds)),
+            "hit_words": list_array(numbers, hits.searchsorted(words.bounds)),
             "item_ids": pa.array([sorted(ids - {None}) for ids in item_ids], pa.list_(pa.string())),
         }
         return pa.StructArray.from_arrays(columns.values(), list(columns))

@@ -78,7 +78,7 @@ def train_language_model(docs: DataFrame, docs_per_language: int = 10_000) -> La
     """Learn the filters from ``text`` and ``lang``; rows in which either is null are ignored.
 
     A language with more than ``docs_per_language`` documents is learned from a sample of about that many, picked by
-    the hash of ``doc_id``. Only the filters, which have a fixed size, reach the driver.
+    the hash of ``doc_id``. Only the filters, which have a fixed size, are collected.
     """
     labelled = docs.select("doc_id", "text", F.col("lang").cast("string").alias("lang")).dropna(subset="lang")
     sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(MAX_LANGUAGES + 1)
@@ -89,7 +89,8 @@ def train_language_model(docs: DataFrame, docs_per_language: int = 10_000) -> La
     if languages:
         bit = (F.array_position(F.lit(list(languages)), F.col("lang")) - 1).cast("int")
         share = F.get(F.lit([docs_per_language / size for _, size in sizes]), bit)
-        examples = labelled.where(in_share(share)).select(bit.alias("bit"), F.make_valid_utf8(whole_text()).alias("text"))
+        text = F.make_valid_utf8(whole_text()).alias("text")
+        examples = labelled.where(in_share(share)).select(bit.alias("bit"), text)
         filled = _filled_slots(_typical_ngrams(examples)).toArrow()
         slots[filled["slot"].to_numpy(), filled["byte"].to_numpy()] = filled["bits"].to_numpy()
     return LanguageModel(languages, slots)

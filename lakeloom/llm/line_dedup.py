@@ -82,7 +82,8 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
         shared = store(buckets.groupBy("bucket").count().where("count > 1").select("bucket"))
         members = store(buckets.join(shared, "bucket", "left_semi"))
         lines = store(_with_sketches(store(_listed_lines(texts, members)), similarity))
-        members = members.select("bucket", F.struct(*_PLACE).alias("node"), F.expr("true AS seeks"), F.expr("true AS listed"))
+        node = F.struct(*_PLACE).alias("node")
+        members = members.select("bucket", node, F.lit(True).alias("seeks"), F.lit(True).alias("listed"))
         forest = link_buckets(members, lines, similarity.percent, similarity.verify, store)
         removed = stored(_line_numbers(copies.unionByName(forest.select("node.*"))))
     return _without_lines(docs, removed)
@@ -97,7 +98,7 @@ def _numbers_except(lines: Column, numbers: Column) -> Column:
 
 
 def _pick_lines(texts: DataFrame, numbers_of: Callable[[Column], Column]) -> DataFrame:
-    """The place and the trimmed ``line`` of the lines that ``numbers_of`` picks from a text's, unless they are blank."""
+    """The place and the trimmed ``line`` of each line that ``numbers_of`` picks and that is not blank."""
 
     def pick(lines: Column) -> Column:
         return F.transform(numbers_of(lines), lambda at: F.struct(at.alias("line_no"), lines[at].alias("line")))
@@ -123,8 +124,9 @@ def _with_sketches(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Each line as a ``node`` with its ``text``, and the ``size`` and the ``sketch`` of its set of shingles."""
     shingles = lines.select(*_PLACE, F.array_distinct(similarity.shingle_hashes("line")).alias("shingles"))
     shingles = shingles.select(*_PLACE, F.explode_outer("shingles").alias("shingle"))
-    position = (f"coalesce(1L << int(shingle >> 6 & {SKETCH_WORDS - 1}), 0) AS word", "coalesce(int(shingle & 63), 0) AS bit")
-    bits = shingles.selectExpr(*_PLACE, *position)
+    # The word is a mask and nothing can be null, so the sums below need no branch for each shingle.
+    word_mask = f"coalesce(1L << int(shingle >> 6 & {SKETCH_WORDS - 1}), 0) AS word"
+    bits = shingles.selectExpr(*_PLACE, word_mask, "coalesce(int(shingle & 63), 0) AS bit")
     words = [F.expr(f"bit_xor((word >> {word} & 1) << bit)") for word in range(SKETCH_WORDS)]
     sketches = bits.groupBy(*_PLACE).agg(F.count("*").alias("size"), F.array(*words).alias("sketch"))
     joined = lines.join(sketches, list(_PLACE))

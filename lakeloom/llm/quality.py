@@ -18,10 +18,9 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from lakeloom.llm.batches import NOT_BLANK, Words, list_array, map_texts, mix, sliced
-from lakeloom.llm.corpus import labelled_examples, whole_text
+from lakeloom.llm.corpus import collect_examples, labelled_examples, whole_text
 
 _SLOTS = 2**16
 _DIMENSIONS = 48
@@ -76,7 +75,7 @@ class QualityModel:
 def train_quality_model(docs: DataFrame, labels: DataFrame, max_examples: int = 50_000, seed: int = 0) -> QualityModel:
     """Learn word vectors from all of ``docs``, and the network from ``labels`` (``doc_id``, ``label``: 1 if good).
 
-    The network is fitted on the driver, on the pooled vectors of at most ``max_examples`` labelled documents. Null
+    The network is fitted in one process, on the pooled vectors of at most ``max_examples`` labelled documents. Null
     labels are ignored. Without any label, every text scores 0.5.
     """
     vectors = learn_word_vectors(docs)
@@ -84,12 +83,9 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, max_examples: int =
     def pool(texts: pa.Array) -> pa.Array:
         return list_array(_pool(texts, vectors).ravel(), np.arange(len(texts) + 1) * _FEATURES)
 
-    order = F.xxhash64("doc_id", "text", F.lit(seed)).alias("order")
-    features = map_texts("text", "array<float>", lambda: pool).alias("features")
-    examples = labelled_examples(docs, labels, max_examples).select("doc_id", F.struct(order, "label", features).alias("row"))
-    table = examples.groupBy("doc_id").agg(F.min("row").alias("row")).select("row.*").toArrow().sort_by("order")
-    pooled = table["features"].combine_chunks().flatten().to_numpy().reshape(-1, _FEATURES)
-    return QualityModel(vectors, fit_network(pooled, table["label"].to_numpy(), seed))
+    features = map_texts("text", "array<float>", lambda: pool)
+    examples = collect_examples(labelled_examples(docs, labels, max_examples), features, _FEATURES)
+    return QualityModel(vectors, fit_network(*examples, seed))
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeloom.llm.batches import ALPHANUMERIC, Words, list_array, map_texts, sliced, utf8
-from lakeloom.llm.corpus import labelled_examples, with_fields
+from lakeloom.llm.corpus import collect_examples, labelled_examples, with_fields
 from lakeloom.llm.steps import workspace
 
 # Words that show that a term is reported or discussed, and words that address the reader.
@@ -36,7 +36,6 @@ _LENGTHS_FOR_EDITS = (5, 9)
 _MAX_STATES = 100_000
 
 _VOTES_PER_DOCUMENT = 3
-_MAX_ORDINARY_WORDS_PER_TERM = 20
 
 _OPENS_QUOTE = re.compile(rb"""(^|[\s(:])["'](?=\S)[^"\n]*$|(^|\n)>[^\n]*$""")
 _CLOSES_QUOTE = re.compile(rb"""\S["'](\W|$)""")
@@ -129,28 +128,19 @@ class ToxicityModel:
 
     def _assess(self, texts: pa.Array, lexicon: FuzzyLexicon) -> pa.Array:
         texts = _normalise(texts)
-        words, (data, offsets) = Words.split(texts, ALPHANUMERIC), utf8(texts)
-        vocabulary, owners = [word.decode() for word in words.vocabulary], words.text_numbers()
+        words, encoded = Words.split(texts, ALPHANUMERIC), utf8(texts)
+        vocabulary, owners = (word.decode() for word in words.vocabulary), words.text_numbers()
         matches = [None if word in self.ordinary_words else lexicon.match(word) for word in vocabulary]
         found = {kind: [set() for _ in range(len(texts))] for kind in FEATURES[2:-1]}
         terms = [set() for _ in range(len(texts))]
         for hit in np.flatnonzero(np.array([match is not None for match in matches], bool)[words.codes]).tolist():
             owner, code = owners[hit], words.codes[hit]
-            first, last = hit - self.window_words, hit + self.window_words + 1
-            left = words.starts[first - 1] if first > words.bounds[owner] else offsets[owner]
-            right = words.starts[last] if last < words.bounds[owner + 1] else offsets[owner + 1]
-            codes = words.codes[max(first, words.bounds[owner]) : min(last, words.bounds[owner + 1])]
-            near = {vocabulary[other] for other in codes.tolist()}
-            is_addressed = not near.isdisjoint(self.addressing_words)
-            is_reported = not is_addressed and not near.isdisjoint(self.reporting_words)
-            edits, term = matches[code]
-            if is_reported or _is_quoted(data[left : words.starts[hit]].tobytes(), data[words.starts[hit] : right].tobytes()):
-                found["mentioned"][owner].add(code)
-                continue
-            terms[owner].add(term)
-            found["misspelled" if edits else "terms"][owner].add(code)
-            if is_addressed:
-                found["addressed"][owner].add(code)
+            (edits, term), use = matches[code], self._read_window(words, encoded, owner, hit)
+            if use is not None:
+                found[use][owner].add(code)
+            if use != "mentioned":
+                terms[owner].add(term)
+                found["misspelled" if edits else "terms"][owner].add(code)
         counts = np.array([[len(distinct) for distinct in by_text] for by_text in found.values()])
         length = np.log1p(words.counts() / 1000)
         evidence = np.column_stack([np.ones(len(texts)), counts[0] > 0, *np.log1p(counts), length])
@@ -161,6 +151,19 @@ class ToxicityModel:
         }
         return pa.StructArray.from_arrays(columns.values(), list(columns))
 
+    def _read_window(self, words: Words, encoded: tuple[np.ndarray, np.ndarray], owner: int, hit: int) -> str | None:
+        """Whether the words around a hit show it to be only ``mentioned``, or ``addressed`` to the reader."""
+        (data, offsets), (low, high) = encoded, words.bounds[owner : owner + 2]
+        first, last, start = hit - self.window_words, hit + self.window_words + 1, words.starts[hit]
+        before = data[words.starts[first - 1] if first > low else offsets[owner] : start]
+        rest = data[start : words.starts[last] if last < high else offsets[owner + 1]]
+        if _is_quoted(before.tobytes(), rest.tobytes()):
+            return "mentioned"
+        near = {words.vocabulary[code].decode() for code in words.codes[max(first, low) : min(last, high)].tolist()}
+        if not near.isdisjoint(self.addressing_words):
+            return "addressed"
+        return None if near.isdisjoint(self.reporting_words) else "mentioned"
+
 
 def train_toxicity_model(
     docs: DataFrame,
@@ -168,23 +171,23 @@ def train_toxicity_model(
     seed_terms: Iterable[str] = (),
     max_examples: int = 200_000,
     max_terms: int = 10_000,
+    max_ordinary_words: int = 200_000,
 ) -> ToxicityModel:
     """Learn up to ``max_terms`` terms beside ``seed_terms``, and the weights, from ``labels`` (``doc_id``, ``label``).
 
-    At most ``max_examples`` labelled documents are used, and null labels are ignored. Without any label, the model
-    has the seed terms and the prior weights.
+    At most ``max_examples`` labelled documents are used, and null labels are ignored. The model also notes up to
+    ``max_ordinary_words`` that are no misspellings although they resemble a term. Without any label, it has just the
+    seed terms and the prior weights.
     """
     with workspace(docs.sparkSession) as store:
         examples = store(labelled_examples(docs, labels, max_examples).withColumn("text", F.make_valid_utf8("text")))
-        by_word = _words_by_document(examples).groupBy("word")
-        counts = store(by_word.agg(F.expr("sum(label) AS toxic"), F.expr("sum(1 - label) AS clean")).where("toxic + clean > 1"))
+        by_label = (F.expr("sum(label) AS toxic"), F.expr("sum(1 - label) AS clean"))
+        counts = store(_words_by_document(examples).groupBy("word").agg(*by_label).where("toxic + clean > 1"))
         learned = _telling_words(examples, counts).orderBy(F.desc("strength"), "word").limit(max_terms)
         terms = tuple(sorted({*(term.lower() for term in seed_terms), *(row.word for row in learned.collect())}))
-        model = ToxicityModel(terms, _ordinary_lookalikes(counts, terms))
-        evidence = examples.select("doc_id", F.struct("label", model.assess("text")["evidence"].alias("values")).alias("row"))
-        table = evidence.groupBy("doc_id").agg(F.max("row").alias("row")).select("doc_id", "row.*").toArrow().sort_by("doc_id")
-    values = table["values"].combine_chunks().flatten().to_numpy().reshape(-1, len(FEATURES))
-    return replace(model, weights=tuple(_fit_weights(values, table["label"].to_numpy()).tolist()))
+        model = ToxicityModel(terms, _ordinary_lookalikes(counts, terms, max_ordinary_words))
+        evidence = collect_examples(examples, model.assess("text")["evidence"], len(FEATURES))
+    return replace(model, weights=tuple(_fit_weights(*evidence).tolist()))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -238,7 +241,8 @@ def _telling_words(examples: DataFrame, counts: DataFrame) -> DataFrame:
     strength = toxic * F.log(precision / share) + clean * F.log((1 - precision) / (1 - share))
 
     candidates = counts.where(is_precise).select("word", "clean", strength.alias("strength"))
-    choices, in_document = _words_by_document(examples.where("label = 1")).join(candidates, "word"), Window.partitionBy("doc_id")
+    choices = _words_by_document(examples.where("label = 1")).join(candidates, "word")
+    in_document = Window.partitionBy("doc_id")
     choices = choices.withColumn("rank", F.row_number().over(in_document.orderBy(F.desc("strength"), "word")))
     is_vote = F.col("rank") <= _VOTES_PER_DOCUMENT
     choices = choices.withColumn("ballot", F.bit_xor(F.when(is_vote, F.xxhash64("word"))).over(in_document))
@@ -250,15 +254,15 @@ def _telling_words(examples: DataFrame, counts: DataFrame) -> DataFrame:
     return voted.where((F.col("firsts") >= 2) | (F.col("has_vote") & is_precise & (strength > math.log(words + 1))))
 
 
-def _ordinary_lookalikes(counts: DataFrame, terms: tuple[str, ...]) -> frozenset[str]:
-    """The words within reach of a term that mostly stand in clean documents, commonest first if there are too many."""
+def _ordinary_lookalikes(counts: DataFrame, terms: tuple[str, ...], most: int) -> frozenset[str]:
+    """The commonest words within reach of a term that mostly stand in clean documents."""
 
     def prepare():
         lexicon = FuzzyLexicon(terms)
         return lambda words: pa.array([(lexicon.match(word) or (0,))[0] > 0 for word in words.to_pylist()], pa.bool_())
 
     lookalikes = counts.where("clean > greatest(toxic, 1)").where(map_texts("word", "boolean", prepare))
-    commonest = lookalikes.orderBy(F.desc("clean"), "word").limit(_MAX_ORDINARY_WORDS_PER_TERM * len(terms) + 10_000)
+    commonest = lookalikes.orderBy(F.desc("clean"), "word").limit(most)
     return frozenset(row.word for row in commonest.collect())
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.support import frame
 
 # Names that the operators use for their own working columns.
-WORKING_NAMES = ("doc", "text_hash", "bucket", "node", "root", "size", "line", "lines", "content", "key", "range", "start")
+WORKING_NAMES = ("doc", "text_hash", "bucket", "node", "root", "size", "line", "content", "key", "range", "start")
 
 
 def prose(seed: object, words: int, letters: str = "abcdefghijklmnop") -> str:

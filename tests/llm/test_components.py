@@ -21,7 +21,7 @@ def test_chains_stars_and_loops_end_at_their_smallest_node(spark):
 
 def test_a_large_group_is_linked_in_few_tests_and_no_pair_beside_it_is_lost(spark):
     """The first leader, node 0, resembles nobody. Nodes 1 and 2 resemble only each other, and all others are alike."""
-    nodes = spark.range(600).selectExpr("id AS node", "CASE WHEN id = 0 THEN 'a' WHEN id < 3 THEN 'b' ELSE 'c' END AS text")
+    nodes = spark.range(600).selectExpr("id AS node", "if(id = 0, 'a', if(id < 3, 'b', 'c')) AS text")
     sets = nodes.withColumns({"size": F.lit(9), "sketch": F.lit([0] * SKETCH_WORDS)})
     members = nodes.selectExpr("7 AS bucket", "node", "true AS seeks", "true AS listed")
     tests = []

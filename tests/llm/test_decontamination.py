@@ -4,8 +4,8 @@ from lakeloom.llm.decontamination import BROADCAST_BYTES, decontaminate, find_co
 from tests.llm.support import assert_passed_through, documents, prose
 from tests.support import assert_rows, frame, plan_of
 
-ITEMS = [(10, "One two three four"), (9, "two, THREE; four"), (9, "two three four"), (None, "café au lait"), (3, "solo")]
-ITEMS += [(4, None), (5, "?!")]
+ITEMS = [(10, "One two three four"), (9, "two, THREE; four"), (9, "two three four"), (None, "café au lait")]
+ITEMS += [(3, "solo"), (4, None), (5, "?!")]
 ROWS = [(1, None), (2, ""), (3, "Zero one-TWO three four five."), (4, "ends with one two"), (5, "three. CAFÉ au lait")]
 ROWS += [(None, "Café au lait, solo!"), (6, "solo"), (6, "solo"), (7, prose("long", 300_000) + " one two three")]
 
@@ -18,11 +18,12 @@ def benchmark(spark, items=ITEMS):
 
 @both_ways
 def test_hits_and_their_items(spark, limit):
-    result = find_contamination(documents(spark, ROWS).selectExpr("*", "'replaced' AS n_words"), benchmark(spark), 3, limit)
+    docs = documents(spark, ROWS).selectExpr("*", "'replaced' AS n_words")
+    result = find_contamination(docs, benchmark(spark), 3, limit)
     assert_rows(
         result.selectExpr("doc_id", "n_words", "string(hit_words)", "string(item_ids)"),
-        *[(1, 0, "[]", "[]"), (2, 0, "[]", "[]"), (3, 6, "[1, 2, 3, 4]", "[10, 9]"), (4, 4, "[]", "[]"), (5, 4, "[]", "[]")],
-        *[(None, 4, "[0, 1, 2, 3]", "[3]"), (6, 1, "[0]", "[3]"), (6, 1, "[0]", "[3]")],
+        *[(1, 0, "[]", "[]"), (2, 0, "[]", "[]"), (3, 6, "[1, 2, 3, 4]", "[10, 9]"), (4, 4, "[]", "[]")],
+        *[(5, 4, "[]", "[]"), (None, 4, "[0, 1, 2, 3]", "[3]"), (6, 1, "[0]", "[3]"), (6, 1, "[0]", "[3]")],
         (7, 300_003, "[300000, 300001, 300002]", "[10]"),
     )
     assert_passed_through(result)

@@ -13,12 +13,14 @@ from tests.support import assert_rows, plan_of
 @pytest.fixture
 def crowded(spark):
     """A third of the rows are one text, and all texts begin alike."""
-    return spark.range(9000).selectExpr("id AS doc_id", "repeat('Ab', 40) || if(id % 3 = 0, '', string(id % 2000)) AS text")
+    text = "repeat('Ab', 40) || if(id % 3 = 0, '', string(id % 2000)) AS text"
+    return spark.range(9000).selectExpr("id AS doc_id", text)
 
 
 @pytest.mark.parametrize(("keep", "best"), [("smallest", "min"), ("largest", "max")])
 def test_groups_that_span_many_ranges_are_stitched(crowded, keep, best):
-    expected = crowded.selectExpr("doc_id", f"{best}(doc_id) OVER (PARTITION BY text)", "count(*) OVER (PARTITION BY text)")
+    of_text = "OVER (PARTITION BY text)"
+    expected = crowded.selectExpr("doc_id", f"{best}(doc_id) {of_text}", f"count(*) {of_text}")
     result = find_copies(crowded, keep=keep)
     assert_rows(result.select("doc_id", "keep_id", "group_size"), *map(tuple, expected.collect()))
     assert not re.search("Python|Arrow|Pandas", plan_of(result))
@@ -32,7 +34,8 @@ def test_no_range_holds_a_large_group_whole(crowded):
 
 def test_odd_rows(spark):
     long = prose("long", 200_000)
-    rows = [(1, None), (2, ""), (3, "ÉA"), (4, "Éa"), (4, "Éa"), (5, "éa"), (None, "éA"), (None, "x"), (6, long), (7, long + " ")]
+    rows = [(1, None), (2, ""), (3, "ÉA"), (4, "Éa"), (4, "Éa"), (5, "éa"), (None, "éA"), (None, "x")]
+    rows += [(6, long), (7, long + " ")]
     result = find_copies(documents(spark, rows), keep="largest")
     assert_rows(
         result.drop("text_sha256"),

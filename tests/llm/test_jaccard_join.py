@@ -14,7 +14,8 @@ ODD_ROWS = [
 @pytest.mark.parametrize(("percent", "width"), [(80, 5), (50, 1)])
 def test_components_equal_those_of_all_pairs(spark, percent, width):
     """Edited copies lie on both sides of the threshold, and prefixes meet it exactly and across the size bands."""
-    texts = [edited(prose(base, 10 + 13 * base), copy, copy * (2 + base) // 14) for base in range(14) for copy in range(9)]
+    bases = [prose(base, 10 + 13 * base) for base in range(14)]
+    texts = [edited(text, copy, copy * (2 + base) // 14) for base, text in enumerate(bases) for copy in range(9)]
     texts += [edited(prose("crowd", 140), copy, 1 + copy % 4) for copy in range(150)]
     texts += [prose(size, size * share // 100 + width - 1) for size in range(10, 400, 10) for share in (100, percent)]
     texts += [prose(-size, size * share // 100 + width - 1) for size in (100, 200) for share in (100, percent - 1)]

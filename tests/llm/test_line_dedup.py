@@ -13,8 +13,11 @@ def shingles(line):
 
 def test_the_first_line_of_every_component_stays_and_no_step_runs_python(spark):
     bases = [prose(seed, 6 + 4 * seed) for seed in range(20)] + ["echo " * 300 + prose("end", 9), "雨が降っている。" * 3]
-    texts = ["\n".join(edited(base, (doc, base), min(doc % 4, base.count(" "))) for base in bases[doc % 2 :: 2]) for doc in range(16)]
-    sets = {(doc, number): shingles(line) for doc, text in enumerate(texts) for number, line in enumerate(text.split("\n"))}
+    lines = [
+        [edited(base, (doc, base), min(doc % 4, base.count(" "))) for base in bases[doc % 2 :: 2]] for doc in range(16)
+    ]
+    texts = ["\n".join(own) for own in lines]
+    sets = {(doc, number): shingles(line) for doc, own in enumerate(lines) for number, line in enumerate(own)}
     firsts = smallest_reachable(sets, lambda a, b: is_similar(sets[a], sets[b]))
     expected = [
         (doc, "\n".join(line for number, line in enumerate(text.split("\n")) if firsts[doc, number] == (doc, number)))

@@ -10,7 +10,9 @@ from tests.llm.support import assert_passed_through, documents, prose
 from tests.support import assert_rows, frame, run_sql
 
 # Runs of spaces and of one letter tie in score, and some grow beyond the width of the matrix.
-PARTS = st.sampled_from([" ", " " * 37, "a" * 30, "the", "ing" * 9, "\n", "▁", "<s>", "<0x41>", "=" * 25, "中文", "🙂", "\0"])
+PARTS = st.sampled_from(
+    [" ", " " * 37, "a" * 30, "the", "ing" * 9, "\n", "▁", "<s>", "<0x41>", "=" * 25, "中文", "🙂", "\0"]
+)
 
 
 @pytest.fixture(scope="module")

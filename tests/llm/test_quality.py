@@ -40,7 +40,8 @@ def test_word_vectors_do_not_depend_on_the_partitions(docs):
 def test_the_network_learns_what_no_line_separates():
     features = np.random.default_rng(0).normal(size=(2000, 2))
     truth = (features[:, 0] * features[:, 1] > 0).astype(int)
-    assert np.mean((fit_network(features[:1500], truth[:1500]).probabilities(features[1500:]) > 0.5) == truth[1500:]) > 0.95
+    network = fit_network(features[:1500], truth[:1500])
+    assert np.mean((network.probabilities(features[1500:]) > 0.5) == truth[1500:]) > 0.95
 
 
 def test_the_temperature_undoes_overconfidence():

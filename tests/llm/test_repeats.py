@@ -28,7 +28,9 @@ def brute_force(texts, width):
 
 
 def assert_equals_brute_force(result, rows, width):
-    found = Counter((row.doc_id, str(list(map(tuple, row.removed_spans))), bytes(row.kept_bytes)) for row in result.collect())
+    found = Counter(
+        (row.doc_id, str(list(map(tuple, row.removed_spans))), bytes(row.kept_bytes)) for row in result.collect()
+    )
     expected = zip(rows, brute_force([text for _, text in rows], width))
     assert found == Counter((doc_id, str(spans), kept) for (doc_id, _), (spans, kept) in expected)
 
@@ -61,7 +63,8 @@ def test_the_query_equals_brute_force(spark, small_data_dir):
 
 def test_odd_rows(spark):
     long, shared, twice = prose("long", 40_000), "é" + prose("shared", 60)[:198], prose("twice", 60)
-    rows = [(1, None), (2, ""), (3, f"<{shared}>"), (4, f"({shared})"), (5, f"[{shared[1:]}]"), (6, long), (6, long[999:1500])]
+    rows = [(1, None), (2, ""), (3, f"<{shared}>"), (4, f"({shared})"), (5, f"[{shared[1:]}]")]
+    rows += [(6, long), (6, long[999:1500])]
     rows += [(7, twice), (7, twice), (None, "z" * 200), (None, "y" * 201), (8, long[5000:5100]), (9, long[5100:5200])]
     result = remove_repeats(documents(spark, rows).selectExpr("*", "'replaced' AS n_bytes"))
     assert_equals_brute_force(result, rows, 200)
@@ -85,7 +88,8 @@ def test_groups_list_all_occurrences_and_cover_what_is_removed(spark):
     covered = set()
     for group in groups_of(spark, TANGLED, 14):
         [string] = {TANGLED[doc][start:end] for doc, start, end in group}
-        places = {(doc, found.start()) for doc, text in enumerate(TANGLED) for found in re.finditer(f"(?={string})", text)}
+        ahead = re.compile(f"(?={string})")
+        places = {(doc, found.start()) for doc, text in enumerate(TANGLED) for found in ahead.finditer(text)}
         assert len(string) >= 14 and len(places) > 1 and places == {(doc, start) for doc, start, _ in group}
         covered |= {(doc, byte) for doc, start, end in group for byte in range(start, end)}
     removed = enumerate(brute_force(TANGLED, 14))

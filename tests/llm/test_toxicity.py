@@ -20,7 +20,9 @@ def edit_distance(a, b):
     return row[-1]
 
 
-@given(st.lists(st.text("ab", min_size=1, max_size=11), max_size=12), st.lists(st.text("abé", max_size=12), max_size=20))
+@given(
+    st.lists(st.text("ab", min_size=1, max_size=11), max_size=12), st.lists(st.text("abé", max_size=12), max_size=20)
+)
 def test_the_automaton_finds_what_comparing_with_every_term_does(terms, words):
     lexicon = FuzzyLexicon(terms)
     for word in [*words, *(term[1:] for term in terms), *(f"é{term[:-1]}" for term in terms)]:
@@ -30,9 +32,10 @@ def test_the_automaton_finds_what_comparing_with_every_term_does(terms, words):
 
 
 def test_misspelled_abuse_counts_and_quotation_does_not(spark):
-    abusive = ["What a BLOCKWIT.", "you bl0ckwit", "You utter gnasbrein!", '"Fine," you oaf, "go."', "I said you are an oaf"]
-    harmless = ['A note read "what an oaf" there.', "The word blockwit is old.", "> you oaf\nBe kind.", "« gnashbrain » dit-il"]
-    harmless += ["An oak, a block and some wit."]
+    abusive = ["What a BLOCKWIT.", "you bl0ckwit", "You utter gnasbrein!", '"Fine," you oaf, "go."']
+    abusive += ["I said you are an oaf"]
+    harmless = ['A note read "what an oaf" there.', "The word blockwit is old.", "> you oaf\nBe kind."]
+    harmless += ["« gnashbrain » dit-il", "An oak, a block and some wit."]
     texts = abusive + harmless
     rows = sorted(score_toxicity(documents(spark, enumerate(texts)), SEEDED).collect())
     assert [row.score >= 0.5 for row in rows] == [True] * len(abusive) + [False] * len(harmless)

@@ -24,7 +24,8 @@ def test_odd_pages_come_back_whole(spark, tmp_path):
     long, folder = prose("long", 300_000), tmp_path / "my archives 100%"
     rows = [(1, None, None), (2, "http://a.test/x y\r\nZ: é", ""), (3, "u", long), (4, "u", LOOKS_LIKE_A_RECORD)]
     rows += [(5, "u", "same"), (6, "u", "same"), (6, "u", "same"), (None, "u", "same"), (None, "u", "alone")]
-    write_warc(frame(spark, PAGES, *rows).selectExpr("*", "1 AS payload", "2 AS record_id"), str(folder), archive_bytes=1)
+    pages = frame(spark, PAGES, *rows).selectExpr("*", "1 AS payload", "2 AS record_id")
+    write_warc(pages, str(folder), archive_bytes=1)
     records = read_warc(spark, str(folder))
     payloads = {row.page_id: bytes(row.payload) for row in records.where("record_type = 'response'").collect()}
     assert payloads == {2: b"", 3: long.encode(), 4: LOOKS_LIKE_A_RECORD.encode(), 6: b"same", None: b"alone"}
@@ -32,13 +33,15 @@ def test_odd_pages_come_back_whole(spark, tmp_path):
     revisits = page_index(records).where("record_type = 'revisit'")
     assert_rows(revisits.select("page_id", "payload_bytes", "refers_to"), (1, 0, 2), (5, 4, 6), (None, 4, 6))
     archives = list(folder.glob("*.warc.gz"))
-    assert len(archives) == len(rows) and all(gzip.decompress(file.read_bytes()).startswith(b"WARC/1.1") for file in archives)
+    assert len(archives) == len(rows)
+    assert all(gzip.decompress(file.read_bytes()).startswith(b"WARC/1.1") for file in archives)
 
 
 def test_small_payloads_are_not_revisited_and_leftovers_are_not_read(spark, tmp_path):
     write_warc(frame(spark, PAGES, (1, "u", "ab"), (2, "u", "ab"), (3, "u", "abc"), (4, "u", "abc")), str(tmp_path), 3)
     (tmp_path / "of a lost task.warc.gz").write_bytes(member()[:20])
-    assert_rows(page_index(read_warc(spark, str(tmp_path))).select("page_id", "refers_to"), (1, None), (2, None), (3, 4), (4, None))
+    listed = page_index(read_warc(spark, str(tmp_path)))
+    assert_rows(listed.select("page_id", "refers_to"), (1, None), (2, None), (3, 4), (4, None))
 
 
 def test_a_bad_record_costs_only_itself_and_a_bad_member_ends_the_file():
