@@ -49,7 +49,8 @@ def commit_changes(lake: Lakehouse, changes: DataFrame, now: datetime | None = N
     """Append change rows to the log as its next commit."""
     commits = change_log(lake)
     number = commits.last_number() + 1
-    commits.commit(number, changes.withColumns({"commit_seq": F.lit(number), "commit_ts": wall_clock(now or utc_now())}))
+    stamp = {"commit_seq": F.lit(number), "commit_ts": wall_clock(now or utc_now())}
+    commits.commit(number, changes.withColumns(stamp))
 
 
 def publish_changes(lake: Lakehouse, now: datetime | None = None) -> None:

@@ -36,7 +36,8 @@ def with_json(rows: DataFrame, name: str, text: Column | str) -> DataFrame:
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     marker = uuid.uuid4().hex
-    pair = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{marker}"]'))), "$", "array<variant>")
+    wrapped = F.concat(F.lit("["), text, F.lit(f',"{marker}"]'))
+    pair = F.try_variant_get(F.try_parse_json(wrapped), "$", "array<variant>")
 
     def document(parsed: Column) -> Column:
         return F.when((F.size(parsed) == 2) & (F.get(parsed, 1).try_cast("string") == marker), F.get(parsed, 0))

@@ -55,7 +55,9 @@ POSTINGS = TableSpec(
     sort_by="term",
 )
 # The totals that ranking needs. A bucket's revision tells the stored embeddings that its chunks have changed.
-BUCKET_TOTALS = TableSpec("search.bucket_totals", schema_of(bucket=BIGINT, chunks=BIGINT, words=BIGINT, revision=BIGINT))
+BUCKET_TOTALS = TableSpec(
+    "search.bucket_totals", schema_of(bucket=BIGINT, chunks=BIGINT, words=BIGINT, revision=BIGINT)
+)
 # A removed file stays listed without a size, so that an older version that arrives late cannot bring it back.
 INDEXED_VERSIONS = TableSpec("search.indexed_versions", _VERSION_SCHEMA, bucket_by="relative_path")
 # The files that a sync has begun to replace. After a stop they are replaced again, whatever the folder says by then.
@@ -93,7 +95,8 @@ def term_statistics(postings: DataFrame) -> DataFrame:
 
 def index_size(lake: Lakehouse) -> tuple[int, float | None]:
     """The number of chunks, and their mean length in words."""
-    return lake.read(BUCKET_TOTALS).selectExpr("coalesce(sum(chunks), 0)", "try_divide(sum(words), sum(chunks))").first()
+    totals = lake.read(BUCKET_TOTALS)
+    return totals.selectExpr("coalesce(sum(chunks), 0)", "try_divide(sum(words), sum(chunks))").first()
 
 
 def with_index_counts(lake: Lakehouse, files: DataFrame) -> DataFrame:

@@ -141,4 +141,5 @@ def review_prompt_sentiments(spark: SparkSession, data_dir: str, model: prompts.
 def support_prompt_fields(spark: SparkSession, data_dir: str, model: prompts.LanguageModel) -> DataFrame:
     """What ``model`` answers to the ``MESSAGE_QUESTIONS`` about each support message."""
     lake, messages = Lakehouse.scratch(spark), _messages(spark, data_dir)
-    return extract_answers(lake, messages, "message_id", model, "message", MESSAGE_QUESTIONS, {"is_question": "boolean"})
+    types = {"is_question": "boolean"}
+    return extract_answers(lake, messages, "message_id", model, "message", MESSAGE_QUESTIONS, types)

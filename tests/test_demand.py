@@ -45,10 +45,11 @@ def test_late_days_and_corrections_refresh_the_rows_after_them(spark, lake, tmp_
     assert_matches_sql(calendar, str(tmp_path), expected_sql.CALENDAR_FEATURES)
 
 
-def test_refreshing_published_views_brings_new_series_and_rewrites_only_changed_months(spark, lake, tmp_path, odd_sales):
+def test_a_refresh_brings_new_series_and_rewrites_only_changed_months(spark, lake, tmp_path, odd_sales):
     features.publish_views(lake, odd_sales.where("product_id = 'P2'"))
     refresh_views(lake, frame(spark, SALES_REPORTS.schema, *SALES))
-    assert_matches_sql(features.scoring_set(lake, day("2026-04-07")), deliver(tmp_path, SALES_REPORTS, *SALES), expected_sql.SCORING_SET)
+    folder = deliver(tmp_path, SALES_REPORTS, *SALES)
+    assert_matches_sql(features.scoring_set(lake, day("2026-04-07")), folder, expected_sql.SCORING_SET)
 
     def files():
         views = (features.DEMAND_VIEW, features.CALENDAR_VIEW)

@@ -98,7 +98,8 @@ def test_a_synced_folder_equals_a_full_build_also_after_a_stop(spark, lake, tmp_
     with stopped_before_publishing(index.INDEXED_VERSIONS.name):
         sync(a_md=b"paddles", b_md=None, e_txt=b"here only for a moment")
     outcomes = sync(e_txt=None, f_md=b"\xff", d_pdf=b"%PDF whole")
-    assert outcomes == {"a.md": "replaced", "b.md": "removed", "c.html": "unchanged", "d.pdf": "replaced", "f.md": "added"}
+    replaced = dict.fromkeys(["a.md", "d.pdf"], "replaced")
+    assert outcomes == replaced | {"b.md": "removed", "c.html": "unchanged", "f.md": "added"}
     index.build_search_index(spark, str(folder), rebuilt.root, EXTRACTORS)
     for spec in (index.RAW_TEXT, index.UNREADABLE_FILES, index.CHUNKS, index.POSTINGS):
         assert bag(lake.read(spec)) == bag(rebuilt.read(spec)), spec.name

@@ -91,7 +91,8 @@ def test_every_short_sequence_of_listed_words_numbers_and_gaps_is_redacted_by_th
 
 
 def test_contacts_are_redacted_in_their_common_forms(spark, word_lists):
-    phones = ["2125550123", "+12125550123", "+44 20 7946 0958", "+44 (0)20 7946 0958", "020 7946 0958", "1-212-555-0123"]
+    phones = ["2125550123", "+12125550123", "1-212-555-0123"]
+    phones += ["+44 20 7946 0958", "+44 (0)20 7946 0958", "020 7946 0958"]
     expected = {f"Call {phone}.": "Call [PHONE]." for phone in phones}
     expected |= {"o'neil@example.test": "[EMAIL]", "'ada@example.test'": "'[EMAIL]'"}
     expected |= {text: text for text in ("On 2025-01-02, order 123456 cost 1234.50.", "01.02.2025", "1234567890123456")}
