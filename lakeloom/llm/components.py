@@ -17,9 +17,6 @@ from lakeloom.llm.steps import Store
 # A set's sketch is so many 64-bit words, in which each of its elements flips one bit.
 SKETCH_WORDS = 16
 
-# While a bucket spans more components than this, its members are tried against one leader at a time.
-_FEW_COMPONENTS = 32
-
 # The members of a bucket that one task compares on either side.
 _TILE_MEMBERS = 512
 
@@ -69,9 +66,9 @@ def link_buckets(
     sizes are in ``set_a`` and ``set_b``.
 
     A pair that is connected already needs no test. So members are first tried against one leader of their bucket,
-    which connects a group of near copies in as many tests as it has members. Buckets that still span many components
-    get new leaders for as long as that halves those. Last, the strays outside a bucket's largest component are
-    compared by sketch with all of its members, so the components are those of all pairs.
+    which connects a group of near copies in as many tests as it has members. Buckets whose components would not fit in
+    one tile get new leaders for as long as that halves them. Last, the strays outside a bucket's largest component
+    are compared by sketch with all of its members, so the components are those of all pairs.
     """
     members = members.withColumn("root", F.col("node"))
     forest, tested = None, []
@@ -91,7 +88,7 @@ def link_buckets(
     while True:
         members = store(to_root(members.select("bucket", "node", "root", "seeks", "listed"), "root", forest))
         undecided = store(_undecided_buckets(members))
-        is_crowded = F.col("components") > _FEW_COMPONENTS
+        is_crowded = F.col("components") > _TILE_MEMBERS
         buckets, scattered = undecided.select(F.count("*"), F.sum(F.when(is_crowded, F.col("components")))).first()
         if not buckets:
             return forest
