@@ -166,7 +166,8 @@ def _band_buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
         .withColumn("reach", reach.cast("long"))
         .withColumn("pass", F.explode(F.sequence(F.lit(0), F.shiftright("reach", _RANK_BITS))))
         .withColumn("item", F.explode(items))
-        .withColumn("hash", F.xxhash64(shingle.bitwiseXOR(F.col("pass"))))
+        .withColumn("shingle", shingle)
+        .withColumn("hash", F.expr("if(pass = 0, shingle, xxhash64(shingle ^ pass))"))
         .withColumn("rank", F.expr(f"pass << {_RANK_BITS} | hash >>> {low_bits}"))
         # The second test never holds. It keeps the optimizer from moving the filter down and hashing twice.
         .where("rank < reach OR spark_partition_id() < 0")
