@@ -4,6 +4,8 @@
 2. Every other line gets a MinHash signature of its character shingles, cut into bands.
 3. Lines that agree in a band are compared by the exact Jaccard similarity of their shingles, as 64-bit hashes.
 4. Union-find joins similar lines into components, and the first line of each stays.
+
+``line_hashing`` has a subclass of ``LineSimilarity`` that needs less CPU, for clusters whose executors run Python.
 """
 
 from __future__ import annotations
@@ -60,6 +62,21 @@ class LineSimilarity:
 
         return let(F.encode(line, _ENCODING), cut)
 
+    def band_buckets(self, lines: DataFrame) -> DataFrame:
+        """The place of each line with one ``bucket`` for each band."""
+        return _band_buckets(lines, self)
+
+    def with_sketches(self, lines: DataFrame) -> DataFrame:
+        """Add the ``size`` and the ``sketch`` of each line's set of shingles."""
+        shingles = lines.select(*_PLACE, F.array_distinct(self.shingle_hashes("line")).alias("shingles"))
+        shingles = shingles.select(*_PLACE, F.explode_outer("shingles").alias("shingle"))
+        # The word is a mask and nothing can be null, so the sums below need no branch for each shingle.
+        word_mask = f"coalesce(1L << int(shingle >> 6 & {SKETCH_WORDS - 1}), 0) AS word"
+        bits = shingles.selectExpr(*_PLACE, word_mask, "coalesce(int(shingle & 63), 0) AS bit")
+        words = [F.expr(f"bit_xor((word >> {word} & 1) << bit)") for word in range(SKETCH_WORDS)]
+        sketches = bits.groupBy(*_PLACE).agg(F.count("*").alias("size"), F.array(*words).alias("sketch"))
+        return lines.join(sketches, list(_PLACE))
+
     def verify(self, pairs: DataFrame) -> DataFrame:
         """Add whether the lines ``text_a`` and ``text_b``, whose sets have known sizes, are ``linked``."""
         union = F.size(F.array_union(self.shingle_hashes("text_a"), self.shingle_hashes("text_b"))).cast("long")
@@ -78,11 +95,11 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
     texts = keyed_texts(docs)
     with workspace(docs.sparkSession) as store:
         copies = store(_exact_copies(texts, store))
-        buckets = store(_band_buckets(_other_lines(texts, copies), similarity))
+        buckets = store(similarity.band_buckets(_other_lines(texts, copies)))
         shared = store(buckets.groupBy("bucket").count().where("count > 1").select("bucket"))
         members = store(buckets.join(shared, "bucket", "left_semi"))
-        lines = store(_with_sketches(store(_listed_lines(texts, members)), similarity))
-        node = F.struct(*_PLACE).alias("node")
+        node, lines = F.struct(*_PLACE).alias("node"), similarity.with_sketches(store(_listed_lines(texts, members)))
+        lines = store(lines.select(node, "size", "sketch", F.col("line").alias("text")))
         members = members.select("bucket", node, F.lit(True).alias("seeks"), F.lit(True).alias("listed"))
         forest = link_buckets(members, lines, similarity.percent, similarity.verify, store)
         removed = stored(_line_numbers(copies.unionByName(forest.select("node.*"))))
@@ -120,19 +137,6 @@ def _listed_lines(texts: DataFrame, places: DataFrame) -> DataFrame:
     return _pick_lines(texts.join(_line_numbers(places), list(ROW_KEY)), lambda _: F.col("numbers")).distinct()
 
 
-def _with_sketches(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Each line as a ``node`` with its ``text``, and the ``size`` and the ``sketch`` of its set of shingles."""
-    shingles = lines.select(*_PLACE, F.array_distinct(similarity.shingle_hashes("line")).alias("shingles"))
-    shingles = shingles.select(*_PLACE, F.explode_outer("shingles").alias("shingle"))
-    # The word is a mask and nothing can be null, so the sums below need no branch for each shingle.
-    word_mask = f"coalesce(1L << int(shingle >> 6 & {SKETCH_WORDS - 1}), 0) AS word"
-    bits = shingles.selectExpr(*_PLACE, word_mask, "coalesce(int(shingle & 63), 0) AS bit")
-    words = [F.expr(f"bit_xor((word >> {word} & 1) << bit)") for word in range(SKETCH_WORDS)]
-    sketches = bits.groupBy(*_PLACE).agg(F.count("*").alias("size"), F.array(*words).alias("sketch"))
-    joined = lines.join(sketches, list(_PLACE))
-    return joined.select(F.struct(*_PLACE).alias("node"), "size", "sketch", F.col("line").alias("text"))
-
-
 def _exact_copies(texts: DataFrame, store: Store) -> DataFrame:
     """The places of lines that equal an earlier line."""
     lines = _pick_lines(texts, lambda lines: F.sequence(F.lit(0), F.size(lines) - 1))

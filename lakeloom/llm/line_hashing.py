@@ -1,0 +1,83 @@
+"""The two steps of line deduplication that hash every shingle, done with NumPy, which takes less CPU than SQL."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from lakeloom.llm.batches import list_array, mix, sliced, window_hashes
+from lakeloom.llm.components import SKETCH_WORDS
+from lakeloom.llm.line_dedup import LineSimilarity
+
+_EMPTY = np.uint64(2**64 - 1)
+
+
+class NumpyLineSimilarity(LineSimilarity):
+    """The same similarity and the same banding. The hash functions differ, so the rare missed pairs do too."""
+
+    def band_buckets(self, lines: DataFrame) -> DataFrame:
+        def sign(texts: pa.Array) -> list[pa.Array]:
+            buckets = mix(self._signatures(texts)).reshape(-1, self.band_values).sum(axis=1)
+            return [list_array(buckets.view(np.int64), np.arange(len(texts) + 1) * self.bands)]
+
+        signed = _replace_line(lines, sign, "buckets array<long>")
+        return signed.withColumn("bucket", F.explode_outer("buckets")).drop("buckets")
+
+    def with_sketches(self, lines: DataFrame) -> DataFrame:
+        def sketch(texts: pa.Array) -> list[pa.Array]:
+            hashes, owners = _distinct(*self._shingles(texts))
+            words = np.zeros(len(texts) * SKETCH_WORDS, np.int64)
+            bits = hashes.view(np.int64)
+            np.bitwise_xor.at(words, owners * SKETCH_WORDS + (bits >> 6 & SKETCH_WORDS - 1), 1 << (bits & 63))
+            sizes = np.bincount(owners, minlength=len(texts))
+            return [pa.array(sizes), list_array(words, np.arange(len(texts) + 1) * SKETCH_WORDS), texts]
+
+        return _replace_line(lines, sketch, "size long, sketch array<long>, line string")
+
+    def _shingles(self, lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The hash of every shingle, and the number of its line. A short line is padded with line feeds."""
+        width = self.shingle_chars
+        encoded = [line.encode("utf-16-le") for line in lines.to_pylist()]
+        encoded = [line + b"\n\0" * (width - len(line) // 2) for line in encoded]
+        hashes = window_hashes(np.frombuffer(b"".join(encoded), np.uint16).astype(np.uint64), width)
+        lengths = np.array([len(line) // 2 for line in encoded])
+        is_shingle = np.ones(lengths.sum(), bool)
+        is_shingle[lengths.cumsum()[:, None] - np.arange(1, width)] = False
+        return hashes[is_shingle[: len(hashes)]], np.repeat(np.arange(len(lines)), lengths - width + 1)
+
+    def _signatures(self, lines: pa.Array) -> np.ndarray:
+        """The signatures of the lines, end to end. A line gets further passes until none of its values is empty."""
+        (hashes, owners), values = self._shingles(lines), self.bands * self.band_values
+        signatures, passes, draws = np.full(len(lines) * values, _EMPTY), np.zeros((1, 1), np.uint64), hashes
+        while len(owners):
+            places = owners * values + ((draws.view(np.int64) & 2**24 - 1) * values >> 24)
+            np.minimum.at(signatures, places.ravel(), (passes << 40 | draws >> 24).ravel())
+            is_unfilled = (signatures.reshape(-1, values) == _EMPTY).any(axis=1)[owners]
+            hashes, owners = _distinct(hashes[is_unfilled], owners[is_unfilled])
+            done = int(passes[-1, 0]) + 1
+            passes = np.arange(done, 2 * done, dtype=np.uint64)[:, None]
+            draws = mix(hashes + passes)
+        return signatures
+
+
+def _distinct(hashes: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    is_first = ~pd.Index(hashes.view(np.int64) + owners).duplicated()
+    return hashes[is_first], owners[is_first]
+
+
+def _replace_line(lines: DataFrame, compute: Callable[[pa.Array], list[pa.Array]], columns: str) -> DataFrame:
+    """Put the ``columns`` that are computed from ``line`` in its place."""
+    others = lines.drop("line")
+    schema = StructType([*others.schema, *StructType.fromDDL(columns)]).toNullable()
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches, 2**17):
+            yield pa.record_batch([*batch.columns[:-1], *compute(batch["text"])], schema.names)
+
+    return lines.select(*others.columns, F.make_valid_utf8("line").alias("text")).mapInArrow(apply, schema)

@@ -11,6 +11,7 @@ from lakeloom.llm.exact_dedup import find_copies
 from lakeloom.llm.jaccard_join import group_similar
 from lakeloom.llm.language_id import identify_language, train_language_model
 from lakeloom.llm.line_dedup import dedup_lines
+from lakeloom.llm.line_hashing import NumpyLineSimilarity
 from lakeloom.llm.pieces import encode_pieces, load_piece_model
 from lakeloom.llm.quality import score_quality, train_quality_model
 from lakeloom.llm.repeats import remove_repeats
@@ -26,7 +27,8 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that repeat an earlier line exactly or nearly."""
     n_removed = F.size("removed_lines").cast("long").alias("n_removed")
-    return dedup_lines(_documents(spark, data_dir)).select("doc_id", "n_lines", n_removed, "text")
+    deduplicated = dedup_lines(_documents(spark, data_dir), NumpyLineSimilarity())
+    return deduplicated.select("doc_id", "n_lines", n_removed, "text")
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:

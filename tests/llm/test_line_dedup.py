@@ -1,17 +1,23 @@
 import re
 from unittest import mock
 
+import pytest
+
 from lakeloom.llm import steps
-from lakeloom.llm.line_dedup import dedup_lines
+from lakeloom.llm.line_dedup import LineSimilarity, dedup_lines
+from lakeloom.llm.line_hashing import NumpyLineSimilarity
 from tests.llm.support import assert_passed_through, documents, edited, is_similar, prose, smallest_reachable
 from tests.support import assert_rows, plan_of
 
+both_forms = pytest.mark.parametrize("similarity", [LineSimilarity(), NumpyLineSimilarity()], ids=["sql", "numpy"])
+
 
 def shingles(line):
     return {line[start : start + 8] for start in range(max(len(line) - 7, 1))}
 
 
-def test_the_first_line_of_every_component_stays_and_no_step_runs_python(spark):
+@both_forms
+def test_the_first_line_of_every_component_stays_and_the_default_runs_no_python(spark, similarity):
     bases = [prose(seed, 6 + 4 * seed) for seed in range(20)] + ["echo " * 300 + prose("end", 9), "雨が降っている。" * 3]
     lines = [
         [edited(base, (doc, base), min(doc % 4, base.count(" "))) for base in bases[doc % 2 :: 2]] for doc in range(16)
@@ -25,19 +31,22 @@ def test_the_first_line_of_every_component_stays_and_no_step_runs_python(spark):
     ]
     plans, store = [], steps._store
     with mock.patch.object(steps, "_store", lambda rows, folder: plans.append(plan_of(rows)) or store(rows, folder)):
-        result = dedup_lines(documents(spark, enumerate(texts)))
+        result = dedup_lines(documents(spark, enumerate(texts)), similarity)
     assert_rows(result.select("doc_id", "text"), *expected)
-    assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", "".join([*plans, plan_of(result)]))
+    nodes = set(re.findall("Python|Arrow|Pandas|Cartesian|NestedLoop", "".join([*plans, plan_of(result)])))
+    assert nodes == ({"Arrow"} if isinstance(similarity, NumpyLineSimilarity) else set())
 
 
-def test_nearly_all_pairs_just_above_the_threshold_are_found(spark):
+@both_forms
+def test_nearly_all_pairs_just_above_the_threshold_are_found(spark, similarity):
     pairs = [(line, line[: len(line) * 5 // 6]) for line in (prose(seed, 8 + seed % 90) for seed in range(1500))]
     pairs = [pair for pair in pairs if is_similar(*(shingles(line.strip()) for line in pair))]
-    result = dedup_lines(documents(spark, enumerate(map("\n".join, pairs))))
+    result = dedup_lines(documents(spark, enumerate(map("\n".join, pairs))), similarity)
     assert len(pairs) > 1000 and result.where("removed_lines = array(1)").count() >= 0.99 * len(pairs)
 
 
-def test_odd_rows(spark):
+@both_forms
+def test_odd_rows(spark, similarity):
     long, twice = prose("long", 40_000), prose("twice", 12)
     rows = [
         (1, None),
@@ -50,7 +59,7 @@ def test_odd_rows(spark):
         (6, "an id used again"),
         (None, f"{twice}\nwithout an id"),
     ]
-    result = dedup_lines(documents(spark, rows).selectExpr("*", "'replaced' AS n_lines"))
+    result = dedup_lines(documents(spark, rows).selectExpr("*", "'replaced' AS n_lines"), similarity)
     assert_rows(
         result.select("doc_id", "text", "n_lines", result.removed_lines.cast("string")),
         (1, None, 0, "[]"),
