@@ -170,11 +170,11 @@ def _band_buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
         .withColumn("reach", reach.cast("long"))
         .withColumn("pass", F.explode(F.sequence(F.lit(0), F.shiftright("reach", _RANK_BITS))))
         .withColumn("item", F.explode(items))
-        .withColumn("shingle", shingle)
+        # No filter is moved below a projection that reads the task's number. Moved, it would hash a second time.
+        .withColumns({"shingle": shingle, "task": F.spark_partition_id()})
         .withColumn("hash", F.expr("if(pass = 0, shingle, xxhash64(shingle ^ pass))"))
         .withColumn("rank", F.expr(f"pass << {_RANK_BITS} | hash >>> {low_bits}"))
-        # The second test never holds. It keeps the optimizer from moving the filter down and hashing twice.
-        .where("rank < reach OR spark_partition_id() < 0")
+        .where("rank < reach AND task >= 0")
         .withColumn("value", F.expr(f"(hash & {2**low_bits - 1}) * {values} >> {low_bits}"))
         .withColumn("entry", F.expr(f"coalesce((value % {slots}) << {_SLOT_SHIFT} | rank, 0)"))
     )
