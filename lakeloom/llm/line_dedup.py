@@ -63,7 +63,7 @@ class LineSimilarity:
         return let(F.encode(line, _ENCODING), cut)
 
     def band_buckets(self, lines: DataFrame) -> DataFrame:
-        """The place of each line with one ``bucket`` for each band."""
+        """Rows of a line's place and some of its buckets, one in each further column. Every band is in one row."""
         return _band_buckets(lines, self)
 
     def with_sketches(self, lines: DataFrame) -> DataFrame:
@@ -95,7 +95,8 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
     texts = keyed_texts(docs)
     with workspace(docs.sparkSession) as store:
         copies = store(_exact_copies(texts, store))
-        buckets = store(similarity.band_buckets(_other_lines(texts, copies)))
+        bands = store(similarity.band_buckets(_other_lines(texts, copies)))
+        buckets = bands.unpivot(list(_PLACE), None, "band", "bucket").drop("band").where("bucket IS NOT NULL")
         shared = store(buckets.groupBy("bucket").count().where("count > 1").select("bucket"))
         members = store(buckets.join(shared, "bucket", "left_semi"))
         node, lines = F.struct(*_PLACE).alias("node"), similarity.with_sketches(store(_listed_lines(texts, members)))
@@ -147,13 +148,13 @@ def _exact_copies(texts: DataFrame, store: Store) -> DataFrame:
 
 
 def _band_buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """One ``bucket`` for each line and band.
+    """One bucket for each line and band, ``_BANDS_PER_ROW`` of them in a row.
 
     This is the fast MinHash of Dahlgaard, Knudsen and Thorup (2017). One hash both assigns a shingle to a value of
     the signature and ranks it there. A short line is hashed in several passes, each ranking after the one before, so
     that its values fill up. In a long line only low ranks can win, so the others skip the aggregation. Either way
     the aggregation sees about ``_DRAWS_PER_VALUE`` rows for each value. That takes distinct shingles, so a line that
-    repeats itself is first reduced to those. The rare band with two empty values says too little and is left out.
+    repeats itself is first reduced to those. The rare band with two empty values says too little and is null.
     """
     width, values, low_bits = similarity.band_values, similarity.bands * similarity.band_values, 64 - _RANK_BITS
     slots = _BANDS_PER_ROW * width
@@ -181,11 +182,10 @@ def _band_buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     # Flipping the slot bits makes a slot's own entries the smallest, which needs no branch for each row.
     minima = [F.expr(f"least(min(entry ^ {slot << _SLOT_SHIFT}L), {1 << _SLOT_SHIFT}L)") for slot in range(slots)]
     buckets = [
-        F.when(sum(F.shiftright(minimum, _SLOT_SHIFT) for minimum in band) < 2, F.xxhash64(*band))
-        for band in batched(minima, width)
+        F.when(sum(F.shiftright(minimum, _SLOT_SHIFT) for minimum in band) < 2, F.xxhash64(*band)).alias(f"band_{at}")
+        for at, band in enumerate(batched(minima, width))
     ]
-    rows = draws.groupBy(*_PLACE, F.expr(f"int(value div {slots})")).agg(F.array(*buckets).alias("buckets"))
-    return rows.select(*_PLACE, F.explode_outer("buckets").alias("bucket")).where("bucket IS NOT NULL")
+    return draws.groupBy(*_PLACE, F.expr(f"int(value div {slots}) AS row")).agg(*buckets).drop("row")
 
 
 def _repeats_itself(line: Column, width: int) -> Column:

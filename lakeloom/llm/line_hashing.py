@@ -24,10 +24,9 @@ class NumpyLineSimilarity(LineSimilarity):
     def band_buckets(self, lines: DataFrame) -> DataFrame:
         def sign(texts: pa.Array) -> list[pa.Array]:
             buckets = mix(self._signatures(texts)).reshape(-1, self.band_values).sum(axis=1)
-            return [list_array(buckets.view(np.int64), np.arange(len(texts) + 1) * self.bands)]
+            return [pa.array(band) for band in buckets.view(np.int64).reshape(-1, self.bands).T]
 
-        signed = _replace_line(lines, sign, "buckets array<long>")
-        return signed.withColumn("bucket", F.explode_outer("buckets")).drop("buckets")
+        return _replace_line(lines, sign, ", ".join(f"band_{band} long" for band in range(self.bands)))
 
     def with_sketches(self, lines: DataFrame) -> DataFrame:
         def sketch(texts: pa.Array) -> list[pa.Array]:
