@@ -67,15 +67,15 @@ class LineSimilarity:
         return _band_buckets(lines, self)
 
     def with_sketches(self, lines: DataFrame) -> DataFrame:
-        """Add the ``size`` and the ``sketch`` of each line's set of shingles."""
-        shingles = lines.select(*_PLACE, F.array_distinct(self.shingle_hashes("line")).alias("shingles"))
-        shingles = shingles.select(*_PLACE, F.explode_outer("shingles").alias("shingle"))
+        """Add the ``size`` and the ``sketch`` of the set of shingles to each ``node`` and its ``line``."""
+        shingles = lines.select("node", F.array_distinct(self.shingle_hashes("line")).alias("shingles"))
+        shingles = shingles.select("node", F.explode_outer("shingles").alias("shingle"))
         # The word is a mask and nothing can be null, so the sums below need no branch for each shingle.
         word_mask = f"coalesce(1L << int(shingle >> 6 & {SKETCH_WORDS - 1}), 0) AS word"
-        bits = shingles.selectExpr(*_PLACE, word_mask, "coalesce(int(shingle & 63), 0) AS bit")
+        bits = shingles.selectExpr("node", word_mask, "coalesce(int(shingle & 63), 0) AS bit")
         words = [F.expr(f"bit_xor((word >> {word} & 1) << bit)") for word in range(SKETCH_WORDS)]
-        sketches = bits.groupBy(*_PLACE).agg(F.count("*").alias("size"), F.array(*words).alias("sketch"))
-        return lines.join(sketches, list(_PLACE))
+        sketches = bits.groupBy("node").agg(F.count("*").alias("size"), F.array(*words).alias("sketch"))
+        return lines.join(sketches, "node")
 
     def verify(self, pairs: DataFrame) -> DataFrame:
         """Add whether the lines ``text_a`` and ``text_b``, whose sets have known sizes, are ``linked``."""
@@ -99,11 +99,7 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
         buckets = bands.unpivot(list(_PLACE), None, "band", "bucket").drop("band").where("bucket IS NOT NULL")
         shared = store(buckets.groupBy("bucket").count().where("count > 1").select("bucket"))
         members = store(buckets.join(shared, "bucket", "left_semi"))
-        node, lines = F.struct(*_PLACE).alias("node"), similarity.with_sketches(store(_listed_lines(texts, members)))
-        lines = store(lines.select(node, "size", "sketch", F.col("line").alias("text")))
-        members = members.select("bucket", node, F.lit(True).alias("seeks"), F.lit(True).alias("listed"))
-        forest = link_buckets(members, lines, similarity.percent, similarity.verify, store)
-        removed = stored(_line_numbers(copies.unionByName(forest.select("node.*"))))
+        removed = stored(_line_numbers(copies.unionByName(_near_copies(texts, members, similarity, store))))
     return _without_lines(docs, removed)
 
 
@@ -147,6 +143,18 @@ def _exact_copies(texts: DataFrame, store: Store) -> DataFrame:
     return digests.join(store(groups.where("size > 1")), list(digest)).where("place != first").select("place.*")
 
 
+def _near_copies(texts: DataFrame, members: DataFrame, similarity: LineSimilarity, store: Store) -> DataFrame:
+    """The places of those ``members`` of buckets that are in one component with an earlier line."""
+    # Numbers that ascend with the places are cheaper to join and to compare than the places themselves.
+    nodes = store(members.select(*_PLACE).distinct().sort(*_PLACE).withColumn("node", F.monotonically_increasing_id()))
+    lines = store(_listed_lines(texts, nodes).join(nodes, list(_PLACE)).select("node", "line"))
+    lines = store(similarity.with_sketches(lines).withColumnRenamed("line", "text"))
+    members = store(members.join(nodes, list(_PLACE)).select("bucket", "node"))
+    members = members.selectExpr("*", "true AS seeks", "true AS listed")
+    forest = link_buckets(members, lines, similarity.percent, similarity.verify, store)
+    return nodes.join(forest, "node", "left_semi").drop("node")
+
+
 def _band_buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """One bucket for each line and band, ``_BANDS_PER_ROW`` of them in a row.
 
