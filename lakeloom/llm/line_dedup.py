@@ -68,14 +68,14 @@ class LineSimilarity:
 
     def with_sketches(self, lines: DataFrame) -> DataFrame:
         """Add the ``size`` and the ``sketch`` of the set of shingles to each ``node`` and its ``line``."""
+        lines = lines.repartition("node")
         shingles = lines.select("node", F.array_distinct(self.shingle_hashes("line")).alias("shingles"))
         shingles = shingles.select("node", F.explode_outer("shingles").alias("shingle"))
-        # The word is a mask and nothing can be null, so the sums below need no branch for each shingle.
-        word_mask = f"coalesce(1L << int(shingle >> 6 & {SKETCH_WORDS - 1}), 0) AS word"
-        bits = shingles.selectExpr("node", word_mask, "coalesce(int(shingle & 63), 0) AS bit")
-        words = [F.expr(f"bit_xor((word >> {word} & 1) << bit)") for word in range(SKETCH_WORDS)]
-        sketches = bits.groupBy("node").agg(F.count("*").alias("size"), F.array(*words).alias("sketch"))
-        return lines.join(sketches, "node")
+        # Grouped by its word, a shingle updates that word alone and not the whole sketch.
+        by_word = shingles.groupBy("node", F.expr(f"shingle >> 6 & {SKETCH_WORDS - 1} AS word"))
+        words = by_word.agg(F.count("*").alias("size"), F.expr("bit_xor(1L << int(shingle & 63)) AS bits"))
+        sketch = F.array(*(F.expr(f"bit_or(if(word = {word}, bits, 0))") for word in range(SKETCH_WORDS)))
+        return lines.join(words.groupBy("node").agg(F.sum("size").alias("size"), sketch.alias("sketch")), "node")
 
     def verify(self, pairs: DataFrame) -> DataFrame:
         """Add whether the lines ``text_a`` and ``text_b``, whose sets have known sizes, are ``linked``."""
