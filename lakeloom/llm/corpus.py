@@ -35,7 +35,7 @@ def whole_text() -> Column:
 def row_key() -> list[Column]:
     """The values of ``ROW_KEY`` for a row of documents; neither is ever null."""
     doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1))
-    return [doc.alias("doc"), F.hash(whole_text()).alias("text_hash")]
+    return [doc.alias("doc"), F.shiftright(F.xxhash64(whole_text()), 32).cast("int").alias("text_hash")]
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
