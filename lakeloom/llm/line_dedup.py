@@ -4,8 +4,6 @@
 2. Every other line gets a MinHash signature of its character shingles, cut into bands.
 3. Lines that agree in a band are compared by the exact Jaccard similarity of their shingles, as 64-bit hashes.
 4. Union-find joins similar lines into components, and the first line of each stays.
-
-``line_hashing`` has a subclass of ``LineSimilarity`` that needs less CPU, for clusters whose executors run Python.
 """
 
 from __future__ import annotations
