@@ -94,7 +94,7 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
     with workspace(docs.sparkSession) as store:
         copies = store(_exact_copies(texts, store))
         bands = store(similarity.band_buckets(_other_lines(texts, copies)))
-        buckets = bands.unpivot(list(_PLACE), None, "band", "bucket").drop("band").where("bucket IS NOT NULL")
+        buckets = bands.unpivot(list(_PLACE), None, "band", "bucket").drop("band")
         shared = store(buckets.groupBy("bucket").count().where("count > 1").select("bucket"))
         members = store(buckets.join(shared, "bucket", "left_semi"))
         removed = stored(_line_numbers(copies.unionByName(_near_copies(texts, members, similarity, store))))
@@ -159,52 +159,31 @@ def _band_buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     This is the fast MinHash of Dahlgaard, Knudsen and Thorup (2017). One hash both assigns a shingle to a value of
     the signature and ranks it there. A short line is hashed in several passes, each ranking after the one before, so
     that its values fill up. In a long line only low ranks can win, so the others skip the aggregation. Either way
-    the aggregation sees about ``_DRAWS_PER_VALUE`` rows for each value. That takes distinct shingles, so a line that
-    repeats itself is first reduced to those. The rare band with two empty values says too little and is null.
+    the aggregation sees about ``_DRAWS_PER_VALUE`` rows for each value. Passes and ranks follow from the number of
+    distinct shingles, so a signature depends on the set of shingles alone, however often a line repeats itself. A
+    value that no shingle reaches is empty, and agrees with the same value of another line if that is empty too.
     """
     width, values, low_bits = similarity.band_values, similarity.bands * similarity.band_values, 64 - _RANK_BITS
     slots = _BANDS_PER_ROW * width
-    encoded, item, is_repetitive = F.col("encoded"), F.col("item"), F.col("is_repetitive")
-    # An item is the hash of a shingle in a repetitive line, and its start in any other.
-    items = F.when(is_repetitive, F.col("hashes")).otherwise(similarity.shingle_starts(encoded, "long"))
-    shingle = F.when(is_repetitive, item).otherwise(similarity.shingle_hash(encoded, item.cast("int")))
-    count = F.greatest(F.length(encoded) / _CHAR_BYTES - similarity.shingle_chars + 1, F.lit(1))
-    reach = float(_DRAWS_PER_VALUE * values << _RANK_BITS) / F.when(is_repetitive, F.size("hashes")).otherwise(count)
+    reach = float(_DRAWS_PER_VALUE * values << _RANK_BITS) / F.size("shingles")
     draws = (
-        lines.withColumn("is_repetitive", _repeats_itself(F.col("line"), similarity.shingle_chars))
-        .withColumn("hashes", F.when(is_repetitive, F.array_distinct(similarity.shingle_hashes("line"))))
-        .withColumn("encoded", F.encode("line", _ENCODING))
+        lines.select(*_PLACE, F.array_distinct(similarity.shingle_hashes("line")).alias("shingles"))
         .withColumn("reach", reach.cast("long"))
         .withColumn("pass", F.explode(F.sequence(F.lit(0), F.shiftright("reach", _RANK_BITS))))
-        .withColumn("item", F.explode(items))
-        # No filter is moved below a projection that reads the task's number. Moved, it would hash a second time.
-        .withColumns({"shingle": shingle, "task": F.spark_partition_id()})
+        # For a plain explode, the optimizer adds a filter on empty arrays that would hash every line again.
+        .withColumn("shingle", F.explode_outer("shingles"))
         .withColumn("hash", F.expr("if(pass = 0, shingle, xxhash64(shingle ^ pass))"))
         .withColumn("rank", F.expr(f"pass << {_RANK_BITS} | hash >>> {low_bits}"))
-        .where("rank < reach AND task >= 0")
+        .where("rank < reach")
         .withColumn("value", F.expr(f"(hash & {2**low_bits - 1}) * {values} >> {low_bits}"))
         .withColumn("entry", F.expr(f"coalesce((value % {slots}) << {_SLOT_SHIFT} | rank, 0)"))
     )
     # Flipping the slot bits makes a slot's own entries the smallest, which needs no branch for each row.
     minima = [F.expr(f"least(min(entry ^ {slot << _SLOT_SHIFT}L), {1 << _SLOT_SHIFT}L)") for slot in range(slots)]
-    buckets = [
-        F.when(sum(F.shiftright(minimum, _SLOT_SHIFT) for minimum in band) < 2, F.xxhash64(*band)).alias(f"band_{at}")
-        for at, band in enumerate(batched(minima, width))
-    ]
+    buckets = [F.xxhash64(*band).alias(f"band_{at}") for at, band in enumerate(batched(minima, width))]
     return draws.groupBy(*_PLACE, F.expr(f"int(value div {slots}) AS row")).agg(*buckets).drop("row")
 
 
-def _repeats_itself(line: Column, width: int) -> Column:
-    """Whether two of three stretches of ``width`` bytes from the second half of a line stand earlier in it too."""
-
-    def recurs(share: float) -> Column:
-        data, end = line.cast("binary"), (F.octet_length(line) * share).cast("int")
-        earlier, stretch = F.substring(data, 1, end - 1), F.substring(data, end - width + 1, width)
-        return (end > width) & earlier.cast("string").contains(stretch.cast("string"))
-
-    return F.when(recurs(0.6), recurs(0.8) | recurs(1.0)).otherwise(recurs(0.8) & recurs(1.0))
-
-
 def _without_lines(docs: DataFrame, removed: DataFrame) -> DataFrame:
     joined, found = join_findings(docs, removed)
     numbers = F.col(found)["numbers"]

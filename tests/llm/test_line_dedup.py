@@ -2,9 +2,9 @@ import re
 from unittest import mock
 
 from lakeloom.llm import steps
-from lakeloom.llm.line_dedup import dedup_lines
+from lakeloom.llm.line_dedup import LineSimilarity, dedup_lines
 from tests.llm.support import assert_passed_through, documents, edited, is_similar, prose, smallest_reachable
-from tests.support import assert_rows, plan_of
+from tests.support import assert_rows, frame, plan_of
 
 
 def shingles(line):
@@ -38,6 +38,24 @@ def test_nearly_all_pairs_just_above_the_threshold_are_found(spark):
     assert len(pairs) > 1000 and result.where("removed_lines = array(1)").count() >= 0.99 * len(pairs)
 
 
+def test_nearly_all_pairs_of_repetitive_lines_with_a_unique_tail_are_found(spark):
+    def pair(seed):
+        refrain, tail = prose((seed, "refrain"), 2) + " ", prose(seed, 20 + seed % 40)
+        run = refrain * (3 * len(tail) // len(refrain))
+        return run + tail, run[: len(run) // (1 + seed % 3)] + tail[: len(tail) * 7 // 8].strip()
+
+    pairs = [lines for lines in map(pair, range(1500)) if is_similar(*map(shingles, lines))]
+    result = dedup_lines(documents(spark, enumerate(map("\n".join, pairs))))
+    found = result.where("removed_lines = array(1)").count()
+    assert len(pairs) > 1000 and found >= 0.99 * len(pairs)
+
+
+def test_every_band_of_every_line_has_a_bucket(spark):
+    rows = [(seed, 0, 0, "echo " * (seed % 100) + prose(seed, 1 + seed % 30)) for seed in range(300)]
+    bands = LineSimilarity().band_buckets(frame(spark, "doc bigint, text_hash int, line_no int, line string", *rows))
+    assert sum(bucket is not None for row in bands.collect() for bucket in row[3:]) == 10 * len(rows)
+
+
 def test_odd_rows(spark):
     long, twice = prose("long", 40_000), prose("twice", 12)
     rows = [
