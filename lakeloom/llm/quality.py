@@ -5,27 +5,30 @@ word's vector is the sum of the index vectors of its neighbours over the whole c
 company come to lie close together. That takes one pass, whose sums add up across tasks. A document is pooled into the
 mean and the spread of its word vectors, and a two-layer network with a calibrated temperature makes that a probability.
 
-Words keep their case and punctuation, which say much about quality. They are hashed into a table of fixed size, so
-the model does not grow with the corpus.
+Words keep their case and punctuation, which say much about quality. Every word of the corpus, known by a 64-bit hash,
+has a vector of its own. The vectors are a stored table, since no process could hold those of a large corpus: tasks
+keep the most frequent words at hand, and the others are joined to the texts that use them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from lakeloom.llm.batches import NOT_BLANK, Words, list_array, map_texts, mix, sliced
-from lakeloom.llm.corpus import collect_examples, labelled_examples, whole_text
+from lakeloom.llm.batches import NOT_BLANK, Words, binary_array, list_array, mix, sliced, slices, utf8
+from lakeloom.llm.corpus import collect_examples, labelled_examples, unused_name, whole_text
+from lakeloom.llm.steps import stored
 
-_SLOTS = 2**16
 _DIMENSIONS = 48
 _NONZEROS = 4
-_BLOCKS = 1024
+_GATHERED_BYTES = 2**23
 _FEATURES = 2 * _DIMENSIONS + 2
 _POOLED_AT_ONCE = 2**14
 
@@ -59,17 +62,51 @@ class Network:
 
 
 @dataclass(frozen=True)
-class QualityModel:
-    word_vectors: np.ndarray
-    network: Network
+class WordVectors:
+    """The ``vectors`` of the ``frequent`` words, and a ``table`` of every ``word`` with its ``count`` and ``sums``."""
+
+    table: DataFrame
+    frequent: pd.Index
+    vectors: np.ndarray
+
+    def pooled(
+        self, docs: DataFrame, result_type: str, finish: Callable[[np.ndarray], pa.Array]
+    ) -> tuple[DataFrame, Column]:
+        """``docs`` with working columns, and a column of them that applies ``finish`` to the pooled texts."""
+        frequent, vectors = self.frequent, self.vectors
+
+        def rare_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in sliced(batches):
+                words = Words.split(batch["text"], NOT_BLANK)
+                hashes = _vocabulary_hashes(words)
+                is_rare = (frequent.get_indexer(hashes) < 0)[words.codes]
+                keys = batch["key"].take(words.text_numbers()[is_rare])
+                yield pa.record_batch({"key": keys, "word": hashes[words.codes[is_rare]]})
+
+        def pool(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+            for texts, entries in batches:
+                for part in slices(texts):
+                    words, rare = Words.split(texts[part], NOT_BLANK), entries[part].flatten()
+                    hashes = pd.Index(_vocabulary_hashes(words))
+                    own, rows = np.zeros((len(hashes), _DIMENSIONS), np.float32), frequent.get_indexer(hashes)
+                    own[rows >= 0] = vectors[rows[rows >= 0]]
+                    codes = hashes.get_indexer(rare.field("word").to_numpy())
+                    own[codes[codes >= 0]] = _unit_vectors(rare.field("sums"))[codes >= 0]
+                    yield finish(_pool(words, own))
+
+        # Vectors are looked up by word, so two texts with one key only bring each other some that they do not need.
+        text, key, entries = F.make_valid_utf8(whole_text()), unused_name(), unused_name()
+        texts = docs.select(F.xxhash64(text).alias("key"), text.alias("text"))
+        needed = texts.mapInArrow(rare_words, "key long, word long").distinct().join(self.table, "word")
+        found = needed.groupBy("key").agg(F.collect_list(F.struct("word", "sums"))).toDF(key, entries)
+        joined = docs.withColumn(key, F.xxhash64(text)).join(stored(found).hint("merge"), key, "left")
+        return joined, F.arrow_udf(pool, result_type)(text, F.col(entries))
 
-    def score(self, text: Column | str) -> Column:
-        """The probability that the text is of good quality."""
 
-        def score(texts: pa.Array) -> pa.Array:
-            return pa.array(self.network.probabilities(_pool(texts, self.word_vectors)))
-
-        return map_texts(text, "double", lambda: score)
+@dataclass(frozen=True)
+class QualityModel:
+    word_vectors: WordVectors
+    network: Network
 
 
 def train_quality_model(docs: DataFrame, labels: DataFrame, max_examples: int = 50_000, seed: int = 0) -> QualityModel:
@@ -80,11 +117,11 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, max_examples: int =
     """
     vectors = learn_word_vectors(docs)
 
-    def pool(texts: pa.Array) -> pa.Array:
-        return list_array(_pool(texts, vectors).ravel(), np.arange(len(texts) + 1) * _FEATURES)
+    def as_lists(features: np.ndarray) -> pa.Array:
+        return list_array(features.ravel(), np.arange(len(features) + 1) * _FEATURES)
 
-    features = map_texts("text", "array<float>", lambda: pool)
-    examples = collect_examples(labelled_examples(docs, labels, max_examples), features, _FEATURES)
+    labelled = labelled_examples(docs, labels, max_examples)
+    examples = collect_examples(*vectors.pooled(labelled, "array<float>", as_lists), _FEATURES)
     return QualityModel(vectors, fit_network(*examples, seed))
 
 
@@ -92,47 +129,50 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Add ``score``, the probability from 0 to 1 that the whole text is of good quality.
 
     A null or empty text is scored as one without words. Only the text is read, so ids may be null, and equal texts
-    tie. Other columns pass through, and an empty table gives an empty result.
+    tie. A word that the model's corpus lacks has a vector of zeros. Other columns pass through, and an empty table
+    gives an empty result.
     """
-    return docs.withColumn("score", model.score("text"))
+    network = model.network
+    joined, score = model.word_vectors.pooled(docs, "double", lambda rows: pa.array(network.probabilities(rows)))
+    return joined.withColumn("score", score).drop(*set(joined.columns) - set(docs.columns))
 
 
-def learn_word_vectors(docs: DataFrame) -> np.ndarray:
-    """A vector of length one for each slot of the word table; zero for a slot whose words have no neighbours."""
-    shape = (_BLOCKS, _SLOTS * _DIMENSIONS // _BLOCKS)
+def learn_word_vectors(docs: DataFrame, words_at_hand: int = 2**18) -> WordVectors:
+    """A vector of length one for each word; zero for a word without neighbours.
 
-    def as_batch(blocks: list[int], sums: list[np.ndarray]) -> pa.RecordBatch:
-        values = pa.array([part.tobytes() for part in sums], pa.binary())
-        return pa.record_batch({"block": pa.array(blocks, pa.int32()), "sums": values})
+    Every task gets those of the ``words_at_hand`` most frequent words. That saves joining them, and changes no result.
+    """
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        draws = mix(np.arange(1, _NONZEROS * _SLOTS + 1, dtype=np.uint64)).reshape(_NONZEROS, _SLOTS)
-        dimensions, signs = (draws % _DIMENSIONS).astype(np.int8), np.where(draws >> 63, 1, -1).astype(np.int32)
-        sums = np.zeros(_SLOTS * _DIMENSIONS, np.int32)
-        for batch in sliced(batches):
+        for batch in sliced(batches, _GATHERED_BYTES):
             words = Words.split(batch["text"], NOT_BLANK)
-            slots, is_pair = _slots_of(words), np.diff(words.text_numbers()) == 0
-            left, right = slots[:-1][is_pair], slots[1:][is_pair]
+            hashes, codes = _vocabulary_hashes(words), words.codes.astype(np.int64)
+            draws = mix(hashes.view(np.uint64) + np.arange(_NONZEROS, dtype=np.uint64)[:, None])
+            dimensions, signs = (draws % _DIMENSIONS).astype(np.int8), np.where(draws >> 63, 1, -1).astype(np.int32)
+            sums, is_pair = np.zeros(len(hashes) * _DIMENSIONS, np.int32), np.diff(words.text_numbers()) == 0
+            left, right = codes[:-1][is_pair], codes[1:][is_pair]
             for word, neighbour in ((left, right), (right, left)):
                 for dimension, sign in zip(dimensions, signs):
                     np.add.at(sums, word * _DIMENSIONS + dimension[neighbour], sign[neighbour])
-        used = np.flatnonzero(sums.reshape(shape).any(axis=1))
-        yield as_batch(used, sums.reshape(shape)[used])
+            yield from _packed(hashes, np.bincount(codes), sums.reshape(-1, _DIMENSIONS))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for block, sums in zip(batch["block"].to_pylist(), batch["sums"]):
-                totals[block] = totals.get(block, 0) + np.frombuffer(sums.as_buffer(), np.int32).astype(np.int64)
-        yield as_batch(list(totals), [total.astype(np.float32) for total in totals.values()])
-
-    schema = "block int, sums binary"
-    parts = docs.select(whole_text().alias("text")).mapInArrow(gather, schema)
-    vectors = np.zeros(shape, np.float32)
-    for block, sums in parts.repartition("block").mapInArrow(add_up, schema).collect():
-        vectors[block] = np.frombuffer(sums, np.float32)
-    vectors = vectors.reshape(_SLOTS, _DIMENSIONS)
-    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1)
+        # The last word of a batch may go on in the next, so it is held back.
+        held = np.empty(0, np.int64), np.empty(0, np.int64), np.empty((0, _DIMENSIONS), np.int64)
+        for batch in filter(len, batches):
+            fresh = batch["word"].to_numpy(), batch["count"].to_numpy(), _unpacked(batch["sums"])
+            hashes, counts, sums = map(np.concatenate, zip(held, fresh))
+            hashes, starts = np.unique(hashes, return_index=True)
+            totals = hashes, np.add.reduceat(counts, starts), np.add.reduceat(sums, starts)
+            yield from _packed(*(total[:-1] for total in totals))
+            held = [total[-1:] for total in totals]
+        yield from _packed(*held)
+
+    schema = "word long, count long, sums binary"
+    parts = docs.select(F.make_valid_utf8(whole_text()).alias("text")).mapInArrow(gather, schema)
+    table = stored(parts.repartition("word").sortWithinPartitions("word").mapInArrow(add_up, schema))
+    frequent = table.orderBy(F.desc("count"), "word").limit(words_at_hand).toArrow()
+    return WordVectors(table, pd.Index(frequent["word"].to_numpy()), _unit_vectors(frequent["sums"].combine_chunks()))
 
 
 def fit_network(features: np.ndarray, labels: np.ndarray, seed: int = 0) -> Network:
@@ -179,24 +219,44 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(logits / 2)) / 2
 
 
-def _slots_of(words: Words) -> np.ndarray:
-    return words.hashes().view(np.int64) & _SLOTS - 1
+def _vocabulary_hashes(words: Words) -> np.ndarray:
+    return replace(words, codes=np.arange(len(words.vocabulary))).hashes().view(np.int64)
 
 
-def _pool(texts: pa.Array, word_vectors: np.ndarray) -> np.ndarray:
+def _packed(hashes: np.ndarray, counts: np.ndarray, sums: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Rows of the word table. A word's sums take one byte each if they all fit, as those of most do, or else eight."""
+    fits = np.abs(sums).max(axis=1) < 128
+    for rows, kind in ((fits, np.int8), (~fits, np.int64)):
+        if rows.any():
+            values = binary_array(sums[rows].astype(kind).ravel(), np.arange(rows.sum() + 1) * _DIMENSIONS)
+            yield pa.record_batch({"word": hashes[rows], "count": counts[rows], "sums": values.cast(pa.binary())})
+
+
+def _unpacked(values: pa.Array) -> np.ndarray:
+    sums, fits = np.empty((len(values), _DIMENSIONS), np.int64), np.diff(utf8(values)[1]) == _DIMENSIONS
+    for rows, kind in ((fits, np.int8), (~fits, np.int64)):
+        if rows.any():
+            sums[rows] = utf8(values.filter(rows))[0].view(kind).reshape(-1, _DIMENSIONS)
+    return sums
+
+
+def _unit_vectors(values: pa.Array) -> np.ndarray:
+    sums = _unpacked(values).astype(np.float32)
+    return sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1)
+
+
+def _pool(words: Words, word_vectors: np.ndarray) -> np.ndarray:
     """For each text: the mean and the deviation of its word vectors, the mean cosine of neighbours, and its length."""
-    words = Words.split(texts, NOT_BLANK)
-    slots = _slots_of(words)
-    sums, squares = np.zeros((2, len(texts), _DIMENSIONS))
-    cosines = np.zeros((len(texts), 1))
+    lengths = words.counts()[:, None]
+    sums, squares = np.zeros((2, len(lengths), _DIMENSIONS))
+    cosines = np.zeros((len(lengths), 1))
     for number, (first, last) in enumerate(pairwise(words.bounds.tolist())):
         for start in range(first, last, _POOLED_AT_ONCE):
-            with_next = word_vectors.take(slots[start : min(start + _POOLED_AT_ONCE + 1, last)], axis=0)
+            with_next = word_vectors.take(words.codes[start : min(start + _POOLED_AT_ONCE + 1, last)], axis=0)
             vectors = with_next[:_POOLED_AT_ONCE]
             sums[number] += vectors.sum(axis=0)
             squares[number] += np.einsum("ij,ij->j", vectors, vectors)
             cosines[number] += np.einsum("ij,ij->", with_next[:-1], with_next[1:])
-    lengths = words.counts()[:, None]
     counts = np.maximum(lengths, 1)
     deviations = np.sqrt(np.maximum(squares / counts - (sums / counts) ** 2, 0))
     return np.hstack([sums / counts, deviations, cosines / counts, np.log1p(lengths)]).astype(np.float32)

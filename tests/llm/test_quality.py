@@ -1,3 +1,5 @@
+from dataclasses import replace
+
 import numpy as np
 import pytest
 
@@ -34,7 +36,26 @@ def test_unlabelled_documents_are_told_apart(docs, model):
 
 
 def test_word_vectors_do_not_depend_on_the_partitions(docs):
-    np.testing.assert_array_equal(learn_word_vectors(docs.coalesce(1)), learn_word_vectors(docs.repartition(5)))
+    one, five = learn_word_vectors(docs.coalesce(1)), learn_word_vectors(docs.repartition(5))
+    np.testing.assert_array_equal(one.vectors, five.vectors)
+    assert sorted(one.table.collect()) == sorted(five.table.collect())
+
+
+def test_every_word_of_a_large_vocabulary_has_its_own_row(spark):
+    docs = spark.range(0, 210_000, 1, 3).selectExpr("concat('word', id % 70000, ' end') AS text")
+    counts = learn_word_vectors(docs).table.selectExpr("count AS uses").groupBy("uses").count()
+    assert_rows(counts, (3, 70_000), (210_000, 1))
+
+
+def test_joined_vectors_score_as_those_at_hand_do(docs, model):
+    joining = replace(model, word_vectors=learn_word_vectors(docs, words_at_hand=5))
+    at_hand, joined = (dict(score_quality(docs, one).select("doc_id", "score").collect()) for one in (model, joining))
+    assert joined == pytest.approx(at_hand)
+
+
+def test_an_unknown_word_does_not_get_the_vector_of_another(spark, model):
+    unknown = documents(spark, ((number, f"unknown{number}") for number in range(500)))
+    assert np.ptp([row.score for row in score_quality(unknown, model).collect()]) < 1e-9
 
 
 def test_the_network_learns_what_no_line_separates():
