@@ -5,7 +5,7 @@ score and then by position; the best pair is merged, its new neighbours join the
 
 No piece can span two characters that are adjacent in no piece. Texts are cut at such places into units, which are
 mostly words, and each distinct unit of a batch is merged only once. The ``sentencepiece`` library reads the model,
-normalises and decodes, and checks the encoding in every batch.
+normalises and decodes, and checks the encoding of every text.
 """
 
 from __future__ import annotations
@@ -144,12 +144,13 @@ def load_piece_model(name: str = "piece_bpe_32k.model", folder: str | None = Non
 
 
 def encode_pieces(
-    docs: DataFrame, model: bytes, add_end: bool = True, with_decoded: bool = False, check_every: int = 16
+    docs: DataFrame, model: bytes, add_end: bool = True, with_decoded: bool = False, check_every: int = 1
 ) -> DataFrame:
     """Add ``ids``: the whole text encoded with ``model``, the content of a model file, and then the end id if asked.
 
-    ``with_decoded`` also adds ``decoded``, the text that the ids stand for, in the same pass. In every batch, the
-    first text and each ``check_every``-th after it are encoded by the library too, and a difference fails the job.
+    ``with_decoded`` also adds ``decoded``, the text that the ids stand for, in the same pass. Every text is encoded
+    by the library too, and a difference fails the job. With ``check_every`` above 1, only the first text of a batch
+    and each ``check_every``-th after it are.
 
     A null or empty text has only the end id. Of pairs with equal scores, the leftmost is merged first. Only the text
     is read, so ids may be null and rows may repeat. Other columns pass through, and an empty table gives no rows.

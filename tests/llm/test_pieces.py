@@ -54,5 +54,16 @@ def test_a_difference_from_the_library_fails_the_job(spark, monkeypatch):
         encode_pieces(documents(spark, [(1, "text")]), load_piece_model()).collect()
 
 
+def test_a_difference_in_any_text_of_a_batch_fails_the_job(spark, monkeypatch):
+    class WrongOnOneText(PieceEncoder):
+        def encode(self, texts):
+            return super().encode([text.replace("unusual", "other") for text in texts])
+
+    monkeypatch.setattr("lakeloom.llm.pieces.PieceEncoder", WrongOnOneText)
+    docs = documents(spark, enumerate(["plain", "unusual", "plain"])).coalesce(1)
+    with pytest.raises(Exception, match="encodes a text differently"):
+        encode_pieces(docs, load_piece_model()).collect()
+
+
 def test_an_empty_table(spark):
     assert encode_pieces(documents(spark, []), load_piece_model()).collect() == []
