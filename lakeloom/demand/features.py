@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from lakeloom.demand.feature_store import Entity, FeatureStore, FeatureView
 from lakeloom.demand.sales import DAY_KEY, LABEL, SERIES_KEY
 from lakeloom.operators.joins import asof_join
-from lakeloom.operators.ordering import first_per_key
 from lakeloom.operators.series import Rolling, with_rolling
 from lakeloom.plans.sizing import spread
 from lakeloom.plans.staging import cached
@@ -124,9 +123,13 @@ def scoring_set(
     last = last or first
 
     def in_force(view: DataFrame) -> DataFrame:
-        """Of the history up to ``first`` only each series' last row matters; the rest never reaches a shuffle."""
+        """Of the history up to ``first`` only each series' last row matters; the rest never reaches a shuffle.
+
+        A series has one row per date, so its columns can be picked one by one, which needs no sort.
+        """
         known = view.where(F.col("sale_date") <= last).withColumn("since", F.greatest("sale_date", F.lit(first)))
-        return first_per_key(known, [*SERIES_KEY, "since"], [F.desc("sale_date")])
+        latest = (F.max_by(name, "sale_date").alias(name) for name in view.columns if name not in SERIES_KEY)
+        return known.groupBy(*SERIES_KEY, "since").agg(*latest)
 
     demand, calendar = _fetch_views(lake, version)
     dates = F.explode(F.sequence(F.lit(first), F.lit(last)))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,10 +13,10 @@ from lakeloom.demand import features
 from lakeloom.demand.feature_store import FeatureStore
 from lakeloom.demand.features import CALENDAR_VIEW, DEMAND_VIEW, ROLLING_FEATURES, VERSION
 from lakeloom.demand.sales import DAY_KEY, DAY_KEY_SCHEMA, SERIES_KEY
-from lakeloom.operators.joins import join_null_safe, with_keys
+from lakeloom.operators.joins import join_null_safe
 from lakeloom.operators.mutations import insert_missing, upsert, upsert_first
 from lakeloom.plans.concurrency import run_together
-from lakeloom.plans.staging import cached, staged
+from lakeloom.plans.staging import staged
 from lakeloom.sources.schema import BIGINT, INT, TIMESTAMP, schema_of
 from lakeloom.sources.tables import Lakehouse, Mark, Table, TableSpec
 from lakeloom.streaming.maintenance import maintain
@@ -42,13 +42,15 @@ def refresh_views(lake: Lakehouse, reports: DataFrame, version: str = VERSION, m
     if not series.exists():
         features.publish_views(lake, received.read(), version)
         return
-    days, store = staged(reports.select(*DAY_KEY).distinct()), FeatureStore(lake)
-    calendar = features.with_calendar_features(with_keys(received.read(received.partitions_of(days)), days, DAY_KEY))
+    changed = staged(reports.groupBy(*SERIES_KEY).agg(F.min("sale_date").alias("since")))
+    days = join_null_safe(received.read(received.partitions_of(reports)), changed, SERIES_KEY, "inner")
+    calendar = features.with_calendar_features(days.where("sale_date >= since OR sale_date IS NULL"))
+    calendar, store = calendar.select(*DAY_KEY, *CALENDAR_VIEW.features), FeatureStore(lake)
     run_together(lake.spark, [
-        partial(_recompute_demand, store.table(DEMAND_VIEW.name, version), received.read(), days, mark),
+        partial(_recompute_demand, store.table(DEMAND_VIEW.name, version), received.read(), changed, mark),
         partial(upsert, store.table(CALENDAR_VIEW.name, version), calendar, DAY_KEY, mark),
     ])
-    insert_missing(series, days.select(*SERIES_KEY).distinct(), SERIES_KEY, null_safe=True, mark=mark)
+    insert_missing(series, changed.select(*SERIES_KEY), SERIES_KEY, null_safe=True, mark=mark)
 
 
 def maintain_views(
@@ -68,20 +70,27 @@ def maintain_views(
     return maintain(_received(lake, version), "store_reports", needed, refresh, every=freshness, once=once)
 
 
-def _recompute_demand(view: Table, sales: DataFrame, days: DataFrame, mark: Mark | None) -> None:
-    """Upsert the rows of the series in ``days``, each from its earliest day there on.
+def _recompute_demand(view: Table, sales: DataFrame, changed: DataFrame, mark: Mark | None) -> None:
+    """Upsert the rows of the ``changed`` series, each from its day ``since`` on.
 
-    Frames count rows, so no number of days is sure to fill them. The recent days do for nearly all series, and
-    older ones are fetched only for the rest. The cost thus follows the batch and not the length of the history.
+    Frames count rows, so no number of days is sure to fill them. The weeks before that day do for nearly all series,
+    and older ones are fetched only for the rest. The cost thus follows the batch and not the length of the history,
+    and a late report for one series costs the others nothing.
     """
-    earliest = days.agg(F.min("sale_date")).first()[0]
+    earliest = changed.agg(F.min("since")).first()[0]
     if earliest is None or view.reached(mark):
         return
-    is_recent = F.col("sale_date") >= F.date_sub(F.lit(earliest), 2 * _LOOKBACK_ROWS)
-    changed = days.groupBy(*SERIES_KEY).agg(F.min("sale_date").alias("since"))
-    recent = join_null_safe(sales.where(is_recent), changed, SERIES_KEY, "inner")
-    lookback = recent.groupBy(*SERIES_KEY).agg(F.expr("count_if(sale_date < since)").alias("rows"))
-    with cached(lookback.where(F.col("rows") < _LOOKBACK_ROWS)) as short:
-        if short.count():
-            recent = recent.unionByName(with_keys(sales.where(~is_recent), short, SERIES_KEY), allowMissingColumns=True)
-        upsert(view, features.with_demand_features(recent).where("sale_date >= since"), DAY_KEY, mark)
+
+    def is_recent(since: Column) -> Column:
+        return F.col("sale_date") >= F.date_sub(since, 2 * _LOOKBACK_ROWS)
+
+    # The first filter follows from the second, but unlike it reaches the Parquet scan.
+    recent = join_null_safe(sales.where(is_recent(F.lit(earliest))), changed, SERIES_KEY, "inner")
+    recent = recent.where(is_recent(F.col("since")))
+    lookback = recent.groupBy(*SERIES_KEY, "since").agg(F.expr("count_if(sale_date < since)").alias("rows"))
+    short = staged(lookback.where(F.col("rows") < _LOOKBACK_ROWS).drop("rows"))
+    if not short.isEmpty():
+        older = join_null_safe(sales, short, SERIES_KEY, "inner").where(~is_recent(F.col("since")))
+        recent = recent.unionByName(older)
+    rows = features.with_demand_features(recent).where("sale_date >= since")
+    upsert(view, rows.select(*DAY_KEY, *DEMAND_VIEW.features), DAY_KEY, mark)

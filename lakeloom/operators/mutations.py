@@ -76,6 +76,7 @@ def replace_keys(
         return
     if stale is None:
         stale = table.partitions_of(changed)
+        changed = changed.where(table.partition_of_row().isin(stale))
         stale = stale and table.partitions_of(with_keys(table.read(stale), changed, keys))
     stale = table.partitions.intersection(stale)
     if stale:
@@ -98,7 +99,7 @@ def upsert_first(
     """Keep for each key the row that comes first in ``order``, be it stored or new.
 
     The outcome does not depend on the order in which rows arrive. A stored row wins a tie, and a partition is
-    rewritten only if one of its rows loses.
+    rewritten only if one of its rows loses. Rows of a new partition have no stored rival, so they meet none.
     """
     if table.reached(mark):
         return
@@ -107,14 +108,19 @@ def upsert_first(
         table.append(rows, mark=mark)
         return
     with cached(gather(rows)) as rows:
-        rivals = with_keys(table.read(table.partitions_of(rows)), rows, keys)
-        contest = rivals.withColumn("__is_new", F.lit(False)).unionByName(rows.withColumn("__is_new", F.lit(True)))
+        touched = set(table.count_by_partition(rows))
+        shared = touched & table.partitions
+        may_have_rival = table.partition_of_row().isin(shared)
+        entrants = rows.where(may_have_rival)
+        rivals = with_keys(table.read(shared), entrants, keys)
+        contest = rivals.withColumn("__is_new", F.lit(False)).unionByName(entrants.withColumn("__is_new", F.lit(True)))
         contest = contest.withColumn("__has_rival", F.count("*").over(Window.partitionBy(*keys)) > 1)
         with cached(gather(first_per_key(contest, keys, [*order, "__is_new"]).where("__is_new"))) as winners:
             displaced = dict(winners.groupBy(table.partition_of_row()).agg(F.bool_or("__has_rival")).collect())
-            if displaced or mark:
+            if displaced or touched != shared or mark:
                 stale = [partition for partition, is_stale in displaced.items() if is_stale]
-                replace_keys(table, winners.where("__has_rival"), keys, winners, mark, stale=stale)
+                added = winners.drop("__is_new", "__has_rival").unionByName(rows.where(~may_have_rival))
+                replace_keys(table, winners.where("__has_rival"), keys, added, mark, stale=stale)
 
 
 def accumulate(

@@ -2,6 +2,7 @@
 
 import json
 from datetime import timedelta
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -61,6 +62,20 @@ def test_a_refresh_brings_new_series_and_rewrites_only_changed_months(spark, lak
     assert before < files()
 
 
+def test_a_late_report_does_not_recompute_the_history_of_other_series(spark, lake, tmp_path):
+    dates = [day("2025-01-01") + timedelta(n) for n in range(301)]
+    history = [sale(date, n % 11, product) for n, date in enumerate(dates[:-1]) for product in ("P1", "P2")]
+    history += [sale(date, n, "P3") for n, date in enumerate(dates[:-1:9])]
+    batch = [sale(dates[60], 50, "P1", delay=250), sale(dates[-1], 5, "P2"), sale(dates[-1], 7, "P3")]
+    refresh_views(lake, frame(spark, SALES_REPORTS.schema, *history))
+    with mock.patch.object(features, "with_demand_features", wraps=features.with_demand_features) as rolling:
+        refresh_views(lake, frame(spark, SALES_REPORTS.schema, *batch))
+    assert rolling.call_args.args[0].where("product_id = 'P2'").count() == 57
+    folder, store = deliver(tmp_path, SALES_REPORTS, *history, *batch), FeatureStore(lake)
+    assert_matches_sql(store.fetch("TS_DEMAND_FEATURES", "v1"), folder, expected_sql.DEMAND_FEATURES)
+    assert_matches_sql(store.fetch("CALENDAR_FEATURES", "v1"), folder, expected_sql.CALENDAR_FEATURES)
+
+
 def test_versions_of_a_view_are_separate_and_described(lake, odd_sales):
     features.publish_views(lake, odd_sales, "v1")
     features.publish_views(lake, odd_sales.where("product_id = 'P2'"), "v2")

@@ -1,6 +1,7 @@
 """Stored tables and the changes that can be made to them."""
 
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -141,3 +142,15 @@ def test_insert_fills_defaults_and_refuses_nulls_in_required_columns(spark, lake
     with pytest.raises(Exception, match="id:not_null"):
         mutations.insert_into(table, frame(spark, "id bigint", (3,), (None,)), now)
     assert_rows(table.read(), (1, True, now, None), (2, None, now, None))
+
+
+def test_rows_of_a_new_partition_are_merged_without_a_join(spark, lake):
+    table = lake.table(BY_TENS)
+    table.replace(frame(spark, SCHEMA, (1, "b"), (2, "b")))
+    rows = frame(spark, SCHEMA, (1, "a"), (2, "c"), (21, "y"), (21, "x"), (None, "z"))
+    with mock.patch.object(mutations, "with_keys", wraps=mutations.with_keys) as join:
+        mutations.upsert_first(table, rows, ["id"], ["value"])
+        mutations.upsert(table, frame(spark, SCHEMA, (3, "d"), (31, "e")), ["id"])
+    assert [call.args[1].count() for call in join.call_args_list] == [2, 1]
+    mutations.upsert_first(table, frame(spark, SCHEMA, (41, "f")), ["id"], ["value"])
+    assert_rows(table.read(), (1, "a"), (2, "b"), (3, "d"), (21, "x"), (31, "e"), (41, "f"), (None, "z"))
