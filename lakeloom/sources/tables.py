@@ -28,6 +28,7 @@ log = logging.getLogger(__name__)
 
 _PARTITION = "lakeloom_partition"
 _NO_PARTITION = -1
+_BULK_SHARE = 0.1
 _PERIOD_SQL = {"month": "year({0}) * 100 + month({0})", "day": "year({0}) * 10000L + month({0}) * 100 + day({0})"}
 
 
@@ -156,6 +157,12 @@ class Table:
         """How many of ``rows`` belong to each partition of this table."""
         return dict(rows.groupBy(self.partition_of_row()).count().collect())
 
+    def bulk_partitions(self, rows: DataFrame) -> set[int]:
+        """The few partitions that each take a large share of ``rows``."""
+        counts = self.count_by_partition(rows)
+        least = _BULK_SHARE * sum(counts.values())
+        return {partition for partition, count in counts.items() if count >= least}
+
     def partitions_of(self, rows: DataFrame) -> set[int]:
         """The stored partitions that ``rows`` can belong to. An unpartitioned table answers without a job."""
         if not self.partitions or self.partition_sql is None:
@@ -192,11 +199,16 @@ class Table:
         mark: Mark | None = None,
         second_mark: Mark | None = None,
         clustered: bool = False,
+        bulk: Collection[int] = (),
     ) -> None:
         """Add ``rows`` and retire the partitions in ``replacing``, in one step. Creates the table if it is absent.
 
         Nothing happens if either mark has been reached. Pass ``clustered`` if each task holds rows of only a few
         partitions, which saves the shuffle that otherwise keeps files large.
+
+        A task sorts its rows by partition before it writes them, and so holds them all. The partitions named in
+        ``bulk`` are spared that: each is streamed to its files in a pass of its own, for which ``rows`` must be the
+        same whenever they are read.
         """
         if not self.exists():
             schema = self.spec.schema or rows.schema.toNullable()
@@ -206,9 +218,11 @@ class Table:
         else:
             base, retired = self._manifest, set(replacing)
             base = dataclasses.replace(base, folders={k: v for k, v in base.folders.items() if v not in retired})
-        self._write(base, rows, [mark, second_mark], clustered)
+        self._write(base, rows, [mark, second_mark], clustered, bulk)
 
-    def _write(self, base: _Manifest, rows: DataFrame, marks: list[Mark | None], clustered: bool) -> None:
+    def _write(
+        self, base: _Manifest, rows: DataFrame, marks: list[Mark | None], clustered: bool, bulk: Collection[int] = ()
+    ) -> None:
         schema = StructType.fromJson(base.schema)
         missing = sorted(set(schema.names) - set(rows.columns))
         if missing:
@@ -221,9 +235,14 @@ class Table:
             written = {folder: _NO_PARTITION}
         else:
             rows = rows.withColumn(_PARTITION, _partition_of(base))
+            rest = rows.where(~F.col(_PARTITION).isin(*bulk)) if bulk else rows
             # Unlike repartitioning, this splits a hot partition over many tasks and merges small ones.
-            rows = rows if clustered else rows.hint("rebalance", _PARTITION)
-            rows.sortWithinPartitions(_PARTITION, *order).write.partitionBy(_PARTITION).parquet(f"{self.path}/{folder}")
+            rest = rest if clustered else rest.hint("rebalance", _PARTITION)
+            rest.sortWithinPartitions(_PARTITION, *order).write.partitionBy(_PARTITION).parquet(f"{self.path}/{folder}")
+            for partition in bulk:
+                own = rows.where(F.col(_PARTITION) == partition).drop(_PARTITION)
+                own = own.sortWithinPartitions(*order) if order else own
+                own.write.parquet(f"{self.path}/{folder}/{_PARTITION}={partition}")
             names = [name for name in self._folder.names(folder) if name.startswith(_PARTITION)]
             written = {f"{folder}/{name}": int(name.partition("=")[2]) for name in names}
         positions = base.marks | dict(filter(None, marks))

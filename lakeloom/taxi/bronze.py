@@ -95,7 +95,8 @@ def append_trips(lake: Lakehouse, trips: DataFrame, files: DataFrame | None = No
     if bronze.reached(mark) or not _ledger(lake).enter(files):
         return False
     load = bronze.next_mark(LOADS)
-    bronze.append(trips.withColumn("load_no", F.lit(load.position)), mark=load, second_mark=mark, clustered=True)
+    rows = trips.withColumn("load_no", F.lit(load.position).cast(BIGINT))
+    bronze.append(rows, mark=load, second_mark=mark, clustered=True, bulk=bronze.bulk_partitions(rows))
     return True
 
 

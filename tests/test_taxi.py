@@ -5,6 +5,7 @@ import re
 from collections import Counter
 from datetime import timedelta
 from pathlib import Path
+from unittest import mock
 from urllib.parse import urlparse
 
 import pyarrow as pa
@@ -293,3 +294,27 @@ def test_the_profile_of_each_file_is_close_to_exact_counts(spark, tables):
     assert len(profile) == 20 * len(exact)
     for row in profile:
         assert row.distinct_estimate == pytest.approx(exact[row.adm_filename][row.column_name], rel=0.03, abs=1)
+
+
+TRIPS_WITH_STRAYS = [*[trip()] * 30, *[trip("2026-01-02 10:00")] * 10, trip("2009-01-01 00:00"), trip(None)]
+
+
+@pytest.fixture
+def sorted_bronze_rows(spark):
+    """For each write to bronze, the number of rows that its tasks have to sort, and so to hold."""
+    counts, frames = [], type(spark.range(0))
+    sort = frames.sortWithinPartitions
+
+    def count_and_sort(rows, *order):
+        if {"load_no", "tpep_pickup_datetime"} <= set(rows.columns):
+            counts.append(rows.count())
+        return sort(rows, *order)
+
+    with mock.patch.object(frames, "sortWithinPartitions", count_and_sort):
+        yield counts
+
+
+def test_loading_and_purging_sorts_only_trips_of_stray_years(spark, tmp_path, sorted_bronze_rows):
+    folder = deliver(tmp_path, TAXI_TRIPS, *TRIPS_WITH_STRAYS)
+    assert_matches_sql(bronze_queries.bronze_trip_purge(spark, folder), folder, expected_sql.TRIPS_AFTER_PURGE)
+    assert sum(sorted_bronze_rows) == 2
