@@ -318,3 +318,10 @@ def test_loading_and_purging_sorts_only_trips_of_stray_years(spark, tmp_path, so
     folder = deliver(tmp_path, TAXI_TRIPS, *TRIPS_WITH_STRAYS)
     assert_matches_sql(bronze_queries.bronze_trip_purge(spark, folder), folder, expected_sql.TRIPS_AFTER_PURGE)
     assert sum(sorted_bronze_rows) == 2
+
+
+def test_streaming_into_bronze_sorts_only_trips_of_stray_years(spark, lake, tmp_path, sorted_bronze_rows):
+    folder = deliver(tmp_path, TAXI_TRIPS, *TRIPS_WITH_STRAYS)
+    streams.ingest_trips(lake, TAXI_TRIPS.stream(spark, folder), once=True)
+    assert_rows(bronze.bronze_trips(lake.table(bronze.BRONZE_TRIPS)), *TRIPS_WITH_STRAYS)
+    assert sum(sorted_bronze_rows) == 2
