@@ -325,3 +325,11 @@ def test_streaming_into_bronze_sorts_only_trips_of_stray_years(spark, lake, tmp_
     streams.ingest_trips(lake, TAXI_TRIPS.stream(spark, folder), once=True)
     assert_rows(bronze.bronze_trips(lake.table(bronze.BRONZE_TRIPS)), *TRIPS_WITH_STRAYS)
     assert sum(sorted_bronze_rows) == 2
+
+
+def test_the_warehouse_load_sorts_only_bronze_trips_of_stray_years(lake, tmp_path, sorted_bronze_rows):
+    deliver(tmp_path, LANDING_FILES, *LANDED)
+    deliver(tmp_path, TAXI_ZONES, *ZONES)
+    warehouse.load_silver(lake, deliver(tmp_path, TAXI_TRIPS, *TRIPS_WITH_STRAYS))
+    assert lake.read(silver.SILVER_TRIPS).count() == 40
+    assert sum(sorted_bronze_rows) == 2
