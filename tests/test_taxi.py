@@ -333,3 +333,10 @@ def test_the_warehouse_load_sorts_only_bronze_trips_of_stray_years(lake, tmp_pat
     warehouse.load_silver(lake, deliver(tmp_path, TAXI_TRIPS, *TRIPS_WITH_STRAYS))
     assert lake.read(silver.SILVER_TRIPS).count() == 40
     assert sum(sorted_bronze_rows) == 2
+
+
+def test_loading_files_sorts_only_trips_of_stray_years(lake, tmp_path, sorted_bronze_rows):
+    land_trips(tmp_path / "landing", trip()[-1], *TRIPS_WITH_STRAYS)
+    assert bronze.load_trip_files(lake, str(tmp_path / "landing"))
+    assert_rows(bronze.bronze_trips(lake.table(bronze.BRONZE_TRIPS)), *TRIPS_WITH_STRAYS)
+    assert sum(sorted_bronze_rows) == 2
