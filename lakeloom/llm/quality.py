@@ -19,19 +19,29 @@ from itertools import pairwise
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeloom.llm.batches import NOT_BLANK, Words, binary_array, list_array, mix, sliced, slices, utf8
+from lakeloom.llm.batches import NOT_BLANK, Words, binary_array, list_array, mix, offsets_of, sliced, slices, utf8
 from lakeloom.llm.corpus import collect_examples, labelled_examples, unused_name, whole_text
-from lakeloom.llm.steps import stored
+from lakeloom.llm.steps import Store, in_passes, pass_of, passes_for, stored, workspace
+from lakeloom.plans.sizing import estimated_bytes
 
 _DIMENSIONS = 48
 _NONZEROS = 4
+_TINY = 2
 _GATHERED_BYTES = 2**23
 _FEATURES = 2 * _DIMENSIONS + 2
 _POOLED_AT_ONCE = 2**14
 
+# Shuffled vectors are several times the size of their texts, so they are summed and joined in up to so many passes.
+_SUMMING_PASSES = 3
+_POOLING_PASSES = 5
+
+# The halves of the 128-bit hash by which a text finds its result.
+_DIGEST = ["high", "low"]
+
 _HIDDEN_UNITS = 48
 _STEPS = 4000
 _BATCH_ROWS = 128
@@ -63,44 +73,62 @@ class Network:
 
 @dataclass(frozen=True)
 class WordVectors:
-    """The ``vectors`` of the ``frequent`` words, and a ``table`` of every ``word`` with its ``count`` and ``sums``."""
+    """A ``table`` of every ``word`` with its ``count`` and ``sums``, and the frequent words and sums ``at_hand``.
+
+    Every executor keeps a broadcast on its disk, so all jobs share this one, in which the sums are still packed.
+    """
 
     table: DataFrame
-    frequent: pd.Index
-    vectors: np.ndarray
+    at_hand: Broadcast[tuple[pd.Index, pa.Array]]
+
+    @property
+    def vectors(self) -> np.ndarray:
+        """The vectors of the frequent words."""
+        return _unit_vectors(self.at_hand.value[1])
 
     def pooled(
-        self, docs: DataFrame, result_type: str, finish: Callable[[np.ndarray], pa.Array]
+        self, docs: DataFrame, result_type: str, finish: Callable[[np.ndarray], pa.Array], passes: int = 1
     ) -> tuple[DataFrame, Column]:
-        """``docs`` with working columns, and a column of them that applies ``finish`` to the pooled texts."""
-        frequent, vectors = self.frequent, self.vectors
+        """``docs`` with working columns, and the one of them that holds ``finish`` of the pooled text.
+
+        Each pass pools a share of the texts and stores only their results, not the vectors that it joined to them.
+        """
+        at_hand = self.at_hand
 
         def rare_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            frequent, _ = at_hand.value
             for batch in sliced(batches):
                 words = Words.split(batch["text"], NOT_BLANK)
                 hashes = _vocabulary_hashes(words)
                 is_rare = (frequent.get_indexer(hashes) < 0)[words.codes]
-                keys = batch["key"].take(words.text_numbers()[is_rare])
-                yield pa.record_batch({"key": keys, "word": hashes[words.codes[is_rare]]})
+                keys = batch.select(_DIGEST).take(words.text_numbers()[is_rare])
+                yield keys.append_column("word", pa.array(hashes[words.codes[is_rare]]))
 
         def pool(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+            frequent, sums = at_hand.value
             for texts, entries in batches:
                 for part in slices(texts):
                     words, rare = Words.split(texts[part], NOT_BLANK), entries[part].flatten()
                     hashes = pd.Index(_vocabulary_hashes(words))
                     own, rows = np.zeros((len(hashes), _DIMENSIONS), np.float32), frequent.get_indexer(hashes)
-                    own[rows >= 0] = vectors[rows[rows >= 0]]
+                    own[rows >= 0] = _unit_vectors(sums.take(rows[rows >= 0]))
                     codes = hashes.get_indexer(rare.field("word").to_numpy())
                     own[codes[codes >= 0]] = _unit_vectors(rare.field("sums"))[codes >= 0]
                     yield finish(_pool(words, own))
 
-        # Vectors are looked up by word, so two texts with one key only bring each other some that they do not need.
-        text, key, entries = F.make_valid_utf8(whole_text()), unused_name(), unused_name()
-        texts = docs.select(F.xxhash64(text).alias("key"), text.alias("text"))
-        needed = texts.mapInArrow(rare_words, "key long, word long").distinct().join(self.table, "word")
-        found = needed.groupBy("key").agg(F.collect_list(F.struct("word", "sums"))).toDF(key, entries)
-        joined = docs.withColumn(key, F.xxhash64(text)).join(stored(found).hint("merge"), key, "left")
-        return joined, F.arrow_udf(pool, result_type)(text, F.col(entries))
+        text, keys, result = whole_text(), [unused_name() for _ in _DIGEST], unused_name()
+        digest = F.xxhash64(text), F.xxhash64(F.octet_length(text), text)
+        texts = docs.select(*digest, F.make_valid_utf8(text)).toDF(*_DIGEST, "text")
+
+        def results(number: int) -> DataFrame:
+            own = texts.where(pass_of("high", passes) == number)
+            needed = own.mapInArrow(rare_words, "high long, low long, word long").distinct().join(self.table, "word")
+            found = needed.groupBy(_DIGEST).agg(F.collect_list(F.struct("word", "sums")).alias("entries"))
+            joined = own.dropDuplicates(_DIGEST).join(found.hint("merge"), _DIGEST, "left")
+            return joined.select(*_DIGEST, F.arrow_udf(pool, result_type)("text", "entries")).toDF(*keys, result)
+
+        keyed = docs.withColumns(dict(zip(keys, digest)))
+        return keyed.join(in_passes(results, passes, stored), keys, "left"), F.col(result)
 
 
 @dataclass(frozen=True)
@@ -120,8 +148,12 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, max_examples: int =
     def as_lists(features: np.ndarray) -> pa.Array:
         return list_array(features.ravel(), np.arange(len(features) + 1) * _FEATURES)
 
-    labelled = labelled_examples(docs, labels, max_examples)
-    examples = collect_examples(*vectors.pooled(labelled, "array<float>", as_lists), _FEATURES)
+    with workspace(docs.sparkSession) as store:
+        labelled = store(labelled_examples(docs, labels, max_examples))
+        # As much text in a pass as when all of the documents are scored.
+        share = min(estimated_bytes(labelled) / max(estimated_bytes(docs), 1), 1)
+        passes = max(round(share * passes_for(docs, _POOLING_PASSES)), 1)
+        examples = collect_examples(*vectors.pooled(labelled, "array<float>", as_lists, passes), _FEATURES)
     return QualityModel(vectors, fit_network(*examples, seed))
 
 
@@ -132,8 +164,8 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     tie. A word that the model's corpus lacks has a vector of zeros. Other columns pass through, and an empty table
     gives an empty result.
     """
-    network = model.network
-    joined, score = model.word_vectors.pooled(docs, "double", lambda rows: pa.array(network.probabilities(rows)))
+    vectors, network, passes = model.word_vectors, model.network, passes_for(docs, _POOLING_PASSES)
+    joined, score = vectors.pooled(docs, "double", lambda rows: pa.array(network.probabilities(rows)), passes)
     return joined.withColumn("score", score).drop(*set(joined.columns) - set(docs.columns))
 
 
@@ -168,11 +200,20 @@ def learn_word_vectors(docs: DataFrame, words_at_hand: int = 2**18) -> WordVecto
             held = [total[-1:] for total in totals]
         yield from _packed(*held)
 
-    schema = "word long, count long, sums binary"
-    parts = docs.select(F.make_valid_utf8(whole_text()).alias("text")).mapInArrow(gather, schema)
-    table = stored(parts.repartition("word").sortWithinPartitions("word").mapInArrow(add_up, schema))
-    frequent = table.orderBy(F.desc("count"), "word").limit(words_at_hand).toArrow()
-    return WordVectors(table, pd.Index(frequent["word"].to_numpy()), _unit_vectors(frequent["sums"].combine_chunks()))
+    spark, schema, passes = docs.sparkSession, "word long, count long, sums binary", passes_for(docs, _SUMMING_PASSES)
+    texts = docs.select(F.xxhash64(whole_text()).alias("key"), F.make_valid_utf8(whole_text()).alias("text"))
+
+    def summed_up_to(number: int, store: Store) -> DataFrame:
+        """Add the texts of a pass to the table of the earlier passes, which is then removed."""
+        parts = texts.where(pass_of("key", passes) == number).drop("key").mapInArrow(gather, schema)
+        with workspace(spark) as briefly:
+            parts = parts.union(summed_up_to(number - 1, briefly)) if number else parts
+            return store(parts.repartition("word").sortWithinPartitions("word").mapInArrow(add_up, schema))
+
+    table = summed_up_to(passes - 1, stored)
+    frequent = _most_frequent(table, words_at_hand).toArrow()
+    at_hand = pd.Index(frequent["word"].to_numpy()), frequent["sums"].combine_chunks()
+    return WordVectors(table, spark.sparkContext.broadcast(at_hand))
 
 
 def fit_network(features: np.ndarray, labels: np.ndarray, seed: int = 0) -> Network:
@@ -223,26 +264,50 @@ def _vocabulary_hashes(words: Words) -> np.ndarray:
     return replace(words, codes=np.arange(len(words.vocabulary))).hashes().view(np.int64)
 
 
+def _most_frequent(table: DataFrame, words: int) -> DataFrame:
+    """Rarer words are filtered out by their count first, since the candidates of all tasks meet in one."""
+    least, reached = 0, 0
+    for least, size in sorted(table.groupBy("count").agg(F.count("*")).collect(), reverse=True):
+        reached += size
+        if reached >= words:
+            break
+    return table.where(F.col("count") >= least).orderBy(F.desc("count"), "word").limit(words)
+
+
 def _packed(hashes: np.ndarray, counts: np.ndarray, sums: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Rows of the word table. A word's sums take one byte each if they all fit, as those of most do, or else eight."""
-    fits = np.abs(sums).max(axis=1) < 128
-    for rows, kind in ((fits, np.int8), (~fits, np.int64)):
+    """Rows of the word table. The length of a word's sums tells which of three forms they have.
+
+    Most words are rare, and their sums are tiny and mostly zero: one byte holds the place and the value of each that
+    is not. Other sums take one byte each if they all fit, or else eight.
+    """
+    largest, nonzeros = np.abs(sums).max(axis=1), np.count_nonzero(sums, axis=1)
+    sparse, fits = (largest <= _TINY) & (nonzeros < _DIMENSIONS), largest < 128
+    for rows, kind in ((sparse, np.int8), (fits & ~sparse, np.int8), (~fits, np.int64)):
         if rows.any():
-            values = binary_array(sums[rows].astype(kind).ravel(), np.arange(rows.sum() + 1) * _DIMENSIONS)
-            yield pa.record_batch({"word": hashes[rows], "count": counts[rows], "sums": values.cast(pa.binary())})
+            data, offsets = sums[rows].astype(kind).ravel(), np.arange(rows.sum() + 1) * _DIMENSIONS
+            if rows is sparse:
+                places, offsets = np.flatnonzero(data != 0), offsets_of(nonzeros[rows])
+                data = (data[places] + _TINY).view(np.uint8) * _DIMENSIONS + (places % _DIMENSIONS).astype(np.uint8)
+            values = binary_array(data, offsets).cast(pa.binary())
+            yield pa.record_batch({"word": hashes[rows], "count": counts[rows], "sums": values})
 
 
-def _unpacked(values: pa.Array) -> np.ndarray:
-    sums, fits = np.empty((len(values), _DIMENSIONS), np.int64), np.diff(utf8(values)[1]) == _DIMENSIONS
-    for rows, kind in ((fits, np.int8), (~fits, np.int64)):
+def _unpacked(values: pa.Array, dtype: type = np.int64) -> np.ndarray:
+    sums, lengths = np.zeros((len(values), _DIMENSIONS), dtype), np.diff(utf8(values)[1])
+    for rows, kind in ((lengths == _DIMENSIONS, np.int8), (lengths > _DIMENSIONS, np.int64)):
         if rows.any():
             sums[rows] = utf8(values.filter(rows))[0].view(kind).reshape(-1, _DIMENSIONS)
+    sparse = lengths < _DIMENSIONS
+    if sparse.any():
+        shifted, places = np.divmod(utf8(values.filter(sparse))[0], _DIMENSIONS)
+        sums[np.repeat(np.flatnonzero(sparse), lengths[sparse]), places] = shifted.view(np.int8) - _TINY
     return sums
 
 
 def _unit_vectors(values: pa.Array) -> np.ndarray:
-    sums = _unpacked(values).astype(np.float32)
-    return sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1)
+    sums = _unpacked(values, np.float32)
+    sums /= np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1)
+    return sums
 
 
 def _pool(words: Words, word_vectors: np.ndarray) -> np.ndarray:

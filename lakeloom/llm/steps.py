@@ -10,14 +10,20 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lakeloom.plans.sizing import estimated_bytes
 from lakeloom.plans.staging import checkpoint_folder, scratch_folder
 from lakeloom.sources.folders import Folder
 
 Store = Callable[[DataFrame], DataFrame]
 
+# Less input than this is not worth a pass of its own.
+_PASS_BYTES = 16 * 2**20
+
 _STEP_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -41,6 +47,21 @@ def workspace(spark: SparkSession) -> Iterator[Store]:
         yield lambda rows: _store(rows, folder)
 
 
+def passes_for(rows: DataFrame, most: int) -> int:
+    """In how many passes to work through ``rows``: ``most``, unless they are few."""
+    return min(1 + estimated_bytes(rows) // _PASS_BYTES, most)
+
+
+def in_passes(step: Callable[[int], DataFrame], passes: int, store: Store) -> DataFrame:
+    """The rows of ``step`` for all pass numbers, stored in turn, so that only one pass has shuffle files at a time."""
+    return reduce(DataFrame.unionByName, [store(step(number)) for number in range(passes)])
+
+
+def pass_of(key: str, passes: int) -> Column:
+    """The number of the pass that takes a row, by its ``key``, which is a hash."""
+    return F.pmod(key, F.lit(passes))
+
+
 def _store(rows: DataFrame, folder: str) -> DataFrame:
     spark, path = rows.sparkSession, f"{folder}/{uuid.uuid4().hex}"
     before = {name: spark.conf.get(name) for name in _STEP_SETTINGS}

@@ -1,8 +1,10 @@
 from dataclasses import replace
+from unittest import mock
 
 import numpy as np
 import pytest
 
+from lakeloom.llm import quality, steps
 from lakeloom.llm.corpus import labelled_examples
 from lakeloom.llm.quality import fit_network, fit_temperature, learn_word_vectors, score_quality, train_quality_model
 from tests.llm.support import assert_passed_through, documents, prose
@@ -53,6 +55,28 @@ def test_joined_vectors_score_as_those_at_hand_do(docs, model):
     assert joined == pytest.approx(at_hand)
 
 
+def test_passes_change_no_score_and_store_no_vectors_of_texts(docs, model):
+    at_once = dict(score_quality(docs, model).select("doc_id", "score").collect())
+    with mock.patch.object(steps, "_PASS_BYTES", 1):
+        joining = replace(model, word_vectors=learn_word_vectors(docs, words_at_hand=5))
+        with mock.patch.object(steps, "_store", wraps=steps._store) as store:
+            scored = score_quality(docs.union(docs), joining).select("doc_id", "score").collect()
+    assert sorted(joining.word_vectors.table.collect()) == sorted(model.word_vectors.table.collect())
+    assert len(scored) == 2 * len(at_once) and dict(scored) == pytest.approx(at_once)
+    stored_types = [[kind for _, kind in call.args[0].dtypes] for call in store.call_args_list]
+    assert stored_types == 5 * [["bigint", "bigint", "double"]]
+
+
+def test_sums_of_every_size_survive_packing_and_those_of_rare_words_are_short():
+    sums = np.zeros((7, 48), np.int64)
+    sums[1, [0, 5, 47]], sums[2, 1:], sums[3], sums[4, 7] = (-2, 1, 2), -1, 2, -3
+    sums[5, 0], sums[6] = 128, -(2**40)
+    batches = list(quality._packed(np.arange(7), np.ones(7, np.int64), sums))
+    assert [len(value) for batch in batches for value in batch["sums"].to_pylist()] == [0, 3, 47, 48, 48, 384, 384]
+    for batch in batches:
+        np.testing.assert_array_equal(quality._unpacked(batch["sums"]), sums[batch["word"].to_numpy()])
+
+
 def test_an_unknown_word_does_not_get_the_vector_of_another(spark, model):
     unknown = documents(spark, ((number, f"unknown{number}") for number in range(500)))
     assert np.ptp([row.score for row in score_quality(unknown, model).collect()]) < 1e-9
