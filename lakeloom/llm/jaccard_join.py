@@ -38,7 +38,11 @@ from lakeloom.llm.batches import (
 )
 from lakeloom.llm.components import SKETCH_WORDS, link_buckets, to_root
 from lakeloom.llm.corpus import ROW_KEY, join_findings, keyed_texts, row_key, unused_name, whole_text
-from lakeloom.llm.steps import Store, stored, workspace
+from lakeloom.llm.steps import Store, in_passes, pass_of, passes_for, stored, workspace
+
+# Shuffled signatures are several times the size of their texts, so they are grouped in up to so many passes.
+_PASSES = 4
+
 
 @dataclass(frozen=True)
 class Band:
@@ -158,16 +162,20 @@ def drop_similar(docs: DataFrame, similarity: ShingleSimilarity | None = None) -
 def _components(docs: DataFrame, similarity: ShingleSimilarity) -> DataFrame:
     """For each ``ROW_KEY``, the ``size`` of its set and the ``first`` row of its component."""
     with workspace(docs.sparkSession) as store:
-        sets = store(_partitioned_sets(docs, similarity))
-        texts = keyed_texts(docs).join(store(_contenders(sets, store)), list(ROW_KEY))
-        texts = store(texts.dropDuplicates(list(ROW_KEY)))
-        neighbourhoods = store(_neighbourhoods(texts, similarity))
-        members = store(_index_and_probes(neighbourhoods, store))
+        with workspace(docs.sparkSession) as briefly:
+            sets = briefly(_partitioned_sets(docs, similarity))
+            chosen = store(_contenders(sets, briefly))
+            sets = store(sets.where("is_own").select(*ROW_KEY, "doc_id", "size", "node"))
+        with workspace(docs.sparkSession) as briefly:
+            texts = briefly(keyed_texts(docs).join(chosen, list(ROW_KEY)).dropDuplicates(list(ROW_KEY)))
+            neighbourhoods = store(_neighbourhoods(texts, similarity))
+        with workspace(docs.sparkSession) as briefly:
+            members = store(_index_and_probes(neighbourhoods, briefly))
         contenders = neighbourhoods.where("is_first").select("node", "size", "sketch", "text")
         forest = link_buckets(members, contenders, similarity.percent, similarity.verify, store)
 
         row = F.struct(*ROW_KEY, "doc_id").alias("first")
-        rows = sets.where("is_own").select(*ROW_KEY, "size", row, "node").distinct()
+        rows = sets.select(*ROW_KEY, "size", row, "node").distinct()
         linked = store(to_root(rows.where("size > 0"), "node", forest))
         firsts = store(linked.groupBy("node").agg(F.min("first").alias("first")))
         return stored(linked.drop("first").join(firsts, "node").unionByName(rows.where("size = 0")).drop("node"))
@@ -204,9 +212,15 @@ def _contenders(sets: DataFrame, store: Store) -> DataFrame:
     """One document for each set that may have a partner, and in which of its bands: ``in_own`` and ``in_lower``."""
     # A set's subsets in its lower band are owned by the complement of its hash.
     owned = sets.where("size > 0").withColumn("owner", F.expr("if(is_own, node, ~node)"))
-    subsets = owned.select("owner", F.explode("subsets").alias("subset")).groupBy("subset")
-    unshared = subsets.agg(F.min("owner").alias("owner"), F.max("owner").alias("last")).where("owner = last")
-    counted = owned.drop("subsets").join(store(unshared.groupBy("owner").count()), "owner", "left")
+    subsets, passes = owned.select("owner", F.explode("subsets").alias("subset")), passes_for(sets, _PASSES)
+
+    def count_unshared(number: int) -> DataFrame:
+        owners = subsets.where(pass_of("subset", passes) == number).groupBy("subset")
+        alone = owners.agg(F.min("owner").alias("owner"), F.max("owner").alias("last")).where("owner = last")
+        return alone.groupBy("owner").count()
+
+    unshared = in_passes(count_unshared, passes, store).groupBy("owner").agg(F.sum("count").alias("count"))
+    counted = owned.drop("subsets").join(store(unshared), "owner", "left")
     by_set = counted.where("coalesce(count, 0) <= max_difference").groupBy("size", "node")
     return by_set.agg(
         F.min(F.struct(*ROW_KEY)).alias("row"),
@@ -256,16 +270,20 @@ def _index_and_probes(neighbourhoods: DataFrame, store: Store) -> DataFrame:
     probing = ["node", "is_own"]
     subsets = neighbourhoods.select(*probing, F.posexplode("subsets"), F.lit(True))
     neighbours = neighbourhoods.select(*probing, F.inline(F.arrays_zip("segments", "neighbours")), F.lit(False))
-    entries = subsets.union(neighbours).toDF(*probing, "segment", "signature", "is_subset")
-
-    # A set is listed in its own band only. A signature matters if two sets have it, one of them as a subset.
-    lengths = entries.groupBy("signature").agg(
-        F.expr("count_if(is_own AND is_subset) AS listed_subsets"),
-        F.expr("count_if(is_own AND NOT is_subset) AS listed_neighbours"),
-        F.expr("count(*) > 1 AND bool_or(is_subset) AND bool_or(is_own) AS matters"),
-    )
-    entries = store(entries.join(store(lengths.where("matters").drop("matters")), "signature"))
-
+    signed = subsets.union(neighbours).toDF(*probing, "segment", "signature", "is_subset")
+    passes = passes_for(neighbourhoods, _PASSES)
+
+    def entries_that_matter(number: int) -> DataFrame:
+        own = signed.where(pass_of("signature", passes) == number)
+        # A set is listed in its own band only. A signature matters if two sets have it, one of them as a subset.
+        lengths = own.groupBy("signature").agg(
+            F.expr("count_if(is_own AND is_subset) AS listed_subsets"),
+            F.expr("count_if(is_own AND NOT is_subset) AS listed_neighbours"),
+            F.expr("count(*) > 1 AND bool_or(is_subset) AND bool_or(is_own) AS matters"),
+        )
+        return own.join(store(lengths.where("matters").drop("matters")), "signature")
+
+    entries = in_passes(entries_that_matter, passes, store)
     probes = store(_cheapest_probes(entries, neighbourhoods.select(*probing, "spare_steps")))
     index = entries.where("is_own").selectExpr("node", "if(is_subset, signature, ~signature) AS bucket")
     index = index.join(probes.select("bucket").distinct(), "bucket", "left_semi")

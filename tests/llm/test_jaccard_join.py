@@ -1,5 +1,10 @@
+from pathlib import Path
+from unittest import mock
+from urllib.parse import urlparse
+
 import pytest
 
+from lakeloom.llm import jaccard_join, steps
 from lakeloom.llm.jaccard_join import ShingleSimilarity, drop_similar, group_similar
 from tests.llm.support import assert_passed_through, documents, edited, is_similar, prose, smallest_reachable
 from tests.support import assert_rows
@@ -26,6 +31,26 @@ def test_components_equal_those_of_all_pairs(spark, percent, width):
     assert_rows(result.select("doc_id", "n_shingles", "component_id"), *expected)
 
 
+def test_passes_lose_no_link_and_the_subsets_of_all_sets_are_gone_before_linking(spark):
+    texts = [edited(prose(base, 40 + 9 * base), copy, copy) for base in range(12) for copy in range(5)]
+    sets = [set(zip(*(text.split()[step:] for step in range(5)))) for text in texts]
+    firsts = smallest_reachable(range(len(texts)), lambda a, b: is_similar(sets[a], sets[b]))
+    files, contenders, link_buckets = [], jaccard_join._contenders, jaccard_join.link_buckets
+
+    def note_files(subsets, store):
+        files.extend(Path(urlparse(file).path) for file in subsets.inputFiles())
+        return contenders(subsets, store)
+
+    def link(*arguments):
+        assert files and not any(file.exists() for file in files)
+        return link_buckets(*arguments)
+
+    with mock.patch.multiple(jaccard_join, _contenders=note_files, link_buckets=link):
+        with mock.patch.object(steps, "_PASS_BYTES", 1):
+            result = group_similar(documents(spark, enumerate(texts)))
+    assert_rows(result.select("doc_id", "component_id"), *firsts.items())
+
+
 @pytest.mark.parametrize("percent", [30, 80, 100])
 def test_every_smaller_partner_lies_in_a_probed_band_with_segments_to_spare(percent):
     similarity = ShingleSimilarity(percent)
