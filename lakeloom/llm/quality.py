@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 from lakeloom.llm.batches import NOT_BLANK, Words, binary_array, list_array, mix, offsets_of, sliced, slices, utf8
 from lakeloom.llm.corpus import collect_examples, labelled_examples, unused_name, whole_text
 from lakeloom.llm.steps import Store, in_passes, pass_of, passes_for, stored, workspace
-from lakeloom.plans.sizing import estimated_bytes
 
 _DIMENSIONS = 48
 _NONZEROS = 4
@@ -100,9 +99,9 @@ class WordVectors:
             for batch in sliced(batches):
                 words = Words.split(batch["text"], NOT_BLANK)
                 hashes = _vocabulary_hashes(words)
-                is_rare = (frequent.get_indexer(hashes) < 0)[words.codes]
-                keys = batch.select(_DIGEST).take(words.text_numbers()[is_rare])
-                yield keys.append_column("word", pa.array(hashes[words.codes[is_rare]]))
+                places = np.flatnonzero((frequent.get_indexer(hashes) < 0).take(words.codes))
+                uses = pd.unique(words.text_numbers()[places] << 32 | words.codes[places])
+                yield batch.select(_DIGEST).take(uses >> 32).append_column("word", pa.array(hashes[uses % 2**32]))
 
         def pool(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
             frequent, sums = at_hand.value
@@ -121,10 +120,11 @@ class WordVectors:
         texts = docs.select(*digest, F.make_valid_utf8(text)).toDF(*_DIGEST, "text")
 
         def results(number: int) -> DataFrame:
-            own = texts.where(pass_of("high", passes) == number)
-            needed = own.mapInArrow(rare_words, "high long, low long, word long").distinct().join(self.table, "word")
+            # Both readers share this one scan and shuffle, and copies of a text ask for its words only once.
+            own = texts.where(pass_of("high", passes) == number).dropDuplicates(_DIGEST)
+            needed = own.mapInArrow(rare_words, "high long, low long, word long").join(self.table, "word")
             found = needed.groupBy(_DIGEST).agg(F.collect_list(F.struct("word", "sums")).alias("entries"))
-            joined = own.dropDuplicates(_DIGEST).join(found.hint("merge"), _DIGEST, "left")
+            joined = own.join(found.hint("merge"), _DIGEST, "left")
             return joined.select(*_DIGEST, F.arrow_udf(pool, result_type)("text", "entries")).toDF(*keys, result)
 
         keyed = docs.withColumns(dict(zip(keys, digest)))
@@ -148,12 +148,11 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, max_examples: int =
     def as_lists(features: np.ndarray) -> pa.Array:
         return list_array(features.ravel(), np.arange(len(features) + 1) * _FEATURES)
 
-    with workspace(docs.sparkSession) as store:
-        labelled = store(labelled_examples(docs, labels, max_examples))
-        # As much text in a pass as when all of the documents are scored.
-        share = min(estimated_bytes(labelled) / max(estimated_bytes(docs), 1), 1)
-        passes = max(round(share * passes_for(docs, _POOLING_PASSES)), 1)
-        examples = collect_examples(*vectors.pooled(labelled, "array<float>", as_lists, passes), _FEATURES)
+    labelled = labelled_examples(docs, labels, max_examples)
+    # As many texts in a pass as when all of the documents are scored.
+    share = labelled.count() / max(docs.count(), 1)
+    passes = max(round(share * passes_for(docs, _POOLING_PASSES)), 1)
+    examples = collect_examples(*vectors.pooled(labelled, "array<float>", as_lists, passes), _FEATURES)
     return QualityModel(vectors, fit_network(*examples, seed))
 
 
@@ -183,9 +182,9 @@ def learn_word_vectors(docs: DataFrame, words_at_hand: int = 2**18) -> WordVecto
             dimensions, signs = (draws % _DIMENSIONS).astype(np.int8), np.where(draws >> 63, 1, -1).astype(np.int32)
             sums, is_pair = np.zeros(len(hashes) * _DIMENSIONS, np.int32), np.diff(words.text_numbers()) == 0
             left, right = codes[:-1][is_pair], codes[1:][is_pair]
-            for word, neighbour in ((left, right), (right, left)):
+            for start, neighbour in ((left * _DIMENSIONS, right), (right * _DIMENSIONS, left)):
                 for dimension, sign in zip(dimensions, signs):
-                    np.add.at(sums, word * _DIMENSIONS + dimension[neighbour], sign[neighbour])
+                    np.add.at(sums, start + dimension.take(neighbour), sign.take(neighbour))
             yield from _packed(hashes, np.bincount(codes), sums.reshape(-1, _DIMENSIONS))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -8,7 +8,7 @@ from lakeloom.llm import quality, steps
 from lakeloom.llm.corpus import labelled_examples
 from lakeloom.llm.quality import fit_network, fit_temperature, learn_word_vectors, score_quality, train_quality_model
 from tests.llm.support import assert_passed_through, documents, prose
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, plan_of
 
 
 def text_of(number):
@@ -67,6 +67,22 @@ def test_passes_change_no_score_and_store_no_vectors_of_texts(docs, model):
     assert stored_types == 5 * [["bigint", "bigint", "double"]]
 
 
+def test_a_pass_scans_its_texts_once(spark, docs, model, tmp_path):
+    docs.write.parquet(str(tmp_path / "texts"))
+    joining = replace(model, word_vectors=learn_word_vectors(docs, words_at_hand=5))
+    with mock.patch.object(steps, "_store", wraps=steps._store) as store:
+        score_quality(spark.read.parquet(str(tmp_path / "texts")), joining)
+    results = store.call_args.args[0]
+    assert len(results.collect()) == docs.select("text").distinct().count()
+    assert plan_of(results).count("FileScan parquet [text") == 1
+
+
+def test_training_stores_no_texts(spark, docs):
+    with mock.patch.object(steps, "_store", wraps=steps._store) as store:
+        train_quality_model(docs, labels(spark, [(0, 1), (1, 0)]))
+    assert "string" not in {kind for call in store.call_args_list for _, kind in call.args[0].dtypes}
+
+
 def test_sums_of_every_size_survive_packing_and_those_of_rare_words_are_short():
     sums = np.zeros((7, 48), np.int64)
     sums[1, [0, 5, 47]], sums[2, 1:], sums[3], sums[4, 7] = (-2, 1, 2), -1, 2, -3
