@@ -1,13 +1,15 @@
 """The feature store, the readable models and the mechanics of training and scoring."""
 
 import json
+import threading
 from datetime import timedelta
 from unittest import mock
 
 import numpy as np
 import pytest
+from pyspark.ml.regression import LinearRegression
 
-from lakeloom.demand import evaluation, expected_sql, features, forecasting, multiplicative, queries
+from lakeloom.demand import evaluation, expected_sql, features, forecasting, models, multiplicative, queries
 from lakeloom.demand.feature_store import ENTITIES, FeatureStore
 from lakeloom.demand.models import CHALLENGER
 from lakeloom.demand.refresh import maintain_views, refresh_views
@@ -117,6 +119,30 @@ def test_comparing_logs_every_candidate_and_registers_the_learned(spark, lake, s
     assert json.loads(entry.model_params)["learner"] == "LinearRegression"
 
 
+def test_folds_whose_examples_fill_the_cores_are_fitted_in_turn_and_give_the_same_models(spark, lake, odd_sales):
+    validation = evaluation.CrossValidation(features.build_training_set(lake, odd_sales))
+    fit = LinearRegression.fit
+
+    def fit_folds():
+        threads = set()
+
+        def watched(learner, rows):
+            threads.add(threading.get_ident())
+            return fit(learner, rows)
+
+        with mock.patch.object(LinearRegression, "fit", watched):
+            fitted = CHALLENGER.fit_folds(validation.rows, validation.numbers)
+        return len(threads), [model.stages[2].coefficients for model in fitted]
+
+    threads, expected = fit_folds()
+    assert threads > 1
+    room = validation.row_count // spark.sparkContext.defaultParallelism + 1
+    with mock.patch.object(models, "_ROWS_PER_TASK", (room, room)):
+        threads, coefficients = fit_folds()
+    assert threads == 1
+    np.testing.assert_allclose(coefficients, expected, atol=1e-6)
+
+
 def test_a_test_day_label_does_not_change_its_prediction(spark):
     def last_prediction(units):
         rows = frame(spark, SALES_REPORTS.schema, *SALES, sale(day("2026-05-01"), units))
