@@ -10,8 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
-from itertools import batched
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -27,10 +26,9 @@ _PLACE = (*ROW_KEY, "line_no")
 _ENCODING, _CHAR_BYTES = "UTF-16BE", 2
 
 _BLANKS = " \t\r"
-_DRAWS_PER_VALUE = 3
+_DRAWS_PER_VALUE = 4.5
 _RANK_BITS = 40
 _SLOT_SHIFT = 56
-_BANDS_PER_ROW = 2
 
 
 @dataclass(frozen=True)
@@ -60,9 +58,22 @@ class LineSimilarity:
 
         return let(F.encode(line, _ENCODING), cut)
 
-    def band_buckets(self, lines: DataFrame) -> DataFrame:
-        """Rows of a line's place and some of its buckets, one in each further column. Every band is in one row."""
-        return _band_buckets(lines, self)
+    def band_buckets(
+        self, lines: DataFrame, store: Store = stored, lines_at: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
+        """Each line's place, and its bucket for each band in the further columns.
+
+        A line is first taken to have as many shingles as positions, which needs no array of them. If that leaves a
+        band open, by chance or because the line repeats itself, it is signed again from its distinct shingles, with
+        more and more draws. ``lines_at`` can give the lines at some places for less than a join with all ``lines``.
+        """
+        lines_at = lines_at or (lambda places: lines.join(places, list(_PLACE), "left_semi"))
+        draws = _DRAWS_PER_VALUE * self.bands * self.band_values
+        signed = [store(_buckets(_draws_by_position(lines, self, draws), self))]
+        while not (unfinished := store(_places_with_open_bands(signed[-1]))).isEmpty():
+            draws *= 2
+            signed.append(store(_buckets(_draws_by_shingle(lines_at(unfinished), self, draws), self)))
+        return reduce(DataFrame.unionByName, signed).dropna()
 
     def with_sketches(self, lines: DataFrame) -> DataFrame:
         """Add the ``size`` and the ``sketch`` of the set of shingles to each ``node`` and its ``line``."""
@@ -93,7 +104,7 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
     texts = keyed_texts(docs)
     with workspace(docs.sparkSession) as store:
         copies = store(_exact_copies(texts, store))
-        bands = store(similarity.band_buckets(_other_lines(texts, copies)))
+        bands = similarity.band_buckets(_other_lines(texts, copies), store, partial(_listed_lines, texts))
         buckets = bands.unpivot(list(_PLACE), None, "band", "bucket").drop("band")
         shared = store(buckets.groupBy("bucket").count().where("count > 1").select("bucket"))
         members = store(buckets.join(shared, "bucket", "left_semi"))
@@ -153,35 +164,60 @@ def _near_copies(texts: DataFrame, members: DataFrame, similarity: LineSimilarit
     return nodes.join(forest, "node", "left_semi").drop("node")
 
 
-def _band_buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """One bucket for each line and band, ``_BANDS_PER_ROW`` of them in a row.
+def _with_passes(lines: DataFrame, shingles: Column, draws: float) -> DataFrame:
+    """Add the rank, ``reach``, below which so many ``shingles`` give about ``draws``, and the ``passes`` up to it."""
+    lines = lines.withColumn("reach", (draws * 2.0**_RANK_BITS / shingles).cast("long"))
+    return lines.withColumn("passes", F.sequence(F.lit(0), F.shiftright("reach", _RANK_BITS)))
 
-    This is the fast MinHash of Dahlgaard, Knudsen and Thorup (2017). One hash both assigns a shingle to a value of
-    the signature and ranks it there. A short line is hashed in several passes, each ranking after the one before, so
-    that its values fill up. In a long line only low ranks can win, so the others skip the aggregation. Either way
-    the aggregation sees about ``_DRAWS_PER_VALUE`` rows for each value. Passes and ranks follow from the number of
-    distinct shingles, so a signature depends on the set of shingles alone, however often a line repeats itself. A
-    value that no shingle reaches is empty, and agrees with the same value of another line if that is empty too.
+
+def _draws_by_position(lines: DataFrame, similarity: LineSimilarity, draws: float) -> DataFrame:
+    encoded, start = F.col("encoded"), F.col("start")
+    lines = lines.select(*_PLACE, F.encode("line", _ENCODING).alias("encoded"))
+    positions = F.greatest(F.length(encoded) / _CHAR_BYTES - similarity.shingle_chars + 1, F.lit(1))
+    starts = F.explode(similarity.shingle_starts(encoded, "long"))
+    lines = _with_passes(lines, positions, draws).withColumn("start", starts)
+    return lines.withColumns({"shingle": similarity.shingle_hash(encoded, start), "is_first": start == 1})
+
+
+def _draws_by_shingle(lines: DataFrame, similarity: LineSimilarity, draws: float) -> DataFrame:
+    lines = lines.select(*_PLACE, F.array_distinct(similarity.shingle_hashes("line")).alias("shingles"))
+    lines = _with_passes(lines, F.size("shingles"), draws)
+    return lines.selectExpr("*", "posexplode_outer(shingles) AS (at, shingle)").withColumn("is_first", F.col("at") == 0)
+
+
+def _buckets(draws: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """One row for each line, with a bucket for each band; null where the draws within reach do not settle it.
+
+    As in the fast MinHash of Dahlgaard, Knudsen and Thorup (2017), one hash both assigns a shingle to a slot and ranks
+    it there, and every further pass ranks after the one before. A band has twice as many slots as values, and its
+    values are the lowest minima of its slots. Once it has that many, no higher rank can change them. So high ranks skip
+    the aggregation, and yet a bucket depends on the set of shingles alone, whatever the reach.
     """
-    width, values, low_bits = similarity.band_values, similarity.bands * similarity.band_values, 64 - _RANK_BITS
-    slots = _BANDS_PER_ROW * width
-    reach = float(_DRAWS_PER_VALUE * values << _RANK_BITS) / F.size("shingles")
-    draws = (
-        lines.select(*_PLACE, F.array_distinct(similarity.shingle_hashes("line")).alias("shingles"))
-        .withColumn("reach", reach.cast("long"))
-        .withColumn("pass", F.explode(F.sequence(F.lit(0), F.shiftright("reach", _RANK_BITS))))
-        # For a plain explode, the optimizer adds a filter on empty arrays that would hash every line again.
-        .withColumn("shingle", F.explode_outer("shingles"))
+    width, low_bits = similarity.band_values, 64 - _RANK_BITS
+    slots, low, empty = 2 * width, 2**low_bits - 1, 1 << _SLOT_SHIFT
+    entries = (
+        # For a plain explode, the optimizer adds a filter on empty arrays that would cut every line again.
+        draws.withColumn("pass", F.explode_outer("passes"))
         .withColumn("hash", F.expr("if(pass = 0, shingle, xxhash64(shingle ^ pass))"))
         .withColumn("rank", F.expr(f"pass << {_RANK_BITS} | hash >>> {low_bits}"))
-        .where("rank < reach")
-        .withColumn("value", F.expr(f"(hash & {2**low_bits - 1}) * {values} >> {low_bits}"))
-        .withColumn("entry", F.expr(f"coalesce((value % {slots}) << {_SLOT_SHIFT} | rank, 0)"))
+        # A line with no draw within reach must still get its row, with all bands open.
+        .where("rank < reach OR is_first")
+        .withColumn("spot", F.expr(f"(hash & {low}) * {similarity.bands}"))
+        .withColumn("band", F.expr(f"coalesce(spot >> {low_bits}, 0)"))
+        .withColumn("slot", F.expr(f"(spot & {low}) * {slots} >> {low_bits}"))
+        .withColumn("entry", F.expr(f"if(rank < reach, coalesce(slot << {_SLOT_SHIFT} | rank, 0), {2**63 - 1})"))
     )
     # Flipping the slot bits makes a slot's own entries the smallest, which needs no branch for each row.
-    minima = [F.expr(f"least(min(entry ^ {slot << _SLOT_SHIFT}L), {1 << _SLOT_SHIFT}L)") for slot in range(slots)]
-    buckets = [F.xxhash64(*band).alias(f"band_{at}") for at, band in enumerate(batched(minima, width))]
-    return draws.groupBy(*_PLACE, F.expr(f"int(value div {slots}) AS row")).agg(*buckets).drop("row")
+    minima = F.array(*(F.expr(f"coalesce(min(entry ^ {slot << _SLOT_SHIFT}L), {empty}L)") for slot in range(slots)))
+    bands = entries.groupBy(*_PLACE, "band").agg(F.sort_array(minima).alias("minima"))
+    values = [F.col("minima")[at] for at in range(width)]
+    bands = bands.select(*_PLACE, "band", F.when(values[-1] < empty, F.xxhash64(*values)).alias("bucket"))
+    buckets = (F.expr(f"max(bucket) FILTER (WHERE band = {at}) AS band_{at}") for at in range(similarity.bands))
+    return bands.groupBy(*_PLACE).agg(*buckets)
+
+
+def _places_with_open_bands(signed: DataFrame) -> DataFrame:
+    return signed.where(reduce(or_, map(F.isnull, signed.columns))).select(*_PLACE)
 
 
 def _without_lines(docs: DataFrame, removed: DataFrame) -> DataFrame:

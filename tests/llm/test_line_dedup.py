@@ -1,7 +1,7 @@
 import re
 from unittest import mock
 
-from lakeloom.llm import steps
+from lakeloom.llm import line_dedup, steps
 from lakeloom.llm.line_dedup import LineSimilarity, dedup_lines
 from tests.llm.support import assert_passed_through, documents, edited, is_similar, prose, smallest_reachable
 from tests.support import assert_rows, frame, plan_of
@@ -56,6 +56,28 @@ def test_every_band_of_every_line_has_a_bucket(spark):
     assert sum(bucket is not None for row in bands.collect() for bucket in row[3:]) == 10 * len(rows)
 
 
+def buckets_of(spark, lines):
+    rows = [(doc, 0, 0, line) for doc, line in enumerate(lines)]
+    bands = LineSimilarity().band_buckets(frame(spark, "doc bigint, text_hash int, line_no int, line string", *rows))
+    return [row[3:] for row in sorted(bands.collect())]
+
+
+def test_buckets_depend_on_the_set_of_shingles_and_not_on_how_many_draws_are_made_at_first(spark):
+    def lines(repeats):
+        return [refrain * repeats + prose(words, words) for refrain in ("=", "雨が", "echo ") for words in (0, 3, 200)]
+
+    expected = buckets_of(spark, lines(9))
+    assert buckets_of(spark, lines(20_000)) == expected
+    with mock.patch.object(line_dedup, "_DRAWS_PER_VALUE", 1):
+        assert buckets_of(spark, lines(9)) == expected
+    assert len(set(expected)) == 9
+
+
+def test_lines_that_do_not_repeat_themselves_are_signed_without_an_array_of_their_shingles(spark):
+    with mock.patch.object(LineSimilarity, "shingle_hashes", side_effect=AssertionError):
+        assert len(buckets_of(spark, [prose(words, words) for words in (1, 10, 100, 1000)])) == 4
+
+
 def test_odd_rows(spark):
     long, twice = prose("long", 40_000), prose("twice", 12)
     rows = [
