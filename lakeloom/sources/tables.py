@@ -29,6 +29,8 @@ log = logging.getLogger(__name__)
 _PARTITION = "lakeloom_partition"
 _NO_PARTITION = -1
 _BULK_SHARE = 0.1
+_MOST_ROWS_SORTED_IN_PLACE = 250_000
+_SLICE, _SLICES = "lakeloom_slice", 8
 _PERIOD_SQL = {"month": "year({0}) * 100 + month({0})", "day": "year({0}) * 10000L + month({0}) * 100 + day({0})"}
 
 
@@ -157,12 +159,6 @@ class Table:
         """How many of ``rows`` belong to each partition of this table."""
         return dict(rows.groupBy(self.partition_of_row()).count().collect())
 
-    def bulk_partitions(self, rows: DataFrame) -> set[int]:
-        """The few partitions that each take a large share of ``rows``."""
-        counts = self.count_by_partition(rows)
-        least = _BULK_SHARE * sum(counts.values())
-        return {partition for partition, count in counts.items() if count >= least}
-
     def partitions_of(self, rows: DataFrame) -> set[int]:
         """The stored partitions that ``rows`` can belong to. An unpartitioned table answers without a job."""
         if not self.partitions or self.partition_sql is None:
@@ -189,7 +185,7 @@ class Table:
         """Create the table from ``rows``, or replace its contents. A declared schema is kept."""
         schema = self.spec.schema or rows.schema.toNullable()
         empty = _Manifest(schema.jsonValue(), self.spec.partition_sql(self.spark), marks=self._current().marks)
-        self._write(empty, rows, [mark], clustered)
+        self._write(empty, rows, [mark], clustered, {})
 
     def append(
         self,
@@ -199,16 +195,17 @@ class Table:
         mark: Mark | None = None,
         second_mark: Mark | None = None,
         clustered: bool = False,
-        bulk: Collection[int] = (),
+        sizes: Mapping[int, int] | None = None,
     ) -> None:
         """Add ``rows`` and retire the partitions in ``replacing``, in one step. Creates the table if it is absent.
 
         Nothing happens if either mark has been reached. Pass ``clustered`` if each task holds rows of only a few
         partitions, which saves the shuffle that otherwise keeps files large.
 
-        A task sorts its rows by partition before it writes them, and so holds them all. The partitions named in
-        ``bulk`` are spared that: each is streamed to its files in a pass of its own, for which ``rows`` must be the
-        same whenever they are read.
+        A task sorts its rows by partition before it writes them, and so holds them all. To bound that, give the
+        ``sizes`` from ``count_by_partition``. Each partition that takes a large share is then streamed to its files in
+        a pass of its own, for which ``rows`` must be the same whenever they are read. The other rows are dealt to tasks
+        of bounded size, unless they are few.
         """
         if not self.exists():
             schema = self.spec.schema or rows.schema.toNullable()
@@ -218,10 +215,10 @@ class Table:
         else:
             base, retired = self._manifest, set(replacing)
             base = dataclasses.replace(base, folders={k: v for k, v in base.folders.items() if v not in retired})
-        self._write(base, rows, [mark, second_mark], clustered, bulk)
+        self._write(base, rows, [mark, second_mark], clustered, sizes or {})
 
     def _write(
-        self, base: _Manifest, rows: DataFrame, marks: list[Mark | None], clustered: bool, bulk: Collection[int] = ()
+        self, base: _Manifest, rows: DataFrame, marks: list[Mark | None], clustered: bool, sizes: Mapping[int, int]
     ) -> None:
         schema = StructType.fromJson(base.schema)
         missing = sorted(set(schema.names) - set(rows.columns))
@@ -235,9 +232,14 @@ class Table:
             written = {folder: _NO_PARTITION}
         else:
             rows = rows.withColumn(_PARTITION, _partition_of(base))
+            total = sum(sizes.values())
+            bulk = {partition: size for partition, size in sizes.items() if size >= _BULK_SHARE * total}
             rest = rows.where(~F.col(_PARTITION).isin(*bulk)) if bulk else rows
-            # Unlike repartitioning, this splits a hot partition over many tasks and merges small ones.
-            rest = rest if clustered else rest.hint("rebalance", _PARTITION)
+            if total - sum(bulk.values()) > _MOST_ROWS_SORTED_IN_PLACE:
+                rest = _rebalanced_in_slices(rest)
+            elif not clustered:
+                # Unlike repartitioning, this splits a hot partition over many tasks and merges small ones.
+                rest = rest.hint("rebalance", _PARTITION)
             rest.sortWithinPartitions(_PARTITION, *order).write.partitionBy(_PARTITION).parquet(f"{self.path}/{folder}")
             for partition in bulk:
                 own = rows.where(F.col(_PARTITION) == partition).drop(_PARTITION)
@@ -271,6 +273,12 @@ def _partition_of(manifest: _Manifest) -> Column:
     return F.expr(f"coalesce(cast({manifest.partition_by or 'null'} as bigint), {_NO_PARTITION})")
 
 
+def _rebalanced_in_slices(rows: DataFrame) -> DataFrame:
+    """A rebalance never parts the rows that one input split has for one key, so each partition gets several keys."""
+    sliced = rows.withColumn(_SLICE, F.pmod(F.xxhash64(*rows.columns), F.lit(_SLICES)))
+    return sliced.hint("rebalance", _PARTITION, _SLICE).drop(_SLICE)
+
+
 class Lakehouse:
     """Named tables under one root folder: ``silver.trip_data`` lives in ``<root>/silver/trip_data``."""
 

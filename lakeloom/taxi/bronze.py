@@ -96,7 +96,7 @@ def append_trips(lake: Lakehouse, trips: DataFrame, files: DataFrame | None = No
         return False
     load = bronze.next_mark(LOADS)
     rows = trips.withColumn("load_no", F.lit(load.position).cast(BIGINT))
-    bronze.append(rows, mark=load, second_mark=mark, clustered=True, bulk=bronze.bulk_partitions(rows))
+    bronze.append(rows, mark=load, second_mark=mark, clustered=True, sizes=bronze.count_by_partition(rows))
     return True
 
 

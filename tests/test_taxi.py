@@ -31,6 +31,7 @@ from tests.support import (
     files_below,
     frame,
     run_sql,
+    settings,
     stopped_before_publishing,
 )
 
@@ -340,3 +341,33 @@ def test_loading_files_sorts_only_trips_of_stray_years(lake, tmp_path, sorted_br
     assert bronze.load_trip_files(lake, str(tmp_path / "landing"))
     assert_rows(bronze.bronze_trips(lake.table(bronze.BRONZE_TRIPS)), *TRIPS_WITH_STRAYS)
     assert sum(sorted_bronze_rows) == 2
+
+
+TRIPS_OF_MANY_YEARS = [trip(f"{2025 + number % 12}-02-03 10:00", 60 + number) for number in range(1200)]
+
+
+@pytest.fixture
+def bronze_rows_sorted_by_task(spark):
+    """The number of rows that each task sorts for bronze, under limits by which a thousand rows are many."""
+    counts, frames = [], type(spark.range(0))
+    sort = frames.sortWithinPartitions
+
+    def count_and_sort(rows, *order):
+        if {"load_no", "tpep_pickup_datetime"} <= set(rows.columns):
+            counts.extend(Counter(row[0] for row in rows.select(F.spark_partition_id(), "*").collect()).values())
+        return sort(rows, *order)
+
+    sizes = ("advisoryPartitionSizeInBytes", "coalescePartitions.minPartitionSize")
+    with (
+        settings(spark, {f"spark.sql.adaptive.{size}": "1k" for size in sizes}),
+        mock.patch("lakeloom.sources.tables._MOST_ROWS_SORTED_IN_PLACE", 100, create=True),
+        mock.patch.object(frames, "sortWithinPartitions", count_and_sort),
+    ):
+        yield counts
+
+
+def test_streaming_trips_of_many_years_sorts_no_file_in_one_task(spark, lake, tmp_path, bronze_rows_sorted_by_task):
+    folder = deliver(tmp_path, TAXI_TRIPS, *TRIPS_OF_MANY_YEARS)
+    streams.ingest_trips(lake, TAXI_TRIPS.stream(spark, folder), once=True)
+    assert_rows(bronze.bronze_trips(lake.table(bronze.BRONZE_TRIPS)), *TRIPS_OF_MANY_YEARS)
+    assert max(bronze_rows_sorted_by_task) < 400
