@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from lakeloom.llm.components import SKETCH_WORDS, link_buckets
 from lakeloom.llm.corpus import ROW_KEY, join_findings, keyed_texts, let, whole_text
-from lakeloom.llm.steps import Store, stored, workspace
+from lakeloom.llm.steps import Store, configured, stored, workspace
+from lakeloom.plans.sizing import can_broadcast, shuffle_width
 
 _PLACE = (*ROW_KEY, "line_no")
 
@@ -28,7 +29,12 @@ _ENCODING, _CHAR_BYTES = "UTF-16BE", 2
 _BLANKS = " \t\r"
 _DRAWS_PER_VALUE = 4.5
 _RANK_BITS = 40
-_SLOT_SHIFT = 56
+
+# Signing makes a group for every band of every line, and only so many fit in the fast hash table of one task.
+_SIGNING_TASKS_PER_PARTITION = 3
+
+# The steps store mostly hashes, for which Parquet would build a dictionary only to give it up.
+_WITHOUT_DICTIONARIES = {"parquet.enable.dictionary": "false"}
 
 
 @dataclass(frozen=True)
@@ -102,9 +108,9 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
     through, and an empty table gives an empty result.
     """
     texts = keyed_texts(docs)
-    with workspace(docs.sparkSession) as store:
+    with workspace(docs.sparkSession) as store, configured(docs.sparkSession, _WITHOUT_DICTIONARIES):
         copies = store(_exact_copies(texts, store))
-        bands = similarity.band_buckets(_other_lines(texts, copies), store, partial(_listed_lines, texts))
+        bands = similarity.band_buckets(_other_lines(texts, copies), store, partial(_few_lines, texts))
         buckets = bands.unpivot(list(_PLACE), None, "band", "bucket").drop("band")
         shared = store(buckets.groupBy("bucket").count().where("count > 1").select("bucket"))
         members = store(buckets.join(shared, "bucket", "left_semi"))
@@ -135,7 +141,9 @@ def _pick_lines(texts: DataFrame, numbers_of: Callable[[Column], Column]) -> Dat
 
 def _other_lines(texts: DataFrame, places: DataFrame) -> DataFrame:
     # Partitioned by document, the shingles of a line are aggregated where they are made.
-    texts = texts.repartition(*ROW_KEY).join(_line_numbers(places), list(ROW_KEY), "left")
+    tasks = _SIGNING_TASKS_PER_PARTITION * shuffle_width(texts)
+    numbers = _line_numbers(places.repartition(tasks, *ROW_KEY))
+    texts = texts.repartition(tasks, *ROW_KEY).join(numbers, list(ROW_KEY), "left")
     return _pick_lines(texts, lambda lines: _numbers_except(lines, F.col("numbers")))
 
 
@@ -143,6 +151,12 @@ def _listed_lines(texts: DataFrame, places: DataFrame) -> DataFrame:
     return _pick_lines(texts.join(_line_numbers(places), list(ROW_KEY)), lambda _: F.col("numbers")).distinct()
 
 
+def _few_lines(texts: DataFrame, places: DataFrame) -> DataFrame:
+    """``_listed_lines`` for places in a small share of the documents. The other texts are dropped as they are read."""
+    ids = places.select("doc")
+    return _listed_lines(texts.join(F.broadcast(ids), "doc", "left_semi") if can_broadcast(ids) else texts, places)
+
+
 def _exact_copies(texts: DataFrame, store: Store) -> DataFrame:
     """The places of lines that equal an earlier line."""
     lines = _pick_lines(texts, lambda lines: F.sequence(F.lit(0), F.size(lines) - 1))
@@ -194,21 +208,22 @@ def _buckets(draws: DataFrame, similarity: LineSimilarity) -> DataFrame:
     the aggregation, and yet a bucket depends on the set of shingles alone, whatever the reach.
     """
     width, low_bits = similarity.band_values, 64 - _RANK_BITS
-    slots, low, empty = 2 * width, 2**low_bits - 1, 1 << _SLOT_SHIFT
+    slots, low, empty = 2 * width, 2**low_bits - 1, 2**63 - 1
     entries = (
+        # A shingle that is out of reach in the first pass is so in all.
+        draws.where(f"shingle >>> {low_bits} < reach OR is_first")
         # For a plain explode, the optimizer adds a filter on empty arrays that would cut every line again.
-        draws.withColumn("pass", F.explode_outer("passes"))
+        .withColumn("pass", F.explode_outer("passes"))
         .withColumn("hash", F.expr("if(pass = 0, shingle, xxhash64(shingle ^ pass))"))
         .withColumn("rank", F.expr(f"pass << {_RANK_BITS} | hash >>> {low_bits}"))
         # A line with no draw within reach must still get its row, with all bands open.
         .where("rank < reach OR is_first")
         .withColumn("spot", F.expr(f"(hash & {low}) * {similarity.bands}"))
         .withColumn("band", F.expr(f"coalesce(spot >> {low_bits}, 0)"))
-        .withColumn("slot", F.expr(f"(spot & {low}) * {slots} >> {low_bits}"))
-        .withColumn("entry", F.expr(f"if(rank < reach, coalesce(slot << {_SLOT_SHIFT} | rank, 0), {2**63 - 1})"))
+        .withColumn("slot", F.expr(f"coalesce((spot & {low}) * {slots} >> {low_bits}, 0)"))
+        .withColumn("entry", F.expr(f"if(rank < reach, coalesce(rank, 0), {empty})"))
     )
-    # Flipping the slot bits makes a slot's own entries the smallest, which needs no branch for each row.
-    minima = F.array(*(F.expr(f"coalesce(min(entry ^ {slot << _SLOT_SHIFT}L), {empty}L)") for slot in range(slots)))
+    minima = F.array(*(F.expr(f"coalesce(min(entry) FILTER (WHERE slot = {at}), {empty})") for at in range(slots)))
     bands = entries.groupBy(*_PLACE, "band").agg(F.sort_array(minima).alias("minima"))
     values = [F.col("minima")[at] for at in range(width)]
     bands = bands.select(*_PLACE, "band", F.when(values[-1] < empty, F.xxhash64(*values)).alias("bucket"))

@@ -8,7 +8,7 @@ plain shuffles, and adaptive execution splits a hot key over many tasks.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from functools import reduce
 
@@ -62,14 +62,24 @@ def pass_of(key: str, passes: int) -> Column:
     return F.pmod(key, F.lit(passes))
 
 
-def _store(rows: DataFrame, folder: str) -> DataFrame:
-    spark, path = rows.sparkSession, f"{folder}/{uuid.uuid4().hex}"
-    before = {name: spark.conf.get(name) for name in _STEP_SETTINGS}
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
     try:
-        for name, value in _STEP_SETTINGS.items():
+        for name, value in settings.items():
             spark.conf.set(name, value)
-        rows.write.parquet(path)
+        yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    spark, path = rows.sparkSession, f"{folder}/{uuid.uuid4().hex}"
+    with configured(spark, _STEP_SETTINGS):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -1,10 +1,14 @@
 import re
 from unittest import mock
+from urllib.parse import urlparse
+
+import pyarrow.parquet as pq
 
 from lakeloom.llm import line_dedup, steps
+from lakeloom.llm.corpus import keyed_texts
 from lakeloom.llm.line_dedup import LineSimilarity, dedup_lines
 from tests.llm.support import assert_passed_through, documents, edited, is_similar, prose, smallest_reachable
-from tests.support import assert_rows, frame, plan_of
+from tests.support import assert_rows, frame, plan_of, settings
 
 
 def shingles(line):
@@ -78,6 +82,35 @@ def test_lines_that_do_not_repeat_themselves_are_signed_without_an_array_of_thei
         assert len(buckets_of(spark, [prose(words, words) for words in (1, 10, 100, 1000)])) == 4
 
 
+def test_lines_to_sign_again_are_fetched_without_shuffling_the_other_texts(spark):
+    texts = steps.stored(keyed_texts(documents(spark, [(doc, f"title\nbody {doc}") for doc in range(50)])))
+    places = steps.stored(texts.where("doc = 7").selectExpr("doc", "text_hash", "1 AS line_no"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        lines = line_dedup._few_lines(texts, places).select("doc", "line")
+        assert re.search(r"Exchange hashpartitioning.*\n.*BroadcastHashJoin.*LeftSemi", plan_of(lines))
+        assert_rows(lines, (7, "body 7"))
+        with settings(spark, {"spark.lakeloom.broadcastLimitBytes": "0"}):
+            lines = line_dedup._few_lines(texts, places).select("doc", "line")
+            assert "Broadcast" not in plan_of(lines)
+            assert_rows(lines, (7, "body 7"))
+
+
+def test_signatures_are_made_in_small_tasks_and_stored_without_dictionaries(spark):
+    footers, store = [], steps._store
+
+    def watched(rows, folder):
+        table = store(rows, folder)
+        if "band_0" in table.columns and not footers:
+            footers.extend(pq.read_metadata(urlparse(file).path) for file in table.inputFiles())
+        return table
+
+    with mock.patch.object(steps, "_store", watched):
+        dedup_lines(documents(spark, [(doc, prose(doc, 10)) for doc in range(800)]))
+    assert sum(footer.num_rows for footer in footers) == 800 and max(footer.num_rows for footer in footers) < 60
+    assert not any(footer.row_group(0).column(at).has_dictionary_page for footer in footers for at in range(13))
+    assert spark.conf.get("parquet.enable.dictionary", None) is None
+
+
 def test_odd_rows(spark):
     long, twice = prose("long", 40_000), prose("twice", 12)
     rows = [
