@@ -371,3 +371,11 @@ def test_streaming_trips_of_many_years_sorts_no_file_in_one_task(spark, lake, tm
     streams.ingest_trips(lake, TAXI_TRIPS.stream(spark, folder), once=True)
     assert_rows(bronze.bronze_trips(lake.table(bronze.BRONZE_TRIPS)), *TRIPS_OF_MANY_YEARS)
     assert max(bronze_rows_sorted_by_task) < 400
+
+
+def test_a_warehouse_load_of_many_years_sorts_no_file_in_one_task(lake, tmp_path, bronze_rows_sorted_by_task):
+    deliver(tmp_path, LANDING_FILES, *LANDED)
+    deliver(tmp_path, TAXI_ZONES, *ZONES)
+    warehouse.load_silver(lake, deliver(tmp_path, TAXI_TRIPS, *TRIPS_OF_MANY_YEARS))
+    assert lake.read(silver.SILVER_TRIPS).count() == len(TRIPS_OF_MANY_YEARS)
+    assert max(bronze_rows_sorted_by_task) < 400
