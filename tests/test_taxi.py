@@ -379,3 +379,10 @@ def test_a_warehouse_load_of_many_years_sorts_no_file_in_one_task(lake, tmp_path
     warehouse.load_silver(lake, deliver(tmp_path, TAXI_TRIPS, *TRIPS_OF_MANY_YEARS))
     assert lake.read(silver.SILVER_TRIPS).count() == len(TRIPS_OF_MANY_YEARS)
     assert max(bronze_rows_sorted_by_task) < 400
+
+
+def test_loading_a_file_of_many_years_does_not_sort_it_in_one_task(lake, tmp_path, bronze_rows_sorted_by_task):
+    land_trips(tmp_path / "landing", trip()[-1], *TRIPS_OF_MANY_YEARS)
+    assert bronze.load_trip_files(lake, str(tmp_path / "landing"))
+    assert_rows(bronze.bronze_trips(lake.table(bronze.BRONZE_TRIPS)), *TRIPS_OF_MANY_YEARS)
+    assert max(bronze_rows_sorted_by_task) < 400
